@@ -1,0 +1,111 @@
+"""Features as vectors that can be multiplied quickly.
+
+The most common features get fixed places in a dense ``vector``. Free-text genres can have an endless tail of
+labels; those go to a sparse ``rare`` map, so vectors stay narrow and scores stay exact. The map exists only
+when the vocabulary needs it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratingsflow import settings
+from ratingsflow.functions.vectors import array_of, dot, sparse_dot
+from ratingsflow.operators.content.features import FEATURE_GROUPS, OVERVIEW, YEAR
+from ratingsflow.operators.search import Geometry
+
+# Stands in for the features of a group that has no dense ones, so that every group keeps a place.
+_UNUSED = -1
+
+# Grouping movies by genre rules out far more candidates than grouping them by period or by overview.
+_EMPHASIS = {OVERVIEW: 0.1, YEAR: 0.5}
+
+
+@dataclass(frozen=True)
+class VectorLayout:
+    """``dense`` lists the positions in the vector by group; ``spans`` is each group's first and last position."""
+
+    dense: dict[str, list[int]]
+    spans: dict[str, tuple[int, int]] | None
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> VectorLayout:
+        width = settings.DENSE_FEATURES.of(vocabulary.sparkSession)
+        common = vocabulary.orderBy(F.desc("movie_count"), "position").take(width + 1)
+        dense = {
+            group: sorted(row.position for row in common[:width] if row.feature_group == group) or [_UNUSED]
+            for group in FEATURE_GROUPS
+        }
+        if len(common) <= width:
+            return cls(dense, None)
+        spans = vocabulary.groupBy("feature_group").agg(F.min("position"), F.max("position")).collect()
+        return cls(dense, {group: (first, last) for group, first, last in spans})
+
+    @property
+    def positions(self) -> list[int]:
+        return [position for positions in self.dense.values() for position in positions]
+
+    @property
+    def columns(self) -> list[str]:
+        return ["vector", "rare"] if self.spans else ["vector"]
+
+    def indices(self, group: str) -> range:
+        """Where a group lies in the vector."""
+        start = sum(len(self.dense[earlier]) for earlier in FEATURE_GROUPS[: FEATURE_GROUPS.index(group)])
+        return range(start, start + len(self.dense[group]))
+
+    def geometry(self, weights: Mapping[str, float]) -> Geometry:
+        widths = tuple(len(self.dense[group]) for group in FEATURE_GROUPS)
+        return Geometry(widths, tuple(abs(weights[group]) * _EMPHASIS.get(group, 1.0) for group in FEATURE_GROUPS))
+
+    def pack(self, features: Column) -> dict[str, Column]:
+        """The vector columns for a map from position to value."""
+        packed = {"vector": F.transform(self._position_array(), lambda at: F.coalesce(features[at], F.lit(0.0)))}
+        if self.spans:
+            packed["rare"] = F.map_filter(features, lambda at, _: ~F.array_contains(self._position_array(), at))
+        return packed
+
+    def unpack(self, frame: DataFrame, *keys: str) -> DataFrame:
+        """The inverse of ``pack``: ``keys, position, value`` for every non-zero component."""
+        dense = frame.select(*keys, F.posexplode("vector").alias("place", "value")).where(F.col("value") != 0)
+        rows = dense.select(*keys, self._position_array()[F.col("place")].alias("position"), "value")
+        return rows.unionByName(frame.select(*keys, F.explode("rare").alias("position", "value"))) if self.spans else rows
+
+    def weighted(self, frame: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+        """Scale each group by its weight. Against an unweighted vector, the dot product is then the similarity."""
+        factors = array_of(f"{float(weights[group])!r}D" for group in FEATURE_GROUPS for _ in self.dense[group])
+        frame = frame.withColumn("vector", F.zip_with("vector", factors, lambda value, factor: value * factor))
+        if not self.spans:
+            return frame
+
+        def scaled(at: Column, value: Column) -> Column:
+            return value * F.coalesce(*(F.when(self._within(at, group), float(weights[group])) for group in self.spans))
+
+        return frame.withColumn("rare", F.transform_values("rare", scaled))
+
+    def restricted(self, frame: DataFrame, group: str) -> DataFrame:
+        """Cut the vectors down to one group."""
+        frame = frame.withColumn("vector", F.slice("vector", self.indices(group).start + 1, len(self.dense[group])))
+        return frame.withColumn("rare", self._rare_of("rare", group)) if self.spans else frame
+
+    def group_dot(self, group: str, other: str) -> Column:
+        """One group's dot product between the vector columns and their namesakes prefixed ``<other>_``."""
+        product = dot("vector", f"{other}_vector", self.indices(group))
+        return product + sparse_dot(self._rare_of("rare", group), F.col(f"{other}_rare")) if self.spans else product
+
+    def prefixed(self, other: str) -> list[Column]:
+        """The vector columns, renamed for the other side of ``group_dot``."""
+        return [F.col(name).alias(f"{other}_{name}") for name in self.columns]
+
+    def _position_array(self) -> Column:
+        return F.expr(f"array({', '.join(map(str, self.positions))})")
+
+    def _within(self, position: Column, group: str) -> Column:
+        return position.between(*self.spans.get(group, (_UNUSED, _UNUSED)))
+
+    def _rare_of(self, column: str, group: str) -> Column:
+        return F.map_filter(column, lambda at, _: self._within(at, group))

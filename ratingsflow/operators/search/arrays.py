@@ -1,0 +1,71 @@
+"""NumPy views of the Arrow batches that search tasks receive."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+
+def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, one matrix row each."""
+    values = _whole(column).flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64, copy=False).reshape(len(column), -1)
+
+
+def locate(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in a non-empty sorted array, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
+    return at, ascending[at] == wanted
+
+
+@dataclass(frozen=True)
+class Entries:
+    """A sparse matrix as parallel arrays."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def none(cls) -> Entries:
+        return cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+    @classmethod
+    def of_rare(cls, batch: pa.Table | pa.RecordBatch) -> Entries:
+        """The optional ``rare`` map column: components that have no place in the dense vector."""
+        if "rare" not in batch.schema.names:
+            return cls.none()
+        maps = _whole(batch["rare"])
+        offsets = maps.offsets.to_numpy()
+        used = slice(offsets[0], offsets[-1])
+        rows = np.repeat(np.arange(len(maps)), np.diff(offsets))
+        return cls(rows, maps.keys.to_numpy()[used], maps.items.to_numpy()[used])
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> Entries:
+        return Entries(self.row[chosen], self.column[chosen], self.value[chosen])
+
+    def __add__(self, other: Entries) -> Entries:
+        return Entries(np.r_[self.row, other.row], np.r_[self.column, other.column], np.r_[self.value, other.value])
+
+    def of_rows(self, rows: np.ndarray) -> Entries:
+        """The entries of some ascending rows, renumbered by their place in ``rows``."""
+        at, found = locate(rows, self.row)
+        return Entries(at[found], self.column[found], self.value[found])
+
+    def row_lengths(self, count: int) -> np.ndarray:
+        return np.sqrt(np.bincount(self.row, np.square(self.value), count))
+
+    def times_transposed(self, other: Entries) -> Entries:
+        """The terms of ``self @ other.T``; a pair of rows appears once for each column it shares."""
+        other = other[np.argsort(other.column)]
+        first = np.searchsorted(other.column, self.column, "left")
+        counts = np.searchsorted(other.column, self.column, "right") - first
+        mine = np.repeat(np.arange(len(counts)), counts)
+        theirs = np.arange(len(mine)) + (first - np.cumsum(counts) + counts)[mine]
+        return Entries(self.row[mine], other.row[theirs], self.value[mine] * other.value[theirs])

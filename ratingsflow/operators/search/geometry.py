@@ -1,0 +1,167 @@
+"""Groups of nearby vectors, and upper bounds on what any member of a group can score."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+
+import numpy as np
+
+# Relative allowance for floating-point error, so that a bound never falls below a real score.
+_SLACK = 1e-13
+# Cones wider than this cosine exclude too little to be worth their square roots.
+_NARROW_CONE = 0.7
+_SPLIT_SAMPLE = 512
+_CACHE_VALUES = 1 << 15
+
+
+@dataclass(frozen=True)
+class Geometry:
+    """How a vector divides into consecutive parts, such as the feature groups of a movie.
+
+    Parts are bounded separately, and parts with more ``emphasis`` decide first which vectors are
+    grouped together. Both affect only how much work is skipped, never an exact result.
+    """
+
+    widths: tuple[int, ...]
+    emphasis: tuple[float, ...]
+
+    @classmethod
+    def plain(cls, width: int) -> Geometry:
+        return cls((width,), (1.0,))
+
+    @property
+    def width(self) -> int:
+        return sum(self.widths)
+
+    @property
+    def parts(self) -> list[slice]:
+        stops = np.cumsum(self.widths)
+        return [slice(stop - width, stop) for width, stop in zip(self.widths, stops) if width]
+
+
+@dataclass(frozen=True)
+class SplitTree:
+    """Axis-aligned splits of space. Nodes are numbered depth first, so close numbers lie close."""
+
+    dimension: np.ndarray
+    threshold: np.ndarray
+    upper_child: np.ndarray
+
+    @classmethod
+    def grow(cls, vectors: np.ndarray, geometry: Geometry, leaf_size: int) -> SplitTree:
+        """Split at the mean of the most varied dimension until leaves are small or hold only copies."""
+        emphasis = np.repeat(geometry.emphasis, geometry.widths)
+        nodes = []
+        pending = [(np.arange(len(vectors)), None)]
+        while pending:
+            rows, parent = pending.pop()
+            if parent is not None:
+                nodes[parent][2] = len(nodes)
+            dimension, threshold = _best_split(vectors, rows, emphasis) if len(rows) > leaf_size else (0, np.inf)
+            lower = vectors[rows, dimension] <= threshold
+            if lower.any() and not lower.all():
+                pending += [(rows[~lower], len(nodes)), (rows[lower], None)]
+            nodes.append([dimension, threshold, 0])
+        return cls(*map(np.array, zip(*nodes)))
+
+    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(vectors), dtype=np.int64)
+        rows = np.arange(len(vectors))
+        while len(rows := rows[self.upper_child[node[rows]] > 0]):
+            at = node[rows]
+            lower = vectors[rows, self.dimension[at]] <= self.threshold[at]
+            node[rows] = np.where(lower, at + 1, self.upper_child[at])
+        return node
+
+
+def _best_split(vectors: np.ndarray, rows: np.ndarray, emphasis: np.ndarray) -> tuple[int, float]:
+    for step in (max(1, len(rows) // _SPLIT_SAMPLE), 1):
+        sample = vectors[rows[::step]]
+        spread = (sample - sample[0]).std(axis=0) * emphasis
+        if spread.any():
+            return int(spread.argmax()), float(sample[:, spread.argmax()].mean())
+    return 0, np.inf
+
+
+@dataclass(frozen=True)
+class Envelopes:
+    """One row per group of vectors: a box around it and, for each part, a cone around it."""
+
+    low: np.ndarray
+    high: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+    axis: np.ndarray
+    cone_cosine: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def around(cls, vectors: np.ndarray, groups: Sequence[np.ndarray], geometry: Geometry) -> Envelopes:
+        """Enclose each group, given as row numbers into ``vectors``."""
+        return cls(*map(np.array, zip(*(_enclose(vectors[rows], geometry.parts) for rows in groups))))
+
+    @classmethod
+    def field_names(cls) -> list[str]:
+        return [field.name for field in fields(cls)]
+
+    def ceilings(self, queries: np.ndarray, geometry: Geometry) -> np.ndarray:
+        """Groups by queries: a score that no member of the group exceeds."""
+        result = np.empty((len(self.low), len(queries)))
+        parts = list(enumerate(geometry.parts))
+        for block in blocks(len(queries), max(64, _CACHE_VALUES // len(self.low))):
+            result[:, block] = sum(self._part_ceilings(queries[block, part], number, part) for number, part in parts)
+        return result
+
+    def estimates(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Groups by queries: the mean score of the members and, roughly, its standard deviation."""
+        deviations = self.variance.astype(np.float32) @ np.square(queries.T, dtype=np.float32)
+        return self.mean @ queries.T, np.sqrt(deviations, out=deviations)
+
+    def most_promising(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the group whose members score highest on average."""
+        return np.concatenate([(queries[block] @ self.mean.T).argmax(axis=1) for block in blocks(len(queries), 512)])
+
+    def _part_ceilings(self, queries: np.ndarray, number: int, part: slice) -> np.ndarray:
+        box = self.high[:, part] @ np.maximum(queries, 0).T
+        if queries.min() < 0:
+            box += self.low[:, part] @ np.minimum(queries, 0).T
+        if queries.shape[1] == 1:
+            return box
+        cone = np.outer(self.longest[:, number] * (1 + _SLACK), np.linalg.norm(queries, axis=1))
+        rim = self.cone_cosine[:, [number]]
+        if np.median(rim) > _NARROW_CONE:
+            # The best direction in a cone is the query's own, or the nearest one on the cone's rim.
+            cosine = np.minimum(self.axis[:, part] @ _directions(queries).T, rim)
+            cone *= cosine * rim + np.sqrt((1 + _SLACK - np.square(cosine)) * (1 + _SLACK - np.square(rim)))
+        return np.minimum(box, cone, out=box)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _enclose(members: np.ndarray, parts: Sequence[slice]) -> tuple:
+    mean = members.mean(axis=0)
+    axis, cone_cosines, longest = np.zeros_like(mean), [], []
+    for part in parts:
+        axis[part] = _directions(mean[part])
+        lengths = np.linalg.norm(members[:, part], axis=1)
+        cosines = (members[:, part] @ axis[part])[lengths > 0] / lengths[lengths > 0]
+        cone_cosines.append(max(cosines.min(initial=1.0) - _SLACK, -1.0))
+        longest.append(lengths.max())
+    margin = _SLACK * np.abs(members).max(axis=0)
+    low, high = members.min(axis=0) - margin, members.max(axis=0) + margin
+    return low, high, mean, members.var(axis=0), axis, cone_cosines, longest
+
+
+def rows_by_label(labels: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of each distinct label, labels and rows both ascending."""
+    order = np.argsort(labels, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+
+
+def blocks(count: int, size: int) -> list[slice]:
+    """Consecutive slices of at most ``size`` that cover ``count`` rows."""
+    return [slice(start, min(start + size, count)) for start in range(0, count, size)]

@@ -1,0 +1,119 @@
+"""Divide a catalogue that is too large for one task into shards, and route queries to them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratingsflow.functions.numbers import RANKING_DECIMALS
+from ratingsflow.operators.ordering import with_position
+from ratingsflow.operators.search.arrays import Entries, as_matrix
+from ratingsflow.operators.search.geometry import Envelopes, Geometry, SplitTree, blocks, rows_by_label
+
+_SAMPLE_ROWS = 32_768
+_REGIONS = 512
+_ROUTED_AT_ONCE = 1_024
+
+
+@dataclass(frozen=True)
+class RoutingTable:
+    """One envelope for each region's share of each shard."""
+
+    geometry: Geometry
+    envelopes: Envelopes
+    shard: np.ndarray
+    first_id: np.ndarray
+    rare_length: np.ndarray
+
+    def home(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query with the shard that most likely holds its best matches."""
+        return np.arange(len(queries)), self.shard[self.envelopes.most_promising(as_matrix(queries["vector"]))]
+
+    def contenders(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query with every shard that might beat its ``floor``, or tie it with an id below ``floor_id``."""
+        ceilings = self.envelopes.ceilings(as_matrix(queries["vector"]), self.geometry)
+        ceilings += np.outer(self.rare_length, Entries.of_rare(queries).row_lengths(len(queries)))
+        ceilings, floors = ceilings.round(RANKING_DECIMALS), queries["floor"].to_numpy().round(RANKING_DECIMALS)
+        wins_ties = self.first_id[:, None] <= queries["floor_id"].to_numpy()
+        regions, rows = np.nonzero((ceilings > floors) | ((ceilings == floors) & wins_ties))
+        wanted = np.zeros((len(queries), self.shard.max() + 1), dtype=bool)
+        wanted[rows, self.shard[regions]] = True
+        return np.nonzero(wanted)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Items with their ``shard`` number, and the routing table that describes the shards."""
+
+    items: DataFrame
+    geometry: Geometry
+    routing: Broadcast
+
+    @classmethod
+    def build(cls, items: DataFrame, count: int, shard_rows: int, geometry: Geometry) -> Shards:
+        """Sort items by region of space, then by id, and cut that order into shards of equal size.
+
+        Regions come from a bounded sample. A region full of copies simply spans several shards.
+        """
+        sample = items.select("vector").sample(min(1.0, _SAMPLE_ROWS / count), seed=0).toArrow()
+        tree = SplitTree.grow(as_matrix(sample["vector"]), geometry, max(16, len(sample) // _REGIONS))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield batch.append_column("region", pa.array(tree.leaf_of(as_matrix(batch["vector"]))))
+
+        placed = items.mapInArrow(place, T.StructType([*items.schema, T.StructField("region", T.LongType())]))
+        sharded = with_position(placed, ["region", "item_id"], "position").withColumn(
+            "shard", F.expr(f"int(position div {shard_rows})")
+        )
+        routing = items.sparkSession.sparkContext.broadcast(_describe(sharded, geometry))
+        return cls(sharded.select(*items.columns, "shard"), geometry, routing)
+
+    def route(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """Add ``shards``, the array of shard numbers that a ``RoutingTable`` method picks for each query."""
+        described, geometry = self.routing, self.geometry
+
+        def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = _routing_table(described.value, geometry)
+            for batch in batches:
+                for block in blocks(len(batch), _ROUTED_AT_ONCE):
+                    rows, shards = choose(table, batch[block])
+                    offsets = np.searchsorted(rows, np.arange(len(batch[block]) + 1))
+                    yield batch[block].append_column("shards", pa.ListArray.from_arrays(offsets, shards.astype("i4")))
+
+        schema = T.StructType([*queries.schema, T.StructField("shards", T.ArrayType(T.IntegerType()))])
+        return queries.mapInArrow(add_shards, schema)
+
+
+def _describe(sharded: DataFrame, geometry: Geometry) -> pa.Table:
+    """Collect the envelopes: at most one for each region and one more for each shard, both bounded."""
+
+    def describe_shard(items: pa.Table) -> pa.Table:
+        regions = rows_by_label(items["region"].to_numpy())
+        envelopes = Envelopes.around(as_matrix(items["vector"]), regions, geometry)
+        ids, rare_lengths = items["item_id"].to_numpy(), Entries.of_rare(items).row_lengths(len(items))
+        return pa.table(
+            {
+                "shard": items["shard"][: len(regions)],
+                "first_id": [ids[rows].min() for rows in regions],
+                "rare_length": [rare_lengths[rows].max() for rows in regions],
+                **{name: list(getattr(envelopes, name)) for name in Envelopes.field_names()},
+            }
+        )
+
+    arrays = ", ".join(f"{name} array<double>" for name in Envelopes.field_names())
+    schema = f"shard int, first_id bigint, rare_length double, {arrays}"
+    return sharded.groupBy("shard").applyInArrow(describe_shard, schema).toArrow()
+
+
+def _routing_table(described: pa.Table, geometry: Geometry) -> RoutingTable:
+    envelopes = Envelopes(*(as_matrix(described[name]) for name in Envelopes.field_names()))
+    columns = (described[name].to_numpy() for name in ("shard", "first_id", "rare_length"))
+    return RoutingTable(geometry, envelopes, *columns)

@@ -1,0 +1,248 @@
+"""The work of one search task: a bounded set of queries against one bounded shard of items.
+
+The shard is divided into cells of nearby vectors. A query opens a cell only while the cell's ceiling beats
+the worst entry on its list, so most scores are never computed.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from ratingsflow.functions.numbers import RANKING_DECIMALS
+from ratingsflow.operators.components import merge_labels
+from ratingsflow.operators.search.arrays import Entries, as_matrix, locate
+from ratingsflow.operators.search.geometry import Envelopes, Geometry, SplitTree, blocks, rows_by_label
+
+MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double"
+LINK_SCHEMA = "left bigint, right bigint"
+
+_MATCH_COLUMNS = {"query_id": pa.int64(), "rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
+_LINK_COLUMNS = {"left": pa.int64(), "right": pa.int64()}
+_VACANT = np.iinfo(np.int64).min
+_SINGLE_PRECISION_ERROR = 2e-5
+_PASS_VALUES = 4_000_000
+_CACHE_VALUES = 1 << 16
+_CALIBRATION_QUERIES = 1_000
+
+
+class Shard:
+    """The items of a task in id order, grouped into cells."""
+
+    def __init__(self, items: pa.Table, geometry: Geometry):
+        items = items.sort_by("item_id")
+        self.geometry = geometry
+        self.ids = items["item_id"].to_numpy()
+        self.vectors = as_matrix(items["vector"])
+        self.rare = Entries.of_rare(items)
+        size = max(256, int(2.5 * np.sqrt(len(items))))
+        leaves = rows_by_label(SplitTree.grow(self.vectors, geometry, size).leaf_of(self.vectors))
+        self.cells = [leaf[block] for leaf in leaves for block in blocks(len(leaf), size)]
+        self.cell_of = np.empty(len(items), np.int64)
+        for number, rows in enumerate(self.cells):
+            self.cell_of[rows] = number
+        self.members = [self.vectors[rows] for rows in self.cells]
+        self.envelopes = Envelopes.around(self.vectors, self.cells, geometry)
+        self.longest = np.linalg.norm(self.envelopes.longest, axis=1).max()
+
+
+@dataclass(frozen=True)
+class Queries:
+    """Query vectors, the score that a match must reach, and amounts added to single scores.
+
+    An adjustment is the product of two rare components, or minus infinity for an excluded pair.
+    """
+
+    vectors: np.ndarray
+    floors: np.ndarray
+    adjustments: Entries
+
+    def take(self, rows: np.ndarray) -> Queries:
+        return Queries(self.vectors[rows], self.floors[rows], self.adjustments.of_rows(rows))
+
+
+class Scorer:
+    """Exact scores of chosen queries against one cell."""
+
+    def __init__(self, shard: Shard, queries: Queries):
+        self.shard, self.queries = shard, queries
+        cells = shard.cell_of[queries.adjustments.column]
+        self._adjustments = queries.adjustments[np.argsort(cells)]
+        self._starts = np.r_[0, np.cumsum(np.bincount(cells, minlength=len(shard.cells)))]
+
+    def boosted(self) -> np.ndarray:
+        """Cells by queries: where rare components add to a score, which no ceiling accounts for."""
+        gains = self._adjustments[self._adjustments.value > 0]
+        result = np.zeros((len(self.shard.cells), len(self.queries.vectors)), dtype=bool)
+        result[self.shard.cell_of[gains.column], gains.row] = True
+        return result
+
+    def scores(self, cell: int, rows: np.ndarray):
+        """Yield blocks of ``rows`` with their scores, a column for each member of the cell."""
+        members = self.shard.members[cell]
+        adjustments = self._adjustments[self._starts[cell] : self._starts[cell + 1]]
+        for block in blocks(len(rows), _CACHE_VALUES // len(members)):
+            scores = self.queries.vectors[rows[block]] @ members.T
+            due = adjustments.of_rows(rows[block])
+            np.add.at(scores, (due.row, np.searchsorted(self.shard.cells[cell], due.column)), due.value)
+            yield rows[block], scores
+
+
+class Ranking:
+    """The best ``k`` items of each query.
+
+    An entry is one integer, the rounded score above the inverted item number. A single comparison then
+    orders by score and breaks ties by id, and any number of identical items costs nothing extra.
+    """
+
+    def __init__(self, shard: Shard, queries: Queries, k: int):
+        self.shard, self.queries, self.k = shard, queries, k
+        self._scorer = Scorer(shard, queries)
+        self._bits = len(shard.ids).bit_length()
+        self._mask = (1 << self._bits) - 1
+        self._reach = np.linalg.norm(queries.vectors, axis=1) * shard.longest
+        self._products = queries.adjustments[np.isfinite(queries.adjustments.value)]
+        largest = (self._reach + np.bincount(self._products.row, np.abs(self._products.value), len(self._reach))).max()
+        self._lowest = _VACANT >> self._bits
+        self._scale = 10.0 ** min(RANKING_DECIMALS, np.floor(np.log10(-self._lowest / (4 * largest + 1))))
+        self._entries = np.full((len(queries.vectors), k), _VACANT)
+        self._entry_bar = np.maximum(self._encode(queries.floors, self._mask), _VACANT + self._mask)
+        self._bar = self._entry_bar.copy()
+
+    def fill(self, ceilings: np.ndarray) -> tuple[Entries, np.ndarray]:
+        """Search the cells that ``ceilings`` admit. Returns the matches, query by item, and their ranks."""
+        vectors = self.queries.vectors
+        opened = self._scorer.boosted()
+        opened[self.shard.envelopes.most_promising(vectors), np.arange(len(vectors))] = True
+        for cell in range(len(self.shard.cells)):
+            self._admit(cell, np.flatnonzero(opened[cell]))
+        rough = vectors.astype(np.float32)
+        for cell in np.argsort(-(self.shard.envelopes.mean @ vectors.mean(axis=0)), kind="stable"):
+            hopeful = self._encode(ceilings[cell], self.shard.cells[cell][0]) > self._bar
+            self._admit(cell, self._screen(cell, np.flatnonzero(hopeful & ~opened[cell]), rough))
+        return self._matches()
+
+    def _encode(self, scores: np.ndarray, item_rows: np.ndarray | int) -> np.ndarray:
+        steps = scores * self._scale
+        entries = np.rint(np.clip(steps, self._lowest, -self._lowest / 2, out=steps), out=steps).astype(np.int64)
+        entries <<= self._bits
+        entries += self._mask - item_rows
+        return entries
+
+    def _screen(self, cell: int, rows: np.ndarray, rough: np.ndarray) -> np.ndarray:
+        """Drop the queries for which a fast single-precision product shows that no member comes close."""
+        members = self.shard.members[cell].astype(np.float32)
+        best = _SINGLE_PRECISION_ERROR * self._reach[rows] + 1 / self._scale
+        for block in blocks(len(rows), 2 * _CACHE_VALUES // len(members)):
+            best[block] += (members @ rough[rows[block]].T).max(axis=0)
+        return rows[~(best * self._scale < (self._bar[rows] >> self._bits))]
+
+    def _admit(self, cell: int, rows: np.ndarray) -> None:
+        for block, scores in self._scorer.scores(cell, rows):
+            entries = np.hstack([self._entries[block], self._encode(scores, self.shard.cells[cell])])
+            entries.partition(-self.k, axis=1)
+            self._entries[block] = entries[:, -self.k :]
+            self._bar[block] = np.maximum(self._bar[block], entries[:, -self.k])
+
+    def _matches(self) -> tuple[Entries, np.ndarray]:
+        entries = np.sort(self._entries, axis=1)[:, ::-1]
+        filled = entries > self._entry_bar[:, None]
+        items = np.where(filled, self._mask - (entries & self._mask), 0)
+        scores = np.empty(items.shape)
+        for block in blocks(len(items), max(1, _CACHE_VALUES // (self.k * self.shard.geometry.width))):
+            scores[block] = np.einsum("qkd,qd->qk", self.shard.vectors[items[block]], self.queries.vectors[block])
+        rows, places = np.nonzero(filled)
+        matches = Entries(rows, items[filled], scores[filled])
+        if len(rows) and len(self._products.row):
+            codes = (matches.row << self._bits) + matches.column
+            order = np.argsort(codes)
+            at, found = locate(codes[order], (self._products.row << self._bits) + self._products.column)
+            np.add.at(matches.value, order[at[found]], self._products.value[found])
+        return matches, places + 1
+
+
+def _calibrate_optimism(shard: Shard, sample: Queries, k: int, recall: float) -> float | None:
+    """How many deviations above its mean a cell must be given credit for, to find ``recall`` of the matches."""
+    exact, _ = Ranking(shard, sample, k).fill(shard.envelopes.ceilings(sample.vectors, shard.geometry))
+    if len(exact.row) < len(sample.vectors):
+        return None
+    last_score = np.full(len(sample.vectors), np.inf)
+    np.minimum.at(last_score, exact.row, exact.value)
+    means, deviations = shard.envelopes.estimates(sample.vectors)
+    at = shard.cell_of[exact.column], exact.row
+    needed = (last_score[exact.row] - means[at]) / np.maximum(deviations[at], 1e-9)
+    return max(0.0, float(np.quantile(needed, recall, method="higher")))
+
+
+def _ceilings(shard: Shard, vectors: np.ndarray, optimism: float | None) -> np.ndarray:
+    if optimism is None:
+        return shard.envelopes.ceilings(vectors, shard.geometry)
+    means, deviations = shard.envelopes.estimates(vectors)
+    means += optimism * deviations
+    return means
+
+
+def _unpack(queries: pa.Table, others: pa.Table, geometry: Geometry) -> tuple[Shard, Queries]:
+    """``others`` holds the shard's items, which have no query id, and the excluded pairs."""
+    is_item = others["query_id"].is_null()
+    shard = Shard(others.filter(is_item), geometry)
+    pairs = others.select(["query_id", "item_id"]).drop_null()
+    rows, asked = locate(queries["query_id"].to_numpy(), pairs["query_id"].to_numpy())
+    columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
+    excluded = Entries(rows, columns, np.full(len(pairs), -np.inf))[asked & held]
+    adjustments = excluded + Entries.of_rare(queries).times_transposed(shard.rare)
+    return shard, Queries(as_matrix(queries["vector"]), queries["floor"].to_numpy(), adjustments)
+
+
+def _table(columns: dict[str, pa.DataType], pieces: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    schema = pa.schema(columns)
+    return pa.Table.from_batches([pa.record_batch(list(piece), schema=schema) for piece in pieces], schema)
+
+
+def best_in_tile(table: pa.Table, others: pa.Table, geometry: Geometry, recall: float | None) -> pa.Table:
+    """The best ``k`` items of the shard for each query; exact unless a ``recall`` target is given."""
+    if not len(table) or not others["query_id"].null_count:
+        return _table(_MATCH_COLUMNS, [])
+    table = table.sort_by("query_id")
+    shard, queries = _unpack(table, others, geometry)
+    ids, wanted = table["query_id"].to_numpy(), np.minimum(table["k"].to_numpy(), len(shard.ids))
+    pieces = []
+    for alike in rows_by_label(np.log2(wanted) // 2):
+        k, optimism = int(wanted[alike].max()), None
+        if recall is not None and len(alike) > 2 * _CALIBRATION_QUERIES:
+            sample = np.sort(np.random.default_rng(0).choice(alike, _CALIBRATION_QUERIES, replace=False))
+            optimism = _calibrate_optimism(shard, queries.take(sample), k, recall)
+        for block in blocks(len(alike), max(1, _PASS_VALUES // (len(shard.cells) + geometry.width + k))):
+            rows = alike[block]
+            chosen = queries.take(rows)
+            found, ranks = Ranking(shard, chosen, k).fill(_ceilings(shard, chosen.vectors, optimism))
+            keep = ranks <= wanted[rows[found.row]]
+            found = found[keep]
+            pieces.append((ids[rows[found.row]], ranks[keep], shard.ids[found.column], found.value))
+    return _table(_MATCH_COLUMNS, pieces)
+
+
+def links_in_tile(table: pa.Table, others: pa.Table, geometry: Geometry) -> pa.Table:
+    """At most one link per vector, connecting exactly what the pairs that reach their floor connect."""
+    if not len(table) or not len(others):
+        return _table(_LINK_COLUMNS, [])
+    table = table.sort_by("query_id")
+    shard, queries = _unpack(table, others, geometry)
+    ids, nodes = np.unique(np.r_[table["query_id"].to_numpy(), shard.ids], return_inverse=True)
+    query_nodes, item_nodes = nodes[: len(table)], nodes[len(table) :]
+    labels = np.arange(len(ids))
+    for block in blocks(len(table), _PASS_VALUES // len(shard.cells)):
+        chosen = queries.take(np.arange(len(table))[block])
+        scorer = Scorer(shard, chosen)
+        hopeful = scorer.boosted() | (shard.envelopes.ceilings(chosen.vectors, geometry) >= chosen.floors)
+        for cell, members in enumerate(shard.cells):
+            groups = labels[item_nodes[members]]
+            if (groups == groups[0]).all():
+                hopeful[cell] &= labels[query_nodes[block]] != groups[0]
+            for rows, scores in scorer.scores(cell, np.flatnonzero(hopeful[cell])):
+                at, member = np.nonzero(scores >= chosen.floors[rows, None])
+                labels = merge_labels(labels, query_nodes[block][rows[at]], item_nodes[members[member]])
+    linked = np.flatnonzero(labels != np.arange(len(ids)))
+    return _table(_LINK_COLUMNS, [(ids[linked], ids[labels[linked]])])
