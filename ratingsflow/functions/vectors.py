@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def sparse_dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
 
 
+def empty_map() -> Column:
+    """A sparse vector without components."""
+    return F.create_map().cast("map<int,double>")
+
+
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array, sent to the JVM in one call rather than one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def array_of(elements: Iterable[str]) -> Column:
     """An ``array<double>`` of SQL expressions, parsed in one call however many there are."""
     return F.expr(f"array({', '.join(elements)})").cast("array<double>")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingsflow.functions.dates import FRIDAY, calendar_columns, parse_date
 from ratingsflow.functions.numbers import finite, parse_number
+from ratingsflow.functions.vectors import literal_array
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import dedupe_first
 
@@ -43,7 +44,7 @@ class YearBins:
         if not span:
             return F.when(year == self.oldest, f"{self.oldest}-{self.newest}")
         edges = [int(self.oldest + step * span / self.count) for step in range(self.count + 1)]
-        labels = F.lit([f"{low}-{high}" for low, high in zip(edges, edges[1:])])
+        labels = literal_array([f"{low}-{high}" for low, high in zip(edges, edges[1:])], "string")
         index = F.least(F.floor((year.cast("bigint") - self.oldest) * self.count / span), F.lit(self.count - 1))
         last = self.newest if self.include_newest else self.newest - 1
         return F.when(year.between(self.oldest, last), F.get(labels, index.cast("int")))

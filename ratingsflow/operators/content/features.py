@@ -1,8 +1,7 @@
 """Movie features in five groups: TF-IDF of genres and of overviews, two scaled votes, and a one-hot period.
 
-Fitting learns a ``FeatureSpace``; encoding applies it to any movies, old or new. Features are long tables with
-one row per movie and non-zero feature. Spark ML's transformers are not used, because their IDF smoothing and
-their treatment of constant columns give other numbers, and they hold vocabularies in one process.
+Spark ML's transformers are not used, because their IDF smoothing and their treatment of constant columns give
+other numbers, and they hold whole vocabularies in one process.
 """
 
 from __future__ import annotations
@@ -11,15 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsflow.functions.numbers import finite
 from ratingsflow.functions.text import labels, words
 from ratingsflow.operators.catalog import YearBins
-from ratingsflow.operators.joins import join_lookup
-from ratingsflow.operators.ordering import top_rows, with_position
-from ratingsflow.runtime import small_frame, union_all
+from ratingsflow.operators.ordering import top_rows
+from ratingsflow.runtime import small_frame, spread, union_all
 
 FEATURE_GROUPS = GENRE, OVERVIEW, VOTE_AVG, VOTE_COUNT, YEAR = "genre", "overview", "vote_avg", "vote_count", "year"
 VOTE_GROUPS = (VOTE_AVG, VOTE_COUNT)
@@ -27,7 +25,8 @@ NO_PERIOD = "missing"
 MAX_TERMS = 30
 
 
-def _tokens(group: str) -> Column:
+def tokens(group: str) -> Column:
+    """The features of a group that a movie names, with repeats."""
     if group == GENRE:
         return labels(F.lower("genres"))
     if group == OVERVIEW:
@@ -89,12 +88,12 @@ def _token_statistics(movies: DataFrame, groups: Sequence[str], movie_count: int
 
     Each movie lists its distinct tokens ahead of all its tokens, so one combinable aggregate gives both counts.
     """
-    lists = F.array(*(F.struct(F.lit(group).alias("feature_group"), _tokens(group).alias("tokens")) for group in groups))
+    lists = F.array(*(F.struct(F.lit(group).alias("feature_group"), tokens(group).alias("tokens")) for group in groups))
     return (
         movies.select(F.inline(lists))
         .withColumn("distinct", F.array_distinct("tokens"))
-        .select("feature_group", F.size("distinct").alias("firsts"), F.concat("distinct", "tokens").alias("both"))
-        .select("feature_group", "firsts", F.posexplode("both").alias("place", "feature"))
+        .withColumn("firsts", F.size("distinct"))
+        .select("feature_group", "firsts", F.posexplode(F.concat("distinct", "tokens")).alias("place", "feature"))
         .groupBy("feature_group", "feature")
         .agg(
             F.count_if(F.col("place") >= F.col("firsts")).alias("total_count"),
@@ -107,78 +106,18 @@ def _token_statistics(movies: DataFrame, groups: Sequence[str], movie_count: int
 def text_vocabulary(movies: DataFrame, movie_count: int, stop_words: DataFrame | None, max_terms: int = MAX_TERMS) -> DataFrame:
     """The overview terms with the most occurrences, stop words aside, with their ``rank`` and ``idf``."""
     stop_words = english_stop_words(movies.sparkSession) if stop_words is None else stop_words
-    terms = _token_statistics(movies, [OVERVIEW], movie_count)
+    terms = _token_statistics(spread(movies), [OVERVIEW], movie_count)
     telling = terms.join(stop_words.select(F.col("word").alias("feature")), "feature", "left_anti")
     return top_rows(telling, [F.desc("total_count"), "feature"], max_terms)
 
 
-@dataclass(frozen=True)
-class FeatureSpace:
-    """Everything learned from a catalogue.
-
-    ``vocabulary`` has ``feature_group, feature, position, movie_count, idf``. Positions follow the order of the
-    groups, and within a group the code points of the features, with the period ``missing`` last.
-    """
-
-    vocabulary: DataFrame
-    scales: Scales
-    groups: tuple[str, ...] = FEATURE_GROUPS
-
-    @classmethod
-    def fit(
-        cls,
-        movies: DataFrame,
-        stop_words: DataFrame | None = None,
-        groups: Sequence[str] = FEATURE_GROUPS,
-        max_terms: int = MAX_TERMS,
-    ) -> FeatureSpace:
-        scales = Scales.fit(movies)
-        pieces = []
-        if whole := [group for group in groups if group != OVERVIEW]:
-            pieces.append(_token_statistics(scales.with_periods(movies), whole, scales.movie_count))
-        if OVERVIEW in groups:
-            pieces.append(text_vocabulary(movies, scales.movie_count, stop_words, max_terms).drop("rank"))
-        group, feature = F.col("feature_group"), F.col("feature")
-        order = [F.array_position(F.lit(list(FEATURE_GROUPS)), group), (group == YEAR) & (feature == NO_PERIOD), feature]
-        vocabulary = with_position(union_all(pieces), order, "position").select(
-            group, feature, F.col("position").cast("int"), "movie_count", "idf"
-        )
-        return cls(vocabulary, scales, tuple(groups))
-
-    def encode(self, movies: DataFrame) -> DataFrame:
-        """``movie_id, feature_group, feature, position, value`` for every non-zero feature.
-
-        Unknown tokens are ignored, and what remains of a group is scaled to unit length; votes keep their scale.
-        """
-        movies = self.scales.with_periods(movies)
-        tokens = union_all(
-            movies.select(
-                "movie_id",
-                F.lit(group).alias("feature_group"),
-                F.explode(_tokens(group)).alias("feature"),
-                (self.scales.scaled_vote(group) if group in VOTE_GROUPS else F.lit(1.0)).alias("amount"),
-            )
-            for group in self.groups
-        )
-        weight = F.col("amount") * F.col("idf")
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("movie_id", "feature_group")))
-        value = F.when(F.col("feature_group").isin(*VOTE_GROUPS), F.col("amount")).otherwise(weight / length)
-        return (
-            join_lookup(tokens.where(F.col("amount") != 0), self.vocabulary, ["feature_group", "feature"])
-            .repartition("movie_id")
-            .groupBy("movie_id", "feature_group", "feature", "position", "idf")
-            .agg(F.sum("amount").alias("amount"))
-            .select("movie_id", "feature_group", "feature", "position", value.alias("value"))
-        )
-
-
-def label_tfidf(movies: DataFrame) -> DataFrame:
-    """``movie_id, genre, weight``: unit-length TF-IDF of each movie's lower-cased genres."""
-    features = FeatureSpace.fit(movies, groups=[GENRE]).encode(movies)
-    return features.select("movie_id", F.col("feature").alias("genre"), F.col("value").alias("weight"))
-
-
-def text_tfidf(movies: DataFrame, stop_words: DataFrame | None = None, max_terms: int = MAX_TERMS) -> DataFrame:
-    """``movie_id, term, weight``: unit-length TF-IDF of each overview over the most frequent terms."""
-    features = FeatureSpace.fit(movies, stop_words, [OVERVIEW], max_terms).encode(movies)
-    return features.select("movie_id", F.col("feature").alias("term"), F.col("value").alias("weight"))
+def vocabulary(
+    movies: DataFrame, movie_count: int, groups: Sequence[str], stop_words: DataFrame | None, max_terms: int
+) -> DataFrame:
+    """``feature_group, feature, total_count, movie_count, idf`` for all features of the given groups."""
+    pieces = []
+    if whole := [group for group in groups if group != OVERVIEW]:
+        pieces.append(_token_statistics(movies, whole, movie_count))
+    if OVERVIEW in groups:
+        pieces.append(text_vocabulary(movies, movie_count, stop_words, max_terms).drop("rank"))
+    return union_all(pieces)

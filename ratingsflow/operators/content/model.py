@@ -1,7 +1,7 @@
 """The fitted content model.
 
-The similarity of two movies is the weighted sum of five cosines, one per feature group. Each group is stored at
-unit length, which turns that sum into a single dot product; no movie-by-movie matrix is ever built.
+The similarity of two movies is the weighted sum of five cosines, one per feature group. With each group at unit
+length that sum is a single dot product, so no movie-by-movie matrix is ever built.
 """
 
 from __future__ import annotations
@@ -10,74 +10,55 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ratingsflow.operators.content.features import FEATURE_GROUPS, VOTE_GROUPS, FeatureSpace
-from ratingsflow.operators.content.layout import VectorLayout
-from ratingsflow.operators.search import Geometry
-from ratingsflow.runtime import materialize
+from ratingsflow.operators.content.features import FEATURE_GROUPS
+from ratingsflow.operators.content.space import FeatureSpace
+from ratingsflow.operators.search import Workload, match_histories
 
 # The share of each feature group in the similarity, until calibrated or changed.
 DEFAULT_WEIGHTS = {"genre": 0.3, "overview": 0.3, "vote_avg": 0.2, "vote_count": 0.1, "year": 0.1}
 
+Weights = Mapping[str, float]
+
 
 @dataclass(frozen=True)
 class ContentModel:
-    """``movies`` has ``movie_id, title, is_new``, the map ``features`` and the layout's vector columns.
+    """``movies`` holds the encoded catalogue with each ``title``, and ``is_new`` for movies added after fitting.
 
     ``neighbours``, once computed, has ``movie_id, rank, similar_movie_id, score`` up to ``neighbour_count``.
     """
 
     space: FeatureSpace
-    layout: VectorLayout
     movies: DataFrame
     movie_count: int
-    weights: Mapping[str, float]
+    weights: Weights
     neighbours: DataFrame | None = None
     neighbour_count: int = 0
 
     @classmethod
-    def fit(cls, movies: DataFrame, stop_words: DataFrame | None = None, groups: Sequence[str] = FEATURE_GROUPS) -> ContentModel:
+    def fit(cls, movies: DataFrame, stop_words: DataFrame | None = None) -> ContentModel:
         """Fit on a catalogue with one row per ``movie_id``, which has ``release_year`` or ``release_year_bins``."""
-        space = FeatureSpace.fit(movies, stop_words, groups)
-        layout = VectorLayout.of(space.vocabulary)
-        return cls(space, layout, vectorize(movies, space, layout), space.scales.movie_count, DEFAULT_WEIGHTS)
+        space = FeatureSpace.fit(movies, stop_words)
+        encoded = space.encode(movies, "title").selectExpr("*", "false AS is_new")
+        return cls(space, encoded, space.scales.movie_count, DEFAULT_WEIGHTS)
 
-    def with_weights(self, changes: Mapping[str, float]) -> ContentModel:
+    def with_weights(self, changes: Weights) -> ContentModel:
         """Replace some weights, without normalising. Features are reused; stored neighbours no longer apply."""
         if unknown := set(changes) - set(FEATURE_GROUPS):
             raise ValueError(f"Unknown feature groups: {', '.join(sorted(unknown))}")
         return replace(self, weights={**self.weights, **changes}, neighbours=None, neighbour_count=0)
 
-    @property
-    def geometry(self) -> Geometry:
-        return self.layout.geometry(self.weights)
-
     def vectors(self, key: str = "movie_id") -> DataFrame:
-        return self.movies.select(F.col("movie_id").alias(key), *self.layout.columns)
-
-    def weighted_vectors(self, key: str = "movie_id") -> DataFrame:
-        return self.layout.weighted(self.vectors(key), self.weights)
-
-
-def vectorize(movies: DataFrame, space: FeatureSpace, layout: VectorLayout, is_new: bool = False) -> DataFrame:
-    """Encode movies as rows of ``ContentModel.movies``.
-
-    A vote is a group of one feature, so at unit length only its sign is left: the cosine of two votes is 1
-    unless one of them is missing or the catalogue's minimum.
-    """
-
-    def by_position(value: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("position", value)))
-
-    value = F.col("value")
-    unit = F.when(F.col("feature_group").isin(*VOTE_GROUPS), F.signum(value)).otherwise(value)
-    packed = space.encode(movies).groupBy("movie_id").agg(by_position(value).alias("features"), by_position(unit).alias("unit"))
-    nothing = F.create_map().cast("map<int,double>")
-    return materialize(
-        movies.select("movie_id", "title", F.lit(is_new).alias("is_new"))
-        .join(packed.hint("merge"), "movie_id", "left")
-        .withColumns({name: F.coalesce(name, nothing) for name in ("features", "unit")})
-        .withColumns(layout.pack(F.col("unit")))
-        .drop("unit")
-    )
+        return self.space.unit_vectors(self.movies).withColumnRenamed("movie_id", key)
+
+    def search(
+        self,
+        histories: DataFrame,
+        top_n: int | Column,
+        workload: Workload,
+        variants: Sequence[Weights] = ({},),
+        recall: float | None = None,
+    ) -> DataFrame:
+        """The other movies most like each history of ``(query_id, item_id)`` pairs, under each change of weights."""
+        metrics = [self.space.metric(self.with_weights(changes).weights) for changes in variants]
+        return match_histories(histories, self.vectors("item_id"), metrics, top_n, workload, recall)

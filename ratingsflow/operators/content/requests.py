@@ -94,15 +94,15 @@ def explain_requests(model: ContentModel, ratings: DataFrame, requests: DataFram
     ``mean_cosine`` is the group's mean cosine between the title and the customer's history. The five weighted
     ``contribution`` values add up to the title's recommendation score.
     """
-    pair, layout = ["customer_id", "movie_id"], model.layout
+    pair, space = ["customer_id", "movie_id"], model.space
     named = _with_named_movie(model, requests.where(F.isnotnull("customer_id"))).select("request_id", *pair)
     asked = materialize(named.select(*pair).distinct())
     history = materialize(rated_pairs(ratings, asked))
-    tastes = materialize(profiles(history, model.vectors(), layout).select("customer_id", *layout.prefixed("taste")))
+    tastes = materialize(profiles(history, model.vectors(), space).select("customer_id", *space.prefixed("taste")))
     groups = [
         F.struct(
             F.lit(group).alias("feature_group"),
-            layout.group_dot(group, "taste").alias("mean_cosine"),
+            space.group_dot(group, "taste").alias("mean_cosine"),
             F.lit(float(model.weights[group])).alias("weight"),
         )
         for group in FEATURE_GROUPS

@@ -22,18 +22,24 @@ def rated_pairs(ratings: DataFrame, customers: DataFrame | None = None) -> DataF
     return (pairs if customers is None else of_customers(pairs, customers)).distinct()
 
 
-def as_exclusions(history: DataFrame) -> DataFrame:
-    return history.select(F.col("customer_id").alias("query_id"), F.col("movie_id").alias("item_id"))
+def as_queries(history: DataFrame) -> DataFrame:
+    return history.withColumnsRenamed({"customer_id": "query_id", "movie_id": "item_id"})
 
 
 def as_lists(matches: DataFrame) -> DataFrame:
-    return matches.withColumnsRenamed({"query_id": "customer_id", "item_id": "movie_id"})
+    return matches.selectExpr("query_id AS customer_id", "rank", "item_id AS movie_id", "score")
 
 
-def workload_of(ratings: DataFrame, movie_count: int, top_n: int) -> Workload:
+def workload_of(ratings: DataFrame, movie_count: int, entries_each: int) -> Workload:
     """The size of a search for unseen movies for every customer, estimated in one pass without a shuffle."""
-    customers, rows = ratings.agg(F.approx_count_distinct("customer_id"), F.count("*")).first()
-    return Workload(movie_count, customers, rows + customers * top_n, top_n)
+    customers, rows = ratings.agg(F.approx_count_distinct("customer_id", 0.2), F.count("*")).first()
+    return Workload(movie_count, customers, rows + customers * entries_each)
+
+
+def workload_of_requests(wanted: DataFrame, movie_count: int, excluded: int = 0) -> Workload:
+    """The size of a search with one list of ``length`` entries for each row of ``wanted``."""
+    queries, entries = wanted.agg(F.count("*"), F.sum(F.least("length", F.lit(movie_count)))).first()
+    return Workload(movie_count, queries, excluded + (entries or 0))
 
 
 def recommendation_lists(ranked: DataFrame, movies: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ratingsflow.functions.numbers import for_ranking
 from ratingsflow.functions.text import LABEL_SEPARATOR, labels, strip
 from ratingsflow.functions.vectors import ordered_list
 from ratingsflow.operators.cleaning import first_replies
-from ratingsflow.operators.content.features import text_tfidf
+from ratingsflow.operators.content.space import text_tfidf
 from ratingsflow.operators.genres import known_genres
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import dedupe_first

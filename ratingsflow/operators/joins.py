@@ -19,19 +19,19 @@ _WORD_BYTES = 8
 
 def measured_bytes(frame: DataFrame) -> int:
     """The uncompressed size of the rows, by one aggregate over them."""
-    row_bytes = sum((_field_bytes(field) for field in frame.schema), F.lit(2 * _WORD_BYTES).cast("bigint"))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    payloads = [f"coalesce({size}, 0)" for field in frame.schema if (size := _payload_bytes(field))]
+    fixed = _WORD_BYTES * (len(frame.columns) + 2)
+    return frame.selectExpr(f"sum({' + '.join([f'{fixed}L', *payloads])})").first()[0] or 0
 
 
-def _field_bytes(field: T.StructField) -> Column | int:
+def _payload_bytes(field: T.StructField) -> str | None:
+    """SQL for the size of a value that does not fit the word that every field has in a row."""
     kind = field.dataType
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        payload = F.array_size(field.name) * _WORD_BYTES
-    elif isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-        payload = F.octet_length(F.col(field.name).cast("string"))
-    else:
-        return _WORD_BYTES
-    return F.coalesce(payload, F.lit(0)) + _WORD_BYTES
+        return f"array_size(`{field.name}`) * {_WORD_BYTES}"
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+        return f"octet_length(string(`{field.name}`))"
+    return None
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Distributed search for the vectors with the highest dot products, shared by all recommenders."""
 
-from ratingsflow.operators.search.geometry import Geometry
-from ratingsflow.operators.search.matching import Workload, links_above, top_matches
+from ratingsflow.operators.search.matching import links_above, match_histories, top_matches
+from ratingsflow.operators.search.metric import Metric, Part
+from ratingsflow.operators.search.tiling import Workload
 
-__all__ = ["Geometry", "Workload", "links_above", "top_matches"]
+__all__ = ["Metric", "Part", "Workload", "links_above", "match_histories", "top_matches"]

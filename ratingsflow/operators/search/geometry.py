@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
+from ratingsflow.operators.search.arrays import blocks
+
 # Relative allowance for floating-point error, so that a bound never falls below a real score.
 _SLACK = 1e-13
 # Cones wider than this cosine exclude too little to be worth their square roots.
@@ -17,19 +19,11 @@ _CACHE_VALUES = 1 << 15
 
 @dataclass(frozen=True)
 class Geometry:
-    """How a vector divides into consecutive parts, such as the feature groups of a movie.
-
-    Parts are bounded separately, and parts with more ``emphasis`` decide first which vectors are
-    grouped together. Both affect only how much work is skipped, never an exact result.
-    """
+    """The consecutive parts of a vector. Each is bounded separately, and ``emphasis`` guides the splits."""
 
     widths: tuple[int, ...]
     emphasis: tuple[float, ...]
 
-    @classmethod
-    def plain(cls, width: int) -> Geometry:
-        return cls((width,), (1.0,))
-
     @property
     def width(self) -> int:
         return sum(self.widths)
@@ -97,9 +91,9 @@ class Envelopes:
     longest: np.ndarray
 
     @classmethod
-    def around(cls, vectors: np.ndarray, groups: Sequence[np.ndarray], geometry: Geometry) -> Envelopes:
-        """Enclose each group, given as row numbers into ``vectors``."""
-        return cls(*map(np.array, zip(*(_enclose(vectors[rows], geometry.parts) for rows in groups))))
+    def around(cls, groups: Sequence[np.ndarray], geometry: Geometry) -> Envelopes:
+        parts = geometry.parts
+        return cls(*map(np.array, zip(*(_enclose(members, parts) for members in groups))))
 
     @classmethod
     def field_names(cls) -> list[str]:
@@ -154,14 +148,3 @@ def _enclose(members: np.ndarray, parts: Sequence[slice]) -> tuple:
     margin = _SLACK * np.abs(members).max(axis=0)
     low, high = members.min(axis=0) - margin, members.max(axis=0) + margin
     return low, high, mean, members.var(axis=0), axis, cone_cosines, longest
-
-
-def rows_by_label(labels: np.ndarray) -> list[np.ndarray]:
-    """Row numbers of each distinct label, labels and rows both ascending."""
-    order = np.argsort(labels, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
-
-
-def blocks(count: int, size: int) -> list[slice]:
-    """Consecutive slices of at most ``size`` that cover ``count`` rows."""
-    return [slice(start, min(start + size, count)) for start in range(0, count, size)]

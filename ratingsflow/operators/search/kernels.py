@@ -1,0 +1,95 @@
+"""What a search task does with the two Arrow tables of its tile."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from ratingsflow.operators.components import merge_labels
+from ratingsflow.operators.search.arrays import Entries, blocks, locate, rows_by_label
+from ratingsflow.operators.search.metric import Metric, Vectors
+from ratingsflow.operators.search.ranking import Queries, Ranking, Scorer, Shard, calibrate_optimism
+
+MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double"
+LINK_SCHEMA = "left bigint, right bigint"
+
+_MATCHES = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()})
+_LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
+
+# Bounds and list entries that one pass over the cells holds.
+_PASS_VALUES = 4_000_000
+
+
+def match_vectors(asking: pa.Table, others: pa.Table, metric: Metric, recall: float | None) -> pa.Table:
+    """The best items for each query vector. ``others`` holds the items, which have no query id, and excluded pairs."""
+    if not len(asking) or not others["query_id"].null_count:
+        return _MATCHES.empty_table()
+    asking = asking.sort_by("query_id")
+    shard, ids = Shard(others.filter(others["query_id"].is_null()), metric), asking["query_id"].to_numpy()
+    pairs = others.select(["query_id", "item_id"]).drop_null()
+    rows, asked = locate(ids, pairs["query_id"].to_numpy())
+    columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
+    excluded = Entries(rows, columns, np.ones(len(pairs)))[asked & held]
+    queries = shard.ask(metric.read(asking), excluded, asking["floor"].to_numpy())
+    return _best(shard, queries, ids, asking["k"].to_numpy(), recall)
+
+
+def match_histories(pairs: pa.Table, items: pa.Table, metrics: Sequence[Metric], recall: float | None) -> pa.Table:
+    """The best other items for the mean of each query's own items, under each metric."""
+    if not len(pairs):
+        return _MATCHES.append(pa.field("metric", pa.int32())).empty_table()
+    ids, rows, sizes = np.unique(pairs["query_id"].to_numpy(), return_inverse=True, return_counts=True)
+    columns = np.searchsorted(np.sort(items["item_id"].to_numpy()), pairs["item_id"].to_numpy())
+    shares = Entries(rows, columns, 1 / sizes[rows])
+    wanted = np.empty(len(ids), np.int32)
+    wanted[rows] = pairs["k"].to_numpy()
+    results = []
+    for number, metric in enumerate(metrics):
+        shard = Shard(items, metric)
+        dense, rare = shard.vectors
+        sums = np.column_stack([np.bincount(rows, component[columns]) for component in dense.T.copy()])
+        means = Vectors(sums / sizes[:, None], shares.times_transposed(Entries(rare.column, rare.row, rare.value)))
+        found = _best(shard, shard.ask(means, shares, np.full(len(ids), -np.inf)), ids, wanted, recall)
+        results.append(found.append_column("metric", pa.array(np.full(len(found), number, np.int32))))
+    return pa.concat_tables(results)
+
+
+def _best(shard: Shard, queries: Queries, ids: np.ndarray, wanted: np.ndarray, recall: float | None) -> pa.Table:
+    """Queries with similar list lengths are searched together, so one long list does not widen all others."""
+    wanted, batches = np.minimum(wanted, len(shard.ids)), []
+    for alike in rows_by_label(np.log2(np.maximum(wanted, 16)) // 2):
+        k = int(wanted[alike].max())
+        optimism = None if recall is None else calibrate_optimism(shard, queries.take(alike), k, recall)
+        for block in blocks(len(alike), max(1, _PASS_VALUES // (len(shard.cells) + shard.geometry.width + k))):
+            rows = alike[block]
+            found, ranks = Ranking(shard, queries.take(rows), k).fill(optimism)
+            keep = ranks <= wanted[rows[found.row]]
+            found = found[keep]
+            batches.append(pa.record_batch([ids[rows[found.row]], ranks[keep], shard.ids[found.column], found.value], _MATCHES))
+    return pa.Table.from_batches(batches, _MATCHES)
+
+
+def link(asking: pa.Table, items: pa.Table, metric: Metric) -> pa.Table:
+    """At most one link per vector, connecting exactly what the pairs that reach their floor connect."""
+    if not len(asking) or not len(items):
+        return _LINKS.empty_table()
+    shard = Shard(items, metric)
+    queries = shard.ask(metric.read(asking), Entries.none(), asking["floor"].to_numpy())
+    ids, nodes = np.unique(np.r_[asking["query_id"].to_numpy(), shard.ids], return_inverse=True)
+    query_nodes, item_nodes = nodes[: len(asking)], nodes[len(asking) :]
+    labels = np.arange(len(ids))
+    for block in blocks(len(asking), _PASS_VALUES // len(shard.cells)):
+        chosen = queries.take(np.arange(len(asking))[block])
+        scorer = Scorer(shard, chosen)
+        hopeful = scorer.boosted() | (shard.envelopes.ceilings(chosen.vectors, shard.geometry) >= chosen.floors)
+        for cell, members in enumerate(shard.cells):
+            groups = labels[item_nodes[members]]
+            if (groups == groups[0]).all():
+                hopeful[cell] &= labels[query_nodes[block]] != groups[0]
+            for rows, scores in scorer.scores(cell, np.flatnonzero(hopeful[cell])):
+                at, member = np.nonzero(scores >= chosen.floors[rows, None])
+                labels = merge_labels(labels, query_nodes[block][rows[at]], item_nodes[members[member]])
+    linked = np.flatnonzero(labels != np.arange(len(ids)))
+    return pa.table([ids[linked], ids[labels[linked]]], _LINKS)

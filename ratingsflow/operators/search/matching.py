@@ -1,94 +1,67 @@
-"""Match query vectors to item vectors without forming their cross product.
+"""Match queries to items without forming their cross product.
 
-Spark cuts the work into tiles, each a bounded shard of items with a bounded bucket of queries. When the
-items need several shards, a query first visits its most promising shard. The list it gets there sets a
-floor, and it then visits only the shards whose ceiling beats that floor.
+Items have ``item_id`` and ``vector``, queries ``query_id`` and ``vector``. Both may also carry ``rare``, a map of
+sparse components. Ties go to the smaller ``item_id``, and zero and negative scores qualify. Results are exact,
+unless a ``recall`` names the share of true matches to aim for; the scores are true either way.
 
-Items have ``item_id`` and ``vector``, queries ``query_id`` and ``vector``. Both may also carry ``rare``, a
-map of sparse components that add to the dot product.
+When the items need several shards, a query first visits its most promising one. The list it gets there sets a
+floor, and it then visits only the shards whose ceiling beats that floor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingsflow import settings
 from ratingsflow.functions.numbers import RANKING_DECIMALS, for_ranking
+from ratingsflow.operators.averaging import mean_vectors
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import top_per_key
-from ratingsflow.operators.search.geometry import Geometry
-from ratingsflow.operators.search.sharding import RoutingTable, Shards
-from ratingsflow.operators.search.tile import LINK_SCHEMA, MATCH_SCHEMA, best_in_tile, links_in_tile
-from ratingsflow.runtime import materialize, small_frame, stage, task_slots, union_all
+from ratingsflow.operators.search import kernels
+from ratingsflow.operators.search.metric import Metric
+from ratingsflow.operators.search.sharding import RoutingTable, Shards, shard_volumes
+from ratingsflow.operators.search.tiling import Tiling, Workload
+from ratingsflow.runtime import materialize, stage, union_all
 
 _LARGEST_ID = 2**63 - 1
-# Below this many query-item combinations, another task costs more than it saves.
-_WORTH_A_TASK = 1_000_000
-# Values that a task holds for one list entry or one excluded pair.
-_VALUES_PER_PAIR = 3
-
-
-@dataclass(frozen=True)
-class Workload:
-    """The size of a search. It only decides the number of tiles, so estimates of the query side will do."""
-
-    items: int
-    queries: int
-    pairs: int
-    longest_list: int
-
-    @classmethod
-    def measure(cls, queries: DataFrame, items: DataFrame, excluded: DataFrame | None) -> Workload:
-        """Count the inputs; ``pairs`` are the list entries asked for plus the excluded pairs."""
-        item_count = items.count()
-        length = F.least("k", F.lit(item_count))
-        rows = [queries.select(F.lit(1).alias("queries"), length.alias("pairs"))]
-        if excluded is not None:
-            rows.append(excluded.selectExpr("0 AS queries", "1 AS pairs"))
-        totals = union_all(rows).agg(F.sum("queries"), F.sum("pairs"), F.max("pairs")).first()
-        return cls(item_count, *(total or 0 for total in totals))
 
 
 def top_matches(
     queries: DataFrame,
     items: DataFrame,
-    geometry: Geometry,
+    metric: Metric,
     k: int | Column,
+    workload: Workload,
     excluded: DataFrame | None = None,
     recall: float | None = None,
-    workload: Workload | None = None,
 ) -> DataFrame:
-    """The ``k`` best items of each query by dot product: ``query_id, rank, item_id, score``.
+    """The ``k`` best items of each query, as ``query_id, rank, item_id, score``; ``k`` may differ by query.
 
-    Ties go to the smaller ``item_id``, and zero and negative scores qualify. ``k`` may differ by query.
-    The distinct ``(query_id, item_id)`` pairs in ``excluded`` are passed over before the cut. The result is
-    exact, unless ``recall`` names the share of true matches to aim for; scores are true either way.
-
-    Without a ``workload`` the inputs are read once more to count them.
+    The distinct ``(query_id, item_id)`` pairs in ``excluded`` are passed over before the cut.
     """
-    queries = queries.select(*_vector_columns(queries, "query_id"), F.lit(k).cast("int").alias("k"))
-    queries = queries.where(F.col("k") > 0).withColumn("floor", F.lit(float("-inf")))
+    queries = _with_k(queries, _vector_columns(queries, "query_id"), k).withColumn("floor", F.lit(float("-inf")))
     items = items.select(*_vector_columns(items, "item_id"))
-    workload = workload or Workload.measure(queries, items, excluded)
-    tiling = _Tiling(items.sparkSession, geometry, lambda left, right: best_in_tile(left, right, geometry, recall), MATCH_SCHEMA)
+    tiling = Tiling(
+        items.sparkSession,
+        metric.width,
+        lambda left, right: kernels.match_vectors(left, right, metric, recall),
+        kernels.MATCH_SCHEMA,
+    )
     if workload.items <= tiling.shard_rows:
         return tiling.in_one_shard(queries, items, excluded, workload)
 
-    found = union_all(_search_shards(tiling, queries, shards, excluded) for shards in tiling.volumes(items, workload.items))
-    order = [for_ranking(F.col("score")).desc(), "item_id"]
-    merged = top_per_key(found.drop("rank"), ["query_id"], order, workload.longest_list)
-    if isinstance(k, Column):
+    volumes = shard_volumes(items, workload.items, tiling.shard_rows, metric)
+    found = union_all(_search_shards(tiling, queries, shards, excluded) for shards in volumes)
+    longest = k if isinstance(k, int) else queries.agg(F.max("k")).first()[0] or 0
+    merged = top_per_key(found.drop("rank"), ["query_id"], [for_ranking(F.col("score")).desc(), "item_id"], longest)
+    if not isinstance(k, int):
         merged = join_lookup(merged, queries.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k"))
     return merged.select(*found.columns)
 
 
-def _search_shards(tiling: _Tiling, queries: DataFrame, shards: Shards, excluded: DataFrame | None) -> DataFrame:
+def _search_shards(tiling: Tiling, queries: DataFrame, shards: Shards, excluded: DataFrame | None) -> DataFrame:
     """Each query's list from its home shard, and whatever other shards hold above the end of that list."""
     if excluded is not None:
         excluded = stage(join_lookup(excluded, shards.items.select("item_id", "shard"), "item_id"))
@@ -106,26 +79,57 @@ def _search_shards(tiling: _Tiling, queries: DataFrame, shards: Shards, excluded
     return first.unionByName(tiling.in_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded))
 
 
-def links_above(queries: DataFrame, items: DataFrame, geometry: Geometry, threshold: float) -> DataFrame:
-    """Links ``(left, right)`` with the same connected groups as all pairs that score at least ``threshold``.
+def match_histories(
+    histories: DataFrame,
+    items: DataFrame,
+    metrics: Sequence[Metric],
+    k: int | Column,
+    workload: Workload,
+    recall: float | None = None,
+) -> DataFrame:
+    """``top_matches`` for queries given as distinct ``(query_id, item_id)`` pairs, once under each of ``metrics``.
 
-    Queries and items share one id space, and are read more than once. Each tile reports a spanning forest
-    rather than its pairs, so a dense cluster gives about as many links as it has members.
+    A query is the mean of its items, which are also excluded; ``metric`` numbers the metrics from 0. If the items
+    fit one shard, each tile has all that it needs to form the means, and only the pairs are shuffled.
     """
-    queries = queries.select(
-        *_vector_columns(queries, "query_id"),
-        F.lit(1).alias("k"),
-        F.lit(threshold - 0.5 * 10.0**-RANKING_DECIMALS).alias("floor"),
-        F.lit(_LARGEST_ID).alias("floor_id"),
-    )
+    histories = _with_k(histories, ["query_id", "item_id"], k)
     items = items.select(*_vector_columns(items, "item_id"))
-    workload = Workload.measure(queries, items, None)
-    tiling = _Tiling(items.sparkSession, geometry, lambda left, right: links_in_tile(left, right, geometry), LINK_SCHEMA)
+    tiling = Tiling(
+        items.sparkSession,
+        metrics[0].width,
+        lambda left, right: kernels.match_histories(left, right, metrics, recall),
+        f"{kernels.MATCH_SCHEMA}, metric int",
+    )
     if workload.items <= tiling.shard_rows:
-        return tiling.in_one_shard(queries, items, None, workload)
+        known = histories.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
+        return tiling.in_one_shard(known, items, None, workload)
+
+    histories = stage(histories)
+    means = materialize(mean_vectors(histories, items, ["query_id", "k"], "item_id", tiling.width))
+    k = k if isinstance(k, int) else F.col("k")
+    return union_all(
+        top_matches(means, items, metric, k, workload, histories.drop("k"), recall).withColumn("metric", F.lit(number))
+        for number, metric in enumerate(metrics)
+    )
+
+
+def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame:
+    """Links ``(left, right)`` with the same connected groups as all item pairs that score at least ``threshold``.
+
+    Each tile reports a spanning forest rather than its pairs, so a dense cluster gives about as many links as it
+    has members. ``items`` is read more than once.
+    """
+    items, count = items.select(*_vector_columns(items, "item_id")), items.count()
+    floor = threshold - 0.5 * 10.0**-RANKING_DECIMALS
+    queries = items.withColumnRenamed("item_id", "query_id").withColumns(
+        {"k": F.lit(1), "floor": F.lit(floor), "floor_id": F.lit(_LARGEST_ID)}
+    )
+    tiling = Tiling(items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA)
+    if count <= tiling.shard_rows:
+        return tiling.in_one_shard(queries, items, None, Workload(count, count, count))
     return union_all(
         tiling.in_shards(materialize(shards.route(queries, RoutingTable.contenders)), shards.items, None)
-        for shards in tiling.volumes(items, workload.items)
+        for shards in shard_volumes(items, count, tiling.shard_rows, metric)
     )
 
 
@@ -133,74 +137,5 @@ def _vector_columns(frame: DataFrame, key: str) -> list[str]:
     return [key, "vector", *(["rare"] if "rare" in frame.columns else [])]
 
 
-@dataclass(frozen=True)
-class _Tiling:
-    """Lays queries, items and excluded pairs out in tiles and applies ``kernel`` to each tile."""
-
-    spark: SparkSession
-    geometry: Geometry
-    kernel: Callable[[pa.Table, pa.Table], pa.Table]
-    result_schema: str
-
-    @property
-    def shard_rows(self) -> int:
-        return max(1, settings.SHARD_VALUES.of(self.spark) // max(self.geometry.width, 16))
-
-    def volumes(self, items: DataFrame, count: int) -> list[Shards]:
-        """Shard the items; in several independent volumes if one routing table would grow too large."""
-        volumes = ceil(count / (self.shard_rows * settings.VOLUME_SHARDS.of(self.spark)))
-        pieces = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(volumes)) == number) for number in range(volumes)]
-        return [Shards.build(piece, size, self.shard_rows, self.geometry) for piece in pieces if (size := piece.count())]
-
-    def in_one_shard(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, workload: Workload) -> DataFrame:
-        """All items fit one task, so there is nothing to route and the tiles' lists are final."""
-        slots = task_slots(self.spark)
-        values = workload.queries * self.geometry.width + workload.pairs * _VALUES_PER_PAIR
-        needed = ceil(values / settings.TILE_VALUES.of(self.spark))
-        useful = min(slots, ceil(workload.queries * workload.items / _WORTH_A_TASK))
-        buckets = ceil(needed / slots) * slots if needed > slots else max(needed, useful, 1)
-        return self._apply(queries, items, excluded, F.lit(0), F.lit(buckets), buckets)
-
-    def in_shards(self, routed: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        """Send each query to its ``shards``. A shard gets as many buckets as its visitors need."""
-        visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
-        entries = F.least("k", F.lit(self.shard_rows)).cast("bigint")
-        loads = [visits.select("shard", (entries * _VALUES_PER_PAIR + self.geometry.width).alias("load"))]
-        if excluded is not None:
-            excluded = stage(excluded.join(visits.hint("merge"), ["query_id", "shard"], "left_semi"))
-            loads.append(excluded.select("shard", F.lit(_VALUES_PER_PAIR).alias("load")))
-        # One row for each shard of the volume, which VOLUME_SHARDS bounds.
-        load_of = dict(union_all(loads).groupBy("shard").sum("load").collect())
-        tile_values = min(settings.TILE_VALUES.of(self.spark), sum(load_of.values()) // task_slots(self.spark) + 1)
-        layout, tiles = [], 0
-        for shard, load in sorted(load_of.items()):
-            layout.append((shard, tiles, ceil(load / tile_values)))
-            tiles += ceil(load / tile_values)
-        plan = F.broadcast(small_frame(self.spark, layout, "shard int, first_tile int, buckets int"))
-        planned = [None if side is None else side.join(plan, "shard") for side in (visits, items, excluded)]
-        return self._apply(*planned, F.col("first_tile"), F.col("buckets"), max(tiles, 1))
-
-    def _apply(
-        self,
-        queries: DataFrame,
-        items: DataFrame,
-        excluded: DataFrame | None,
-        first_tile: Column,
-        buckets: Column,
-        tiles: int,
-    ) -> DataFrame:
-        """A query and its excluded pairs go to one tile of their shard, and the items to all of them.
-
-        Excluded pairs travel as rows, so no history is ever gathered into one value. Tiles are placed in
-        partitions by number, because hashing a few heavy tiles would stack some of them in one task.
-        """
-        own_tile = first_tile + F.pmod(F.xxhash64("query_id"), buckets).cast("int")
-        others = items.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + buckets - 1)))
-        others = others.withColumn("query_id", F.lit(None).cast("bigint"))
-        if excluded is not None:
-            others = others.unionByName(excluded.withColumn("tile", own_tile), allowMissingColumns=True)
-        left, right = (
-            side.drop("shard", "first_tile", "buckets").repartitionById(tiles, "tile").groupBy("tile")
-            for side in (queries.withColumn("tile", own_tile), others)
-        )
-        return left.cogroup(right).applyInArrow(self.kernel, self.result_schema)
+def _with_k(frame: DataFrame, columns: Sequence[str], k: int | Column) -> DataFrame:
+    return frame.select(*columns, F.lit(k).cast("int").alias("k")).where(F.col("k") > 0)

@@ -1,4 +1,4 @@
-"""The work of one search task: a bounded set of queries against one bounded shard of items.
+"""Top lists of a bounded set of queries against one bounded shard of items, inside a task.
 
 The shard is divided into cells of nearby vectors. A query opens a cell only while the cell's ceiling beats
 the worst entry on its list, so most scores are never computed.
@@ -6,47 +6,46 @@ the worst entry on its list, so most scores are never computed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from ratingsflow.functions.numbers import RANKING_DECIMALS
-from ratingsflow.operators.components import merge_labels
-from ratingsflow.operators.search.arrays import Entries, as_matrix, locate
-from ratingsflow.operators.search.geometry import Envelopes, Geometry, SplitTree, blocks, rows_by_label
+from ratingsflow.operators.search.arrays import Entries, blocks, locate, rows_by_label
+from ratingsflow.operators.search.geometry import Envelopes, SplitTree
+from ratingsflow.operators.search.metric import Metric, Vectors
 
-MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double"
-LINK_SCHEMA = "left bigint, right bigint"
-
-_MATCH_COLUMNS = {"query_id": pa.int64(), "rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
-_LINK_COLUMNS = {"left": pa.int64(), "right": pa.int64()}
 _VACANT = np.iinfo(np.int64).min
 _SINGLE_PRECISION_ERROR = 2e-5
-_PASS_VALUES = 4_000_000
 _CACHE_VALUES = 1 << 16
-_CALIBRATION_QUERIES = 1_000
+_CALIBRATION_QUERIES = 400
 
 
 class Shard:
     """The items of a task in id order, grouped into cells."""
 
-    def __init__(self, items: pa.Table, geometry: Geometry):
+    def __init__(self, items: pa.Table, metric: Metric):
         items = items.sort_by("item_id")
-        self.geometry = geometry
-        self.ids = items["item_id"].to_numpy()
-        self.vectors = as_matrix(items["vector"])
-        self.rare = Entries.of_rare(items)
-        size = max(256, int(2.5 * np.sqrt(len(items))))
-        leaves = rows_by_label(SplitTree.grow(self.vectors, geometry, size).leaf_of(self.vectors))
+        self.metric, self.geometry = metric, metric.geometry
+        self.ids, self.vectors = items["item_id"].to_numpy(), metric.read(items)
+        dense, size = self.vectors.dense, max(256, int(2.5 * np.sqrt(len(items))))
+        leaves = rows_by_label(SplitTree.grow(dense, self.geometry, size).leaf_of(dense))
         self.cells = [leaf[block] for leaf in leaves for block in blocks(len(leaf), size)]
-        self.cell_of = np.empty(len(items), np.int64)
+        self.cell_of = np.empty(len(items), np.min_scalar_type(len(self.cells)))
         for number, rows in enumerate(self.cells):
             self.cell_of[rows] = number
-        self.members = [self.vectors[rows] for rows in self.cells]
-        self.envelopes = Envelopes.around(self.vectors, self.cells, geometry)
+        self.members = [dense[rows] for rows in self.cells]
+        self.envelopes = Envelopes.around(self.members, self.geometry)
         self.longest = np.linalg.norm(self.envelopes.longest, axis=1).max()
 
+    def ask(self, vectors: Vectors, excluded: Entries, floors: np.ndarray) -> Queries:
+        """Queries for this shard; ``excluded`` has an entry for each query and item that must not match."""
+        dense, rare = self.metric.weigh(vectors)
+        barred = Entries(excluded.row, excluded.column, np.full(len(excluded.row), -np.inf))
+        return Queries(dense, floors, barred + rare.times_transposed(self.vectors.rare))
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -69,7 +68,7 @@ class Scorer:
     def __init__(self, shard: Shard, queries: Queries):
         self.shard, self.queries = shard, queries
         cells = shard.cell_of[queries.adjustments.column]
-        self._adjustments = queries.adjustments[np.argsort(cells)]
+        self._adjustments = queries.adjustments[np.argsort(cells, kind="stable")]
         self._starts = np.r_[0, np.cumsum(np.bincount(cells, minlength=len(shard.cells)))]
 
     def boosted(self) -> np.ndarray:
@@ -79,7 +78,7 @@ class Scorer:
         result[self.shard.cell_of[gains.column], gains.row] = True
         return result
 
-    def scores(self, cell: int, rows: np.ndarray):
+    def scores(self, cell: int, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield blocks of ``rows`` with their scores, a column for each member of the cell."""
         members = self.shard.members[cell]
         adjustments = self._adjustments[self._starts[cell] : self._starts[cell + 1]]
@@ -111,9 +110,17 @@ class Ranking:
         self._entry_bar = np.maximum(self._encode(queries.floors, self._mask), _VACANT + self._mask)
         self._bar = self._entry_bar.copy()
 
-    def fill(self, ceilings: np.ndarray) -> tuple[Entries, np.ndarray]:
-        """Search the cells that ``ceilings`` admit. Returns the matches, query by item, and their ranks."""
+    def fill(self, optimism: float | None = None) -> tuple[Entries, np.ndarray]:
+        """Search the cells. Returns the matches, query by item, and their ranks.
+
+        With ``optimism`` a cell's true ceiling gives way to its mean score plus that many standard deviations.
+        """
         vectors = self.queries.vectors
+        if optimism is None:
+            ceilings = self.shard.envelopes.ceilings(vectors, self.shard.geometry)
+        else:
+            ceilings, deviations = self.shard.envelopes.estimates(vectors)
+            ceilings += optimism * deviations
         opened = self._scorer.boosted()
         opened[self.shard.envelopes.most_promising(vectors), np.arange(len(vectors))] = True
         for cell in range(len(self.shard.cells)):
@@ -152,7 +159,7 @@ class Ranking:
         items = np.where(filled, self._mask - (entries & self._mask), 0)
         scores = np.empty(items.shape)
         for block in blocks(len(items), max(1, _CACHE_VALUES // (self.k * self.shard.geometry.width))):
-            scores[block] = np.einsum("qkd,qd->qk", self.shard.vectors[items[block]], self.queries.vectors[block])
+            scores[block] = np.einsum("qkd,qd->qk", self.shard.vectors.dense[items[block]], self.queries.vectors[block])
         rows, places = np.nonzero(filled)
         matches = Entries(rows, items[filled], scores[filled])
         if len(rows) and len(self._products.row):
@@ -163,9 +170,12 @@ class Ranking:
         return matches, places + 1
 
 
-def _calibrate_optimism(shard: Shard, sample: Queries, k: int, recall: float) -> float | None:
-    """How many deviations above its mean a cell must be given credit for, to find ``recall`` of the matches."""
-    exact, _ = Ranking(shard, sample, k).fill(shard.envelopes.ceilings(sample.vectors, shard.geometry))
+def calibrate_optimism(shard: Shard, queries: Queries, k: int, recall: float) -> float | None:
+    """The least optimism that finds ``recall`` of the true matches of a sample; none if sampling would not pay."""
+    if len(queries.vectors) < 2 * _CALIBRATION_QUERIES:
+        return None
+    sample = queries.take(np.sort(np.random.default_rng(0).choice(len(queries.vectors), _CALIBRATION_QUERIES, replace=False)))
+    exact, _ = Ranking(shard, sample, k).fill()
     if len(exact.row) < len(sample.vectors):
         return None
     last_score = np.full(len(sample.vectors), np.inf)
@@ -174,75 +184,3 @@ def _calibrate_optimism(shard: Shard, sample: Queries, k: int, recall: float) ->
     at = shard.cell_of[exact.column], exact.row
     needed = (last_score[exact.row] - means[at]) / np.maximum(deviations[at], 1e-9)
     return max(0.0, float(np.quantile(needed, recall, method="higher")))
-
-
-def _ceilings(shard: Shard, vectors: np.ndarray, optimism: float | None) -> np.ndarray:
-    if optimism is None:
-        return shard.envelopes.ceilings(vectors, shard.geometry)
-    means, deviations = shard.envelopes.estimates(vectors)
-    means += optimism * deviations
-    return means
-
-
-def _unpack(queries: pa.Table, others: pa.Table, geometry: Geometry) -> tuple[Shard, Queries]:
-    """``others`` holds the shard's items, which have no query id, and the excluded pairs."""
-    is_item = others["query_id"].is_null()
-    shard = Shard(others.filter(is_item), geometry)
-    pairs = others.select(["query_id", "item_id"]).drop_null()
-    rows, asked = locate(queries["query_id"].to_numpy(), pairs["query_id"].to_numpy())
-    columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
-    excluded = Entries(rows, columns, np.full(len(pairs), -np.inf))[asked & held]
-    adjustments = excluded + Entries.of_rare(queries).times_transposed(shard.rare)
-    return shard, Queries(as_matrix(queries["vector"]), queries["floor"].to_numpy(), adjustments)
-
-
-def _table(columns: dict[str, pa.DataType], pieces: list[tuple[np.ndarray, ...]]) -> pa.Table:
-    schema = pa.schema(columns)
-    return pa.Table.from_batches([pa.record_batch(list(piece), schema=schema) for piece in pieces], schema)
-
-
-def best_in_tile(table: pa.Table, others: pa.Table, geometry: Geometry, recall: float | None) -> pa.Table:
-    """The best ``k`` items of the shard for each query; exact unless a ``recall`` target is given."""
-    if not len(table) or not others["query_id"].null_count:
-        return _table(_MATCH_COLUMNS, [])
-    table = table.sort_by("query_id")
-    shard, queries = _unpack(table, others, geometry)
-    ids, wanted = table["query_id"].to_numpy(), np.minimum(table["k"].to_numpy(), len(shard.ids))
-    pieces = []
-    for alike in rows_by_label(np.log2(wanted) // 2):
-        k, optimism = int(wanted[alike].max()), None
-        if recall is not None and len(alike) > 2 * _CALIBRATION_QUERIES:
-            sample = np.sort(np.random.default_rng(0).choice(alike, _CALIBRATION_QUERIES, replace=False))
-            optimism = _calibrate_optimism(shard, queries.take(sample), k, recall)
-        for block in blocks(len(alike), max(1, _PASS_VALUES // (len(shard.cells) + geometry.width + k))):
-            rows = alike[block]
-            chosen = queries.take(rows)
-            found, ranks = Ranking(shard, chosen, k).fill(_ceilings(shard, chosen.vectors, optimism))
-            keep = ranks <= wanted[rows[found.row]]
-            found = found[keep]
-            pieces.append((ids[rows[found.row]], ranks[keep], shard.ids[found.column], found.value))
-    return _table(_MATCH_COLUMNS, pieces)
-
-
-def links_in_tile(table: pa.Table, others: pa.Table, geometry: Geometry) -> pa.Table:
-    """At most one link per vector, connecting exactly what the pairs that reach their floor connect."""
-    if not len(table) or not len(others):
-        return _table(_LINK_COLUMNS, [])
-    table = table.sort_by("query_id")
-    shard, queries = _unpack(table, others, geometry)
-    ids, nodes = np.unique(np.r_[table["query_id"].to_numpy(), shard.ids], return_inverse=True)
-    query_nodes, item_nodes = nodes[: len(table)], nodes[len(table) :]
-    labels = np.arange(len(ids))
-    for block in blocks(len(table), _PASS_VALUES // len(shard.cells)):
-        chosen = queries.take(np.arange(len(table))[block])
-        scorer = Scorer(shard, chosen)
-        hopeful = scorer.boosted() | (shard.envelopes.ceilings(chosen.vectors, geometry) >= chosen.floors)
-        for cell, members in enumerate(shard.cells):
-            groups = labels[item_nodes[members]]
-            if (groups == groups[0]).all():
-                hopeful[cell] &= labels[query_nodes[block]] != groups[0]
-            for rows, scores in scorer.scores(cell, np.flatnonzero(hopeful[cell])):
-                at, member = np.nonzero(scores >= chosen.floors[rows, None])
-                labels = merge_labels(labels, query_nodes[block][rows[at]], item_nodes[members[member]])
-    linked = np.flatnonzero(labels != np.arange(len(ids)))
-    return _table(_LINK_COLUMNS, [(ids[linked], ids[labels[linked]])])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingsflow import settings
 from ratingsflow.functions.numbers import RANKING_DECIMALS
 from ratingsflow.operators.ordering import with_position
-from ratingsflow.operators.search.arrays import Entries, as_matrix
-from ratingsflow.operators.search.geometry import Envelopes, Geometry, SplitTree, blocks, rows_by_label
+from ratingsflow.operators.search.arrays import as_matrix, blocks, rows_by_label
+from ratingsflow.operators.search.geometry import Envelopes, SplitTree
+from ratingsflow.operators.search.metric import Metric
 
 _SAMPLE_ROWS = 32_768
 _REGIONS = 512
@@ -26,7 +29,7 @@ _ROUTED_AT_ONCE = 1_024
 class RoutingTable:
     """One envelope for each region's share of each shard."""
 
-    geometry: Geometry
+    metric: Metric
     envelopes: Envelopes
     shard: np.ndarray
     first_id: np.ndarray
@@ -34,12 +37,14 @@ class RoutingTable:
 
     def home(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each query with the shard that most likely holds its best matches."""
-        return np.arange(len(queries)), self.shard[self.envelopes.most_promising(as_matrix(queries["vector"]))]
+        dense, _ = self.metric.weigh(self.metric.read(queries))
+        return np.arange(len(queries)), self.shard[self.envelopes.most_promising(dense)]
 
     def contenders(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each query with every shard that might beat its ``floor``, or tie it with an id below ``floor_id``."""
-        ceilings = self.envelopes.ceilings(as_matrix(queries["vector"]), self.geometry)
-        ceilings += np.outer(self.rare_length, Entries.of_rare(queries).row_lengths(len(queries)))
+        dense, rare = self.metric.weigh(self.metric.read(queries))
+        ceilings = self.envelopes.ceilings(dense, self.metric.geometry)
+        ceilings += np.outer(self.rare_length, rare.row_lengths(len(queries)))
         ceilings, floors = ceilings.round(RANKING_DECIMALS), queries["floor"].to_numpy().round(RANKING_DECIMALS)
         wins_ties = self.first_id[:, None] <= queries["floor_id"].to_numpy()
         regions, rows = np.nonzero((ceilings > floors) | ((ceilings == floors) & wins_ties))
@@ -53,35 +58,35 @@ class Shards:
     """Items with their ``shard`` number, and the routing table that describes the shards."""
 
     items: DataFrame
-    geometry: Geometry
+    metric: Metric
     routing: Broadcast
 
     @classmethod
-    def build(cls, items: DataFrame, count: int, shard_rows: int, geometry: Geometry) -> Shards:
+    def build(cls, items: DataFrame, count: int, shard_rows: int, metric: Metric) -> Shards:
         """Sort items by region of space, then by id, and cut that order into shards of equal size.
 
         Regions come from a bounded sample. A region full of copies simply spans several shards.
         """
         sample = items.select("vector").sample(min(1.0, _SAMPLE_ROWS / count), seed=0).toArrow()
-        tree = SplitTree.grow(as_matrix(sample["vector"]), geometry, max(16, len(sample) // _REGIONS))
+        tree = SplitTree.grow(metric.read(sample).dense, metric.geometry, max(16, len(sample) // _REGIONS))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                yield batch.append_column("region", pa.array(tree.leaf_of(as_matrix(batch["vector"]))))
+                yield batch.append_column("region", pa.array(tree.leaf_of(metric.read(batch).dense)))
 
         placed = items.mapInArrow(place, T.StructType([*items.schema, T.StructField("region", T.LongType())]))
         sharded = with_position(placed, ["region", "item_id"], "position").withColumn(
             "shard", F.expr(f"int(position div {shard_rows})")
         )
-        routing = items.sparkSession.sparkContext.broadcast(_describe(sharded, geometry))
-        return cls(sharded.select(*items.columns, "shard"), geometry, routing)
+        routing = items.sparkSession.sparkContext.broadcast(_describe(sharded, metric))
+        return cls(sharded.select(*items.columns, "shard"), metric, routing)
 
     def route(self, queries: DataFrame, choose: Callable) -> DataFrame:
         """Add ``shards``, the array of shard numbers that a ``RoutingTable`` method picks for each query."""
-        described, geometry = self.routing, self.geometry
+        described, metric = self.routing, self.metric
 
         def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = _routing_table(described.value, geometry)
+            table = _routing_table(described.value, metric)
             for batch in batches:
                 for block in blocks(len(batch), _ROUTED_AT_ONCE):
                     rows, shards = choose(table, batch[block])
@@ -92,13 +97,21 @@ class Shards:
         return queries.mapInArrow(add_shards, schema)
 
 
-def _describe(sharded: DataFrame, geometry: Geometry) -> pa.Table:
+def shard_volumes(items: DataFrame, count: int, shard_rows: int, metric: Metric) -> list[Shards]:
+    """Shard the items; in several independent volumes if one routing table would grow too large."""
+    volumes = ceil(count / (shard_rows * settings.VOLUME_SHARDS.of(items.sparkSession)))
+    pieces = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(volumes)) == number) for number in range(volumes)]
+    return [Shards.build(piece, size, shard_rows, metric) for piece in pieces if (size := piece.count())]
+
+
+def _describe(sharded: DataFrame, metric: Metric) -> pa.Table:
     """Collect the envelopes: at most one for each region and one more for each shard, both bounded."""
 
     def describe_shard(items: pa.Table) -> pa.Table:
         regions = rows_by_label(items["region"].to_numpy())
-        envelopes = Envelopes.around(as_matrix(items["vector"]), regions, geometry)
-        ids, rare_lengths = items["item_id"].to_numpy(), Entries.of_rare(items).row_lengths(len(items))
+        dense, rare = metric.read(items)
+        envelopes = Envelopes.around([dense[rows] for rows in regions], metric.geometry)
+        ids, rare_lengths = items["item_id"].to_numpy(), rare.row_lengths(len(items))
         return pa.table(
             {
                 "shard": items["shard"][: len(regions)],
@@ -113,7 +126,7 @@ def _describe(sharded: DataFrame, geometry: Geometry) -> pa.Table:
     return sharded.groupBy("shard").applyInArrow(describe_shard, schema).toArrow()
 
 
-def _routing_table(described: pa.Table, geometry: Geometry) -> RoutingTable:
+def _routing_table(described: pa.Table, metric: Metric) -> RoutingTable:
     envelopes = Envelopes(*(as_matrix(described[name]) for name in Envelopes.field_names()))
     columns = (described[name].to_numpy() for name in ("shard", "first_id", "rare_length"))
-    return RoutingTable(geometry, envelopes, *columns)
+    return RoutingTable(metric, envelopes, *columns)

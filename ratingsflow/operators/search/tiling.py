@@ -1,0 +1,106 @@
+"""Cut a search into tiles, each a bounded shard of items with a bounded bucket of queries, and run them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from ratingsflow import settings
+from ratingsflow.functions.vectors import empty_map
+from ratingsflow.runtime import small_frame, stage, task_slots, union_all
+
+# Below this many query-item combinations, another task costs more than it saves.
+_WORTH_A_TASK = 4_000_000
+# Indexing a shard costs about as much as this many queries, so a task should get at least as many.
+_WORTH_AN_INDEX = 1_000
+# Values that a task holds for one list entry or one excluded pair.
+_VALUES_PER_PAIR = 3
+
+
+@dataclass(frozen=True)
+class Workload:
+    """The size of a search; ``pairs`` are the excluded pairs plus the list entries asked for.
+
+    ``queries`` and ``pairs`` only decide the number of tiles, so estimates will do.
+    """
+
+    items: int
+    queries: int
+    pairs: int
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Applies ``kernel`` to each tile's query rows on one side, and its items and excluded pairs on the other."""
+
+    spark: SparkSession
+    width: int
+    kernel: Callable[[pa.Table, pa.Table], pa.Table]
+    result_schema: str
+
+    @property
+    def shard_rows(self) -> int:
+        return max(1, settings.SHARD_VALUES.of(self.spark) // max(self.width, 16))
+
+    def in_one_shard(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, workload: Workload) -> DataFrame:
+        """All items fit one task, so there is nothing to route and the tiles' lists are final."""
+        slots = task_slots(self.spark)
+        values = workload.queries * self.width + workload.pairs * _VALUES_PER_PAIR
+        needed = ceil(values / settings.TILE_VALUES.of(self.spark))
+        useful = ceil(workload.queries * min(workload.items / _WORTH_A_TASK, 1 / _WORTH_AN_INDEX))
+        buckets = ceil(needed / slots) * slots if needed > slots else max(needed, min(useful, slots), 1)
+        return self._apply(queries, items, excluded, F.lit(0), F.lit(buckets), buckets)
+
+    def in_shards(self, routed: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """Send each query to its ``shards``. A shard gets as many buckets as its visitors need."""
+        visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
+        entries = F.least("k", F.lit(self.shard_rows)).cast("bigint")
+        loads = [visits.select("shard", (entries * _VALUES_PER_PAIR + self.width).alias("load"))]
+        if excluded is not None:
+            excluded = stage(excluded.join(visits.hint("merge"), ["query_id", "shard"], "left_semi"))
+            loads.append(excluded.select("shard", F.lit(_VALUES_PER_PAIR).alias("load")))
+        # One row for each shard of the volume, which VOLUME_SHARDS bounds.
+        load_of = dict(union_all(loads).groupBy("shard").sum("load").collect())
+        tile_values = min(settings.TILE_VALUES.of(self.spark), sum(load_of.values()) // task_slots(self.spark) + 1)
+        layout, tiles = [], 0
+        for shard, load in sorted(load_of.items()):
+            layout.append((shard, tiles, ceil(load / tile_values)))
+            tiles += ceil(load / tile_values)
+        plan = F.broadcast(small_frame(self.spark, layout, "shard int, first_tile int, buckets int"))
+        planned = [None if side is None else side.join(plan, "shard") for side in (visits, items, excluded)]
+        return self._apply(*planned, F.col("first_tile"), F.col("buckets"), max(tiles, 1))
+
+    def _apply(
+        self,
+        queries: DataFrame,
+        items: DataFrame,
+        excluded: DataFrame | None,
+        first_tile: Column,
+        buckets: Column,
+        tiles: int,
+    ) -> DataFrame:
+        """A query and its excluded pairs go to one tile of their shard, and the items to all of them.
+
+        Pairs travel as rows, so no history is ever gathered into one value. Tiles are placed in partitions by
+        number, because hashing a few heavy tiles would stack some of them in one task.
+        """
+        own_tile = first_tile + F.pmod(F.xxhash64("query_id"), buckets).cast("int")
+        others = items.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + buckets - 1)))
+        others = others.withColumn("query_id", F.lit(None).cast("bigint"))
+        if excluded is not None:
+            # Empty rather than null, because Spark takes quadratic time to write runs of null lists to Arrow.
+            padded = excluded.withColumns({"tile": own_tile, "vector": F.array(), "rare": empty_map()})
+            others = others.unionByName(padded.select(*others.columns))
+
+        def by_tile(side: DataFrame) -> GroupedData:
+            # Sides from one source share their columns, and Spark would then prune them from the second side.
+            placed = side.drop("shard", "first_tile", "buckets").repartitionById(tiles, "tile")
+            return placed.toDF(*placed.columns).groupBy("tile")
+
+        tiled = by_tile(queries.withColumn("tile", own_tile)).cogroup(by_tile(others))
+        return tiled.applyInArrow(self.kernel, self.result_schema)

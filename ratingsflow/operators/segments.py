@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsflow.operators.content.features import GENRE
-from ratingsflow.operators.content.model import ContentModel
-from ratingsflow.operators.content.personal import mean_vectors
+from ratingsflow.operators.content.personal import profiles
+from ratingsflow.operators.content.space import FeatureSpace
 from ratingsflow.operators.history import rated_pairs
 from ratingsflow.operators.sampling import SEED
 from ratingsflow.runtime import materialize
@@ -20,9 +20,9 @@ def segment_customers(ratings: DataFrame, movies: DataFrame, segments: int = 8,
 
     Labels too rare for a place in the dense vector cannot define a segment, and are not clustered on.
     """
-    model = ContentModel.fit(movies, groups=[GENRE])
-    vectors = model.layout.restricted(model.vectors(), GENRE).select("movie_id", "vector")
-    tastes = materialize(mean_vectors(rated_pairs(ratings), vectors, len(model.layout.dense[GENRE])))
+    space = FeatureSpace.fit(movies, groups=[GENRE])
+    vectors = materialize(space.unit_vectors(space.encode(movies)).drop("rare"))
+    tastes = materialize(profiles(rated_pairs(ratings), vectors, space))
     points = tastes.withColumn("features", array_to_vector("vector"))
     if tastes.isEmpty():
         segmented = tastes.withColumn("segment", F.lit(0))

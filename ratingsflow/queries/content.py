@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.content import calibration, features, personal, requests, similarity
 from ratingsflow.operators.content.model import ContentModel
+from ratingsflow.operators.content.space import FeatureSpace, label_tfidf, text_tfidf
 from ratingsflow.operators.segments import segment_customers
 from ratingsflow.operators.upserts import latest_updates
 from ratingsflow.plans import holdout, training
@@ -23,8 +24,8 @@ def fitted_model(spark: SparkSession, folder: str) -> ContentModel:
     return ContentModel.fit(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
 
 
-def _fitted_space(spark: SparkSession, folder: str) -> features.FeatureSpace:
-    return features.FeatureSpace.fit(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
+def _fitted_space(spark: SparkSession, folder: str) -> FeatureSpace:
+    return FeatureSpace.fit(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
 
 
 def _holdout(spark: SparkSession, folder: str) -> holdout.Holdout:
@@ -33,7 +34,7 @@ def _holdout(spark: SparkSession, folder: str) -> holdout.Holdout:
 
 def genre_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's genres, weighted by rarity, at unit length."""
-    return features.label_tfidf(load(spark, folder, "movies"))
+    return label_tfidf(load(spark, folder, "movies"))
 
 
 def overview_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def overview_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Each overview as a unit-length vector over the 30 terms."""
-    return features.text_tfidf(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
+    return text_tfidf(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
 
 
 def scaled_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +56,14 @@ def scaled_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-zero feature of every movie, with its position in the full vector."""
-    return _fitted_space(spark, folder).encode(load(spark, folder, "movies"))
+    return _fitted_space(spark, folder).feature_rows(load(spark, folder, "movies"))
 
 
 def updated_movie_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features of new and changed movies, encoded from the stored fitted state."""
     path = scratch_path(spark, "feature_space")
-    model_store.save_feature_space(_fitted_space(spark, folder), path)
-    return model_store.load_feature_space(spark, path).encode(latest_updates(load(spark, folder, "movie_updates")))
+    model_store.save_feature_space(spark, _fitted_space(spark, folder), path)
+    return model_store.load_feature_space(spark, path).feature_rows(latest_updates(load(spark, folder, "movie_updates")))
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -58,6 +59,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every task slot a share of an input that is small on disk but costly per row. Large inputs stay put."""
+    slots = task_slots(frame.sparkSession)
+    return frame.repartition(slots) if frame.rdd.getNumPartitions() * 2 <= slots else frame
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
     """Run a Spark action for each item at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
@@ -68,8 +75,9 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or results as a DataFrame. Going through Arrow avoids starting Python workers."""
     declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records) if records else [], declared)
+    if records := [dict(zip(declared.names, row)) for row in rows]:
+        return spark.createDataFrame(pa.Table.from_pylist(records), declared)
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in declared))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingsflow.runtime import small_frame
 from ratingsflow.sources import filesystem, storage, tables
 from ratingsflow.sources.details import parse_details, read_details
 from ratingsflow.sources.text_lines import read_numbered_lines
@@ -48,7 +49,7 @@ class RawFiles:
 
     def genre_replies(self) -> DataFrame:
         if not filesystem.glob(self.spark, self.folder, self.replies_name):
-            return self.spark.createDataFrame([], tables.GENRE_REPLIES)
+            return small_frame(self.spark, [], tables.GENRE_REPLIES)
         return storage.read_table(self.spark, f"{self.folder}/{self.replies_name}", tables.GENRE_REPLIES)
 
     def rating_lines(self) -> DataFrame:

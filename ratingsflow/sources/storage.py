@@ -18,6 +18,9 @@ from ratingsflow.runtime import in_parallel
 from ratingsflow.sources import filesystem
 
 ROWS = "rows"
+
+# With the default of 1 MB, texts that repeat on every rating of a movie soon fall back to plain encoding.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 << 20}
 _VERSIONS = "v[0-9][0-9][0-9][0-9][0-9][0-9]-*"
 
 
@@ -55,7 +58,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
 def write_part(frame: DataFrame, version: str, part: str = ROWS) -> DataFrame:
     """Write one Parquet table into a version folder and return it as stored."""
-    frame.write.parquet(f"{version}/{part}")
+    frame.write.options(**_PARQUET_OPTIONS).parquet(f"{version}/{part}")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{version}/{part}")
 
 

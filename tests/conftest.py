@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratingsflow import settings
+from tests.odd_rows import write_with_odd_rows
+from tests.raw_files import write_raw_files
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -34,6 +39,18 @@ def medium_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd_tables"))
+    write_with_odd_rows(small_tables, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def raw_folder(small_tables, tmp_path_factory):
+    return write_raw_files(small_tables, tmp_path_factory.mktemp("raw"))
+
+
 @pytest.fixture(scope="session")
 def configured(spark):
     """Change Spark settings or the library's limits for the length of a ``with`` block."""
