@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from ratingsflow.sources.delivery import RawDelivery, RawFiles, RawTables
 from ratingsflow.streaming import ingest, serving, statistics
 from ratingsflow.streaming.running import RunningJob, Sink, read_stream
 
+_PREDICTORS = {"classifier": classifier.classifier_predictor, "centroid": imputation.centroid_predictor}
+
 OPTIONS: dict[str, dict] = {
     "raw": {"required": True, "help": "folder of the raw delivery"},
     "landed": {"action": "store_true", "help": "the delivery is Parquet tables of lines, not the original files"},
@@ -43,7 +46,8 @@ OPTIONS: dict[str, dict] = {
     "title": {"required": True, "help": "exact title of a movie"},
     "lists": {"help": "store the full lists here, besides showing a sample"},
     "stop-words": {"help": "Parquet table with a column 'word'; Spark's English list if left out"},
-    "method": {"choices": ["centroid", "classifier"], "default": "classifier", "help": "how genres are predicted"},
+    "method": {"choices": list(_PREDICTORS), "default": "classifier", "help": "how genres are predicted"},
+    "client": {"help": "ask a hosted language model instead, through this 'module:function' from prompt to reply"},
     "top": {"type": int, "default": 10, "help": "list length"},
     "seed": {"type": int, "default": SEED, "help": "seed of samples, splits and training"},
     "train-share": {"type": float, "default": TRAIN_SHARE, "help": "share of the ratings that train"},
@@ -128,7 +132,8 @@ def clean_catalog(run: Run) -> None:
 @command(f"{_RAW} catalog output rebuild")
 def ingest_ratings(run: Run) -> None:
     """Parse the rating logs and store the ratings of catalogued movies."""
-    preparation.ingest_ratings(run.raw(), run.catalog(), run.args.output, run.args.rebuild)
+    ingested = preparation.ingest_ratings(run.raw(), run.catalog(), run.args.output, run.args.rebuild)
+    ingested.kept_per_file.orderBy("file_name").show(truncate=False)
 
 
 @command(f"{_RAW} output")
@@ -143,11 +148,14 @@ def combine(run: Run) -> None:
     preparation.build_combined_table(run.ratings(), run.catalog(), run.args.output)
 
 
-@command("catalog output method stop-words")
+@command("catalog output method client stop-words")
 def fill_genres(run: Run) -> None:
     """Store the catalogue with missing genres predicted from the overviews."""
-    predictor = imputation.centroid_predictor if run.args.method == "centroid" else classifier.classifier_predictor
-    storage.write_table(imputation.impute_labels(run.catalog(), predictor(run.stop_words())), run.args.output)
+    if run.args.client:
+        predictor = imputation.language_model_predictor(pkgutil.resolve_name(run.args.client))
+    else:
+        predictor = _PREDICTORS[run.args.method](run.stop_words())
+    storage.write_table(imputation.impute_labels(run.catalog(), predictor), run.args.output)
 
 
 @command("catalog output")
@@ -167,7 +175,9 @@ def collaborative(run: Run) -> None:
     """Tune and save the factor model, or load it, and recommend titles to customers."""
     args = run.args
     grid = {name: getattr(args, name) for name in _GRID.replace("-", "_").split()}
-    model = training.train_collaborative(run.spark, args.combined, args.model, args.train_share, args.seed, args.load_saved, **grid)
+    model = training.train_collaborative(
+        run.spark, args.combined, args.model, args.train_share, args.seed, args.load_saved, **grid
+    )
     combined = training.read_combined(run.spark, args.combined)
     training.collaborative_sample(model, combined, seed=args.seed).show(25, truncate=False)
     if args.lists:
@@ -196,7 +206,9 @@ def similar(run: Run) -> None:
 def recommend(run: Run) -> None:
     """Store every customer's unseen movies that are most like those they have rated."""
     model = model_store.load_content_model(run.spark, run.args.model)
-    storage.write_table(attach_titles(recommend_by_content(model, run.ratings(), run.args.top), model.movies), run.args.output)
+    storage.write_table(
+        attach_titles(recommend_by_content(model, run.ratings(), run.args.top), model.movies), run.args.output
+    )
 
 
 @command("model updates")
@@ -291,7 +303,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratingsflow", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, options in COMMANDS.items():
-        subparser = subcommands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        subparser = subcommands.add_parser(
+            action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__
+        )
         subparser.set_defaults(action=action)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])

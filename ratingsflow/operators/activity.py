@@ -80,7 +80,10 @@ def concentration(levels: DataFrame) -> DataFrame:
     """
     customers = F.col("customers")
     placed = levels.withColumns(
-        {"before": F.sum(customers).over(Window.orderBy(F.desc("level"))) - customers, "total": _overall(F.sum(customers))}
+        {
+            "before": F.sum(customers).over(Window.orderBy(F.desc("level"))) - customers,
+            "total": _overall(F.sum(customers)),
+        }
     )
     spanned = F.expr("sequence(int(100 * before div total) + 1, int(100 * (before + customers - 1) div total) + 1)")
     members = F.expr(

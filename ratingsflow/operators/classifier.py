@@ -18,7 +18,7 @@ from ratingsflow.operators.content.features import english_stop_words
 from ratingsflow.operators.imputation import UNKNOWN, Predictor
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import top_per_key
-from ratingsflow.runtime import materialize, stage
+from ratingsflow.runtime import materialize, spread, stage
 
 # Every overview with a word also gets this term, whose counts are the genres' prior frequencies.
 _ANY_WORD = ""
@@ -26,16 +26,20 @@ _ANY_WORD = ""
 _SMOOTHING = 5.0
 # A word speaks for a genre only if at least this share of the overviews with it have that genre.
 _MIN_SHARE = 0.15
+# A second or third genre needs a word that goes with it this many standard deviations more often than by chance.
+_SIGNIFICANCE = 3.0
 
 
-def classify_genres(movies: DataFrame, stop_words: DataFrame | None = None, folds: int = 10, max_labels: int = 3) -> DataFrame:
+def classify_genres(
+    movies: DataFrame, stop_words: DataFrame | None = None, folds: int = 10, max_labels: int = 3
+) -> DataFrame:
     """``movie_id, is_labelled, predicted_genres``: the likeliest genre, then any others more likely than not.
 
     Folds go by overview, so editions with the same text cannot teach each other. Without a telling word the
     prediction is ``Unknown``.
     """
     stop_words = english_stop_words(movies.sparkSession) if stop_words is None else stop_words
-    documents = movies.select(
+    documents = spread(movies).select(
         "movie_id",
         F.pmod(F.xxhash64(F.lower("overview")), F.lit(folds)).cast("int").alias("fold"),
         F.array_distinct(labels("genres")).alias("own"),
@@ -49,17 +53,20 @@ def classify_genres(movies: DataFrame, stop_words: DataFrame | None = None, fold
         .select("movie_id", "genre", F.col("by_fold")[F.col("fold")].alias("said"))
         .where(F.isnotnull("said"))
         .groupBy("movie_id", "genre")
-        .agg((F.max("said.prior") + F.sum("said.evidence")).alias("log_odds"))
+        .agg(
+            (F.max("said.prior") + F.sum("said.evidence")).alias("log_odds"),
+            F.bool_or("said.significant").alias("supported"),
+        )
     )
     likeliest = top_per_key(odds, ["movie_id"], [for_ranking(F.col("log_odds")).desc(), "genre"], max_labels)
     predictions = (
-        likeliest.where((F.col("rank") == 1) | (F.col("log_odds") > 0))
+        likeliest.where((F.col("rank") == 1) | ((F.col("log_odds") > 0) & F.col("supported")))
         .groupBy("movie_id")
         .agg(ordered_list("genre", "rank").alias("predicted_genres"))
     )
-    return documents.join(predictions.hint("merge"), "movie_id", "left").select(
+    return movies.join(predictions.hint("merge"), "movie_id", "left").select(
         "movie_id",
-        (F.size("own") > 0).alias("is_labelled"),
+        (F.size(labels("genres")) > 0).alias("is_labelled"),
         F.coalesce("predicted_genres", F.array(F.lit(UNKNOWN))).alias("predicted_genres"),
     )
 
@@ -72,7 +79,9 @@ def _counts_outside(rows: DataFrame, keys: Sequence[str], folds: int, name: str)
 def _evidence(labelled: DataFrame, folds: int) -> DataFrame:
     """``term, genre, by_fold``: each fold's prior log odds of the genre, and what seeing the term adds to them."""
     with_term = materialize(_counts_outside(labelled, ["term"], folds, "with_term"))
-    with_both = materialize(_counts_outside(labelled.withColumn("genre", F.explode("own")), ["term", "genre"], folds, "with_both"))
+    with_both = materialize(
+        _counts_outside(labelled.withColumn("genre", F.explode("own")), ["term", "genre"], folds, "with_both")
+    )
     is_prior = F.col("term") == _ANY_WORD
     priors = with_both.where(is_prior).select("genre", F.col("with_both").alias("with_genre"))
     overviews = with_term.where(is_prior).select("with_term").scalar()
@@ -84,10 +93,18 @@ def _evidence(labelled: DataFrame, folds: int) -> DataFrame:
         prior = (F.col("with_genre")[fold] + 0.5) / (F.col("overviews")[fold] + 1)
         share = (both + _SMOOTHING * prior) / (F.col("with_term")[fold] + _SMOOTHING)
         telling = (both > 0) & (share >= _MIN_SHARE)
-        return F.when(telling, F.struct(log_odds(prior).alias("prior"), (log_odds(share) - log_odds(prior)).alias("evidence")))
+        expected = F.col("with_term")[fold] * prior
+        finding = F.struct(
+            log_odds(prior).alias("prior"),
+            (log_odds(share) - log_odds(prior)).alias("evidence"),
+            (both - expected >= _SIGNIFICANCE * F.sqrt(expected * (1 - prior))).alias("significant"),
+        )
+        return F.when(telling, finding)
 
     counts = join_lookup(with_both.where(~is_prior), priors, "genre").join(with_term.hint("merge"), "term")
-    evidence = counts.withColumn("overviews", overviews).select("term", "genre", F.transform("with_both", said).alias("by_fold"))
+    evidence = counts.withColumn("overviews", overviews).select(
+        "term", "genre", F.transform("with_both", said).alias("by_fold")
+    )
     return materialize(evidence).where(F.size(F.array_compact("by_fold")) > 0)
 
 

@@ -46,7 +46,7 @@ def has_blocked_genre(keywords: Sequence[str] = BLOCKED_KEYWORDS) -> Column:
 
 
 def match_titles(titles: DataFrame, details: DataFrame) -> DataFrame:
-    """Every pair of a title line and a details record with exactly the same title, to review ambiguous ones."""
+    """Every pair of a title line and a details record with exactly the same title, to find ambiguous ones."""
     lines, records = titles.select("line_no", "movie_id", "title"), materialize(details.select("record_no", "title"))
     matches = join_many(lines, records, "title", "line_no", "record_no")
     return matches.select("line_no", "record_no", "movie_id", "title", "match_count", "is_first")
@@ -78,7 +78,9 @@ def judge_titles(
     candidates = (
         lines.join(records.hint("merge"), "title")
         .join(guesses.hint("merge"), "record_no", "left")
-        .withColumns({"genres_filled": F.isnull("genres") & F.isnotnull("guess"), "genres": F.coalesce("genres", "guess")})
+        .withColumns(
+            {"genres_filled": F.isnull("genres") & F.isnotnull("guess"), "genres": F.coalesce("genres", "guess")}
+        )
         .withColumn("outcome", outcome)
     )
     return coerce_numeric(candidates.drop("guess"), ["budget", "vote_average", "vote_count"])
@@ -96,5 +98,7 @@ def audit_title_lines(lines: DataFrame, titles: DataFrame, judged: DataFrame) ->
     return (
         lines.select("line_no")
         .join(readable.hint("merge"), "line_no", "left")
-        .select("line_no", "movie_id", "title", "record_no", F.coalesce("outcome", F.lit("unreadable")).alias("outcome"))
+        .select(
+            "line_no", "movie_id", "title", "record_no", F.coalesce("outcome", F.lit("unreadable")).alias("outcome")
+        )
     )

@@ -44,7 +44,9 @@ def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, factors.astype(np.float32).ravel())
             yield pa.record_batch({"customer_id": batch["customer_id"], "factors": lists})
 
-    return replace(model, customers=materialize(equations.mapInArrow(solve, "customer_id bigint, factors array<float>")))
+    return replace(
+        model, customers=materialize(equations.mapInArrow(solve, "customer_id bigint, factors array<float>"))
+    )
 
 
 def _non_negative_minimum(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ VOTE_GROUPS = (VOTE_AVG, VOTE_COUNT)
 NO_PERIOD = "missing"
 MAX_TERMS = 30
 
+_TEXTS_FOR_ONE_TASK = 10_000
+
 
 def tokens(group: str) -> Column:
     """The features of a group that a movie names, with repeats."""
@@ -58,7 +60,8 @@ class Scales:
     def fit(cls, movies: DataFrame) -> Scales:
         has_years = "release_year" in movies.columns
         measures = [*map(_vote, VOTE_GROUPS), F.col("release_year") if has_years else F.lit(0)]
-        count, *votes, years = movies.agg(F.count("*"), *(F.array(F.min(value), F.max(value)) for value in measures)).first()
+        ranges = [F.array(F.min(measure), F.max(measure)) for measure in measures]
+        count, *votes, years = movies.agg(F.count("*"), *ranges).first()
         return cls(count, dict(zip(VOTE_GROUPS, map(tuple, votes))), YearBins(*years) if has_years else None)
 
     def scaled_vote(self, group: str) -> Column:
@@ -78,6 +81,11 @@ def scale_votes(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", *(scales.scaled_vote(group).alias(f"{group}_scaled") for group in VOTE_GROUPS))
 
 
+def spread_texts(movies: DataFrame, movie_count: int) -> DataFrame:
+    """Text compresses so well that a catalogue worth many tasks of tokenising may be read by only a few."""
+    return spread(movies) if movie_count > _TEXTS_FOR_ONE_TASK else movies
+
+
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """The list that ships with Spark, for callers without one of their own."""
     return small_frame(spark, [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")], "word string")
@@ -103,10 +111,12 @@ def _token_statistics(movies: DataFrame, groups: Sequence[str], movie_count: int
     )
 
 
-def text_vocabulary(movies: DataFrame, movie_count: int, stop_words: DataFrame | None, max_terms: int = MAX_TERMS) -> DataFrame:
+def text_vocabulary(
+    movies: DataFrame, movie_count: int, stop_words: DataFrame | None, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """The overview terms with the most occurrences, stop words aside, with their ``rank`` and ``idf``."""
     stop_words = english_stop_words(movies.sparkSession) if stop_words is None else stop_words
-    terms = _token_statistics(spread(movies), [OVERVIEW], movie_count)
+    terms = _token_statistics(spread_texts(movies, movie_count), [OVERVIEW], movie_count)
     telling = terms.join(stop_words.select(F.col("word").alias("feature")), "feature", "left_anti")
     return top_rows(telling, [F.desc("total_count"), "feature"], max_terms)
 

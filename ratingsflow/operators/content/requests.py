@@ -80,7 +80,11 @@ def reply_to_requests(model: ContentModel, ratings: DataFrame, requests: DataFra
     by_customer = _answer(
         asking.where(F.isnull("movie_id")), "customer_id", lambda wanted: recommend_to(model, ratings, wanted)
     ).select("request_id", F.lit("customer").alias("basis"), "rank", "movie_id")
-    lists = by_title.unionByName(by_customer).groupBy("request_id", "basis").agg(ordered_list("movie_id", "rank").alias("movie_ids"))
+    lists = (
+        by_title.unionByName(by_customer)
+        .groupBy("request_id", "basis")
+        .agg(ordered_list("movie_id", "rank").alias("movie_ids"))
+    )
     return requests.join(lists.hint("merge"), "request_id", "left").select(
         "request_id",
         F.coalesce("basis", F.lit("none")).alias("basis"),

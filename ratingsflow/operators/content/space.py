@@ -13,17 +13,26 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.functions.vectors import dot, empty_map, literal_array, sparse_dot
 from ratingsflow.operators.content import features
-from ratingsflow.operators.content.features import FEATURE_GROUPS, GENRE, MAX_TERMS, NO_PERIOD, OVERVIEW, VOTE_GROUPS, YEAR, Scales
+from ratingsflow.operators.content.features import (
+    FEATURE_GROUPS,
+    GENRE,
+    MAX_TERMS,
+    NO_PERIOD,
+    OVERVIEW,
+    VOTE_GROUPS,
+    YEAR,
+    Scales,
+)
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import with_position
 from ratingsflow.operators.search import Metric, Part
-from ratingsflow.runtime import materialize, spread, union_all
+from ratingsflow.runtime import materialize, union_all
 
 # Grouping movies by genre rules out far more candidates than grouping them by period or by overview.
 _EMPHASIS = {OVERVIEW: 0.1, YEAR: 0.5}
@@ -60,20 +69,8 @@ class FeatureSpace:
         """Learn from a catalogue with one row per movie, which has ``release_year`` or ``release_year_bins``."""
         scales, limit = Scales.fit(movies), settings.DENSE_FEATURES.of(movies.sparkSession)
         vocabulary = features.vocabulary(scales.with_periods(movies), scales.movie_count, groups, stop_words, max_terms)
-        priority = [~F.col("feature_group").isin(*VOTE_GROUPS), F.desc("movie_count"), "feature_group", "feature"]
-        leading = vocabulary.orderBy(*priority).take(limit + 1)
-        if len(leading) <= limit:
-            leading.sort(key=lambda row: (FEATURE_GROUPS.index(row.feature_group), row[:2] == (YEAR, NO_PERIOD), row.feature))
-            common = [Feature(row.feature_group, row.feature, place, row.idf) for place, row in enumerate(leading)]
-            rare, sizes = None, Counter(row.feature_group for row in leading)
-        else:
-            group, name = F.col("feature_group"), F.col("feature")
-            order = [F.array_position(F.lit(list(FEATURE_GROUPS)), group), (group == YEAR) & (name == NO_PERIOD), name]
-            placed = with_position(vocabulary, order, "position").withColumn("position", F.col("position").cast("int"))
-            common = [Feature(*row) for row in placed.orderBy(*priority).select(*Feature._fields).take(limit)]
-            common.sort(key=lambda feature: feature.position)
-            rare = placed.where(~F.col("position").isin([feature.position for feature in common])).select(*Feature._fields)
-            sizes = Counter(dict(placed.groupBy(group).count().collect()))
+        leading = _by_priority(vocabulary).take(limit + 1)
+        common, rare, sizes = _all_dense(leading) if len(leading) <= limit else _dense_and_rare(vocabulary, limit)
         # A group without dense features keeps one place that is always zero.
         by_group = {
             group: [feature for feature in common if feature.feature_group == group] or [Feature(group, "", -1, 0.0)]
@@ -100,7 +97,7 @@ class FeatureSpace:
             movies = movies.join(self._rare_weights(movies, counted).hint("merge"), "movie_id", "left")
             movies = movies.withColumn("rare", F.coalesce("rare", empty_map()))
         elif OVERVIEW in self.common:
-            movies = spread(movies)
+            movies = features.spread_texts(movies, self.scales.movie_count)
         votes = {group: F.array(self.scales.scaled_vote(group)) for group in self.common if group in VOTE_GROUPS}
         weighted = (
             movies.withColumns({**votes, **{group: self._known_tokens(group) for group in counted}})
@@ -183,12 +180,16 @@ class FeatureSpace:
         return F.array_remove(F.transform(features.tokens(group), lambda token: F.array_position(names, token)), 0)
 
     def _dense_weights(self, group: str) -> Column:
+        """Occurrences times IDF of each dense feature, from the column of ``_known_tokens``."""
         idfs = ", ".join(f"{feature.idf!r}D" for feature in self.common[group])
-        return F.expr(f"transform(array({idfs}), (idf, i) -> idf * (size({group}) - size(array_remove({group}, i + 1))))")
+        occurrences = f"size({group}) - size(array_remove({group}, i + 1))"
+        return F.expr(f"transform(array({idfs}), (idf, i) -> idf * ({occurrences}))")
 
     def _rare_weights(self, movies: DataFrame, groups: Sequence[str]) -> DataFrame:
         tokens = union_all(
-            movies.select("movie_id", F.lit(group).alias("feature_group"), F.explode(features.tokens(group)).alias("feature"))
+            movies.select(
+                "movie_id", F.lit(group).alias("feature_group"), F.explode(features.tokens(group)).alias("feature")
+            )
             for group in groups
             if self.sizes[group] > sum(feature.position >= 0 for feature in self.common[group])
         )
@@ -205,6 +206,35 @@ class FeatureSpace:
         return F.sqrt(squares if self.rare is None else squares + sparse_dot(self._rare_of(group), F.col("rare")))
 
 
+def _by_priority(vocabulary: DataFrame) -> DataFrame:
+    """The order in which features get a dense place: the votes, then those that most movies have."""
+    return vocabulary.orderBy(
+        ~F.col("feature_group").isin(*VOTE_GROUPS), F.desc("movie_count"), "feature_group", "feature"
+    )
+
+
+def _all_dense(rows: list[Row]) -> tuple[list[Feature], None, Counter]:
+    def order(row: Row) -> tuple:
+        return FEATURE_GROUPS.index(row.feature_group), (
+            row.feature_group, row.feature
+        ) == (YEAR, NO_PERIOD), row.feature
+
+    common = [
+        Feature(row.feature_group, row.feature, place, row.idf) for place, row in enumerate(sorted(rows, key=order))
+    ]
+    return common, None, Counter(row.feature_group for row in rows)
+
+
+def _dense_and_rare(vocabulary: DataFrame, limit: int) -> tuple[list[Feature], DataFrame, Counter]:
+    group, name = F.col("feature_group"), F.col("feature")
+    order = [F.array_position(F.lit(list(FEATURE_GROUPS)), group), (group == YEAR) & (name == NO_PERIOD), name]
+    placed = with_position(vocabulary, order, "position").withColumn("position", F.col("position").cast("int"))
+    leading = _by_priority(placed).limit(limit).orderBy("position").select(*Feature._fields)
+    common = [Feature(*row) for row in leading.collect()]
+    rare = placed.where(~F.col("position").isin([feature.position for feature in common]))
+    return common, rare.select(*Feature._fields), Counter(dict(placed.groupBy(group).count().collect()))
+
+
 def label_tfidf(movies: DataFrame) -> DataFrame:
     """``movie_id, genre, weight``: unit-length TF-IDF of each movie's lower-cased genres."""
     rows = FeatureSpace.fit(movies, groups=[GENRE]).feature_rows(movies)

@@ -32,7 +32,9 @@ def numeric_histogram(frame: DataFrame, columns: Sequence[str], bins: int = 50)
     A bin holds its lower edge, and the last one the maximum too. A constant column has a single bin.
     """
     values = _stacked(frame, columns).where(F.isnotnull("value"))
-    ranges = values.groupBy("column_name").agg(F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span"))
+    ranges = values.groupBy("column_name").agg(
+        F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
+    )
     low, span, index = F.col("low"), F.col("span"), F.col("bin_index")
     position = F.coalesce(F.floor(F.try_divide(bins * (F.col("value") - low), span) + _EDGE_TOLERANCE), F.lit(0))
     placed = values.join(F.broadcast(ranges), "column_name").select(
@@ -110,7 +112,9 @@ def _density(values: DataFrame, series: str, points: int, low: Column, high: Col
 def _most_frequent(values: DataFrame, column: str, count_name: str, top: int) -> DataFrame:
     counts = values.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias(count_name))
     share = percent(F.col(count_name), F.sum(count_name).over(Window.partitionBy()))
-    return top_rows(counts, [F.desc(count_name), column], top).select("rank", column, count_name, share.alias("share_pct"))
+    return top_rows(counts, [F.desc(count_name), column], top).select(
+        "rank", column, count_name, share.alias("share_pct")
+    )
 
 
 def top_labels(movies: DataFrame, top: int = 10) -> DataFrame:

@@ -47,5 +47,8 @@ def recommendation_lists(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     return (
         attach_titles(ranked, movies)
         .groupBy("customer_id")
-        .agg(ordered_list("movie_id", "rank").alias("movie_ids"), ordered_list("title", "rank").alias("recommended_movies"))
+        .agg(
+            ordered_list("movie_id", "rank").alias("movie_ids"),
+            ordered_list("title", "rank").alias("recommended_movies"),
+        )
     )

@@ -44,7 +44,7 @@ def validate_replies(replies: DataFrame, key: str, vocabulary: DataFrame) -> Dat
     return replies.join(accepted.hint("merge"), key, "left").withColumn("genres", F.coalesce("genres", fallback))
 
 
-def review_logged_replies(details: DataFrame, replies: DataFrame) -> DataFrame:
+def validate_logged_replies(details: DataFrame, replies: DataFrame) -> DataFrame:
     """``record_no, reply_no, genres, status`` for each details record that has an overview but no genres."""
     records = materialize(details.select("record_no", "genres", F.isnotnull("overview").alias("has_overview")))
     asked = records.where(F.isnull("genres") & F.col("has_overview")).select("record_no")
@@ -68,7 +68,11 @@ def nearest_genre_centroid(movies: DataFrame, stop_words: DataFrame | None = Non
     """
     weights = materialize(text_tfidf(movies, stop_words))
     carried = movies.select("movie_id", F.explode(F.array_distinct(labels("genres"))).alias("predicted_genre"))
-    sums = weights.join(carried.hint("merge"), "movie_id").groupBy("predicted_genre", "term").agg(F.sum("weight").alias("total"))
+    sums = (
+        weights.join(carried.hint("merge"), "movie_id")
+        .groupBy("predicted_genre", "term")
+        .agg(F.sum("weight").alias("total"))
+    )
     length = F.sqrt(F.sum(F.pow("total", 2)).over(Window.partitionBy("predicted_genre")))
     centroids = materialize(sums.select("predicted_genre", "term", (F.col("total") / length).alias("direction")))
     unlabelled = movies.where(F.isnull("genres")).select("movie_id")
@@ -83,7 +87,9 @@ def nearest_genre_centroid(movies: DataFrame, stop_words: DataFrame | None = Non
 
 def centroid_predictor(stop_words: DataFrame | None = None) -> Predictor:
     """A predictor that needs nothing outside the cluster."""
-    return lambda movies: nearest_genre_centroid(movies, stop_words).select("movie_id", F.col("predicted_genre").alias("reply"))
+    return lambda movies: nearest_genre_centroid(movies, stop_words).select(
+        "movie_id", F.col("predicted_genre").alias("reply")
+    )
 
 
 def language_model_predictor(
@@ -118,7 +124,9 @@ def language_model_predictor(
 
         fits = F.length("overview").between(1, max_prompt_length - len(opening))
         asked = movies.where(F.isnull("genres") & fits).select("movie_id", "overview")
-        replies = asked.select("overview").distinct().repartition(callers).mapInPandas(call, "overview string, reply string")
+        replies = (
+            asked.select("overview").distinct().repartition(callers).mapInPandas(call, "overview string, reply string")
+        )
         return join_lookup(asked, materialize(replies), "overview").select("movie_id", "reply")
 
     return predict

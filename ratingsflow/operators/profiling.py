@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingsflow.functions.numbers import percent
 from ratingsflow.operators.ordering import with_total_before
+from ratingsflow.runtime import small_frame
 
 _QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
 
@@ -17,7 +18,7 @@ _QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
 def aggregate_rows(frame: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFrame:
     """Compute all aggregates in one pass and lay them out as the given rows."""
     structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+    return frame.agg(F.array(*structs).alias("rows")).select(F.inline_outer("rows"))
 
 
 def _missing_counts(frame: DataFrame) -> list[dict[str, Column]]:
@@ -25,7 +26,9 @@ def _missing_counts(frame: DataFrame) -> list[dict[str, Column]]:
         {
             "column_name": F.lit(name),
             "row_count": F.count("*"),
-            "missing_count": F.count_if(F.isnull(name) | F.isnan(name) if kind in ("float", "double") else F.isnull(name)),
+            "missing_count": F.count_if(
+                F.isnull(name) | F.isnan(name) if kind in ("float", "double") else F.isnull(name)
+            ),
         }
         for name, kind in frame.dtypes
     ]
@@ -52,33 +55,39 @@ def zero_null_profile(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
 def correlations(frame: DataFrame, measures: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Pearson's coefficient for each pair of measures over the rows that have both; null if one is constant."""
 
-    def varies(measure: str, partner: str) -> Column:
-        paired = F.when(F.isnotnull(partner), F.col(measure))
-        return F.min(paired) < F.max(paired)
+    def coefficient(a: str, b: str) -> Column:
+        paired = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+        both_vary = " AND ".join(f"min({name}) {paired} < max({name}) {paired}" for name in (a, b))
+        return F.expr(f"if({both_vary}, corr({a}, {b}), NULL)")
 
     rows = [
-        {
-            "measure_a": F.lit(a),
-            "measure_b": F.lit(b),
-            count_name: F.regr_count(a, b),
-            "correlation": F.when(
-                varies(a, b) & varies(b, a),
-                F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))),
-            ),
-        }
+        {"measure_a": F.lit(a), "measure_b": F.lit(b), count_name: F.regr_count(a, b), "correlation": coefficient(a, b)}
         for a, b in combinations(sorted(measures), 2)
     ]
     return aggregate_rows(frame, rows)
 
 
+def value_counts(frame: DataFrame, columns: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """``column_name, value, rows`` for integer or boolean columns, nulls included; rows may have a ``weight``."""
+    numbers = frame.select(
+        *(F.col(name).cast("bigint") for name in columns), F.lit(1 if weight is None else weight).alias("_rows")
+    )
+    cells = numbers.unpivot("_rows", None, "column_name", "value")
+    return cells.groupBy("column_name", "value").agg(F.sum("_rows").alias("rows"))
+
+
 def describe_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact nearest-rank quartiles of integer or boolean columns.
+    """Counts, mean, sample deviation, extremes and exact nearest-rank quartiles of integer or boolean columns."""
+    return describe_counts(value_counts(frame, columns), columns)
+
+
+def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``describe_table`` from the ``value_counts`` of its columns.
 
-    Rows are first reduced to value counts, and those are range-partitioned for their running total, so
-    neither a frequent value nor a column of unique ids gathers in one task.
+    The counts are range-partitioned for their running total, so a column of unique ids never gathers in one task.
     """
-    cells = frame.select(F.posexplode(F.array(*(F.col(name).cast("bigint") for name in columns))).alias("column", "value"))
-    counts = cells.groupBy("column", "value").agg(F.count("*").alias("rows"))
+    names = small_frame(counts.sparkSession, enumerate(columns), "column int, column_name string")
+    counts = counts.join(F.broadcast(names), "column_name").drop("column_name")
     ordered = with_total_before(counts, ["column", F.asc_nulls_last("value")], "rows", "before")
     value, rows = F.col("value"), F.col("rows")
     present = F.coalesce(F.sum(F.when(value.isNotNull(), rows)), F.lit(0))
@@ -104,7 +113,6 @@ def describe_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
     )
-    names = frame.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("column", "column_name"))
     return names.join(F.broadcast(summary), "column", "left").select(
         "column_name",
         F.coalesce("n", F.lit(0)).alias("value_count"),

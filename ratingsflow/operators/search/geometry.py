@@ -9,11 +9,13 @@ import numpy as np
 
 from ratingsflow.operators.search.arrays import blocks
 
+LONG_LEAF = -1
+
 # Relative allowance for floating-point error, so that a bound never falls below a real score.
 _SLACK = 1e-13
 # Cones wider than this cosine exclude too little to be worth their square roots.
 _NARROW_CONE = 0.7
-_SPLIT_SAMPLE = 512
+_SPLIT_SAMPLE = 256
 _CACHE_VALUES = 1 << 15
 
 
@@ -36,11 +38,16 @@ class Geometry:
 
 @dataclass(frozen=True)
 class SplitTree:
-    """Axis-aligned splits of space. Nodes are numbered depth first, so close numbers lie close."""
+    """Axis-aligned splits of space. Nodes are numbered depth first, so close numbers lie close.
+
+    Unusually long vectors win most dot products and would loosen the bounds of any group they are in. So vectors
+    longer than ``usual_length`` go to a leaf of their own, ``LONG_LEAF``, which searches open first.
+    """
 
     dimension: np.ndarray
     threshold: np.ndarray
     upper_child: np.ndarray
+    usual_length: float
 
     @classmethod
     def grow(cls, vectors: np.ndarray, geometry: Geometry, leaf_size: int) -> SplitTree:
@@ -57,7 +64,9 @@ class SplitTree:
             if lower.any() and not lower.all():
                 pending += [(rows[~lower], len(nodes)), (rows[lower], None)]
             nodes.append([dimension, threshold, 0])
-        return cls(*map(np.array, zip(*nodes)))
+        lengths = np.sort(np.linalg.norm(vectors, axis=1))
+        usual_length = lengths[max(0, len(lengths) - leaf_size - 1)]
+        return cls(*map(np.array, zip(*nodes)), usual_length if usual_length > 1.2 * np.median(lengths) else np.inf)
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         node = np.zeros(len(vectors), dtype=np.int64)
@@ -66,7 +75,7 @@ class SplitTree:
             at = node[rows]
             lower = vectors[rows, self.dimension[at]] <= self.threshold[at]
             node[rows] = np.where(lower, at + 1, self.upper_child[at])
-        return node
+        return np.where(np.linalg.norm(vectors, axis=1) > self.usual_length * (1 + _SLACK), LONG_LEAF, node)
 
 
 def _best_split(vectors: np.ndarray, rows: np.ndarray, emphasis: np.ndarray) -> tuple[int, float]:
@@ -137,7 +146,8 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def _enclose(members: np.ndarray, parts: Sequence[slice]) -> tuple:
-    mean = members.mean(axis=0)
+    low, high = members.min(axis=0), members.max(axis=0)
+    mean = members.mean(axis=0).clip(low, high)
     axis, cone_cosines, longest = np.zeros_like(mean), [], []
     for part in parts:
         axis[part] = _directions(mean[part])
@@ -145,6 +155,5 @@ def _enclose(members: np.ndarray, parts: Sequence[slice]) -> tuple:
         cosines = (members[:, part] @ axis[part])[lengths > 0] / lengths[lengths > 0]
         cone_cosines.append(max(cosines.min(initial=1.0) - _SLACK, -1.0))
         longest.append(lengths.max())
-    margin = _SLACK * np.abs(members).max(axis=0)
-    low, high = members.min(axis=0) - margin, members.max(axis=0) + margin
-    return low, high, mean, members.var(axis=0), axis, cone_cosines, longest
+    margin = _SLACK * np.maximum(-low, high)
+    return low - margin, high + margin, mean, members.var(axis=0), axis, cone_cosines, longest

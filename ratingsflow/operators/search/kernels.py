@@ -27,7 +27,7 @@ def match_vectors(asking: pa.Table, others: pa.Table, metric: Metric, recall: fl
     if not len(asking) or not others["query_id"].null_count:
         return _MATCHES.empty_table()
     asking = asking.sort_by("query_id")
-    shard, ids = Shard(others.filter(others["query_id"].is_null()), metric), asking["query_id"].to_numpy()
+    shard, ids = Shard(others.filter(others["query_id"].is_null()), metric, len(asking)), asking["query_id"].to_numpy()
     pairs = others.select(["query_id", "item_id"]).drop_null()
     rows, asked = locate(ids, pairs["query_id"].to_numpy())
     columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
@@ -47,7 +47,7 @@ def match_histories(pairs: pa.Table, items: pa.Table, metrics: Sequence[Metric],
     wanted[rows] = pairs["k"].to_numpy()
     results = []
     for number, metric in enumerate(metrics):
-        shard = Shard(items, metric)
+        shard = Shard(items, metric, len(ids))
         dense, rare = shard.vectors
         sums = np.column_stack([np.bincount(rows, component[columns]) for component in dense.T.copy()])
         means = Vectors(sums / sizes[:, None], shares.times_transposed(Entries(rare.column, rare.row, rare.value)))
@@ -67,7 +67,9 @@ def _best(shard: Shard, queries: Queries, ids: np.ndarray, wanted: np.ndarray, r
             found, ranks = Ranking(shard, queries.take(rows), k).fill(optimism)
             keep = ranks <= wanted[rows[found.row]]
             found = found[keep]
-            batches.append(pa.record_batch([ids[rows[found.row]], ranks[keep], shard.ids[found.column], found.value], _MATCHES))
+            batches.append(
+                pa.record_batch([ids[rows[found.row]], ranks[keep], shard.ids[found.column], found.value], _MATCHES)
+            )
     return pa.Table.from_batches(batches, _MATCHES)
 
 
@@ -75,7 +77,7 @@ def link(asking: pa.Table, items: pa.Table, metric: Metric) -> pa.Table:
     """At most one link per vector, connecting exactly what the pairs that reach their floor connect."""
     if not len(asking) or not len(items):
         return _LINKS.empty_table()
-    shard = Shard(items, metric)
+    shard = Shard(items, metric, len(asking))
     queries = shard.ask(metric.read(asking), Entries.none(), asking["floor"].to_numpy())
     ids, nodes = np.unique(np.r_[asking["query_id"].to_numpy(), shard.ids], return_inverse=True)
     query_nodes, item_nodes = nodes[: len(asking)], nodes[len(asking) :]

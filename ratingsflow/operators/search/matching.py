@@ -76,7 +76,9 @@ def _search_shards(tiling: Tiling, queries: DataFrame, shards: Shards, excluded:
     elsewhere = shards.route(with_floors, RoutingTable.contenders).select(
         *queries.columns, F.array_except("shards", "visited").alias("shards")
     )
-    return first.unionByName(tiling.in_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded))
+    return first.unionByName(
+        tiling.in_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded)
+    )
 
 
 def match_histories(
@@ -124,7 +126,9 @@ def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame
     queries = items.withColumnRenamed("item_id", "query_id").withColumns(
         {"k": F.lit(1), "floor": F.lit(floor), "floor_id": F.lit(_LARGEST_ID)}
     )
-    tiling = Tiling(items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA)
+    tiling = Tiling(
+        items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA
+    )
     if count <= tiling.shard_rows:
         return tiling.in_one_shard(queries, items, None, Workload(count, count, count))
     return union_all(

@@ -57,7 +57,9 @@ class Metric:
         (widths, weights, _, _), rare = self._used_parts(), vectors.rare
         owner = np.searchsorted([part.first_key for part in self.parts], rare.column, "right") - 1
         rare_values = rare.value * np.array([part.weight for part in self.parts])[owner]
-        return Vectors(vectors.dense * np.repeat(weights, widths), Entries(rare.row, rare.column, rare_values)[rare_values != 0])
+        return Vectors(
+            vectors.dense * np.repeat(weights, widths), Entries(rare.row, rare.column, rare_values)[rare_values != 0]
+        )
 
     def _is_used(self) -> list[bool]:
         weighted = [part.weight != 0 for part in self.parts]

@@ -14,25 +14,27 @@ import pyarrow as pa
 
 from ratingsflow.functions.numbers import RANKING_DECIMALS
 from ratingsflow.operators.search.arrays import Entries, blocks, locate, rows_by_label
-from ratingsflow.operators.search.geometry import Envelopes, SplitTree
+from ratingsflow.operators.search.geometry import LONG_LEAF, Envelopes, SplitTree
 from ratingsflow.operators.search.metric import Metric, Vectors
 
 _VACANT = np.iinfo(np.int64).min
 _SINGLE_PRECISION_ERROR = 2e-5
-_CACHE_VALUES = 1 << 16
+_CACHE_VALUES = 1 << 15
+_LARGEST_CELL = 4_096
 _CALIBRATION_QUERIES = 400
 
 
 class Shard:
-    """The items of a task in id order, grouped into cells."""
+    """The items of a task in id order, grouped into cells; coarse ones if few queries will repay the grouping."""
 
-    def __init__(self, items: pa.Table, metric: Metric):
+    def __init__(self, items: pa.Table, metric: Metric, query_count: int):
         items = items.sort_by("item_id")
         self.metric, self.geometry = metric, metric.geometry
         self.ids, self.vectors = items["item_id"].to_numpy(), metric.read(items)
-        dense, size = self.vectors.dense, max(256, int(2.5 * np.sqrt(len(items))))
-        leaves = rows_by_label(SplitTree.grow(dense, self.geometry, size).leaf_of(dense))
-        self.cells = [leaf[block] for leaf in leaves for block in blocks(len(leaf), size)]
+        dense, size = self.vectors.dense, _cell_size(len(items), query_count)
+        leaves = SplitTree.grow(dense, self.geometry, size).leaf_of(dense)
+        self.starts_with_long = LONG_LEAF in leaves
+        self.cells = [cell for leaf in rows_by_label(leaves) for cell in _cells_of(leaf, size)]
         self.cell_of = np.empty(len(items), np.min_scalar_type(len(self.cells)))
         for number, rows in enumerate(self.cells):
             self.cell_of[rows] = number
@@ -47,6 +49,18 @@ class Shard:
         return Queries(dense, floors, barred + rare.times_transposed(self.vectors.rare))
 
 
+def _cell_size(item_count: int, query_count: int) -> int:
+    return int(np.clip(max(2.2 * np.sqrt(item_count), 60 * item_count / query_count), 256, _LARGEST_CELL))
+
+
+def _cells_of(leaf: np.ndarray, size: int) -> list[np.ndarray]:
+    """An oversized leaf holds copies, of which nearly every query needs only the first few. Its cells start small."""
+    if len(leaf) <= size:
+        return [leaf]
+    cuts = np.union1d(32 * 4 ** np.arange(4), np.arange(_LARGEST_CELL, len(leaf), _LARGEST_CELL))
+    return np.split(leaf, cuts[cuts < len(leaf)])
+
+
 @dataclass(frozen=True)
 class Queries:
     """Query vectors, the score that a match must reach, and amounts added to single scores.
@@ -82,7 +96,7 @@ class Scorer:
         """Yield blocks of ``rows`` with their scores, a column for each member of the cell."""
         members = self.shard.members[cell]
         adjustments = self._adjustments[self._starts[cell] : self._starts[cell + 1]]
-        for block in blocks(len(rows), _CACHE_VALUES // len(members)):
+        for block in blocks(len(rows), max(64, _CACHE_VALUES // len(members))):
             scores = self.queries.vectors[rows[block]] @ members.T
             due = adjustments.of_rows(rows[block])
             np.add.at(scores, (due.row, np.searchsorted(self.shard.cells[cell], due.column)), due.value)
@@ -122,7 +136,8 @@ class Ranking:
             ceilings, deviations = self.shard.envelopes.estimates(vectors)
             ceilings += optimism * deviations
         opened = self._scorer.boosted()
-        opened[self.shard.envelopes.most_promising(vectors), np.arange(len(vectors))] = True
+        first = 0 if self.shard.starts_with_long else self.shard.envelopes.most_promising(vectors)
+        opened[first, np.arange(len(vectors))] = True
         for cell in range(len(self.shard.cells)):
             self._admit(cell, np.flatnonzero(opened[cell]))
         rough = vectors.astype(np.float32)
@@ -142,7 +157,7 @@ class Ranking:
         """Drop the queries for which a fast single-precision product shows that no member comes close."""
         members = self.shard.members[cell].astype(np.float32)
         best = _SINGLE_PRECISION_ERROR * self._reach[rows] + 1 / self._scale
-        for block in blocks(len(rows), 2 * _CACHE_VALUES // len(members)):
+        for block in blocks(len(rows), 256):
             best[block] += (members @ rough[rows[block]].T).max(axis=0)
         return rows[~(best * self._scale < (self._bar[rows] >> self._bits))]
 
@@ -174,7 +189,9 @@ def calibrate_optimism(shard: Shard, queries: Queries, k: int, recall: float) ->
     """The least optimism that finds ``recall`` of the true matches of a sample; none if sampling would not pay."""
     if len(queries.vectors) < 2 * _CALIBRATION_QUERIES:
         return None
-    sample = queries.take(np.sort(np.random.default_rng(0).choice(len(queries.vectors), _CALIBRATION_QUERIES, replace=False)))
+    sample = queries.take(
+        np.sort(np.random.default_rng(0).choice(len(queries.vectors), _CALIBRATION_QUERIES, replace=False))
+    )
     exact, _ = Ranking(shard, sample, k).fill()
     if len(exact.row) < len(sample.vectors):
         return None

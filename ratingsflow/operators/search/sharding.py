@@ -17,11 +17,11 @@ from ratingsflow import settings
 from ratingsflow.functions.numbers import RANKING_DECIMALS
 from ratingsflow.operators.ordering import with_position
 from ratingsflow.operators.search.arrays import as_matrix, blocks, rows_by_label
-from ratingsflow.operators.search.geometry import Envelopes, SplitTree
+from ratingsflow.operators.search.geometry import LONG_LEAF, Envelopes, SplitTree
 from ratingsflow.operators.search.metric import Metric
 
 _SAMPLE_ROWS = 32_768
-_REGIONS = 512
+_REGIONS_PER_SHARD = 6
 _ROUTED_AT_ONCE = 1_024
 
 
@@ -32,11 +32,14 @@ class RoutingTable:
     metric: Metric
     envelopes: Envelopes
     shard: np.ndarray
+    region: np.ndarray
     first_id: np.ndarray
     rare_length: np.ndarray
 
     def home(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each query with the shard that most likely holds its best matches."""
+        if LONG_LEAF in self.region:
+            return np.arange(len(queries)), np.zeros(len(queries), np.int32)
         dense, _ = self.metric.weigh(self.metric.read(queries))
         return np.arange(len(queries)), self.shard[self.envelopes.most_promising(dense)]
 
@@ -68,7 +71,8 @@ class Shards:
         Regions come from a bounded sample. A region full of copies simply spans several shards.
         """
         sample = items.select("vector").sample(min(1.0, _SAMPLE_ROWS / count), seed=0).toArrow()
-        tree = SplitTree.grow(metric.read(sample).dense, metric.geometry, max(16, len(sample) // _REGIONS))
+        region_size = max(16, len(sample) * shard_rows // (count * _REGIONS_PER_SHARD))
+        tree = SplitTree.grow(metric.read(sample).dense, metric.geometry, region_size)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -115,6 +119,7 @@ def _describe(sharded: DataFrame, metric: Metric) -> pa.Table:
         return pa.table(
             {
                 "shard": items["shard"][: len(regions)],
+                "region": np.unique(items["region"].to_numpy()),
                 "first_id": [ids[rows].min() for rows in regions],
                 "rare_length": [rare_lengths[rows].max() for rows in regions],
                 **{name: list(getattr(envelopes, name)) for name in Envelopes.field_names()},
@@ -122,11 +127,11 @@ def _describe(sharded: DataFrame, metric: Metric) -> pa.Table:
         )
 
     arrays = ", ".join(f"{name} array<double>" for name in Envelopes.field_names())
-    schema = f"shard int, first_id bigint, rare_length double, {arrays}"
+    schema = f"shard int, region bigint, first_id bigint, rare_length double, {arrays}"
     return sharded.groupBy("shard").applyInArrow(describe_shard, schema).toArrow()
 
 
 def _routing_table(described: pa.Table, metric: Metric) -> RoutingTable:
     envelopes = Envelopes(*(as_matrix(described[name]) for name in Envelopes.field_names()))
-    columns = (described[name].to_numpy() for name in ("shard", "first_id", "rare_length"))
+    columns = (described[name].to_numpy() for name in ("shard", "region", "first_id", "rare_length"))
     return RoutingTable(metric, envelopes, *columns)

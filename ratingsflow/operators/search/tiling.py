@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.functions.vectors import empty_map
-from ratingsflow.runtime import small_frame, stage, task_slots, union_all
+from ratingsflow.runtime import small_frame, spread, stage, task_slots, union_all
 
-# Below this many query-item combinations, another task costs more than it saves.
-_WORTH_A_TASK = 4_000_000
-# Indexing a shard costs about as much as this many queries, so a task should get at least as many.
-_WORTH_AN_INDEX = 1_000
+# Every tile receives and indexes its own copy of a shard, which takes at least this many queries to repay.
+_WORTH_A_TILE = 250
 # Values that a task holds for one list entry or one excluded pair.
 _VALUES_PER_PAIR = 3
 
@@ -47,12 +45,14 @@ class Tiling:
     def shard_rows(self) -> int:
         return max(1, settings.SHARD_VALUES.of(self.spark) // max(self.width, 16))
 
-    def in_one_shard(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, workload: Workload) -> DataFrame:
+    def in_one_shard(
+        self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, workload: Workload
+    ) -> DataFrame:
         """All items fit one task, so there is nothing to route and the tiles' lists are final."""
         slots = task_slots(self.spark)
         values = workload.queries * self.width + workload.pairs * _VALUES_PER_PAIR
         needed = ceil(values / settings.TILE_VALUES.of(self.spark))
-        useful = ceil(workload.queries * min(workload.items / _WORTH_A_TASK, 1 / _WORTH_AN_INDEX))
+        useful = ceil(workload.queries / _WORTH_A_TILE)
         buckets = ceil(needed / slots) * slots if needed > slots else max(needed, min(useful, slots), 1)
         return self._apply(queries, items, excluded, F.lit(0), F.lit(buckets), buckets)
 
@@ -90,6 +90,7 @@ class Tiling:
         number, because hashing a few heavy tiles would stack some of them in one task.
         """
         own_tile = first_tile + F.pmod(F.xxhash64("query_id"), buckets).cast("int")
+        items = spread(items) if tiles > 2 * task_slots(self.spark) else items
         others = items.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + buckets - 1)))
         others = others.withColumn("query_id", F.lit(None).cast("bigint"))
         if excluded is not None:

@@ -23,7 +23,9 @@ def upsert_ratings(history: DataFrame, feed: DataFrame, table_path: str) -> Data
     if storage.current_version(spark, table_path):
         merged = upserts.merge_ratings(storage.read_table(spark, table_path, upserts.CURRENT_RATINGS_SCHEMA), events)
     else:
-        merged = upserts.current_ratings(upserts.history_candidates(history).unionByName(upserts.event_candidates(events)))
+        merged = upserts.current_ratings(
+            upserts.history_candidates(history).unionByName(upserts.event_candidates(events))
+        )
     origin = F.when(F.isnull("event_id"), "history").otherwise("feed").alias("origin")
     return storage.write_table(merged, table_path).select("customer_id", "movie_id", "rating", "rating_date", origin)
 

@@ -107,21 +107,20 @@ def ingest_ratings(raw: RawDelivery, catalog: DataFrame, ratings_path: str, rebu
         kept = keep_catalog_ratings(rating_log.parse_rating_blocks(raw.rating_lines()), catalog)
         with storage.new_version(spark, ratings_path) as version:
             stored = storage.write_part(kept.drop("line_no"), version)
-            storage.write_part(stored.groupBy("file_name").agg(F.count("*").alias("rating_count")), version, KEPT_PER_FILE)
+            counts = stored.groupBy("file_name").agg(F.count("*").alias("rating_count"))
+            storage.write_part(counts, version, KEPT_PER_FILE)
     per_file = storage.read_table(spark, ratings_path, "file_name string, rating_count bigint", KEPT_PER_FILE)
-    total = 0
-    for file_name, count in per_file.toLocalIterator():
-        logger.info("Kept %d ratings of %s", count, file_name)
-        total += count
-    logger.info("%s %d ratings at %s", "Reusing" if reused else "Stored", total, ratings_path)
+    total = per_file.agg(F.sum("rating_count")).first()[0] or 0
+    action = "Reusing" if reused else "Stored"
+    logger.info("%s %d ratings at %s; the part %s counts them by file", action, total, ratings_path, KEPT_PER_FILE)
     return IngestedRatings(storage.read_table(spark, ratings_path, tables.RATINGS), per_file, total, reused)
 
 
 def audit_rating_log(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Store the faulty lines of a delivery with their status, and return the line counts of every file and status."""
-    classified = rating_log.classify_lines(lines)
-    classified = stage(classified.withColumn("line_text", F.when(rating_log.is_faulty(), F.col("line_text"))))
-    outputs = {storage.ROWS: classified.where(rating_log.is_faulty()), STATUS_COUNTS: rating_log.status_counts(classified)}
+    faulty = rating_log.is_faulty()
+    classified = stage(rating_log.classify_lines(lines).withColumn("line_text", F.when(faulty, F.col("line_text"))))
+    outputs = {storage.ROWS: classified.where(faulty), STATUS_COUNTS: rating_log.status_counts(classified)}
     return storage.write_tables(outputs, quarantine_path)[STATUS_COUNTS]
 
 
@@ -137,4 +136,5 @@ def prepare_data(raw: RawDelivery, cleaned_folder: str, rebuild: bool = False) -
     """Run the whole preparation. Each step continues from what the last one stored, so it is safe to run again."""
     cleaned = CleanedFolder(cleaned_folder)
     catalog = materialize(clean_catalog(raw, cleaned.catalog).catalog)
-    return build_combined_table(ingest_ratings(raw, catalog, cleaned.ratings, rebuild).ratings, catalog, cleaned.combined)
+    ingested = ingest_ratings(raw, catalog, cleaned.ratings, rebuild)
+    return build_combined_table(ingested.ratings, catalog, cleaned.combined)

@@ -6,7 +6,8 @@ from ratingsflow.sources.tables import CATALOG, column_names
 
 _CHARTED = ("release_year", "vote_average", "vote_count", "popularity")
 _CHARTED_VALUES = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, {name}::DOUBLE AS v FROM ({MEASURED_MOVIES}) WHERE {name} IS NOT NULL" for name in _CHARTED
+    f"SELECT '{name}' AS column_name, {name}::DOUBLE AS v FROM ({MEASURED_MOVIES}) WHERE {name} IS NOT NULL"
+    for name in _CHARTED
 )
 
 
@@ -40,16 +41,18 @@ ranked AS (
     SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, producer)::INT AS rank,
            producer, count(*) AS movie_count
     FROM producers WHERE producer IS NOT NULL GROUP BY column_name, producer)
-SELECT *, 100 * movie_count / sum(movie_count) OVER (PARTITION BY column_name) AS share_pct FROM ranked WHERE rank <= 10"""
+SELECT *, 100 * movie_count / sum(movie_count) OVER (PARTITION BY column_name) AS share_pct
+FROM ranked WHERE rank <= 10"""
 
 CATALOG_HISTOGRAMS = f"""
 WITH measured AS ({_CHARTED_VALUES}),
 ranges AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM measured GROUP BY ALL),
 placed AS (
-    SELECT column_name, v, CASE WHEN hi = lo THEN 0 ELSE least(floor(50 * (v - lo) / (hi - lo) + 1e-9), 49) END::INT AS bin_index
+    SELECT column_name, v,
+           CASE WHEN hi = lo THEN 0 ELSE least(floor(50 * (v - lo) / (hi - lo) + 1e-9), 49) END::INT AS bin_index
     FROM measured JOIN ranges USING (column_name))
-SELECT column_name, bin_index, lo + bin_index * (hi - lo) / 50 AS bin_low, lo + (bin_index + 1) * (hi - lo) / 50 AS bin_high,
-       count(v) AS movie_count
+SELECT column_name, bin_index, lo + bin_index * (hi - lo) / 50 AS bin_low,
+       lo + (bin_index + 1) * (hi - lo) / 50 AS bin_high, count(v) AS movie_count
 FROM (SELECT *, i::INT AS bin_index FROM ranges, range(50) bins(i) WHERE hi > lo OR i = 0)
 LEFT JOIN placed USING (column_name, bin_index)
 GROUP BY ALL"""
@@ -61,7 +64,8 @@ def _densities(measured: str, series: str, lo: str, hi: str) -> str:
     curves AS (
         SELECT {series}, {lo} AS lo, {hi} AS hi, stddev_samp(v) * count(*) ** -0.2 AS h
         FROM measured GROUP BY {series} HAVING count(DISTINCT v) > 1),
-    grid AS (SELECT {series}, h, i::INT AS point_index, lo + i * (hi - lo) / 199 AS x FROM curves, range(200) points(i)),
+    grid AS (SELECT {series}, h, i::INT AS point_index, lo + i * (hi - lo) / 199 AS x
+             FROM curves, range(200) points(i)),
     estimates AS (
         SELECT {series}, point_index, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
         FROM grid JOIN measured USING ({series}) GROUP BY ALL)

@@ -14,7 +14,7 @@ from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.events import valid_events
 from ratingsflow.plans import training
 from ratingsflow.queries.content import fitted_model
-from ratingsflow.runtime import scratch_path
+from ratingsflow.runtime import concurrently, scratch_path
 from ratingsflow.sources.delivery import RawTables
 from ratingsflow.sources.tables import load, table_path
 
@@ -73,7 +73,9 @@ def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's five best-predicted movies, rated ones included, with titles."""
     lists = recommend_by_als(fit_als(load(spark, folder, "ratings")))
-    return attach_titles(lists, load(spark, folder, "movies")).select("customer_id", "rank", "movie_id", "title", "score")
+    return attach_titles(lists, load(spark, folder, "movies")).select(
+        "customer_id", "rank", "movie_id", "title", "score"
+    )
 
 
 def als_unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,14 +91,16 @@ def als_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_fold_in(spark: SparkSession, folder: str) -> DataFrame:
     """Five recommendations for each customer who first appears in the feed, without training again."""
-    return recommend_to_newcomers(fit_als(load(spark, folder, "ratings")), valid_events(load(spark, folder, "rating_feed")))
+    return recommend_to_newcomers(
+        fit_als(load(spark, folder, "ratings")), valid_events(load(spark, folder, "rating_feed"))
+    )
 
 
 def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-predicted of every customer's fifty closest unseen movies."""
     ratings = load(spark, folder, "ratings")
-    shortlists = recommend_by_content(fitted_model(spark, folder), ratings, hybrid.SHORTLIST_LENGTH)
-    return hybrid.rerank_by_prediction(shortlists, fit_als(ratings))
+    content, factors = concurrently(spark, lambda: fitted_model(spark, folder), lambda: fit_als(ratings))
+    return hybrid.rerank_by_prediction(recommend_by_content(content, ratings, hybrid.SHORTLIST_LENGTH), factors)
 
 
 def als_training_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,8 +30,8 @@ FROM ({_TEST_WITH_MEANS}) WHERE movie_mean IS NOT NULL AND customer_mean IS NOT
 COLD_START_COUNTS = f"""
 SELECT status, count(rating) AS row_count, count(DISTINCT customer_id) AS customer_count,
        count(DISTINCT movie_id) AS movie_count
-FROM (VALUES ('warm', false, false), ('new_customer', true, false), ('new_movie', false, true), ('both_new', true, true))
-     statuses(status, new_customer, new_movie)
+FROM (VALUES ('warm', false, false), ('new_customer', true, false),
+             ('new_movie', false, true), ('both_new', true, true)) statuses(status, new_customer, new_movie)
 LEFT JOIN ({_TEST_WITH_MEANS}) ON new_customer = (customer_mean IS NULL) AND new_movie = (movie_mean IS NULL)
 GROUP BY status"""
 
@@ -44,7 +44,8 @@ def _bias_step(kind: str, other: str, step: int, other_step: int) -> str:
 
 
 _BIAS_STEPS = ",".join(
-    f"{_bias_step('movie', 'customer', step, step - 1)}, {_bias_step('customer', 'movie', step, step)}" for step in range(1, 11)
+    f"{_bias_step('movie', 'customer', step, step - 1)}, {_bias_step('customer', 'movie', step, step)}"
+    for step in range(1, 11)
 )
 
 RATING_BIASES = f"""

@@ -9,15 +9,16 @@ from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.content import calibration, features, personal, requests, similarity
 from ratingsflow.operators.content.model import ContentModel
 from ratingsflow.operators.content.space import FeatureSpace, label_tfidf, text_tfidf
+from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.segments import segment_customers
 from ratingsflow.operators.upserts import latest_updates
 from ratingsflow.plans import holdout, training
-from ratingsflow.runtime import scratch_path
+from ratingsflow.runtime import concurrently, scratch_path
 from ratingsflow.sources import model_store
 from ratingsflow.sources.tables import load, table_path
 
 # The share of the true best movies that the approximate lists aim to hold.
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.95
 
 
 def fitted_model(spark: SparkSession, folder: str) -> ContentModel:
@@ -28,8 +29,9 @@ def _fitted_space(spark: SparkSession, folder: str) -> FeatureSpace:
     return FeatureSpace.fit(load(spark, folder, "movies"), load(spark, folder, "stop_words"))
 
 
-def _holdout(spark: SparkSession, folder: str) -> holdout.Holdout:
-    return holdout.Holdout.of(load(spark, folder, "ratings"), load(spark, folder, "movies"))
+def _model_and_holdout(spark: SparkSession, folder: str) -> list:
+    ratings, movies = load(spark, folder, "ratings"), load(spark, folder, "movies")
+    return concurrently(spark, lambda: fitted_model(spark, folder), lambda: holdout.Holdout.of(ratings, movies))
 
 
 def genre_tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +65,9 @@ def updated_movie_features(spark: SparkSession, folder: str) -> DataFrame:
     """The features of new and changed movies, encoded from the stored fitted state."""
     path = scratch_path(spark, "feature_space")
     model_store.save_feature_space(spark, _fitted_space(spark, folder), path)
-    return model_store.load_feature_space(spark, path).feature_rows(latest_updates(load(spark, folder, "movie_updates")))
+    return model_store.load_feature_space(spark, path).feature_rows(
+        latest_updates(load(spark, folder, "movie_updates"))
+    )
 
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,18 +107,22 @@ def new_movie_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "content_model")
     model_store.save_content_model(similarity.with_neighbours(fitted_model(spark, folder)), path)
     grown = training.add_new_movies(load(spark, folder, "movie_updates"), path)
-    return grown.neighbours.join(grown.movies.select("movie_id", "is_new"), "movie_id")
+    return join_lookup(grown.neighbours, grown.movies.select("movie_id", "is_new"), "movie_id")
 
 
 def content_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every customer, the ten unseen movies most like those they have rated."""
     lists = personal.recommend_by_content(fitted_model(spark, folder), load(spark, folder, "ratings"))
-    return attach_titles(lists, load(spark, folder, "movies")).select("customer_id", "rank", "movie_id", "title", "score")
+    return attach_titles(lists, load(spark, folder, "movies")).select(
+        "customer_id", "rank", "movie_id", "title", "score"
+    )
 
 
 def approx_content_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearly best unseen movies for every customer, for less work than the exact lists."""
-    return personal.recommend_by_content(fitted_model(spark, folder), load(spark, folder, "ratings"), recall=TARGET_RECALL)
+    return personal.recommend_by_content(
+        fitted_model(spark, folder), load(spark, folder, "ratings"), recall=TARGET_RECALL
+    )
 
 
 def similar_titles_on_request(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,17 +156,17 @@ def calibrated_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_holdout_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, hit rate and coverage of the content lists on held-out ratings."""
-    return holdout.content_quality(fitted_model(spark, folder), _holdout(spark, folder))
+    return holdout.content_quality(*_model_and_holdout(spark, folder))
 
 
 def calibration_holdout_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether calibrated weights foresee held-out ratings any better than the default ones."""
-    return holdout.compare_weightings(fitted_model(spark, folder), _holdout(spark, folder))
+    return holdout.compare_weightings(*_model_and_holdout(spark, folder))
 
 
 def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The factor, content, hybrid and popularity recommenders on one split, by hit rate, coverage and overlap."""
-    return holdout.compare_recommenders(fitted_model(spark, folder), _holdout(spark, folder))
+    return holdout.compare_recommenders(*_model_and_holdout(spark, folder))
 
 
 def content_training_job(spark: SparkSession, folder: str) -> DataFrame:

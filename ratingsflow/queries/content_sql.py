@@ -26,7 +26,8 @@ def features_of(fitted: str, encoded: str = "SELECT * FROM fitted") -> str:
     fitted AS ({fitted}),
     encoded AS ({encoded}),
     defaults(feature_group, place, weight) AS (
-        VALUES ('genre', 1, 0.3::DOUBLE), ('overview', 2, 0.3), ('vote_avg', 3, 0.2), ('vote_count', 4, 0.1), ('year', 5, 0.1)),
+        VALUES ('genre', 1, 0.3::DOUBLE), ('overview', 2, 0.3), ('vote_avg', 3, 0.2),
+               ('vote_count', 4, 0.1), ('year', 5, 0.1)),
     counted AS (
         SELECT feature_group, feature, count(*) AS total_count, count(DISTINCT movie_id) AS movie_count,
                ln((1 + (SELECT count(*) FROM fitted)) / (1 + count(DISTINCT movie_id))) + 1 AS idf
@@ -93,8 +94,10 @@ def ranked_unseen(ratings: str) -> str:
     """Every customer's unseen movies by mean similarity to their history; it needs the expressions of ``MODEL``."""
     return f"""
     WITH history AS ({_history(ratings)}),
-    scores AS (SELECT customer_id, b AS movie_id, avg(score) AS score FROM history JOIN similarity ON a = movie_id GROUP BY 1, 2)
-    SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
+    scores AS (SELECT customer_id, b AS movie_id, avg(score) AS score
+               FROM history JOIN similarity ON a = movie_id GROUP BY 1, 2)
+    SELECT customer_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
            movie_id, score
     FROM scores ANTI JOIN history USING (customer_id, movie_id)"""
 
@@ -114,7 +117,8 @@ def _agreement(ratings: str, customers: str) -> str:
 
 def _calibrated(ratings: str, customers: str) -> str:
     return f"""
-    SELECT feature_group, customer_count, agreement, coalesce(agreement / nullif(sum(agreement) OVER (), 0), weight) AS weight
+    SELECT feature_group, customer_count, agreement,
+           coalesce(agreement / nullif(sum(agreement) OVER (), 0), weight) AS weight
     FROM ({_agreement(ratings, customers)}) JOIN defaults USING (feature_group)"""
 
 
@@ -161,7 +165,8 @@ weights AS (
     FROM (SELECT DISTINCT profile_name, defaults.* FROM weight_updates, defaults)
     LEFT JOIN changes USING (profile_name, feature_group)),
 rescored AS (
-    SELECT profile_name, a, b, sum(weight * cosine) AS score FROM cosines JOIN weights USING (feature_group) GROUP BY ALL)
+    SELECT profile_name, a, b, sum(weight * cosine) AS score
+    FROM cosines JOIN weights USING (feature_group) GROUP BY ALL)
 SELECT profile_name, a AS movie_id, rank, b AS similar_movie_id, score
 FROM ({_neighbours('rescored', 'profile_name, a')}) WHERE rank <= 10"""
 
@@ -232,7 +237,8 @@ lists AS (
     WHERE rank <= 10),
 cutoffs(cutoff) AS (VALUES (1), (5), (10)),
 customers AS (
-    SELECT cutoff, customer_id, wanted, count(*) FILTER (hit) AS hits FROM lists JOIN cutoffs ON rank <= cutoff GROUP BY ALL)
+    SELECT cutoff, customer_id, wanted, count(*) FILTER (hit) AS hits
+    FROM lists JOIN cutoffs ON rank <= cutoff GROUP BY ALL)
 SELECT cutoff, count(customer_id) AS customer_count, coalesce(sum(hits), 0)::BIGINT AS hit_count,
        avg(hits / cutoff) AS mean_precision, avg(hits / wanted) AS mean_recall, avg((hits > 0)::INT) AS hit_rate,
        (SELECT count(DISTINCT movie_id) FROM lists WHERE rank <= cutoff) AS movies_covered
@@ -247,5 +253,6 @@ FROM ({_neighbours('rescored')}) JOIN encoded ON encoded.movie_id = b WHERE rank
 
 SAMPLED_TITLE_NEIGHBOURS = f"""
 WITH pick AS (
-    SELECT movie_id, title FROM ({EXTRACTED_ITEMS}) WHERE title IS NOT NULL ORDER BY md5('42:' || title), movie_id LIMIT 1)
+    SELECT movie_id, title FROM ({EXTRACTED_ITEMS}) WHERE title IS NOT NULL
+    ORDER BY md5('42:' || title), movie_id LIMIT 1)
 SELECT * FROM pick JOIN ({TRAINED_NEIGHBOURS}) USING (movie_id)"""

@@ -8,7 +8,8 @@ def stripped(text: str) -> str:
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({stripped(text)}, '[+-]?[0-9]+') THEN try_cast({stripped(text)} AS {data_type}) END"
+    readable = f"regexp_full_match({stripped(text)}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {readable} THEN try_cast({stripped(text)} AS {data_type}) END"
 
 
 def finite(number: str) -> str:

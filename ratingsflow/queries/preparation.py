@@ -46,7 +46,7 @@ def title_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated_genre_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Missing genres as an outside labeller proposed them, reduced to known labels."""
-    return imputation.review_logged_replies(parse_detail_records(spark, folder), load(spark, folder, "genre_replies"))
+    return imputation.validate_logged_replies(parse_detail_records(spark, folder), load(spark, folder, "genre_replies"))
 
 
 def catalog_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,9 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The combined table, built and then brought up to date with the feed and the catalogue changes."""
-    ratings, movies, feed, updates = (load(spark, folder, name) for name in ("ratings", "movies", "rating_feed", "movie_updates"))
+    ratings, movies, feed, updates = (
+        load(spark, folder, name) for name in ("ratings", "movies", "rating_feed", "movie_updates")
+    )
     path = scratch_path(spark, "combined")
     preparation.build_combined_table(ratings, movies, path)
     return maintenance.refresh_combined_table(ratings, movies, feed, updates, path)

@@ -87,7 +87,8 @@ asked AS (
     SELECT record_no, reply_no, reply FROM details LEFT JOIN ({_FIRST_REPLIES}) USING (record_no)
     WHERE genres IS NULL AND overview IS NOT NULL),
 proposed AS (
-    SELECT record_no, unnest(string_split(reply, '|')) AS piece, generate_subscripts(string_split(reply, '|'), 1) AS place
+    SELECT record_no, unnest(string_split(reply, '|')) AS piece,
+           generate_subscripts(string_split(reply, '|'), 1) AS place
     FROM asked),
 known AS (
     SELECT record_no, {stripped('piece')} AS genre, min(place) AS place FROM proposed
@@ -135,7 +136,8 @@ def prepared(catalog: str, fitted_on: str) -> str:
     return f"""
     WITH years AS (SELECT min(release_year)::DOUBLE AS lo, max(release_year)::DOUBLE AS hi FROM {fitted_on}),
     periods AS (
-        SELECT DISTINCT lo + i * (hi - lo) / 8 AS low, lo + (i + 1) * (hi - lo) / 8 AS high FROM years, range(8) steps(i))
+        SELECT DISTINCT lo + i * (hi - lo) / 8 AS low, lo + (i + 1) * (hi - lo) / 8 AS high
+        FROM years, range(8) steps(i))
     SELECT movie_id, title, genres, overview, {POPULARITY} AS popularity, {finite('vote_average')} AS vote_average,
            {finite('vote_count')} AS vote_count, trunc(low)::BIGINT || '-' || trunc(high)::BIGINT AS release_year_bins
     FROM {catalog} LEFT JOIN periods ON release_year = low OR (release_year > low AND release_year < high)"""
@@ -170,7 +172,8 @@ SELECT * REPLACE (coalesce(overview, '') AS overview) FROM chosen"""
 
 CURRENT_RATINGS = f"""
 WITH candidates AS (
-    SELECT customer_id, movie_id, rating, rated_at::DATE AS day, 'feed' AS origin, rated_at, event_id FROM ({VALID_EVENTS})
+    SELECT customer_id, movie_id, rating, rated_at::DATE AS day, 'feed' AS origin, rated_at, event_id
+    FROM ({VALID_EVENTS})
     UNION ALL
     SELECT customer_id, movie_id, rating, {RATING_DAY}, 'history', NULL, NULL FROM ratings)
 SELECT customer_id, movie_id, rating, day AS rating_date, origin FROM candidates
@@ -184,7 +187,8 @@ WITH merged AS (
     FROM ({LATEST_UPDATES})
     UNION ALL
     SELECT *, 'kept' FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM movie_updates))
-SELECT * REPLACE (if(isnan(budget), NULL, budget) AS budget, if(isnan(vote_average), NULL, vote_average) AS vote_average,
+SELECT * REPLACE (if(isnan(budget), NULL, budget) AS budget,
+                  if(isnan(vote_average), NULL, vote_average) AS vote_average,
                   if(isnan(vote_count), NULL, vote_count) AS vote_count)
 FROM merged"""
 

@@ -20,7 +20,9 @@ def _activity_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Star counts by calendar period; the customer, movie and genre reports are stored with them."""
-    report = write_rating_report(load(spark, folder, "ratings"), load(spark, folder, "movies"), scratch_path(spark, "report"))
+    report = write_rating_report(
+        load(spark, folder, "ratings"), load(spark, folder, "movies"), scratch_path(spark, "report")
+    )
     return report["rating_counts_by_period"]
 
 

@@ -15,7 +15,9 @@ FROM (SELECT unnest(['year', 'month', 'weekday', 'is_weekday']) AS period, ratin
       FROM ({_DATED}) WHERE rating_year IS NOT NULL)
 GROUP BY ALL"""
 
-_STAR_CELLS = ", ".join(f"(sum(rating_count) FILTER (rating = {stars}))::BIGINT AS rating_{stars}" for stars in range(1, 6))
+_STAR_CELLS = ", ".join(
+    f"(sum(rating_count) FILTER (rating = {stars}))::BIGINT AS rating_{stars}" for stars in range(1, 6)
+)
 
 RATING_PIVOT = f"""
 SELECT replace(period, 'is_weekday', 'day_type') AS period,
@@ -39,12 +41,14 @@ def _summary_of(name: str) -> str:
 RATING_SUMMARY = " UNION ALL ".join(map(_summary_of, column_names(COMBINED)[:7]))
 
 CUSTOMER_ACTIVITY = """
-SELECT customer_id, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count FROM ratings GROUP BY customer_id"""
+SELECT customer_id, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count
+FROM ratings GROUP BY customer_id"""
 
 ACTIVITY_SUMMARY = f"""
 WITH counts AS ({_CUSTOMER_COUNTS})
 SELECT count(*) AS customer_count, min(n) AS min_count, max(n) AS max_count, avg(n) AS mean_count,
-       median(n::DOUBLE) AS median_count, (SELECT n FROM counts GROUP BY n ORDER BY count(*) DESC, n LIMIT 1) AS mode_count
+       median(n::DOUBLE) AS median_count,
+       (SELECT n FROM counts GROUP BY n ORDER BY count(*) DESC, n LIMIT 1) AS mode_count
 FROM counts"""
 
 ACTIVITY_HISTOGRAM = f"""
@@ -55,7 +59,8 @@ edges AS (
     FROM (SELECT min(n) AS lo, max(n) AS hi FROM counts), range(11) steps(i)),
 bins AS (SELECT *, lead(low) OVER (ORDER BY i) AS high FROM edges QUALIFY i < 10 AND (lo < hi OR i = 0))
 SELECT i::INT AS bin_index, floor(low)::BIGINT || '-' || floor(high)::BIGINT AS bin_label, log_scale,
-       count(*) FILTER (lo = hi OR (n > low AND n <= high)) AS customer_count, 100 * customer_count / count(*) AS customer_pct
+       count(*) FILTER (lo = hi OR (n > low AND n <= high)) AS customer_count,
+       100 * customer_count / count(*) AS customer_pct
 FROM bins, counts GROUP BY 1, 2, 3"""
 
 ACTIVITY_CONCENTRATION = f"""
@@ -66,7 +71,8 @@ SELECT percentile, count(*) AS customer_count, sum(n)::BIGINT AS rating_count, m
        100 * sum(sum(n)) OVER (ORDER BY percentile) / sum(sum(n)) OVER () AS cumulative_pct
 FROM placed GROUP BY percentile"""
 
-MOVIE_RATING_STATS = "SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id"
+MOVIE_RATING_STATS = """
+SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM ratings GROUP BY movie_id"""
 
 MEASURE_CORRELATIONS = " UNION ALL ".join(
     f"""
@@ -93,7 +99,8 @@ WITH yearly AS (
     FROM ({_DATED}) JOIN ({MOVIE_GENRES}) USING (movie_id) WHERE rating_year IS NOT NULL GROUP BY ALL)
 SELECT this.*, 100 * this.rating_count / sum(this.rating_count) OVER (PARTITION BY this.rating_year) AS share_pct,
        100 * (this.rating_count - previous.rating_count) / previous.rating_count AS growth_pct
-FROM yearly this LEFT JOIN yearly previous ON previous.genre = this.genre AND previous.rating_year = this.rating_year - 1"""
+FROM yearly this
+LEFT JOIN yearly previous ON previous.genre = this.genre AND previous.rating_year = this.rating_year - 1"""
 
 CATALOG_RATING_GAPS = """
 SELECT movie_id, CASE WHEN m.movie_id IS NULL THEN 'uncatalogued' ELSE 'unrated' END AS status, title,
@@ -103,13 +110,15 @@ FROM ratings r FULL JOIN movies m USING (movie_id) WHERE m.movie_id IS NULL OR r
 COMBINED_NULL_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count,
-           count(*) FILTER ({name} IS NULL OR (typeof({name}) = 'DOUBLE' AND {name}::VARCHAR LIKE '%nan')) AS missing_count
+           count(*) FILTER ({name} IS NULL OR (typeof({name}) = 'DOUBLE' AND {name}::VARCHAR LIKE '%nan'))
+           AS missing_count
     FROM rated_movies"""
     for name in column_names(COMBINED)
 )
 
 MOST_RATED_BY_YEAR = f"""
-SELECT rating_year, row_number() OVER (PARTITION BY rating_year ORDER BY count(*) DESC, movie_id)::INT AS rank, movie_id,
+SELECT rating_year,
+       row_number() OVER (PARTITION BY rating_year ORDER BY count(*) DESC, movie_id)::INT AS rank, movie_id,
        count(*) AS count_estimate
 FROM ({_DATED}) WHERE rating_year IS NOT NULL GROUP BY rating_year, movie_id QUALIFY rank <= 20"""
 

@@ -37,7 +37,8 @@ SELECT * FROM ({ranked_unseen('rated')}) WHERE rank <= 10"""
 
 REQUEST_REPLIES = f"""
 SELECT request_id,
-       CASE WHEN by_title IS NOT NULL THEN 'title' WHEN by_customer IS NOT NULL THEN 'customer' ELSE 'none' END AS basis,
+       CASE WHEN by_title IS NOT NULL THEN 'title'
+            WHEN by_customer IS NOT NULL THEN 'customer' ELSE 'none' END AS basis,
        coalesce(by_title, by_customer, []) AS movie_ids
 FROM rec_requests
 LEFT JOIN (SELECT request_id, list(movie_id ORDER BY rank) AS by_title FROM ({TITLE_REQUEST_ANSWERS}) GROUP BY 1)

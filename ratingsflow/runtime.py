@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -65,13 +65,20 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(slots) if frame.rdd.getNumPartitions() * 2 <= slots else frame
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Run a Spark action for each item at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``in_parallel`` for independent steps that differ; their results come back in order."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or results as a DataFrame. Going through Arrow avoids starting Python workers."""
     declared = StructType.fromDDL(schema)

@@ -20,7 +20,9 @@ def write_catalog_csv(catalog: DataFrame, path: str) -> None:
     """Replace the export at ``path``. Every value is quoted, so that its outer spaces survive."""
     writer = catalog.select(*_COLUMNS).write.options(**_DIALECT)
     with storage.new_version(catalog.sparkSession, path) as version:
-        writer.csv(f"{version}/{storage.ROWS}", quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.csv(
+            f"{version}/{storage.ROWS}", quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:

@@ -63,7 +63,9 @@ def parse_details(
     text = F.col("record_text")
     pieces = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD), 1)
     # Behind a generator, a later filter on a field cannot make Spark split each record a second time.
-    split = records.where((text != "") & ~text.rlike(_HEADER)).select("record_no", F.explode(F.array(pieces)).alias("fields"))
+    split = records.where((text != "") & ~text.rlike(_HEADER)).select(
+        "record_no", F.explode(F.array(pieces)).alias("fields")
+    )
     return split.select("record_no", *(_unquote(F.get("fields", layout.index(name))).alias(name) for name in columns))
 
 
@@ -99,7 +101,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     flipped = (F.col("flips_before") + F.col("flips")) % 2 == 1
     anchored = counted.withColumn("anchor", F.col("opens") != flipped)
     carried = carry_forward(anchored, "file_name", "line_no", "fixes", "anchor", "last_anchor")
-    ends = carried.select("line_no", "file_name", "line_text", (F.col("last_anchor") == flipped).cast("int").alias("ends"))
+    ends = carried.select(
+        "line_no", "file_name", "line_text", (F.col("last_anchor") == flipped).cast("int").alias("ends")
+    )
     return (
         with_total_before(ends, ["line_no"], "ends", "records_before")
         .groupBy("file_name", "records_before")

@@ -28,7 +28,11 @@ def _interpret(lines: DataFrame) -> DataFrame:
     text = strip("line_text")
     header_id = parse_integer(text.substr(F.lit(1), F.length(text) - 1))
     marked = lines.select(
-        "line_no", "file_name", "line_text", is_header().alias("is_header"), F.when(is_header(), header_id).alias("header_id")
+        "line_no",
+        "file_name",
+        "line_text",
+        is_header().alias("is_header"),
+        F.when(is_header(), header_id).alias("header_id"),
     )
     return (
         carry_forward(marked, "file_name", "line_no", "is_header", "header_id", "movie_id")

@@ -39,13 +39,15 @@ def ingest_feed(feed: DataFrame, sink: Sink) -> RunningJob:
     """Append each event once, with its ``status``, to the Parquet table ``accepted`` or ``quarantine``."""
     spark = feed.sparkSession
     judged = feed.select(
-        "event_id", "movie_id", "customer_id", "rating", F.to_date("rated_at").alias("rating_date"), event_status().alias("status")
+        "event_id",
+        "movie_id",
+        "customer_id",
+        "rating",
+        F.to_date("rated_at").alias("rating_date"),
+        event_status().alias("status"),
     )
     routes = {"accepted": F.col("status") == ACCEPTED, "quarantine": F.col("status") != ACCEPTED}
-    queries = [
-        sink.writer(once_each(judged.where(belongs)), name).format("parquet").start(f"{sink.folder}/{name}")
-        for name, belongs in routes.items()
-    ]
+    queries = [sink.append(once_each(judged.where(belongs)), name) for name, belongs in routes.items()]
 
     def read() -> DataFrame:
         started = [name for name in routes if filesystem.glob(spark, sink.folder, f"{name}/_spark_metadata/[0-9]*")]
@@ -60,10 +62,14 @@ def track_latest_ratings(feed: DataFrame, sink: Sink) -> RunningJob:
 
     A resent event ties with itself, so this stream needs no memory of event ids.
     """
-    latest = StreamTable(feed.sparkSession, f"{sink.folder}/latest", upserts.CURRENT_RATINGS_SCHEMA, upserts.current_ratings)
+    latest = StreamTable(
+        feed.sparkSession, f"{sink.folder}/latest", upserts.CURRENT_RATINGS_SCHEMA, upserts.current_ratings
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest.commit(batch_id, lambda: upserts.current_ratings(batch))
 
     query = sink.for_each_batch(upserts.event_candidates(feed.where(event_status() == ACCEPTED)), handle)
-    return RunningJob([query], lambda: latest.read().select("customer_id", "movie_id", "event_id", "rating", "rating_date"))
+    return RunningJob(
+        [query], lambda: latest.read().select("customer_id", "movie_id", "event_id", "rating", "rating_date")
+    )

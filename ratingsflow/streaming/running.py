@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingsflow.sources import filesystem
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -22,11 +25,14 @@ class Sink:
     folder: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame, name: str = "main") -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
+        """Start a stream into the plain Parquet table ``name``, through Spark's exactly-once file sink."""
+        writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        return self._start(stream.sparkSession, writer, name)
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Start a stream that passes each micro-batch and its id to ``handle``.
 
         The batch is written out first. Stateful operators thus run exactly once, also when ``handle`` skips a
@@ -39,7 +45,19 @@ class Sink:
                 batch.write.parquet(f"{folder}/rows")
                 handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
-        return self.writer(stream).outputMode(mode).foreachBatch(run).start()
+        return self._start(spark, stream.writeStream.outputMode(mode).foreachBatch(run), "main")
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Event ids are remembered for good, so state goes to RocksDB, not the heap, unless a store is configured."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from ratingsflow.operators.content.requests import reply_to_requests
 from ratingsflow.operators.events import ACCEPTED, event_status
 from ratingsflow.operators.history import of_customers, rated_pairs
 from ratingsflow.operators.ordering import dedupe_first
-from ratingsflow.runtime import materialize, stage
+from ratingsflow.runtime import materialize
 from ratingsflow.streaming.running import RunningJob, Sink
 from ratingsflow.streaming.tables import StreamTable
 
@@ -24,7 +24,9 @@ def _newest_lists(lists: DataFrame) -> DataFrame:
     return dedupe_first(lists, ["customer_id"], [F.desc("batch_id")])
 
 
-def refresh_recommendations(feed: DataFrame, model: ContentModel, history: DataFrame, sink: Sink, top_n: int = 10) -> RunningJob:
+def refresh_recommendations(
+    feed: DataFrame, model: ContentModel, history: DataFrame, sink: Sink, top_n: int = 10
+) -> RunningJob:
     """Replace the stored list of every customer who rates a catalogued movie, counting history and feed together.
 
     A history is a set, so resent events do no harm. A customer who has seen everything gets an empty list, which
@@ -36,10 +38,14 @@ def refresh_recommendations(feed: DataFrame, model: ContentModel, history: DataF
 
     def new_lists(rated: DataFrame, batch_id: int) -> DataFrame:
         touched = materialize(rated.select("customer_id").distinct())
-        histories = stage(of_customers(live.read(batch_id + 1).unionByName(history.select("customer_id", "movie_id")), touched))
+        histories = of_customers(
+            live.read(batch_id + 1).unionByName(history.select("customer_id", "movie_id")), touched
+        )
         entries = F.collect_list(F.struct("rank", "movie_id", "score")).alias("entries")
         found = recommend_by_content(model, histories, top_n).groupBy("customer_id").agg(entries)
-        return touched.join(found.hint("merge"), "customer_id", "left").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return touched.join(found.hint("merge"), "customer_id", "left").withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rated = rated_pairs(keep_catalog_ratings(batch, model.movies))

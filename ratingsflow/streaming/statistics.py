@@ -18,13 +18,20 @@ from ratingsflow.streaming.running import RunningJob, Sink
 from ratingsflow.streaming.tables import StreamTable
 
 _STAR_TOTALS = "rating_count bigint, star_sum double, square_sum double"
+_DAILY_ERRORS = (
+    "received_date date, event_count bigint, scored_count bigint, baseline_squares double, model_squares double"
+)
 
 
 def _fold_by(aggregate: Callable[[str], Column], *keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name in rows.columns if name not in keys))
+    return lambda rows: rows.groupBy(*keys).agg(
+        *(aggregate(name).alias(name) for name in rows.columns if name not in keys)
+    )
 
 
-def _accumulate(events: DataFrame, sink: Sink, table: StreamTable, totals: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+def _accumulate(
+    events: DataFrame, sink: Sink, table: StreamTable, totals: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
     return sink.for_each_batch(events, lambda batch, batch_id: table.commit(batch_id, lambda: totals(batch)))
 
 
@@ -35,7 +42,11 @@ def track_movie_statistics(feed: DataFrame, history: DataFrame, sink: Sink) -> R
     live = StreamTable(spark, f"{sink.folder}/feed_totals", f"movie_id bigint, {_STAR_TOTALS}", add_up)
 
     def read() -> DataFrame:
-        both = live.read().withColumn("feed_count", F.col("rating_count")).unionByName(opening.withColumn("feed_count", F.lit(0)))
+        both = (
+            live.read()
+            .withColumn("feed_count", F.col("rating_count"))
+            .unionByName(opening.withColumn("feed_count", F.lit(0)))
+        )
         return add_up(both).select("movie_id", "rating_count", "feed_count", mean_stars().alias("avg_rating"))
 
     events = valid_events(feed).select("movie_id", "rating")
@@ -44,7 +55,9 @@ def track_movie_statistics(feed: DataFrame, history: DataFrame, sink: Sink) -> R
 
 def track_genre_statistics(feed: DataFrame, movies: DataFrame, sink: Sink) -> RunningJob:
     """Keep the number, mean and spread of live ratings per genre; each batch is reduced per movie before the join."""
-    totals = StreamTable(feed.sparkSession, f"{sink.folder}/totals", f"genre string, {_STAR_TOTALS}", _fold_by(F.sum, "genre"))
+    totals = StreamTable(
+        feed.sparkSession, f"{sink.folder}/totals", f"genre string, {_STAR_TOTALS}", _fold_by(F.sum, "genre")
+    )
     events = valid_events(feed).select("movie_id", "rating")
     query = _accumulate(events, sink, totals, lambda batch: genre_totals(star_totals(batch, ["movie_id"]), movies))
     return RunningJob([query], lambda: genre_statistics(totals.read()))
@@ -61,16 +74,19 @@ def track_daily_counts(feed: DataFrame, sink: Sink, late_after_hours: int = 24)
         .groupBy(F.to_date("rated_at").alias("rating_date"), "rating")
         .agg(F.count("*").alias("rating_count"), F.count_if(is_late).alias("late_count"))
     )
-    days = StreamTable(feed.sparkSession, f"{sink.folder}/days", counts.schema.toDDL(), _fold_by(F.max, "rating_date", "rating"))
+    days = StreamTable(
+        feed.sparkSession, f"{sink.folder}/days", counts.schema.toDDL(), _fold_by(F.max, "rating_date", "rating")
+    )
     query = sink.for_each_batch(counts, lambda changed, batch_id: days.commit(batch_id, lambda: changed), mode="update")
     weekday = iso_weekday(F.col("rating_date")).alias("rating_weekday")
-    return RunningJob([query], lambda: days.read().select("rating_date", "rating", weekday, "rating_count", "late_count"))
+    return RunningJob(
+        [query], lambda: days.read().select("rating_date", "rating", weekday, "rating_count", "late_count")
+    )
 
 
 def track_model_error(feed: DataFrame, model: FactorModel, sink: Sink) -> RunningJob:
     """Keep, per day received, how many events the model could score, and its error beside that of the mean rating."""
-    schema = "received_date date, event_count bigint, scored_count bigint, baseline_squares double, model_squares double"
-    days = StreamTable(feed.sparkSession, f"{sink.folder}/days", schema, _fold_by(F.sum, "received_date"))
+    days = StreamTable(feed.sparkSession, f"{sink.folder}/days", _DAILY_ERRORS, _fold_by(F.sum, "received_date"))
 
     def squared_errors(guess: Column) -> Column:
         return F.sum(F.when(F.isnotnull("prediction"), F.pow(F.col("rating") - guess, 2)))
@@ -89,7 +105,11 @@ def track_model_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Runnin
 
     def read() -> DataFrame:
         baseline, own = (F.sqrt(F.try_divide(name, "scored_count")) for name in ("baseline_squares", "model_squares"))
-        return days.read().select("received_date", "event_count", "scored_count", baseline.alias("baseline_rmse"), own.alias("rmse"))
+        return days.read().select(
+            "received_date", "event_count", "scored_count", baseline.alias("baseline_rmse"), own.alias("rmse")
+        )
 
-    events = valid_events(feed).select("customer_id", "movie_id", "rating", F.to_date("received_at").alias("received_date"))
+    events = valid_events(feed).select(
+        "customer_id", "movie_id", "rating", F.to_date("received_at").alias("received_date")
+    )
     return RunningJob([_accumulate(events, sink, days, totals)], read)

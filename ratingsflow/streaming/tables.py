@@ -32,7 +32,7 @@ class StreamTable:
     fan_in: int = 16
 
     def commit(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
-        """Store the changes of a batch, unless an earlier attempt at that batch already did."""
+        """Store the merged changes of a batch, unless an earlier attempt at that batch already did."""
         if self._cover(batch_id, batch_id + 1):
             return
         self._write(changes(), batch_id, batch_id + 1)
@@ -66,4 +66,5 @@ class StreamTable:
     def _fold(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows if len(folders) == 1 else self.merge(rows)

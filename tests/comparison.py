@@ -1,17 +1,22 @@
 """Compare Spark results with DuckDB results or with plain Python rows."""
 
 import math
+import os
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from ratingsflow.sources.tables import SCHEMAS, table_path
 
 
 def duck(folder):
-    """An in-process DuckDB connection with a view for every input table."""
+    """An in-process DuckDB connection with a view for every input table in the folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(table_path(folder, name)).create_view(name)
+        path = table_path(folder, name)
+        if os.path.exists(path):
+            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
     return connection
 
 
@@ -48,3 +53,30 @@ def assert_matches_sql(frame, sql, folder):
     for got, wanted in zip(actual.schema, expected.schema):
         assert getattr(got.type, "value_type", got.type) == getattr(wanted.type, "value_type", wanted.type), got.name
     assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+
+
+def matrix(factors):
+    return pd.DataFrame.from_dict(dict(rows_of(factors)), orient="index").sort_index()
+
+
+def masked(scores, pairs):
+    """The scores with minus infinity for the given row and column labels."""
+    rows, columns = scores.index.get_indexer(pairs.iloc[:, 0]), scores.columns.get_indexer(pairs.iloc[:, 1])
+    values, known = scores.to_numpy(copy=True), (rows >= 0) & (columns >= 0)
+    values[rows[known], columns[known]] = -np.inf
+    return pd.DataFrame(values, scores.index, scores.columns)
+
+
+def assert_top_lists(lists, scores, length):
+    """``lists`` has subject, rank, item and score, and holds the highest ``scores`` of every subject."""
+    lists = (
+        lists.toPandas()
+        .iloc[:, :4]
+        .set_axis(["subject", "rank", "item", "score"], axis=1)
+        .sort_values(["subject", "rank"])
+    )
+    assert not lists.duplicated(["subject", "item"]).any()
+    own = scores.to_numpy()[scores.index.get_indexer(lists.subject), scores.columns.get_indexer(lists.item)]
+    np.testing.assert_allclose(lists.score, own, atol=1e-8)
+    np.testing.assert_allclose(own.reshape(-1, length), -np.sort(-scores.to_numpy())[:, :length], atol=1e-8)
+    assert (np.diff(lists.score.to_numpy().reshape(-1, length)) <= 0).all()

@@ -23,7 +23,9 @@ def _record(title, genres="Drama", overview="The mother finds the world.", numbe
 
 
 def _numbered(first, rows):
-    return [(first + offset, *row) if isinstance(row, tuple) else (first + offset, row) for offset, row in enumerate(rows)]
+    return [
+        (first + offset, *row) if isinstance(row, tuple) else (first + offset, row) for offset, row in enumerate(rows)
+    ]
 
 
 def _rated(movie_id, customer_id, title, overview, count):
@@ -55,7 +57,9 @@ ODD_ROWS = {
         [
             _record("Guessed", genres=""),
             _record("Blank guess", genres='""'),
-            _record("Café, Rain, and You", overview='"One; ""two""\r\nthree\\"', numbers=("2.5e6", "1.204,5", "6,5", " 7 ")),
+            _record(
+                "Café, Rain, and You", overview='"One; ""two""\r\nthree\\"', numbers=("2.5e6", "1.204,5", "6,5", " 7 ")
+            ),
             _record(" Padded", numbers=("1e999", "NaN", "1d", "0x10")),
             _record("Yearless"),
             _record("Yearless", overview=""),
@@ -79,7 +83,17 @@ ODD_ROWS = {
             [
                 ("odd.txt", text)
                 for text in ["1,5,2020-01-01", " +078 :\r", "+01 , -2,2020-02-30", "2,3, 2020-01-01", "3,2147483648,"]
-                + ["4,4,", "5,5,2020-01-01,", "6,5,2020-01-01:", "7,5,2020-01-01", ":", "79::", "8,1,x", "79:", "9,1,0000-01-01"]
+                + [
+                    "4,4,",
+                    "5,5,2020-01-01,",
+                    "6,5,2020-01-01:",
+                    "7,5,2020-01-01",
+                    ":",
+                    "79::",
+                    "8,1,x",
+                    "79:",
+                    "9,1,0000-01-01",
+                ]
             ],
         ),
         (10**12, "odd.txt", "10,2,2020-01-01"),
@@ -90,7 +104,11 @@ ODD_ROWS = {
         _movie(-4, None, "", "", "", nan, nan, ""),
         _movie(-3, 1900, AWKWARD_TEXT, "|Drama||Drama| Drama|drama|", "\t2,5e-3 ", inf, -1.0, AWKWARD_TEXT),
         _movie(-2, 2022, "NaN", "Émile|🎬|～|missing", "1e999", -2.5, 0.0, "MOTHER mother_ mother2 x " * 500),
-        *(_movie(70_000 + copy, 1990, "Twin", "War|Music", overview="The mother finds the world.") for copy in range(14)),
+        *(
+            _movie(70_000 + copy, 1990, "Twin", "War|Music", overview="The mother finds the world.")
+            for copy in range(14)
+        ),
+        _movie(-6, title="\x00", genres='""', popularity="\r", overview="\ufeff\x85\x00,\x1c\n"),
         _movie(HUGE, 1990, "Last", "Drama", overview=" "),
     ],
     "ratings": [
@@ -122,11 +140,22 @@ ODD_ROWS = {
     ),
     "rec_requests": _numbered(
         10**6,
-        [(NOON, HUGE, "Twin", 2**31 - 1), (NOON, HUGE, "twin", 1), (NOON, 4, "", 3), (NOON, 4, None, 3), (NOON, -1, "Twin", 0)],
+        [
+            (NOON, HUGE, "Twin", 2**31 - 1),
+            (NOON, HUGE, "twin", 1),
+            (NOON, 4, "", 3),
+            (NOON, 4, None, 3),
+            (NOON, -1, "Twin", 0),
+        ],
     ),
     "weight_updates": _numbered(
         10**6,
-        [("untouched", "genre", nan), ("untouched", "year", inf), ("contrary", "genre", -1.0), ("contrary", "overview", 25.0)]
+        [
+            ("untouched", "genre", nan),
+            ("untouched", "year", inf),
+            ("contrary", "genre", -1.0),
+            ("contrary", "overview", 25.0),
+        ]
         + [("flat", group, 0.0) for group in ("genre", "overview", "vote_avg", "vote_count", "year")],
     ),
     "rated_movies": [

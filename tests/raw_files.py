@@ -15,7 +15,9 @@ def write_raw_files(tables: str, target: Path) -> str:
 
     target.mkdir(exist_ok=True)
     (target / "titles.csv").write_bytes(b"".join(line + b"\n" for line in ordered("title_lines").line_bytes))
-    (target / "details.csv").write_bytes("".join(text + "\n" for text in ordered("detail_records").record_text).encode())
+    (target / "details.csv").write_bytes(
+        "".join(text + "\n" for text in ordered("detail_records").record_text).encode()
+    )
     for name, lines in ordered("rating_log").groupby("file_name"):
         (target / name).write_bytes("".join(text + "\n" for text in lines.line_text).encode())
     shutil.copyfile(table_path(tables, "genre_replies"), target / "genre_replies.parquet")

@@ -14,7 +14,11 @@ from tests.comparison import assert_rows, duck, rows_of
 
 
 def levels(spark, *counts):
-    return spark.createDataFrame([(count,) for count in counts], "level bigint").groupBy("level").agg(F.count("*").alias("customers"))
+    return (
+        spark.createDataFrame([(count,) for count in counts], "level bigint")
+        .groupBy("level")
+        .agg(F.count("*").alias("customers"))
+    )
 
 
 def test_the_weekend_starts_on_friday_unless_told_otherwise(spark):
@@ -40,13 +44,19 @@ def test_release_periods(spark, years, include_newest, labels):
 
 
 def test_blocking_is_by_substring_and_lets_nulls_pass(spark):
-    movies = spark.createDataFrame([("Sports",), ("UNKNOWN",), ("Drama|Transport",), ("Drama",), (None,)], "genres string")
+    movies = spark.createDataFrame(
+        [("Sports",), ("UNKNOWN",), ("Drama|Transport",), ("Drama",), (None,)], "genres string"
+    )
     assert_rows(movies.where(~has_blocked_genre()), [("Drama",), (None,)])
 
 
 def test_the_least_active_customers_are_in_no_bin_unless_included(spark):
     def filled(**options):
-        return activity.bin_activity(levels(spark, 1, 2, 11), **options).where("customer_count > 0").select("bin_label", "customer_count")
+        return (
+            activity.bin_activity(levels(spark, 1, 2, 11), **options)
+            .where("customer_count > 0")
+            .select("bin_label", "customer_count")
+        )
 
     assert_rows(filled(), [("1-2", 1), ("10-11", 1)])
     assert_rows(filled(include_least=True), [("1-2", 2), ("10-11", 1)])
@@ -68,7 +78,9 @@ def test_few_customers_leave_percentiles_out(spark):
 
 
 def test_genre_spread_is_the_population_deviation(spark):
-    totals = rating_stats.star_totals(spark.createDataFrame([(1, 2), (1, 4), (2, 5)], "movie_id bigint, rating int"), ["movie_id"])
+    totals = rating_stats.star_totals(
+        spark.createDataFrame([(1, 2), (1, 4), (2, 5)], "movie_id bigint, rating int"), ["movie_id"]
+    )
     movies = spark.createDataFrame([(1, "Drama")], "movie_id bigint, genres string")
     assert_rows(genres.most_rated_genres(totals, movies), [("Drama", 1, 2, 3.0, 1.0)])
     assert_rows(genres.best_rated_genres(totals, movies, min_count=1), [("Drama", 1, 2, 3.0, 11 / 3)])
@@ -88,7 +100,10 @@ def test_constant_and_empty_columns(spark):
 
 def test_samples_nest_and_splits_follow_their_share(spark):
     rows = spark.range(20_000).selectExpr("id % 500 AS customer_id", "id AS movie_id")
-    small, large = (sorted(rows_of(sample_keys(rows.repartition(size), "customer_id", size)), key=lambda row: row[1]) for size in (3, 9))
+    small, large = (
+        sorted(rows_of(sample_keys(rows.repartition(size), "customer_id", size)), key=lambda row: row[1])
+        for size in (3, 9)
+    )
     assert small == large[:3]
     assert rows.where(is_training(0.3, seed=1)).count() == pytest.approx(6_000, rel=0.05)
     with pytest.raises(ValueError):
@@ -96,8 +111,13 @@ def test_samples_nest_and_splits_follow_their_share(spark):
 
 
 def test_distinct_rater_estimates_are_within_five_percent(spark, medium_tables):
-    exact = {(genre, period): count for genre, period, count in duck(medium_tables).sql(ratings_sql.EXACT_DISTINCT_RATERS).fetchall()}
-    estimates = {(genre, period): count for genre, period, count in rows_of(ratings.approx_distinct_raters(spark, medium_tables))}
+    exact = {
+        (genre, period): count
+        for genre, period, count in duck(medium_tables).sql(ratings_sql.EXACT_DISTINCT_RATERS).fetchall()
+    }
+    estimates = {
+        (genre, period): count for genre, period, count in rows_of(ratings.approx_distinct_raters(spark, medium_tables))
+    }
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
 

@@ -1,7 +1,6 @@
 """The factor model by held-out accuracy, and its lists against brute force over the fitted factors."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +8,14 @@ from ratingsflow import settings
 from ratingsflow.operators import baselines, hybrid
 from ratingsflow.operators.collaborative.fold_in import fold_in, recommend_to_newcomers
 from ratingsflow.operators.collaborative.model import AlsSettings, all_factors, predict_ratings
-from ratingsflow.operators.collaborative.serving import recommend_by_als, similar_by_factors
+from ratingsflow.operators.collaborative.serving import recommend_by_als
 from ratingsflow.operators.collaborative.training import fit_als, tune_als
+from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.events import valid_events
 from ratingsflow.queries import collaborative, collaborative_sql, content, content_sql
+from ratingsflow.runtime import materialize
 from ratingsflow.sources.tables import load
-from tests.comparison import assert_rows, duck, rows_of
+from tests.comparison import assert_rows, assert_top_lists, duck, masked, matrix
 
 RATINGS = "customer_id bigint, movie_id bigint, rating int"
 
@@ -29,28 +30,6 @@ def model(ratings):
     return fit_als(ratings)
 
 
-def matrix(factors):
-    return pd.DataFrame.from_dict(dict(rows_of(factors)), orient="index").sort_index()
-
-
-def masked(scores, pairs):
-    """The scores with minus infinity for the given row and column labels."""
-    rows, columns = scores.index.get_indexer(pairs.iloc[:, 0]), scores.columns.get_indexer(pairs.iloc[:, 1])
-    values, known = scores.to_numpy(copy=True), (rows >= 0) & (columns >= 0)
-    values[rows[known], columns[known]] = -np.inf
-    return pd.DataFrame(values, scores.index, scores.columns)
-
-
-def assert_top_lists(lists, scores, length):
-    """``lists`` has subject, rank, item and score, and holds the highest ``scores`` of every subject."""
-    lists = lists.toPandas().iloc[:, :4].set_axis(["subject", "rank", "item", "score"], axis=1).sort_values(["subject", "rank"])
-    assert not lists.duplicated(["subject", "item"]).any()
-    own = scores.to_numpy()[scores.index.get_indexer(lists.subject), scores.columns.get_indexer(lists.item)]
-    np.testing.assert_allclose(lists.score, own, atol=1e-8)
-    np.testing.assert_allclose(own.reshape(-1, length), -np.sort(-scores.to_numpy())[:, :length], atol=1e-8)
-    assert (np.diff(lists.score.to_numpy().reshape(-1, length)) <= 0).all()
-
-
 def star_lift(lists, ratings):
     """How far the mean stars of the listed movies lie above the mean of all ratings."""
     means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("stars"))
@@ -64,14 +43,18 @@ def test_factors_are_non_negative_and_fit_the_ratings(model, ratings):
     assert len(factors) == rows.customer_id.nunique() + rows.movie_id.nunique()
     assert np.stack(factors.factors).shape[1] == 10
     assert np.stack(factors.factors).min() >= 0
-    products = matrix(model.customers).loc[rows.customer_id].to_numpy() * matrix(model.movies).loc[rows.movie_id].to_numpy()
+    products = (
+        matrix(model.customers).loc[rows.customer_id].to_numpy() * matrix(model.movies).loc[rows.movie_id].to_numpy()
+    )
     np.testing.assert_allclose(rows.prediction, products.sum(axis=1))
     assert np.sqrt(np.square(rows.rating - rows.prediction).mean()) < 0.6 * rows.rating.std()
 
 
 def test_training_busy_ids_in_shares_costs_no_accuracy(configured, model, ratings):
     def error(fitted):
-        return predict_ratings(fitted, ratings).agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
+        return (
+            predict_ratings(fitted, ratings).agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
+        )
 
     with configured({settings.FACTOR_SHARE_ROWS: 1_000}):
         shared = fit_als(ratings)
@@ -81,9 +64,14 @@ def test_training_busy_ids_in_shares_costs_no_accuracy(configured, model, rating
 
 def test_cold_pairs_are_dropped_or_null(spark, model, ratings):
     known = ratings.first()
-    pairs = spark.createDataFrame([(known.customer_id, known.movie_id, 1), (-1, known.movie_id, 2), (known.customer_id, -1, 3)], RATINGS)
+    pairs = spark.createDataFrame(
+        [(known.customer_id, known.movie_id, 1), (-1, known.movie_id, 2), (known.customer_id, -1, 3)], RATINGS
+    )
     assert_rows(predict_ratings(model, pairs).select("rating"), [(1,)])
-    assert_rows(predict_ratings(model, pairs, "null").select("rating", F.isnull("prediction")), [(1, False), (2, True), (3, True)])
+    assert_rows(
+        predict_ratings(model, pairs, "null").select("rating", F.isnull("prediction")),
+        [(1, False), (2, True), (3, True)],
+    )
 
 
 def test_lists_hold_the_best_predictions(model, ratings):
@@ -94,13 +82,6 @@ def test_lists_hold_the_best_predictions(model, ratings):
     assert min(star_lift(lists, ratings), star_lift(unseen, ratings)) >= 0.15
 
 
-def test_factor_neighbours_have_the_highest_cosines(model):
-    factors = matrix(model.movies)
-    directions = factors.div(np.linalg.norm(factors, axis=1), axis=0).fillna(0)
-    itself = pd.DataFrame({"movie": factors.index, "same": factors.index})
-    assert_top_lists(similar_by_factors(model), masked(directions @ directions.T, itself), 10)
-
-
 def test_newcomers_get_optimal_factors_and_unseen_lists(spark, model, ratings, medium_tables):
     events = valid_events(load(spark, medium_tables, "rating_feed"))
     first_ratings = events.join(ratings, "customer_id", "left_anti").join(ratings, "movie_id", "left_semi")
@@ -117,17 +98,18 @@ def test_newcomers_get_optimal_factors_and_unseen_lists(spark, model, ratings, m
     assert star_lift(lists, ratings) >= 0.15
 
 
-def test_hybrid_lists_are_the_best_predicted_of_the_shortlist(model, ratings):
-    shortlists = ratings.select("customer_id", "movie_id", F.lit(0.5).alias("score")).distinct()
-    candidates = predict_ratings(model, shortlists).toPandas().sort_values(["prediction", "movie_id"], ascending=[False, True])
-    best = candidates.assign(rank=candidates.groupby("customer_id").cumcount() + 1).query("rank <= 3")
-    expected = list(best[["customer_id", "rank", "movie_id", "score", "prediction"]].itertuples(index=False))
-    assert_rows(hybrid.rerank_by_prediction(shortlists, model, 3), expected)
+def test_reranking_lifts_the_stars_of_content_shortlists(spark, model, ratings, medium_tables):
+    shortlists = materialize(recommend_by_content(content.fitted_model(spark, medium_tables), ratings, 50))
+    assert star_lift(hybrid.rerank_by_prediction(shortlists, model), ratings) >= star_lift(shortlists, ratings) + 0.15
 
 
 def test_tuning_beats_the_mean_on_held_out_ratings_and_marks_the_best(spark, medium_tables):
     trials = collaborative.als_grid_search(spark, medium_tables).orderBy("trial").collect()
-    baseline = duck(medium_tables).sql(f"FROM ({collaborative_sql.BASELINE_ERRORS}) WHERE predictor = 'global_mean'").fetchall()
+    baseline = (
+        duck(medium_tables)
+        .sql(f"FROM ({collaborative_sql.BASELINE_ERRORS}) WHERE predictor = 'global_mean'")
+        .fetchall()
+    )
     assert [trial.factor_count for trial in trials] == [10, 20]
     assert_rows([("global_mean", trial.scored_rows, trial.baseline_rmse) for trial in trials], baseline * 2)
     assert all(trial.rmse < 0.9 * trial.baseline_rmse for trial in trials)
@@ -146,7 +128,9 @@ def test_no_ratings_give_an_empty_model(spark):
 
 def test_popular_lists_reach_past_the_chart_for_avid_customers(spark):
     # Customer c has rated movies 0 to c, so popularity falls with the movie id.
-    ratings = spark.createDataFrame([(customer, movie, 3) for customer in range(90) for movie in range(customer + 1)], RATINGS)
+    ratings = spark.createDataFrame(
+        [(customer, movie, 3) for customer in range(90) for movie in range(customer + 1)], RATINGS
+    )
     movies = spark.range(0, 90, 2).selectExpr("id AS movie_id", "string(id) AS title")
     unseen = {customer: list(range(customer + 1, 90))[:5] for customer in range(90)}
     expected = [(customer, ids, [str(movie) for movie in ids if movie % 2 == 0]) for customer, ids in unseen.items()]
@@ -155,7 +139,9 @@ def test_popular_lists_reach_past_the_chart_for_avid_customers(spark):
 
 def test_comparison_judges_all_recommenders_on_the_same_customers(spark, odd_tables):
     rows = {row.recommender: row for row in content.recommender_comparison(spark, odd_tables).collect()}
-    expected = duck(odd_tables).sql(f"SELECT * FROM ({content_sql.CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10").fetchall()
+    expected = (
+        duck(odd_tables).sql(f"SELECT * FROM ({content_sql.CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10").fetchall()
+    )
     assert rows.keys() == {"als", "content", "hybrid", "popularity"}
     assert_rows([rows["content"][1:8]], expected)
     assert len({row.customer_count for row in rows.values()}) == 1

@@ -11,7 +11,10 @@ from ratingsflow.sources import model_store
 from tests.comparison import assert_matches_sql, assert_rows, duck, rows_of
 from tests.sql_cases import SQL_OF
 
-MOVIES = "movie_id bigint, title string, genres string, overview string, vote_average double, vote_count double, release_year_bins string"
+MOVIES = (
+    "movie_id bigint, title string, genres string, overview string, vote_average double, vote_count double, "
+    "release_year_bins string"
+)
 
 RARE_FEATURES = {settings.DENSE_FEATURES: 12}
 MANY_SHARDS = {settings.SHARD_VALUES: 16 * 25}
@@ -35,7 +38,9 @@ def history(spark):
 
 
 def test_similarity_is_the_weighted_sum_of_group_cosines(spark, model):
-    expected = [(1, 1, 1.0), (1, 2, 0.692746), (2, 1, 0.692746), (1, 3, 0.0), (2, 3, 0.179144), (3, 3, 0.7), (3, 4, 0.233166)]
+    expected = [
+        (1, 1, 1.0), (1, 2, 0.692746), (2, 1, 0.692746), (1, 3, 0.0), (2, 3, 0.179144), (3, 3, 0.7), (3, 4, 0.233166)
+    ]
     pairs = spark.createDataFrame([row[:2] for row in expected], "movie_id bigint, similar_movie_id bigint")
     assert_rows(similarity.weighted_similarity(model, pairs).select(*pairs.columns, "score"), expected, 1e-6)
 
@@ -73,7 +78,9 @@ def test_a_saved_model_serves_the_same_results(spark, model, history, tmp_path):
     loaded = model_store.load_content_model(spark, str(tmp_path))
     assert (loaded.space, loaded.weights) == (changed.space, changed.weights)
     assert_rows(loaded.neighbours, rows_of(similarity.similar_items(loaded, 2)))
-    assert_rows(personal.recommend_by_content(loaded, history), rows_of(personal.recommend_by_content(changed, history)))
+    assert_rows(
+        personal.recommend_by_content(loaded, history), rows_of(personal.recommend_by_content(changed, history))
+    )
 
 
 def test_a_mass_of_copies_lists_the_smallest_ids_and_forms_one_group(spark):
@@ -147,7 +154,9 @@ def test_segments_explain_much_of_the_variance_in_taste(spark, medium_tables):
 
 def test_weighting_comparison_agrees_with_the_holdout_report(spark, odd_tables):
     rows = {name: rest for name, *rest in rows_of(content.calibration_holdout_quality(spark, odd_tables))}
-    expected = duck(odd_tables).sql(f"SELECT * FROM ({content_sql.CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10").fetchall()
+    expected = (
+        duck(odd_tables).sql(f"SELECT * FROM ({content_sql.CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10").fetchall()
+    )
     assert_rows([tuple(rows["default"])], expected)
     assert rows["calibrated"][:2] == rows["default"][:2]
     assert rows["calibrated"] != rows["default"]

@@ -15,7 +15,11 @@ MOVIES = "movie_id bigint, genres string, overview string"
 
 
 def test_the_classifier_is_right_on_movies_it_never_saw(spark, medium_tables):
-    rows = catalog.genre_classifier(spark, medium_tables).join(load(spark, medium_tables, "movies"), "movie_id", "full").collect()
+    rows = (
+        catalog.genre_classifier(spark, medium_tables)
+        .join(load(spark, medium_tables, "movies"), "movie_id", "full")
+        .collect()
+    )
     own = {row.movie_id: set((row.genres or "").split("|")) - {""} for row in rows}
     assert all(row.is_labelled == bool(own[row.movie_id]) for row in rows)
     assert all(1 <= len(set(row.predicted_genres)) == len(row.predicted_genres) <= 3 for row in rows)
@@ -28,7 +32,9 @@ def test_the_classifier_is_right_on_movies_it_never_saw(spark, medium_tables):
 
 def test_a_movie_does_not_teach_its_own_prediction(spark):
     common = [(number, "War", f"battle number{number}") for number in range(40)]
-    movies = spark.createDataFrame([*common, (98, "Unique", "zebra"), (99, "Unique", "ZEBRA"), (100, None, "A battle")], MOVIES)
+    movies = spark.createDataFrame(
+        [*common, (98, "Unique", "zebra"), (99, "Unique", "ZEBRA"), (100, None, "A battle")], MOVIES
+    )
     predictions = classify_genres(movies).where("movie_id > 97")
     assert_rows(predictions, [(98, True, ["Unknown"]), (99, True, ["Unknown"]), (100, False, ["War"])])
 
@@ -50,7 +56,9 @@ def test_language_model_replies_are_validated_and_failures_stay_null(spark, tmp_
         (tmp_path / str(time.time())).write_text(prompt)
         return replies[prompt.split()[-1]]
 
-    rows = [(1, "Drama|War", "tears"), (2, None, "tears"), (3, None, "tears"), (4, None, "chatter"), (5, None, "failure")]
+    rows = [
+        (1, "Drama|War", "tears"), (2, None, "tears"), (3, None, "tears"), (4, None, "chatter"), (5, None, "failure")
+    ]
     movies = spark.createDataFrame([*rows, (6, None, None), (7, None, "long " * 2_000 + "tears")], MOVIES)
     filled = impute_labels(movies, language_model_predictor(ask, requests_per_minute=300, callers=1))
     expected = ["Drama|War", "Drama|War", "Drama|War", "Unknown", None, None, None]

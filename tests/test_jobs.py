@@ -11,6 +11,7 @@ from ratingsflow.plans import maintenance, preparation, training
 from ratingsflow.queries import catalog_sql, content, preparation_sql, ratings_sql
 from ratingsflow.sources import filesystem, model_store, storage
 from ratingsflow.sources.delivery import RawFiles, RawTables
+from ratingsflow.sources.details import CATALOG_FIELDS
 from ratingsflow.sources.tables import load, table_path
 from tests.comparison import assert_matches_sql, assert_rows, duck, rows_of
 
@@ -29,9 +30,11 @@ def stop_before_committing(monkeypatch, name):
 
 def test_cleaning_reports_what_it_did(spark, tmp_path):
     (tmp_path / "titles.csv").write_text("1,2000,A\n2,NULL,B\n3,2000,C\n4,2000,D\n5,2000,E\n")
-    header = "title;genres;overview;original_title;budget;popularity;production_companies;production_countries;vote_average;vote_count"
+    header = ";".join(dict.fromkeys(["title", "genres", "overview", *CATALOG_FIELDS]))
     (tmp_path / "details.csv").write_text(f"{header}\nA;;plot\nB;Drama;plot\nC;;plot\nD;;plot\nE;Drama\n")
-    replies = spark.createDataFrame([(1, 2, "War"), (2, 4, "Unknown")], "reply_no bigint, record_no bigint, reply string")
+    replies = spark.createDataFrame(
+        [(1, 2, "War"), (2, 4, "Unknown")], "reply_no bigint, record_no bigint, reply string"
+    )
     replies.write.parquet(str(tmp_path / "genre_replies.parquet"))
     cleaned = preparation.clean_catalog(RawFiles(spark, str(tmp_path)), str(tmp_path / "catalog.csv"))
     assert_rows(cleaned.catalog.select("title", "genres"), [("A", "War"), ("D", None)])
@@ -95,7 +98,9 @@ def test_rating_merges_in_any_order_and_repeated_give_one_result(spark, odd_tabl
 
 
 def test_catalog_merges_survive_a_stop_and_a_repeat(spark, odd_tables, tmp_path, monkeypatch):
-    movies, updates, path = load(spark, odd_tables, "movies"), load(spark, odd_tables, "movie_updates"), str(tmp_path / "stored")
+    movies, updates, path = load(spark, odd_tables, "movies"), load(
+        spark, odd_tables, "movie_updates"
+    ), str(tmp_path / "stored")
     earlier = rows_of(maintenance.upsert_catalog(movies, updates.where("update_no % 2 = 0"), path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_committing(patch, "stored")
@@ -107,7 +112,9 @@ def test_catalog_merges_survive_a_stop_and_a_repeat(spark, odd_tables, tmp_path,
 
 
 def test_ratings_wait_for_their_movie_across_refreshes(spark, odd_tables, tmp_path):
-    ratings, movies, feed, updates = (load(spark, odd_tables, name) for name in ("ratings", "movies", "rating_feed", "movie_updates"))
+    ratings, movies, feed, updates = (
+        load(spark, odd_tables, name) for name in ("ratings", "movies", "rating_feed", "movie_updates")
+    )
     preparation.build_combined_table(ratings, movies, str(tmp_path))
     maintenance.refresh_combined_table(ratings, movies, feed, updates.limit(0), str(tmp_path))
     for events in (feed.limit(0), feed):
@@ -124,7 +131,9 @@ def test_adding_the_same_movies_again_changes_nothing(spark, small_tables, tmp_p
     assert model_store.load_feature_space(spark, path) == fitted.space
 
 
-def test_from_raw_files_to_recommendations_with_a_stop_in_between(spark, small_tables, raw_folder, tmp_path, monkeypatch, capsys):
+def test_from_raw_files_to_recommendations_with_a_stop_in_between(
+    spark, small_tables, raw_folder, tmp_path, monkeypatch, capsys
+):
     work = str(tmp_path / "work")
     run_all = ["run-all", "--raw", raw_folder, "--output", work]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -137,7 +146,9 @@ def test_from_raw_files_to_recommendations_with_a_stop_in_between(spark, small_t
     assert_matches_sql(combined, preparation_sql.COMBINED_FROM_RAW, small_tables)
     factors = model_store.load_factor_model(spark, f"{work}/factor_model")
     lists = storage.read_table(spark, f"{work}/recommendations")
-    expected_rows = [("als", 5 * factors.customers.count()), ("content", 5 * combined.select("movie_id").distinct().count())]
+    expected_rows = [
+        ("als", 5 * factors.customers.count()), ("content", 5 * combined.select("movie_id").distinct().count())
+    ]
     assert_rows(lists.groupBy("model").count(), expected_rows)
 
     monkeypatch.setattr(training, "tune_als", lambda *_, **__: pytest.fail("trained again"))

@@ -22,7 +22,9 @@ TINY_SHARDS = {settings.SHARD_VALUES: 16 * 90, settings.TILE_VALUES: 1_500, sett
 
 
 def metric_of(*weights):
-    return Metric(tuple(Part(width, weight, first_key=2 * number) for number, (width, weight) in enumerate(zip(WIDTHS, weights))))
+    return Metric(
+        tuple(Part(width, weight, first_key=2 * number) for number, (width, weight) in enumerate(zip(WIDTHS, weights)))
+    )
 
 
 @dataclass
@@ -48,7 +50,9 @@ class Points:
 
     def scores(self, items, metric):
         weights = [part.weight for part in metric.parts]
-        return self.dense * np.repeat(weights, WIDTHS) @ items.dense.T + self.rare * np.repeat(weights, 2) @ items.rare.T
+        return self.dense * np.repeat(
+            weights, WIDTHS
+        ) @ items.dense.T + self.rare * np.repeat(weights, 2) @ items.rare.T
 
     def means(self, member):
         shares = member / member.sum(axis=1, keepdims=True)
@@ -72,7 +76,13 @@ def random_pairs(rng, queries, items):
 
 def pair_table(query_ids, items, member, **columns):
     rows, at = np.nonzero(member)
-    return pa.table({"query_id": query_ids[rows], "item_id": items.ids[at], **{name: values[rows] for name, values in columns.items()}})
+    return pa.table(
+        {
+            "query_id": query_ids[rows],
+            "item_id": items.ids[at],
+            **{name: values[rows] for name, values in columns.items()},
+        }
+    )
 
 
 def groups_of(pairs):
@@ -95,7 +105,9 @@ def test_one_tile_equals_brute_force(seed, item_count, weights, coarse):
     rng, metric = np.random.default_rng(seed), metric_of(*weights)
     items, member = Points.random(rng, item_count, coarse), random_pairs(rng, 25, item_count)
     lengths = rng.choice([1, 5, 70], 25).astype(np.int32)
-    found = kernels.match_histories(pair_table(np.arange(25), items, member, k=lengths), items.table("item_id"), [metric], None)
+    found = kernels.match_histories(
+        pair_table(np.arange(25), items, member, k=lengths), items.table("item_id"), [metric], None
+    )
     actual = [tuple(row.values())[:4] for row in found.to_pylist()]
     assert_rows(actual, brute_force(items.means(member), items, metric, lengths, member))
 
@@ -104,8 +116,13 @@ def test_huge_weights_do_not_overflow_the_ranking():
     rng, metric = np.random.default_rng(1), metric_of(1e12, 0.0, -1e11)
     items, member = Points.random(rng, 900, coarse=True), np.eye(20, 900, dtype=bool)
     lengths = np.full(20, 5, np.int32)
-    found = kernels.match_histories(pair_table(np.arange(20), items, member, k=lengths), items.table("item_id"), [metric], None)
-    assert_rows([tuple(row.values())[:4] for row in found.to_pylist()], brute_force(items.means(member), items, metric, lengths, member))
+    found = kernels.match_histories(
+        pair_table(np.arange(20), items, member, k=lengths), items.table("item_id"), [metric], None
+    )
+    assert_rows(
+        [tuple(row.values())[:4] for row in found.to_pylist()],
+        brute_force(items.means(member), items, metric, lengths, member),
+    )
 
 
 @pytest.mark.parametrize("limits", [{}, TINY_SHARDS], ids=["one shard", "many shards"])
@@ -137,7 +154,9 @@ def test_histories_equal_brute_force_under_each_metric(spark, configured, limits
         for row in brute_force(items.means(member), items, metric, [7] * 60, member)
     ]
     with configured(limits):
-        found = match_histories(histories, spark.createDataFrame(items.table("item_id")), metrics, 7, Workload(400, 60, 0))
+        found = match_histories(
+            histories, spark.createDataFrame(items.table("item_id")), metrics, 7, Workload(400, 60, 0)
+        )
         assert_rows(found, expected)
 
 

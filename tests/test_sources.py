@@ -20,7 +20,9 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_024, "spark.sql.files.open
 
 
 def test_title_file_keeps_accents_commas_and_gaps(spark, tmp_path):
-    (tmp_path / "titles.csv").write_bytes('1,2001,Café, Rain, and "You"\r\n\n2,NULL,Untitled\n3,1999\nx,1,y'.encode("latin-1"))
+    (tmp_path / "titles.csv").write_bytes(
+        '1,2001,Café, Rain, and "You"\r\n\n2,NULL,Untitled\n3,1999\nx,1,y'.encode("latin-1")
+    )
     expected = [(1, 1, 2001, 'Café, Rain, and "You"'), (3, 2, None, "Untitled"), (4, 3, 1999, None)]
     assert_rows(read_titles(spark, str(tmp_path / "titles.csv")), expected)
 
@@ -34,7 +36,9 @@ def test_a_header_never_reaches_into_the_next_file(spark, tmp_path):
 
 def test_files_in_tiny_splits_parse_like_their_tables(spark, configured, small_tables, raw_folder):
     with configured(TINY_SPLITS):
-        titles, details = read_titles(spark, f"{raw_folder}/titles.csv"), read_details(spark, f"{raw_folder}/details.csv")
+        titles, details = read_titles(spark, f"{raw_folder}/titles.csv"), read_details(
+            spark, f"{raw_folder}/details.csv"
+        )
         ratings = read_rating_blocks(spark, f"{raw_folder}/ratings*.txt")
     assert_rows(titles, rows_of(preparation.parse_title_lines(spark, small_tables)))
     assert_rows(details, rows_of(preparation.parse_detail_records(spark, small_tables)))
@@ -43,7 +47,9 @@ def test_files_in_tiny_splits_parse_like_their_tables(spark, configured, small_t
 
 
 def test_multi_line_details_in_any_column_order_agree_with_a_csv_reader(spark, configured, tmp_path):
-    records = ['"ends in a break\n";1;plain', '"\n\n""x"";\n";2;"\n"', 'a 12" disc;3;stray', '"a\nb";4;"c\n;""\nd"', "title;5;"]
+    records = [
+        '"ends in a break\n";1;plain', '"\n\n""x"";\n";2;"\n"', 'a 12" disc;3;stray', '"a\nb";4;"c\n;""\nd"', "title;5;"
+    ]
     text = "overview;extra;title\r\n" + "".join(record + "\r\n" for record in records * 30)
     (tmp_path / "details.csv").write_bytes(text.encode())
     expected = [
@@ -63,7 +69,9 @@ def test_details_without_a_needed_column_are_refused(spark, tmp_path):
 def test_a_very_long_quoted_field_and_broken_quoting_keep_their_rows(spark):
     overview = 'say "a;b"\n' * 100_000
     quoted = overview.replace('"', '""')
-    records = spark.createDataFrame([(1, f'1;;;;;"{quoted}";x'), (2, '2;"never closed;;')], "record_no bigint, record_text string")
+    records = spark.createDataFrame(
+        [(1, f'1;;;;;"{quoted}";x'), (2, '2;"never closed;;')], "record_no bigint, record_text string"
+    )
     parsed = dict(rows_of(parse_details(records, ["overview"])))
     assert parsed.keys() == {1, 2}
     assert parsed[1] == overview

@@ -35,7 +35,9 @@ def run_with_restart(spark, odd_tables, tmp_path, monkeypatch):
         inbox.mkdir()
 
         def catch_up():
-            return start(read_stream(spark, str(inbox), SCHEMAS[name], files_per_batch=1), Sink(str(tmp_path / "sink"))).result()
+            return start(
+                read_stream(spark, str(inbox), SCHEMAS[name], files_per_batch=1), Sink(str(tmp_path / "sink"))
+            ).result()
 
         first, second, third = np.array_split(order, 3)
         pq.write_table(table.take(first), inbox / "1.parquet")
@@ -57,16 +59,22 @@ def test_log_headers_hold_across_batches(run_with_restart, odd_tables):
 
 
 def test_feed_is_split_into_accepted_and_quarantine(spark, run_with_restart, odd_tables, tmp_path):
-    assert_matches_sql(run_with_restart("rating_feed", ingest.ingest_feed, dies=False), streams_sql.EVENT_STATUSES, odd_tables)
+    assert_matches_sql(
+        run_with_restart("rating_feed", ingest.ingest_feed, dies=False), streams_sql.EVENT_STATUSES, odd_tables
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "sink/accepted")).select("status").distinct(), [("accepted",)])
 
 
 def test_late_events_never_replace_newer_ones(run_with_restart, odd_tables):
-    assert_matches_sql(run_with_restart("rating_feed", ingest.track_latest_ratings), streams_sql.LATEST_LIVE_RATINGS, odd_tables)
+    assert_matches_sql(
+        run_with_restart("rating_feed", ingest.track_latest_ratings), streams_sql.LATEST_LIVE_RATINGS, odd_tables
+    )
 
 
 def test_late_events_correct_their_day(run_with_restart, odd_tables):
-    assert_matches_sql(run_with_restart("rating_feed", statistics.track_daily_counts), streams_sql.DAILY_RATING_COUNTS, odd_tables)
+    assert_matches_sql(
+        run_with_restart("rating_feed", statistics.track_daily_counts), streams_sql.DAILY_RATING_COUNTS, odd_tables
+    )
 
 
 def test_history_counts_once_in_movie_statistics(spark, run_with_restart, odd_tables):
@@ -85,7 +93,9 @@ def test_model_error_of_a_model_that_always_predicts_three(spark, run_with_resta
     def constant(key, value):
         return load(spark, odd_tables, "ratings").select(key, F.array(F.lit(value)).alias("factors")).distinct()
 
-    model = FactorModel(constant("customer_id", 1.5), constant("movie_id", 2.0), AlsSettings(factor_count=1), mean_rating=3.5)
+    model = FactorModel(
+        constant("customer_id", 1.5), constant("movie_id", 2.0), AlsSettings(factor_count=1), mean_rating=3.5
+    )
     errors = run_with_restart("rating_feed", lambda feed, sink: statistics.track_model_error(feed, model, sink))
     expected = f"""
         SELECT received_at::DATE AS received_date, count(*) AS event_count, count(*) FILTER (scored) AS scored_count,
@@ -99,13 +109,17 @@ def test_model_error_of_a_model_that_always_predicts_three(spark, run_with_resta
 
 def test_lists_follow_the_whole_history(spark, run_with_restart, odd_tables):
     model, history = content.fitted_model(spark, odd_tables), load(spark, odd_tables, "ratings")
-    lists = run_with_restart("rating_feed", lambda feed, sink: serving.refresh_recommendations(feed, model, history, sink))
+    lists = run_with_restart(
+        "rating_feed", lambda feed, sink: serving.refresh_recommendations(feed, model, history, sink)
+    )
     assert_matches_sql(lists, streams_sql.LIVE_CONTENT_RECOMMENDATIONS, odd_tables)
 
 
 def test_every_request_gets_one_reply(spark, run_with_restart, odd_tables):
     model, history = content.fitted_model(spark, odd_tables), load(spark, odd_tables, "ratings")
-    replies = run_with_restart("rec_requests", lambda requests, sink: serving.serve_requests(requests, model, history, sink))
+    replies = run_with_restart(
+        "rec_requests", lambda requests, sink: serving.serve_requests(requests, model, history, sink)
+    )
     assert_matches_sql(replies, streams_sql.REQUEST_REPLIES, odd_tables)
 
 
@@ -114,12 +128,16 @@ def test_a_list_disappears_once_the_customer_has_seen_everything(spark, odd_tabl
     no_history, inbox = load(spark, odd_tables, "ratings").limit(0), str(tmp_path / "inbox")
     for movie_id, expected in ((70_000, [(1, 1, 70_001)]), (70_001, [])):
         spark.createDataFrame([(movie_id, movie_id, 1, 5, NOON, NOON)], RATING_FEED).write.mode("append").parquet(inbox)
-        job = serving.refresh_recommendations(read_stream(spark, inbox, RATING_FEED), model, no_history, Sink(str(tmp_path / "sink")))
+        job = serving.refresh_recommendations(
+            read_stream(spark, inbox, RATING_FEED), model, no_history, Sink(str(tmp_path / "sink"))
+        )
         assert_rows(job.result().drop("score"), expected)
 
 
 def test_folding_old_batches_keeps_every_state_readable(spark, tmp_path):
-    table = StreamTable(spark, str(tmp_path), "total bigint", lambda rows: rows.agg(F.sum("total").alias("total")), fan_in=2)
+    table = StreamTable(
+        spark, str(tmp_path), "total bigint", lambda rows: rows.agg(F.sum("total").alias("total")), fan_in=2
+    )
     assert table.read().count() == 0
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.commit(batch_id, lambda: spark.range(1).select(F.lit(10**batch_id).cast("bigint").alias("total")))
