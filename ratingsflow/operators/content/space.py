@@ -215,13 +215,11 @@ def _by_priority(vocabulary: DataFrame) -> DataFrame:
 
 def _all_dense(rows: list[Row]) -> tuple[list[Feature], None, Counter]:
     def order(row: Row) -> tuple:
-        return FEATURE_GROUPS.index(row.feature_group), (
-            row.feature_group, row.feature
-        ) == (YEAR, NO_PERIOD), row.feature
+        comes_last = (row.feature_group, row.feature) == (YEAR, NO_PERIOD)
+        return FEATURE_GROUPS.index(row.feature_group), comes_last, row.feature
 
-    common = [
-        Feature(row.feature_group, row.feature, place, row.idf) for place, row in enumerate(sorted(rows, key=order))
-    ]
+    placed = enumerate(sorted(rows, key=order))
+    common = [Feature(row.feature_group, row.feature, position, row.idf) for position, row in placed]
     return common, None, Counter(row.feature_group for row in rows)
 
 

@@ -61,8 +61,16 @@ class Entries:
     def __getitem__(self, chosen: np.ndarray | slice) -> Entries:
         return Entries(self.row[chosen], self.column[chosen], self.value[chosen])
 
-    def __add__(self, other: Entries) -> Entries:
-        return Entries(np.r_[self.row, other.row], np.r_[self.column, other.column], np.r_[self.value, other.value])
+    def __len__(self) -> int:
+        return len(self.row)
+
+    def transposed(self) -> Entries:
+        return Entries(self.column, self.row, self.value)
+
+    def by_column(self) -> Entries:
+        """Sorted by column, with the entries of one place added up."""
+        places, place_of = np.unique((self.column.astype(np.int64) << 32) + self.row, return_inverse=True)
+        return Entries(places & (2**32 - 1), places >> 32, np.bincount(place_of, self.value, len(places)))
 
     def of_rows(self, rows: np.ndarray) -> Entries:
         """The entries of some ascending rows, renumbered by their place in ``rows``."""
@@ -73,8 +81,7 @@ class Entries:
         return np.sqrt(np.bincount(self.row, np.square(self.value), count))
 
     def times_transposed(self, other: Entries) -> Entries:
-        """The terms of ``self @ other.T``; a pair of rows appears once for each column it shares."""
-        other = other[np.argsort(other.column)]
+        """The terms of ``self @ other.T``, one for each column that two rows share; ``other`` is ``by_column``."""
         first = np.searchsorted(other.column, self.column, "left")
         counts = np.searchsorted(other.column, self.column, "right") - first
         mine = np.repeat(np.arange(len(counts)), counts)

@@ -1,0 +1,106 @@
+"""One shard of items inside a task, grouped into cells of nearby vectors, and exact scores against a cell."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from ratingsflow.operators.search.arrays import Entries, blocks, rows_by_label
+from ratingsflow.operators.search.geometry import CACHE_VALUES, LONG_LEAF, Envelopes, SplitTree
+from ratingsflow.operators.search.metric import Metric, Vectors
+
+_SMALLEST_SPLIT_CELL, _LARGEST_CELL = 256, 4_096
+# Bounding a cell costs about as much as scoring this many items, and grouping an item as this many queries.
+_ITEMS_PER_BOUND, _QUERIES_PER_GROUPING = 5, 60
+# Nearly every query needs only the first few of many copies, so their cells start small.
+_COPY_CUTS = (32, 128, 512, 2_048)
+
+
+class Shard:
+    """Items in id order. ``cells`` holds the row numbers of each cell, and ``members`` its dense vectors."""
+
+    def __init__(self, items: pa.Table, metric: Metric, query_count: int):
+        items = items.sort_by("item_id")
+        self.geometry, self.ids, self.vectors = metric.geometry, items["item_id"].to_numpy(), metric.read(items)
+        dense, size = self.vectors.dense, _cell_size(len(items), query_count)
+        leaves = SplitTree.grow(dense, self.geometry, size).leaf_of(dense)
+        self._starts_with_long = LONG_LEAF in leaves
+        self.cells = [cell for leaf in rows_by_label(leaves) for cell in _cells_of(leaf, size)]
+        self.cell_of = np.empty(len(items), np.min_scalar_type(len(self.cells)))
+        self._place_in_cell = np.empty(len(items), np.int64)
+        for number, rows in enumerate(self.cells):
+            self.cell_of[rows], self._place_in_cell[rows] = number, np.arange(len(rows))
+        self.members = [dense[rows] for rows in self.cells]
+        self.rare_members = self.by_cell(self.vectors.rare)
+        self.envelopes = Envelopes.around(self.members, self.geometry)
+        self.longest = self.vectors.lengths().max()
+
+    def by_cell(self, entries: Entries) -> list[Entries]:
+        """Divide entries whose rows are items among the cells, renumbering each item by its place in its cell."""
+        cells = self.cell_of[entries.row]
+        placed = Entries(self._place_in_cell[entries.row], entries.column, entries.value)
+        stops = np.cumsum(np.bincount(cells, minlength=len(self.cells)))
+        return [placed[chosen] for chosen in np.split(np.argsort(cells, kind="stable"), stops[:-1])]
+
+    def first_cells(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the cell most likely to start it off with a good list."""
+        return np.zeros(len(queries), int) if self._starts_with_long else self.envelopes.most_promising(queries)
+
+
+def _cell_size(item_count: int, query_count: int) -> int:
+    """Balance bounding against scoring, and keep cells coarse when few queries will repay finer ones."""
+    size = max(np.sqrt(_ITEMS_PER_BOUND * item_count), _QUERIES_PER_GROUPING * item_count / query_count)
+    return int(np.clip(size, _SMALLEST_SPLIT_CELL, _LARGEST_CELL))
+
+
+def _cells_of(leaf: np.ndarray, size: int) -> list[np.ndarray]:
+    """A leaf is one cell, unless it is oversized because it holds only copies."""
+    if len(leaf) <= size:
+        return [leaf]
+    cuts = [*_COPY_CUTS, *range(_LARGEST_CELL, len(leaf), _LARGEST_CELL)]
+    return np.split(leaf, [cut for cut in cuts if cut < len(leaf)])
+
+
+@dataclass(frozen=True)
+class Queries:
+    """Weighted query vectors, the score that a match must reach, and the excluded pairs as query by item."""
+
+    vectors: Vectors
+    floors: np.ndarray
+    excluded: Entries
+
+    def __len__(self) -> int:
+        return len(self.floors)
+
+    def take(self, rows: np.ndarray) -> Queries:
+        dense, rare = self.vectors
+        return Queries(Vectors(dense[rows], rare.of_rows(rows)), self.floors[rows], self.excluded.of_rows(rows))
+
+
+class Scorer:
+    """Exact scores of queries, one cell at a time; minus infinity for an excluded pair."""
+
+    def __init__(self, shard: Shard, queries: Queries):
+        self._shard, self._dense, self._rare = shard, queries.vectors.dense, queries.vectors.rare.by_column()
+        self._excluded = shard.by_cell(queries.excluded.transposed())
+
+    def rare_products(self, cell: int) -> Entries:
+        """Query by member: what rare components add to scores. No ceiling accounts for it."""
+        members = self._shard.rare_members[cell]
+        return members.times_transposed(self._rare).transposed() if len(members) else members
+
+    def scores(self, cell: int, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of the ascending query ``rows`` with their scores, a column for each member of the cell."""
+        members, excluded = self._shard.members[cell], self._excluded[cell].transposed()
+        products = self.rare_products(cell)
+        for block in blocks(len(rows), max(64, CACHE_VALUES // len(members))):
+            scores = self._dense.take(rows[block], axis=0) @ members.T
+            if len(products):
+                due = products.of_rows(rows[block])
+                np.add.at(scores, (due.row, due.column), due.value)
+            barred = excluded.of_rows(rows[block])
+            scores[barred.row, barred.column] = -np.inf
+            yield rows[block], scores

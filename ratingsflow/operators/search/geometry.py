@@ -11,12 +11,14 @@ from ratingsflow.operators.search.arrays import blocks
 
 LONG_LEAF = -1
 
+# Temporary arrays of about this many values stay in the processor's cache.
+CACHE_VALUES = 1 << 15
+
 # Relative allowance for floating-point error, so that a bound never falls below a real score.
 _SLACK = 1e-13
 # Cones wider than this cosine exclude too little to be worth their square roots.
 _NARROW_CONE = 0.7
 _SPLIT_SAMPLE = 256
-_CACHE_VALUES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ class Envelopes:
         """Groups by queries: a score that no member of the group exceeds."""
         result = np.empty((len(self.low), len(queries)))
         parts = list(enumerate(geometry.parts))
-        for block in blocks(len(queries), max(64, _CACHE_VALUES // len(self.low))):
+        for block in blocks(len(queries), max(64, CACHE_VALUES // len(self.low))):
             result[:, block] = sum(self._part_ceilings(queries[block, part], number, part) for number, part in parts)
         return result
 

@@ -9,8 +9,9 @@ import pyarrow as pa
 
 from ratingsflow.operators.components import merge_labels
 from ratingsflow.operators.search.arrays import Entries, blocks, locate, rows_by_label
+from ratingsflow.operators.search.cells import Queries, Scorer, Shard
 from ratingsflow.operators.search.metric import Metric, Vectors
-from ratingsflow.operators.search.ranking import Queries, Ranking, Scorer, Shard, calibrate_optimism
+from ratingsflow.operators.search.ranking import Ranking, calibrate_optimism
 
 MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double"
 LINK_SCHEMA = "left bigint, right bigint"
@@ -27,12 +28,13 @@ def match_vectors(asking: pa.Table, others: pa.Table, metric: Metric, recall: fl
     if not len(asking) or not others["query_id"].null_count:
         return _MATCHES.empty_table()
     asking = asking.sort_by("query_id")
-    shard, ids = Shard(others.filter(others["query_id"].is_null()), metric, len(asking)), asking["query_id"].to_numpy()
+    shard = Shard(others.filter(others["query_id"].is_null()), metric, len(asking))
+    ids = asking["query_id"].to_numpy()
     pairs = others.select(["query_id", "item_id"]).drop_null()
     rows, asked = locate(ids, pairs["query_id"].to_numpy())
     columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
     excluded = Entries(rows, columns, np.ones(len(pairs)))[asked & held]
-    queries = shard.ask(metric.read(asking), excluded, asking["floor"].to_numpy())
+    queries = Queries(metric.weigh(metric.read(asking)), asking["floor"].to_numpy(), excluded)
     return _best(shard, queries, ids, asking["k"].to_numpy(), recall)
 
 
@@ -50,8 +52,8 @@ def match_histories(pairs: pa.Table, items: pa.Table, metrics: Sequence[Metric],
         shard = Shard(items, metric, len(ids))
         dense, rare = shard.vectors
         sums = np.column_stack([np.bincount(rows, component[columns]) for component in dense.T.copy()])
-        means = Vectors(sums / sizes[:, None], shares.times_transposed(Entries(rare.column, rare.row, rare.value)))
-        found = _best(shard, shard.ask(means, shares, np.full(len(ids), -np.inf)), ids, wanted, recall)
+        means = Vectors(sums / sizes[:, None], shares.times_transposed(rare.transposed().by_column()))
+        found = _best(shard, Queries(metric.weigh(means), np.full(len(ids), -np.inf), shares), ids, wanted, recall)
         results.append(found.append_column("metric", pa.array(np.full(len(found), number, np.int32))))
     return pa.concat_tables(results)
 
@@ -78,15 +80,16 @@ def link(asking: pa.Table, items: pa.Table, metric: Metric) -> pa.Table:
     if not len(asking) or not len(items):
         return _LINKS.empty_table()
     shard = Shard(items, metric, len(asking))
-    queries = shard.ask(metric.read(asking), Entries.none(), asking["floor"].to_numpy())
+    queries = Queries(metric.weigh(metric.read(asking)), asking["floor"].to_numpy(), Entries.none())
     ids, nodes = np.unique(np.r_[asking["query_id"].to_numpy(), shard.ids], return_inverse=True)
     query_nodes, item_nodes = nodes[: len(asking)], nodes[len(asking) :]
     labels = np.arange(len(ids))
     for block in blocks(len(asking), _PASS_VALUES // len(shard.cells)):
         chosen = queries.take(np.arange(len(asking))[block])
         scorer = Scorer(shard, chosen)
-        hopeful = scorer.boosted() | (shard.envelopes.ceilings(chosen.vectors, shard.geometry) >= chosen.floors)
+        hopeful = shard.envelopes.ceilings(chosen.vectors.dense, shard.geometry) >= chosen.floors
         for cell, members in enumerate(shard.cells):
+            hopeful[cell, scorer.rare_products(cell).row] = True
             groups = labels[item_nodes[members]]
             if (groups == groups[0]).all():
                 hopeful[cell] &= labels[query_nodes[block]] != groups[0]

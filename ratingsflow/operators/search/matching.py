@@ -130,11 +130,11 @@ def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame
         items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA
     )
     if count <= tiling.shard_rows:
-        return tiling.in_one_shard(queries, items, None, Workload(count, count, count))
+        return tiling.in_one_shard(queries, items, None, Workload(count, count, count)).distinct()
     return union_all(
         tiling.in_shards(materialize(shards.route(queries, RoutingTable.contenders)), shards.items, None)
         for shards in shard_volumes(items, count, tiling.shard_rows, metric)
-    )
+    ).distinct()
 
 
 def _vector_columns(frame: DataFrame, key: str) -> list[str]:

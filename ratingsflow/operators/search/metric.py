@@ -29,6 +29,9 @@ class Vectors(NamedTuple):
     dense: np.ndarray
     rare: Entries
 
+    def lengths(self) -> np.ndarray:
+        return np.hypot(np.linalg.norm(self.dense, axis=1), self.rare.row_lengths(len(self.dense)))
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -56,10 +59,8 @@ class Metric:
         """Turn vectors into queries, whose plain dot product with an item is the score."""
         (widths, weights, _, _), rare = self._used_parts(), vectors.rare
         owner = np.searchsorted([part.first_key for part in self.parts], rare.column, "right") - 1
-        rare_values = rare.value * np.array([part.weight for part in self.parts])[owner]
-        return Vectors(
-            vectors.dense * np.repeat(weights, widths), Entries(rare.row, rare.column, rare_values)[rare_values != 0]
-        )
+        weighted = Entries(rare.row, rare.column, rare.value * np.array([part.weight for part in self.parts])[owner])
+        return Vectors(vectors.dense * np.repeat(weights, widths), weighted[weighted.value != 0])
 
     def _is_used(self) -> list[bool]:
         weighted = [part.weight != 0 for part in self.parts]

@@ -1,203 +1,138 @@
-"""Top lists of a bounded set of queries against one bounded shard of items, inside a task.
+"""Top lists of a bounded set of queries against one shard, inside a task.
 
-The shard is divided into cells of nearby vectors. A query opens a cell only while the cell's ceiling beats
-the worst entry on its list, so most scores are never computed.
+A query opens a cell only while the cell's ceiling beats the worst entry on its list, so most scores are never
+computed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
 
 from ratingsflow.functions.numbers import RANKING_DECIMALS
-from ratingsflow.operators.search.arrays import Entries, blocks, locate, rows_by_label
-from ratingsflow.operators.search.geometry import LONG_LEAF, Envelopes, SplitTree
-from ratingsflow.operators.search.metric import Metric, Vectors
+from ratingsflow.operators.search.arrays import Entries, blocks, locate
+from ratingsflow.operators.search.cells import Queries, Scorer, Shard
+from ratingsflow.operators.search.geometry import CACHE_VALUES
 
 _VACANT = np.iinfo(np.int64).min
 _SINGLE_PRECISION_ERROR = 2e-5
-_CACHE_VALUES = 1 << 15
-_LARGEST_CELL = 4_096
 _CALIBRATION_QUERIES = 400
 
 
-class Shard:
-    """The items of a task in id order, grouped into cells; coarse ones if few queries will repay the grouping."""
-
-    def __init__(self, items: pa.Table, metric: Metric, query_count: int):
-        items = items.sort_by("item_id")
-        self.metric, self.geometry = metric, metric.geometry
-        self.ids, self.vectors = items["item_id"].to_numpy(), metric.read(items)
-        dense, size = self.vectors.dense, _cell_size(len(items), query_count)
-        leaves = SplitTree.grow(dense, self.geometry, size).leaf_of(dense)
-        self.starts_with_long = LONG_LEAF in leaves
-        self.cells = [cell for leaf in rows_by_label(leaves) for cell in _cells_of(leaf, size)]
-        self.cell_of = np.empty(len(items), np.min_scalar_type(len(self.cells)))
-        for number, rows in enumerate(self.cells):
-            self.cell_of[rows] = number
-        self.members = [dense[rows] for rows in self.cells]
-        self.envelopes = Envelopes.around(self.members, self.geometry)
-        self.longest = np.linalg.norm(self.envelopes.longest, axis=1).max()
-
-    def ask(self, vectors: Vectors, excluded: Entries, floors: np.ndarray) -> Queries:
-        """Queries for this shard; ``excluded`` has an entry for each query and item that must not match."""
-        dense, rare = self.metric.weigh(vectors)
-        barred = Entries(excluded.row, excluded.column, np.full(len(excluded.row), -np.inf))
-        return Queries(dense, floors, barred + rare.times_transposed(self.vectors.rare))
-
-
-def _cell_size(item_count: int, query_count: int) -> int:
-    return int(np.clip(max(2.2 * np.sqrt(item_count), 60 * item_count / query_count), 256, _LARGEST_CELL))
-
-
-def _cells_of(leaf: np.ndarray, size: int) -> list[np.ndarray]:
-    """An oversized leaf holds copies, of which nearly every query needs only the first few. Its cells start small."""
-    if len(leaf) <= size:
-        return [leaf]
-    cuts = np.union1d(32 * 4 ** np.arange(4), np.arange(_LARGEST_CELL, len(leaf), _LARGEST_CELL))
-    return np.split(leaf, cuts[cuts < len(leaf)])
-
-
-@dataclass(frozen=True)
-class Queries:
-    """Query vectors, the score that a match must reach, and amounts added to single scores.
+class _SortKeys:
+    """A rounded score and an item number in one integer, the score in the high bits and the inverted number below.
 
-    An adjustment is the product of two rare components, or minus infinity for an excluded pair.
+    A single comparison then orders by score and breaks ties by id, so masses of equal scores cost nothing extra.
+    Scores too large for all their decimals keep fewer.
     """
 
-    vectors: np.ndarray
-    floors: np.ndarray
-    adjustments: Entries
-
-    def take(self, rows: np.ndarray) -> Queries:
-        return Queries(self.vectors[rows], self.floors[rows], self.adjustments.of_rows(rows))
-
+    def __init__(self, item_count: int, largest_score: float):
+        self._bits = item_count.bit_length()
+        self._lowest = _VACANT >> self._bits
+        self._item_mask = (1 << self._bits) - 1
+        self.scale = 10.0 ** min(RANKING_DECIMALS, np.floor(np.log10(-self._lowest / (4 * largest_score + 1))))
 
-class Scorer:
-    """Exact scores of chosen queries against one cell."""
+    def of(self, scores: np.ndarray, items: np.ndarray | int) -> np.ndarray:
+        steps = scores * self.scale
+        keys = np.rint(np.clip(steps, self._lowest, -self._lowest / 2, out=steps), out=steps).astype(np.int64)
+        keys <<= self._bits
+        keys += self._item_mask - items
+        return keys
 
-    def __init__(self, shard: Shard, queries: Queries):
-        self.shard, self.queries = shard, queries
-        cells = shard.cell_of[queries.adjustments.column]
-        self._adjustments = queries.adjustments[np.argsort(cells, kind="stable")]
-        self._starts = np.r_[0, np.cumsum(np.bincount(cells, minlength=len(shard.cells)))]
+    def just_below(self, floors: np.ndarray) -> np.ndarray:
+        """Keys that every item beats which reaches its floor, but none that scores minus infinity."""
+        return np.maximum(self.of(floors, self._item_mask), _VACANT + self._item_mask)
 
-    def boosted(self) -> np.ndarray:
-        """Cells by queries: where rare components add to a score, which no ceiling accounts for."""
-        gains = self._adjustments[self._adjustments.value > 0]
-        result = np.zeros((len(self.shard.cells), len(self.queries.vectors)), dtype=bool)
-        result[self.shard.cell_of[gains.column], gains.row] = True
-        return result
+    def scores(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self._bits) / self.scale
 
-    def scores(self, cell: int, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield blocks of ``rows`` with their scores, a column for each member of the cell."""
-        members = self.shard.members[cell]
-        adjustments = self._adjustments[self._starts[cell] : self._starts[cell + 1]]
-        for block in blocks(len(rows), max(64, _CACHE_VALUES // len(members))):
-            scores = self.queries.vectors[rows[block]] @ members.T
-            due = adjustments.of_rows(rows[block])
-            np.add.at(scores, (due.row, np.searchsorted(self.shard.cells[cell], due.column)), due.value)
-            yield rows[block], scores
+    def items(self, keys: np.ndarray) -> np.ndarray:
+        return self._item_mask - (keys & self._item_mask)
 
 
 class Ranking:
-    """The best ``k`` items of each query.
-
-    An entry is one integer, the rounded score above the inverted item number. A single comparison then
-    orders by score and breaks ties by id, and any number of identical items costs nothing extra.
-    """
+    """The best ``k`` items of each query. A query's bar is the sort key that a new entry must beat."""
 
     def __init__(self, shard: Shard, queries: Queries, k: int):
-        self.shard, self.queries, self.k = shard, queries, k
+        self._shard, self._dense, self._k = shard, queries.vectors.dense, k
         self._scorer = Scorer(shard, queries)
-        self._bits = len(shard.ids).bit_length()
-        self._mask = (1 << self._bits) - 1
-        self._reach = np.linalg.norm(queries.vectors, axis=1) * shard.longest
-        self._products = queries.adjustments[np.isfinite(queries.adjustments.value)]
-        largest = (self._reach + np.bincount(self._products.row, np.abs(self._products.value), len(self._reach))).max()
-        self._lowest = _VACANT >> self._bits
-        self._scale = 10.0 ** min(RANKING_DECIMALS, np.floor(np.log10(-self._lowest / (4 * largest + 1))))
-        self._entries = np.full((len(queries.vectors), k), _VACANT)
-        self._entry_bar = np.maximum(self._encode(queries.floors, self._mask), _VACANT + self._mask)
-        self._bar = self._entry_bar.copy()
+        reach = queries.vectors.lengths() * shard.longest
+        self._keys = _SortKeys(len(shard.ids), reach.max())
+        self._rough = self._dense.astype(np.float32)
+        self._rough_error = _SINGLE_PRECISION_ERROR * reach + 1 / self._keys.scale
+        self._lists = np.full((len(queries), k), _VACANT)
+        self._floor_bars = self._keys.just_below(queries.floors)
+        self._bars = self._floor_bars.copy()
 
     def fill(self, optimism: float | None = None) -> tuple[Entries, np.ndarray]:
         """Search the cells. Returns the matches, query by item, and their ranks.
 
         With ``optimism`` a cell's true ceiling gives way to its mean score plus that many standard deviations.
         """
-        vectors = self.queries.vectors
+        shard = self._shard
         if optimism is None:
-            ceilings = self.shard.envelopes.ceilings(vectors, self.shard.geometry)
+            ceilings = shard.envelopes.ceilings(self._dense, shard.geometry)
         else:
-            ceilings, deviations = self.shard.envelopes.estimates(vectors)
+            ceilings, deviations = shard.envelopes.estimates(self._dense)
             ceilings += optimism * deviations
-        opened = self._scorer.boosted()
-        first = 0 if self.shard.starts_with_long else self.shard.envelopes.most_promising(vectors)
-        opened[first, np.arange(len(vectors))] = True
-        for cell in range(len(self.shard.cells)):
+        opened = np.arange(len(shard.cells))[:, None] == shard.first_cells(self._dense)
+        for cell in range(len(shard.cells)):
+            opened[cell, self._scorer.rare_products(cell).row] = True
             self._admit(cell, np.flatnonzero(opened[cell]))
-        rough = vectors.astype(np.float32)
-        for cell in np.argsort(-(self.shard.envelopes.mean @ vectors.mean(axis=0)), kind="stable"):
-            hopeful = self._encode(ceilings[cell], self.shard.cells[cell][0]) > self._bar
-            self._admit(cell, self._screen(cell, np.flatnonzero(hopeful & ~opened[cell]), rough))
+        for cell in np.argsort(-(shard.envelopes.mean @ self._dense.mean(axis=0)), kind="stable"):
+            hopeful = self._keys.of(ceilings[cell], shard.cells[cell][0]) > self._bars
+            self._admit(cell, self._screen(cell, np.flatnonzero(hopeful & ~opened[cell])))
         return self._matches()
 
-    def _encode(self, scores: np.ndarray, item_rows: np.ndarray | int) -> np.ndarray:
-        steps = scores * self._scale
-        entries = np.rint(np.clip(steps, self._lowest, -self._lowest / 2, out=steps), out=steps).astype(np.int64)
-        entries <<= self._bits
-        entries += self._mask - item_rows
-        return entries
-
-    def _screen(self, cell: int, rows: np.ndarray, rough: np.ndarray) -> np.ndarray:
+    def _screen(self, cell: int, rows: np.ndarray) -> np.ndarray:
         """Drop the queries for which a fast single-precision product shows that no member comes close."""
-        members = self.shard.members[cell].astype(np.float32)
-        best = _SINGLE_PRECISION_ERROR * self._reach[rows] + 1 / self._scale
-        for block in blocks(len(rows), 256):
-            best[block] += (members @ rough[rows[block]].T).max(axis=0)
-        return rows[~(best * self._scale < (self._bar[rows] >> self._bits))]
+        members, best = self._shard.members[cell].astype(np.float32), self._rough_error[rows]
+        for block in blocks(len(rows), max(256, 2 * CACHE_VALUES // len(members))):
+            best[block] += (members @ self._rough.take(rows[block], axis=0).T).max(axis=0)
+        return rows[~(best < self._keys.scores(self._bars[rows]))]
 
     def _admit(self, cell: int, rows: np.ndarray) -> None:
+        """Merge the members of a cell into the lists of some queries."""
         for block, scores in self._scorer.scores(cell, rows):
-            entries = np.hstack([self._entries[block], self._encode(scores, self.shard.cells[cell])])
-            entries.partition(-self.k, axis=1)
-            self._entries[block] = entries[:, -self.k :]
-            self._bar[block] = np.maximum(self._bar[block], entries[:, -self.k])
+            keys = np.hstack([self._lists[block], self._keys.of(scores, self._shard.cells[cell])])
+            keys.partition(-self._k, axis=1)
+            self._lists[block] = keys[:, -self._k :]
+            self._bars[block] = np.maximum(self._bars[block], keys[:, -self._k])
 
     def _matches(self) -> tuple[Entries, np.ndarray]:
-        entries = np.sort(self._entries, axis=1)[:, ::-1]
-        filled = entries > self._entry_bar[:, None]
-        items = np.where(filled, self._mask - (entries & self._mask), 0)
-        scores = np.empty(items.shape)
-        for block in blocks(len(items), max(1, _CACHE_VALUES // (self.k * self.shard.geometry.width))):
-            scores[block] = np.einsum("qkd,qd->qk", self.shard.vectors.dense[items[block]], self.queries.vectors[block])
+        """Sort the lists and give their entries unrounded scores."""
+        keys = np.sort(self._lists, axis=1)[:, ::-1]
+        filled = keys > self._floor_bars[:, None]
+        items, scores = np.where(filled, self._keys.items(keys), 0), np.empty(keys.shape)
+        for block in blocks(len(items), max(1, CACHE_VALUES // (self._k * self._shard.geometry.width))):
+            listed = self._shard.vectors.dense.take(items[block], axis=0)
+            scores[block] = np.einsum("qkd,qd->qk", listed, self._dense[block])
         rows, places = np.nonzero(filled)
         matches = Entries(rows, items[filled], scores[filled])
-        if len(rows) and len(self._products.row):
-            codes = (matches.row << self._bits) + matches.column
-            order = np.argsort(codes)
-            at, found = locate(codes[order], (self._products.row << self._bits) + self._products.column)
-            np.add.at(matches.value, order[at[found]], self._products.value[found])
+        if len(matches) and len(self._shard.vectors.rare):
+            self._add_rare_products(matches)
         return matches, places + 1
 
+    def _add_rare_products(self, matches: Entries) -> None:
+        item_count = len(self._shard.ids)
+        pairs, place = np.unique(matches.row * item_count + matches.column, return_index=True)
+        for cell, members in enumerate(self._shard.cells):
+            products = self._scorer.rare_products(cell)
+            at, listed = locate(pairs, products.row * item_count + members[products.column])
+            np.add.at(matches.value, place[at[listed]], products.value[listed])
+
 
 def calibrate_optimism(shard: Shard, queries: Queries, k: int, recall: float) -> float | None:
     """The least optimism that finds ``recall`` of the true matches of a sample; none if sampling would not pay."""
-    if len(queries.vectors) < 2 * _CALIBRATION_QUERIES:
+    if len(queries) < 2 * _CALIBRATION_QUERIES:
         return None
-    sample = queries.take(
-        np.sort(np.random.default_rng(0).choice(len(queries.vectors), _CALIBRATION_QUERIES, replace=False))
-    )
+    sample = queries.take(np.sort(np.random.default_rng(0).choice(len(queries), _CALIBRATION_QUERIES, replace=False)))
     exact, _ = Ranking(shard, sample, k).fill()
-    if len(exact.row) < len(sample.vectors):
+    if len(exact) < len(sample):
         return None
-    last_score = np.full(len(sample.vectors), np.inf)
+    last_score = np.full(len(sample), np.inf)
     np.minimum.at(last_score, exact.row, exact.value)
-    means, deviations = shard.envelopes.estimates(sample.vectors)
-    at = shard.cell_of[exact.column], exact.row
-    needed = (last_score[exact.row] - means[at]) / np.maximum(deviations[at], 1e-9)
+    means, deviations = shard.envelopes.estimates(sample.vectors.dense)
+    cells = shard.cell_of[exact.column]
+    needed = (last_score[exact.row] - means[cells, exact.row]) / np.maximum(deviations[cells, exact.row], 1e-9)
+    needed[cells == shard.first_cells(sample.vectors.dense)[exact.row]] = 0
     return max(0.0, float(np.quantile(needed, recall, method="higher")))
