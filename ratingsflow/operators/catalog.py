@@ -75,7 +75,7 @@ def keep_catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def combine_ratings(dated_ratings: DataFrame, prepared: DataFrame) -> DataFrame:
     """The combined table: each rating with its calendar features and the columns of its movie."""
-    return join_lookup(dated_ratings, prepared, "movie_id").select(*RATING_COLUMNS, *MOVIE_COLUMNS)
+    return join_lookup(dated_ratings, prepared, "movie_id", rescan=True).select(*RATING_COLUMNS, *MOVIE_COLUMNS)
 
 
 def extract_items(combined: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def rating_gaps(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "movie_id", "'unrated' AS status", "title", "0L AS rating_count", "0L AS customer_count"
     )
     uncatalogued = (
-        join_lookup(ratings, movies.select("movie_id"), "movie_id", "left_anti")
+        join_lookup(ratings, movies.select("movie_id"), "movie_id", "left_anti", rescan=True)
         .groupBy("movie_id")
         .agg(F.count("*").alias("rating_count"), F.count_distinct("customer_id").alias("customer_count"))
         .withColumn("status", F.lit("uncatalogued"))

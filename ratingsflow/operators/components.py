@@ -27,10 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not moves:
         return components
     for move in reversed(moves):
-        reached = join_lookup(move, components.withColumnRenamed("node", "target"), "target", "left")
+        reached = join_lookup(move, components.withColumnRenamed("node", "target"), "target", "left", rescan=True)
         components = materialize(reached.select("node", F.coalesce("component", "target").alias("component")))
     smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    return join_lookup(components, smallest, "component").select("node", F.col("smallest").alias("component"))
+    named = join_lookup(components, smallest, "component", rescan=True)
+    return named.select("node", F.col("smallest").alias("component"))
 
 
 def _moves(links: DataFrame, step: int) -> DataFrame:
@@ -43,9 +44,9 @@ def _moves(links: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
-    half_moved = join_lookup(links, moves.withColumnRenamed("node", "left"), "left")
+    half_moved = join_lookup(links, moves.withColumnRenamed("node", "left"), "left", rescan=True)
     half_moved = materialize(half_moved.select(F.col("target").alias("left"), "right"))
-    moved = join_lookup(half_moved, moves.withColumnRenamed("node", "right"), "right")
+    moved = join_lookup(half_moved, moves.withColumnRenamed("node", "right"), "right", rescan=True)
     ends = moved.select(F.least("left", "target").alias("left"), F.greatest("left", "target").alias("right"))
     return materialize(ends.where(F.col("left") != F.col("right")).distinct())
 

@@ -176,8 +176,9 @@ class FeatureSpace:
 
     def _known_tokens(self, group: str) -> Column:
         """The place, from 1, of each token that is a dense feature of the group."""
-        names = literal_array([feature.feature for feature in self.common[group]], "string")
-        return F.array_remove(F.transform(features.tokens(group), lambda token: F.array_position(names, token)), 0)
+        names = [feature.feature for feature in self.common[group]]
+        known = F.filter(features.tokens(group), lambda token: token.isin(names))
+        return F.transform(known, lambda token: F.array_position(literal_array(names, "string"), token))
 
     def _dense_weights(self, group: str) -> Column:
         """Occurrences times IDF of each dense feature, from the column of ``_known_tokens``."""

@@ -13,7 +13,7 @@ from ratingsflow.operators.search import Workload
 
 def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose ``customer_id`` occurs in ``customers``."""
-    return join_lookup(rows, customers.select("customer_id"), "customer_id", "left_semi")
+    return join_lookup(rows, customers.select("customer_id"), "customer_id", "left_semi", rescan=True)
 
 
 def rated_pairs(ratings: DataFrame, customers: DataFrame | None = None) -> DataFrame:

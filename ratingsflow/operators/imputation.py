@@ -55,8 +55,9 @@ def validate_logged_replies(details: DataFrame, replies: DataFrame) -> DataFrame
 
 
 def impute_labels(movies: DataFrame, predictor: Predictor) -> DataFrame:
-    """The catalogue with null genres replaced by the predictor's validated replies; failures stay null."""
-    guesses = validate_replies(materialize(predictor(movies)), "movie_id", known_genres(movies))
+    """The catalogue with null genres replaced by the predictor's validated reply for each id; failures stay null."""
+    replies = dedupe_first(predictor(movies), ["movie_id"], [F.asc_nulls_last("reply")])
+    guesses = validate_replies(materialize(replies), "movie_id", known_genres(movies))
     guessed = movies.join(guesses.select("movie_id", F.col("genres").alias("guess")).hint("merge"), "movie_id", "left")
     return guessed.withColumn("genres", F.coalesce("genres", "guess")).select(*movies.columns)
 

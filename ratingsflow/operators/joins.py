@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingsflow import settings
-from ratingsflow.runtime import materialize
+from ratingsflow.runtime import materialize, stage
 
-# A key is hot from this share of the rows, so there are at most 1 / _HOT_SHARE hot keys.
-_HOT_SHARE = 0.001
+# A key is hot if it has one row in this many, so there are at most this many hot keys.
+_HOT_KEYS = 1_000
 _WORD_BYTES = 8
 
 
@@ -46,15 +46,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner", rescan: bool = False
+) -> DataFrame:
     """Join many facts to a lookup table with few rows per key; ``how`` is inner or a left join type.
 
-    A lookup that fits the broadcast limit is broadcast whole, and the facts never move. Of a larger one
-    only the rows of hot keys are broadcast, and the evenly spread rest is shuffled. Both inputs may be
-    read more than once, so pass scans or materialised frames.
+    A lookup that fits the broadcast limit is broadcast whole, and the facts never move. Of a larger one only the
+    rows of hot keys are broadcast, and the evenly spread rest is shuffled. That reads the facts several times, so
+    they are staged first, unless ``rescan`` says that they are as cheap to read as a table.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    facts = facts if rescan else stage(facts)
     is_hot = _hot_key_test(facts, key)
     hot = facts.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
     return hot.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), key, how))
@@ -84,9 +87,12 @@ def repeated_lookup(facts: DataFrame, like: DataFrame, key: str) -> Iterator[Cal
 
 
 def _hot_key_test(facts: DataFrame, key: str | list[str]) -> Column:
-    """True for a bounded superset of the hot keys, null included, found with a frequent-items sketch."""
+    """True for the hot keys, null included, as a frequent-items sketch finds them; plain false if there are none."""
     fingerprint = F.xxhash64(*([key] if isinstance(key, str) else key))
-    return fingerprint.isin(facts.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
+    sketched = facts.select(fingerprint.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS})")
+    rows, frequent = sketched.first()
+    hot = [entry["item"] for entry in frequent if entry["count"] * _HOT_KEYS >= rows]
+    return fingerprint.isin(hot) if hot else F.lit(False)
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:

@@ -4,8 +4,9 @@ Items have ``item_id`` and ``vector``, queries ``query_id`` and ``vector``. Both
 sparse components. Ties go to the smaller ``item_id``, and zero and negative scores qualify. Results are exact,
 unless a ``recall`` names the share of true matches to aim for; the scores are true either way.
 
-When the items need several shards, a query first visits its most promising one. The list it gets there sets a
-floor, and it then visits only the shards whose ceiling beats that floor.
+Items are divided into shards that fit a task. With few shards or few queries, every query visits every shard.
+Otherwise a query first visits its most promising one. The list it gets there sets a floor, and it then visits only
+the shards whose ceiling beats that floor.
 """
 
 from __future__ import annotations
@@ -49,11 +50,13 @@ def top_matches(
         lambda left, right: kernels.match_vectors(left, right, metric, recall),
         kernels.MATCH_SCHEMA,
     )
-    if workload.items <= tiling.shard_rows:
-        return tiling.in_one_shard(queries, items, excluded, workload)
-
-    volumes = shard_volumes(items, workload.items, tiling.shard_rows, metric)
-    found = union_all(_search_shards(tiling, queries, shards, excluded) for shards in volumes)
+    if tiling.routing_pays(workload):
+        volumes = shard_volumes(items, workload.items, tiling.shard_rows, metric)
+        found = union_all(_search_shards(tiling, queries, shards, excluded) for shards in volumes)
+    else:
+        found = tiling.in_every_shard(queries, items, excluded, workload)
+    if tiling.shards_for(workload) == 1:
+        return found
     longest = k if isinstance(k, int) else queries.agg(F.max("k")).first()[0] or 0
     merged = top_per_key(found.drop("rank"), ["query_id"], [for_ranking(F.col("score")).desc(), "item_id"], longest)
     if not isinstance(k, int):
@@ -66,7 +69,7 @@ def _search_shards(tiling: Tiling, queries: DataFrame, shards: Shards, excluded:
     if excluded is not None:
         excluded = stage(join_lookup(excluded, shards.items.select("item_id", "shard"), "item_id"))
     at_home = materialize(shards.route(queries, RoutingTable.home))
-    first = stage(tiling.in_shards(at_home, shards.items, excluded))
+    first = stage(tiling.in_routed_shards(at_home, shards.items, excluded))
     entries = first.select("query_id", F.col("rank").alias("k"), "score", "item_id")
     with_floors = (
         at_home.join(entries.hint("merge"), ["query_id", "k"], "left")
@@ -76,9 +79,8 @@ def _search_shards(tiling: Tiling, queries: DataFrame, shards: Shards, excluded:
     elsewhere = shards.route(with_floors, RoutingTable.contenders).select(
         *queries.columns, F.array_except("shards", "visited").alias("shards")
     )
-    return first.unionByName(
-        tiling.in_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded)
-    )
+    second = tiling.in_routed_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded)
+    return first.unionByName(second)
 
 
 def match_histories(
@@ -102,9 +104,9 @@ def match_histories(
         lambda left, right: kernels.match_histories(left, right, metrics, recall),
         f"{kernels.MATCH_SCHEMA}, metric int",
     )
-    if workload.items <= tiling.shard_rows:
+    if tiling.shards_for(workload) == 1:
         known = histories.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
-        return tiling.in_one_shard(known, items, None, workload)
+        return tiling.in_every_shard(known, items, None, workload)
 
     histories = stage(histories)
     means = materialize(mean_vectors(histories, items, ["query_id", "k"], "item_id", tiling.width))
@@ -129,10 +131,11 @@ def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame
     tiling = Tiling(
         items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA
     )
-    if count <= tiling.shard_rows:
-        return tiling.in_one_shard(queries, items, None, Workload(count, count, count)).distinct()
+    workload = Workload(count, count, count)
+    if not tiling.routing_pays(workload):
+        return tiling.in_every_shard(queries, items, None, workload).distinct()
     return union_all(
-        tiling.in_shards(materialize(shards.route(queries, RoutingTable.contenders)), shards.items, None)
+        tiling.in_routed_shards(materialize(shards.route(queries, RoutingTable.contenders)), shards.items, None)
         for shards in shard_volumes(items, count, tiling.shard_rows, metric)
     ).distinct()
 

@@ -16,6 +16,8 @@ from ratingsflow.runtime import small_frame, spread, stage, task_slots, union_al
 
 # Every tile receives and indexes its own copy of a shard, which takes at least this many queries to repay.
 _WORTH_A_TILE = 250
+# Up to this many shards, most queries would have to visit most of them anyway.
+_FEW_SHARDS = 4
 # Values that a task holds for one list entry or one excluded pair.
 _VALUES_PER_PAIR = 3
 
@@ -45,18 +47,38 @@ class Tiling:
     def shard_rows(self) -> int:
         return max(1, settings.SHARD_VALUES.of(self.spark) // max(self.width, 16))
 
-    def in_one_shard(
+    def shards_for(self, workload: Workload) -> int:
+        return max(1, ceil(workload.items / self.shard_rows))
+
+    def routing_pays(self, workload: Workload) -> bool:
+        """Routing sorts all items and passes over the queries twice, which takes many shards and queries to repay."""
+        visits = workload.queries * self.shards_for(workload)
+        return self.shards_for(workload) > _FEW_SHARDS and visits > workload.items
+
+    def in_every_shard(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, workload: Workload
     ) -> DataFrame:
-        """All items fit one task, so there is nothing to route and the tiles' lists are final."""
-        slots = task_slots(self.spark)
+        """Shard the items by hash and send every query to every shard. With one shard, the tiles' lists are final."""
+        slots, shards = task_slots(self.spark), self.shards_for(workload)
         values = workload.queries * self.width + workload.pairs * _VALUES_PER_PAIR
-        needed = ceil(values / settings.TILE_VALUES.of(self.spark))
-        useful = ceil(workload.queries / _WORTH_A_TILE)
-        buckets = ceil(needed / slots) * slots if needed > slots else max(needed, min(useful, slots), 1)
-        return self._apply(queries, items, excluded, F.lit(0), F.lit(buckets), buckets)
-
-    def in_shards(self, routed: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        buckets = max(1, ceil(values / settings.TILE_VALUES.of(self.spark)))
+        # Fill whole waves of tasks, by dividing the larger side further.
+        tiles = ceil(shards * buckets / slots) * slots
+        if shards > 1 and workload.queries < workload.items:
+            shards = tiles // buckets
+        else:
+            buckets = max(buckets, min(tiles // shards, ceil(workload.queries / _WORTH_A_TILE)))
+        shard_of_item = F.pmod(F.hash("item_id"), F.lit(shards))
+        return self._apply(
+            queries.withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))")),
+            items.withColumn("shard", shard_of_item),
+            None if excluded is None else excluded.withColumn("shard", shard_of_item),
+            F.expr(f"shard * {buckets}"),
+            F.lit(buckets),
+            shards * buckets,
+        )
+
+    def in_routed_shards(self, routed: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Send each query to its ``shards``. A shard gets as many buckets as its visitors need."""
         visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
         entries = F.least("k", F.lit(self.shard_rows)).cast("bigint")

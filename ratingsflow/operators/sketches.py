@@ -23,7 +23,7 @@ def distinct_raters(ratings: DataFrame, movies: DataFrame, precision_bits: int =
     genres = movies.select("movie_id", F.array_distinct(labels("genres")).alias("genres"))
     dated = ratings.select("movie_id", "customer_id", F.year(parse_date(F.col("rating_date"))).alias("year"))
     yearly = (
-        join_lookup(dated, genres, "movie_id")
+        join_lookup(dated, genres, "movie_id", rescan=True)
         .select(F.explode("genres").alias("genre"), "year", "customer_id")
         .groupBy("genre", "year")
         .agg(F.hll_sketch_agg("customer_id", precision_bits).alias("raters"))

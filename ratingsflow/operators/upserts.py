@@ -48,7 +48,7 @@ def merge_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
     """Apply valid events to ``current_ratings``. Only the rows that an event touches are regrouped."""
     candidates = materialize(current_ratings(event_candidates(events)))
     touched, untouched = (
-        join_lookup(current, candidates.select(*_PAIR), _PAIR, how) for how in ("left_semi", "left_anti")
+        join_lookup(current, candidates.select(*_PAIR), _PAIR, how, rescan=True) for how in ("left_semi", "left_anti")
     )
     return untouched.unionByName(current_ratings(touched.unionByName(candidates)))
 

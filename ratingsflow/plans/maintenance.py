@@ -52,7 +52,8 @@ def refresh_combined_table(
         current, applied, waiting = (spark.read.parquet(f"{version}/{part}") for part in _REFRESH_STATE)
     else:
         current, applied = catalog, feed.select("event_id").limit(0)
-        waiting = calendar_features(join_lookup(ratings, catalog.select("movie_id"), "movie_id", "left_anti"))
+        uncatalogued = join_lookup(ratings, catalog.select("movie_id"), "movie_id", "left_anti", rescan=True)
+        waiting = calendar_features(uncatalogued)
 
     fresh = valid_events(feed).join(applied.hint("merge"), "event_id", "left_anti")
     merged, fresh = in_parallel(spark, materialize, [upserts.merge_catalog(current, updates), fresh])
@@ -60,7 +61,7 @@ def refresh_combined_table(
     changed = materialize(prepared.join(updates.select("movie_id").distinct(), "movie_id", "left_semi"))
     arrivals = fresh.withColumns(calendar_columns(F.to_date("rated_at"))).select(*RATING_COLUMNS).unionByName(waiting)
     refreshed = (
-        join_lookup(rows, changed.select("movie_id"), "movie_id", "left_anti")
+        join_lookup(rows, changed.select("movie_id"), "movie_id", "left_anti", rescan=True)
         .unionByName(combine_ratings(rows.select(*RATING_COLUMNS), changed))
         .unionByName(combine_ratings(arrivals, prepared))
     )

@@ -42,10 +42,10 @@ class RawFiles:
     replies_name: str = "genre_replies.parquet"
 
     def title_lines(self) -> DataFrame:
-        return read_title_lines(self.spark, f"{self.folder}/{self.titles_name}")
+        return read_title_lines(self.spark, self._files(self.titles_name))
 
     def details(self) -> DataFrame:
-        return read_details(self.spark, f"{self.folder}/{self.details_name}")
+        return read_details(self.spark, self._files(self.details_name))
 
     def genre_replies(self) -> DataFrame:
         if not filesystem.glob(self.spark, self.folder, self.replies_name):
@@ -53,7 +53,12 @@ class RawFiles:
         return storage.read_table(self.spark, f"{self.folder}/{self.replies_name}", tables.GENRE_REPLIES)
 
     def rating_lines(self) -> DataFrame:
-        return read_numbered_lines(self.spark, f"{self.folder}/{self.ratings_name}")
+        return read_numbered_lines(self.spark, self._files(self.ratings_name))
+
+    def _files(self, pattern: str) -> list[str]:
+        if paths := filesystem.glob(self.spark, self.folder, pattern):
+            return paths
+        raise FileNotFoundError(f"The delivery at {self.folder} has no file {pattern}")
 
 
 @dataclass(frozen=True)

@@ -74,16 +74,16 @@ def _unquote(field: Column) -> Column:
     return empty_to_null(F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field))
 
 
-def read_details(spark: SparkSession, path: str, columns: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
+def read_details(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
     """Read export files, choosing ``columns`` by the names in their header; the header is record 1."""
-    lines = read_numbered_lines(spark, path)
+    lines = read_numbered_lines(spark, paths)
     headers = lines.where("starts_file").select(_without_return(F.col("line_text"))).distinct().take(2)
     if len(headers) != 1:
-        raise ValueError(f"The details export at {path} needs one header, the same in every file")
+        raise ValueError(f"The details export at {paths} needs one header, the same in every file")
     header = headers[0][0]
     layout = next(csv.reader([header], delimiter=";"))
     if missing := [name for name in columns if name not in layout]:
-        raise ValueError(f"The details export at {path} lacks the columns {', '.join(missing)}")
+        raise ValueError(f"The details export at {paths} lacks the columns {', '.join(missing)}")
     return parse_details(assemble_records(lines).where(F.col("record_text") != header), columns, layout)
 
 

@@ -28,6 +28,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Commit a folder. Readers ignore it until this marker exists, and it is always written last."""
     system, location = _locate(spark, f"{folder}/{_COMPLETE}")

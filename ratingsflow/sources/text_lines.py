@@ -29,7 +29,8 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     split_key = ["file_name", "split_start"]
     splits = lines.groupBy(*split_key).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
     place = F.col("row") - F.col("first_row")
-    return join_lookup(lines, with_total_before(splits, split_key, "lines", "lines_before"), split_key).select(
+    offsets = with_total_before(splits, split_key, "lines", "lines_before")
+    return join_lookup(lines, offsets, split_key, rescan=True).select(
         (F.col("lines_before") + place + 1).alias("line_no"),
         "file_name",
         "line_text",

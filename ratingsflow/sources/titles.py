@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def parse_titles(lines: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     ).where(F.isnotnull("movie_id"))
 
 
-def read_title_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_title_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """A title file as ``line_no, line_bytes``. Spark's text source passes bytes that are no UTF-8 through."""
-    return read_numbered_lines(spark, path).select("line_no", F.col("line_text").cast("binary").alias("line_bytes"))
+    return read_numbered_lines(spark, paths).select("line_no", F.col("line_text").cast("binary").alias("line_bytes"))
 
 
-def read_titles(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
-    return parse_titles(read_title_lines(spark, path), encoding)
+def read_titles(spark: SparkSession, paths: str | Sequence[str], encoding: str = LATIN_1) -> DataFrame:
+    return parse_titles(read_title_lines(spark, paths), encoding)

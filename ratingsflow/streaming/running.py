@@ -10,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingsflow.sources import filesystem
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Event ids are remembered for good, so state belongs on disk rather than the heap, and is checkpointed by its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -48,16 +54,17 @@ class Sink:
         return self._start(spark, stream.writeStream.outputMode(mode).foreachBatch(run), "main")
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Event ids are remembered for good, so state goes to RocksDB, not the heap, unless a store is configured."""
+        """A query copies the session's settings as it starts, so defaults need to be in place only until then."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
         try:
+            for key in unset:
+                spark.conf.set(key, _STATE_DEFAULTS[key])
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -86,6 +93,8 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder, but lets a pattern match a file as well.
-    parent, name = path.rstrip("/").rsplit("/", 1) if "/" in path.rstrip("/") else (".", path)
-    return reader.parquet(f"{parent}/{{{filesystem.escape_glob(name)}}}")
+    if filesystem.is_file(spark, path):
+        # The file source takes a plain path for a folder, but lets a pattern match a file as well.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{filesystem.escape_glob(name)}}}"
+    return reader.parquet(path)

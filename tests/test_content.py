@@ -17,7 +17,8 @@ MOVIES = (
 )
 
 RARE_FEATURES = {settings.DENSE_FEATURES: 12}
-MANY_SHARDS = {settings.SHARD_VALUES: 16 * 25}
+FEW_SHARDS = {settings.SHARD_VALUES: 16 * 25}
+MANY_SHARDS = {settings.SHARD_VALUES: 16 * 12}
 NO_BROADCAST = {settings.BROADCAST_BYTES: 0}
 
 
@@ -76,6 +77,8 @@ def test_a_saved_model_serves_the_same_results(spark, model, history, tmp_path):
     changed = similarity.with_neighbours(model.with_weights({"genre": 0.9}), 2)
     model_store.save_content_model(changed, str(tmp_path))
     loaded = model_store.load_content_model(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="not a factor model"):
+        model_store.load_factor_model(spark, str(tmp_path))
     assert (loaded.space, loaded.weights) == (changed.space, changed.weights)
     assert_rows(loaded.neighbours, rows_of(similarity.similar_items(loaded, 2)))
     assert_rows(
@@ -109,7 +112,8 @@ def test_a_mass_of_copies_lists_the_smallest_ids_and_forms_one_group(spark):
         (content.reweighted_similar_movies, RARE_FEATURES),
         (content.new_movie_neighbours, RARE_FEATURES),
         (content.content_recommendations, RARE_FEATURES | MANY_SHARDS | NO_BROADCAST),
-        (content.similar_movie_groups, RARE_FEATURES | MANY_SHARDS),
+        (content.similar_movie_groups, RARE_FEATURES | FEW_SHARDS),
+        (content.feature_agreement, RARE_FEATURES | FEW_SHARDS),
         (content.similar_titles_on_request, NO_BROADCAST),
         (preparation.combined_table_refresh, NO_BROADCAST),
         (collaborative.rating_biases, NO_BROADCAST),

@@ -43,6 +43,11 @@ def test_cleaning_reports_what_it_did(spark, tmp_path):
     assert (cleaned.genres_filled, cleaned.rows_blocked) == (2, 1)
 
 
+def test_a_delivery_without_rating_files_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no file ratings"):
+        RawFiles(spark, str(tmp_path)).rating_lines()
+
+
 def test_ingest_rebuilds_after_a_stop_and_then_reuses(spark, small_tables, tmp_path, monkeypatch):
     raw, path = RawTables(spark, small_tables), str(tmp_path / "stored")
     catalog = spark.createDataFrame(duck(small_tables).sql(preparation_sql.CLEANED_CATALOG).to_arrow_table())

@@ -54,6 +54,19 @@ def test_a_hot_key_does_not_gather_in_one_task(configured, facts, lookup):
         assert largest_partition_share(join_lookup(facts.repartition(8), lookup, "key")) < 0.15
 
 
+def test_costly_facts_are_computed_once_for_a_large_lookup(spark, configured, facts, lookup):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with configured({settings.BROADCAST_BYTES: 200_000}):
+        join_lookup(facts.mapInArrow(counting, facts.schema), lookup, "key").collect()
+    assert computed.value == 9_000
+
+
 def test_repeated_lookups_beyond_the_broadcast_limit(configured, facts, lookup):
     with configured({settings.BROADCAST_BYTES: 0}), repeated_lookup(facts, lookup, "key") as join:
         for version in (lookup, lookup.withColumn("text", F.lit("changed"))):

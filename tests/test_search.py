@@ -18,7 +18,20 @@ from tests.comparison import assert_rows, rows_of
 
 WIDTHS = (4, 1, 3)
 RARE_KEYS = 6
-TINY_SHARDS = {settings.SHARD_VALUES: 16 * 90, settings.TILE_VALUES: 1_500, settings.VOLUME_SHARDS: 4}
+STRATEGIES = {
+    "one shard": {},
+    "every shard": {settings.SHARD_VALUES: 16 * 200, settings.TILE_VALUES: 9_000},
+    "routed": {settings.SHARD_VALUES: 16 * 50, settings.TILE_VALUES: 1_500, settings.VOLUME_SHARDS: 8},
+}
+
+
+@pytest.fixture(params=STRATEGIES)
+def limits(request, monkeypatch):
+    """The limits that force each strategy on small data, and a check that routing happens only where it is meant to."""
+    routed, route = [], Shards.route
+    monkeypatch.setattr(Shards, "route", lambda *arguments: routed.append(True) or route(*arguments))
+    yield STRATEGIES[request.param]
+    assert bool(routed) == (request.param == "routed")
 
 
 def metric_of(*weights):
@@ -125,7 +138,6 @@ def test_huge_weights_do_not_overflow_the_ranking():
     )
 
 
-@pytest.mark.parametrize("limits", [{}, TINY_SHARDS], ids=["one shard", "many shards"])
 def test_top_matches_equal_brute_force(spark, configured, limits):
     rng, metric = np.random.default_rng(2), metric_of(1.0, -0.5, 0.3)
     items, queries = Points.random(rng, 600, coarse=True), Points.random(rng, 80, coarse=True)
@@ -142,7 +154,6 @@ def test_top_matches_equal_brute_force(spark, configured, limits):
         assert_rows(found, brute_force(queries, items, metric, lengths, barred))
 
 
-@pytest.mark.parametrize("limits", [{}, {settings.SHARD_VALUES: 16 * 90}], ids=["one shard", "many shards"])
 def test_histories_equal_brute_force_under_each_metric(spark, configured, limits):
     rng, metrics = np.random.default_rng(3), [metric_of(0.3, 0.2, 0.5), metric_of(0.0, 1.0, 0.0)]
     items, member = Points.random(rng, 400), random_pairs(rng, 60, 400)
@@ -178,7 +189,6 @@ def test_routing_skips_the_shards_that_cannot_compete(spark):
     assert rows_of(shards.route(queries, RoutingTable.contenders).select(F.size("shards")).distinct()) == [(1,)]
 
 
-@pytest.mark.parametrize("limits", [{}, TINY_SHARDS], ids=["one shard", "many shards"])
 def test_links_connect_what_all_pairs_connect(spark, configured, limits):
     items, metric = Points.random(np.random.default_rng(5), 500, coarse=True), metric_of(1.0, 0.5, 1.0)
     expected = groups_of(items.ids[np.argwhere(items.scores(items, metric) >= 12)])

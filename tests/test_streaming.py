@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from ratingsflow.operators.collaborative.model import AlsSettings, FactorModel
@@ -134,6 +134,11 @@ def test_a_list_disappears_once_the_customer_has_seen_everything(spark, odd_tabl
         assert_rows(job.result().drop("score"), expected)
 
 
+def test_a_missing_input_fails_instead_of_looking_empty(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_stream(spark, str(tmp_path / "typo"), RATING_FEED)
+
+
 def test_folding_old_batches_keeps_every_state_readable(spark, tmp_path):
     table = StreamTable(
         spark, str(tmp_path), "total bigint", lambda rows: rows.agg(F.sum("total").alias("total")), fan_in=2
