@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from ratingsflow.operators.search.cells import Queries, Scorer, Shard
 from ratingsflow.operators.search.metric import Metric, Vectors
 from ratingsflow.operators.search.ranking import Ranking, calibrate_optimism
 
-MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double"
+MATCH_SCHEMA = "query_id bigint, rank int, item_id bigint, score double, metric int"
 LINK_SCHEMA = "left bigint, right bigint"
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()})
@@ -23,39 +23,50 @@ _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 _PASS_VALUES = 4_000_000
 
 
-def match_vectors(asking: pa.Table, others: pa.Table, metric: Metric, recall: float | None) -> pa.Table:
+def match_vectors(asking: pa.Table, others: pa.Table, metrics: Sequence[Metric], recall: float | None) -> pa.Table:
     """The best items for each query vector. ``others`` holds the items, which have no query id, and excluded pairs."""
-    if not len(asking) or not others["query_id"].null_count:
-        return _MATCHES.empty_table()
-    asking = asking.sort_by("query_id")
-    shard = Shard(others.filter(others["query_id"].is_null()), metric, len(asking))
-    ids = asking["query_id"].to_numpy()
-    pairs = others.select(["query_id", "item_id"]).drop_null()
+    items = others.filter(others["query_id"].is_null())
+    if not len(asking) or not len(items):
+        return _numbered([_MATCHES.empty_table()])
+    asking, pairs = asking.sort_by("query_id"), others.select(["query_id", "item_id"]).drop_null()
+    ids, floors, wanted = (asking[name].to_numpy() for name in ("query_id", "floor", "k"))
     rows, asked = locate(ids, pairs["query_id"].to_numpy())
-    columns, held = locate(shard.ids, pairs["item_id"].to_numpy())
+    columns, held = locate(np.sort(items["item_id"].to_numpy()), pairs["item_id"].to_numpy())
     excluded = Entries(rows, columns, np.ones(len(pairs)))[asked & held]
-    queries = Queries(metric.weigh(metric.read(asking)), asking["floor"].to_numpy(), excluded)
-    return _best(shard, queries, ids, asking["k"].to_numpy(), recall)
+
+    def under(metric: Metric) -> pa.Table:
+        queries = Queries(metric.weigh(metric.read(asking)), floors, excluded)
+        return _best(Shard(items, metric, len(ids)), queries, ids, wanted, recall)
+
+    return _numbered(map(under, metrics))
 
 
 def match_histories(pairs: pa.Table, items: pa.Table, metrics: Sequence[Metric], recall: float | None) -> pa.Table:
-    """The best other items for the mean of each query's own items, under each metric."""
+    """The best other items for the mean of each query's own items, all of which are in ``items``."""
     if not len(pairs):
-        return _MATCHES.append(pa.field("metric", pa.int32())).empty_table()
+        return _numbered([_MATCHES.empty_table()])
     ids, rows, sizes = np.unique(pairs["query_id"].to_numpy(), return_inverse=True, return_counts=True)
     columns = np.searchsorted(np.sort(items["item_id"].to_numpy()), pairs["item_id"].to_numpy())
     shares = Entries(rows, columns, 1 / sizes[rows])
     wanted = np.empty(len(ids), np.int32)
     wanted[rows] = pairs["k"].to_numpy()
-    results = []
-    for number, metric in enumerate(metrics):
+
+    def under(metric: Metric) -> pa.Table:
         shard = Shard(items, metric, len(ids))
         dense, rare = shard.vectors
         sums = np.column_stack([np.bincount(rows, component[columns]) for component in dense.T.copy()])
         means = Vectors(sums / sizes[:, None], shares.times_transposed(rare.transposed().by_column()))
-        found = _best(shard, Queries(metric.weigh(means), np.full(len(ids), -np.inf), shares), ids, wanted, recall)
-        results.append(found.append_column("metric", pa.array(np.full(len(found), number, np.int32))))
-    return pa.concat_tables(results)
+        return _best(shard, Queries(metric.weigh(means), np.full(len(ids), -np.inf), shares), ids, wanted, recall)
+
+    return _numbered(map(under, metrics))
+
+
+def _numbered(results: Iterable[pa.Table]) -> pa.Table:
+    """The matches under each metric as one table, with the number of the ``metric``."""
+    return pa.concat_tables(
+        found.append_column("metric", pa.array(np.full(len(found), number, np.int32)))
+        for number, found in enumerate(results)
+    )
 
 
 def _best(shard: Shard, queries: Queries, ids: np.ndarray, wanted: np.ndarray, recall: float | None) -> pa.Table:

@@ -12,6 +12,7 @@ the shards whose ceiling beats that floor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +43,42 @@ def top_matches(
 
     The distinct ``(query_id, item_id)`` pairs in ``excluded`` are passed over before the cut.
     """
+    return _match_vectors(queries, items, [metric], k, workload, excluded, recall).drop("metric")
+
+
+def _match_vectors(
+    queries: DataFrame,
+    items: DataFrame,
+    metrics: Sequence[Metric],
+    k: int | Column,
+    workload: Workload,
+    excluded: DataFrame | None,
+    recall: float | None,
+) -> DataFrame:
     queries = _with_k(queries, _vector_columns(queries, "query_id"), k).withColumn("floor", F.lit(float("-inf")))
     items = items.select(*_vector_columns(items, "item_id"))
-    tiling = Tiling(
-        items.sparkSession,
-        metric.width,
-        lambda left, right: kernels.match_vectors(left, right, metric, recall),
-        kernels.MATCH_SCHEMA,
-    )
+
+    def tiling_for(*chosen: Metric) -> Tiling:
+        kernel = partial(kernels.match_vectors, metrics=chosen, recall=recall)
+        return Tiling(items.sparkSession, chosen[0].width, kernel, kernels.MATCH_SCHEMA)
+
+    tiling = tiling_for(*metrics)
     if tiling.routing_pays(workload):
-        volumes = shard_volumes(items, workload.items, tiling.shard_rows, metric)
-        found = union_all(_search_shards(tiling, queries, shards, excluded) for shards in volumes)
+        found = union_all(
+            _search_shards(tiling_for(metric), queries, shards, excluded).withColumn("metric", F.lit(number))
+            for number, metric in enumerate(metrics)
+            for shards in shard_volumes(items, workload.items, tiling.shard_rows, metric)
+        )
     else:
         found = tiling.in_every_shard(queries, items, excluded, workload)
-    if tiling.shards_for(workload) == 1:
-        return found
+    return found if tiling.shards_for(workload) == 1 else _merge_lists(found, queries, k)
+
+
+def _merge_lists(found: DataFrame, queries: DataFrame, k: int | Column) -> DataFrame:
+    """One list for each query and metric, from those of several shards."""
     longest = k if isinstance(k, int) else queries.agg(F.max("k")).first()[0] or 0
-    merged = top_per_key(found.drop("rank"), ["query_id"], [for_ranking(F.col("score")).desc(), "item_id"], longest)
+    order = [for_ranking(F.col("score")).desc(), "item_id"]
+    merged = top_per_key(found.drop("rank"), ["query_id", "metric"], order, longest)
     if not isinstance(k, int):
         merged = join_lookup(merged, queries.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k"))
     return merged.select(*found.columns)
@@ -98,12 +118,8 @@ def match_histories(
     """
     histories = _with_k(histories, ["query_id", "item_id"], k)
     items = items.select(*_vector_columns(items, "item_id"))
-    tiling = Tiling(
-        items.sparkSession,
-        metrics[0].width,
-        lambda left, right: kernels.match_histories(left, right, metrics, recall),
-        f"{kernels.MATCH_SCHEMA}, metric int",
-    )
+    kernel = partial(kernels.match_histories, metrics=metrics, recall=recall)
+    tiling = Tiling(items.sparkSession, metrics[0].width, kernel, kernels.MATCH_SCHEMA)
     if tiling.shards_for(workload) == 1:
         known = histories.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
         return tiling.in_every_shard(known, items, None, workload)
@@ -111,10 +127,7 @@ def match_histories(
     histories = stage(histories)
     means = materialize(mean_vectors(histories, items, ["query_id", "k"], "item_id", tiling.width))
     k = k if isinstance(k, int) else F.col("k")
-    return union_all(
-        top_matches(means, items, metric, k, workload, histories.drop("k"), recall).withColumn("metric", F.lit(number))
-        for number, metric in enumerate(metrics)
-    )
+    return _match_vectors(means, items, metrics, k, workload, histories.drop("k"), recall)
 
 
 def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame:
@@ -128,9 +141,7 @@ def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame
     queries = items.withColumnRenamed("item_id", "query_id").withColumns(
         {"k": F.lit(1), "floor": F.lit(floor), "floor_id": F.lit(_LARGEST_ID)}
     )
-    tiling = Tiling(
-        items.sparkSession, metric.width, lambda left, right: kernels.link(left, right, metric), kernels.LINK_SCHEMA
-    )
+    tiling = Tiling(items.sparkSession, metric.width, partial(kernels.link, metric=metric), kernels.LINK_SCHEMA)
     workload = Workload(count, count, count)
     if not tiling.routing_pays(workload):
         return tiling.in_every_shard(queries, items, None, workload).distinct()

@@ -27,7 +27,7 @@ _ROUTED_AT_ONCE = 1_024
 
 @dataclass(frozen=True)
 class RoutingTable:
-    """One envelope for each region's share of each shard."""
+    """One envelope for each region's share of each shard; among equal ones, that with the smallest ids comes first."""
 
     metric: Metric
     envelopes: Envelopes
@@ -128,7 +128,7 @@ def _describe(sharded: DataFrame, metric: Metric) -> pa.Table:
 
     arrays = ", ".join(f"{name} array<double>" for name in Envelopes.field_names())
     schema = f"shard int, region bigint, first_id bigint, rare_length double, {arrays}"
-    return sharded.groupBy("shard").applyInArrow(describe_shard, schema).toArrow()
+    return sharded.groupBy("shard").applyInArrow(describe_shard, schema).toArrow().sort_by("first_id")
 
 
 def _routing_table(described: pa.Table, metric: Metric) -> RoutingTable:

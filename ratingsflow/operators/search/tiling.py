@@ -16,6 +16,7 @@ from ratingsflow.runtime import small_frame, spread, stage, task_slots, union_al
 
 # Every tile receives and indexes its own copy of a shard, which takes at least this many queries to repay.
 _WORTH_A_TILE = 250
+_ITEMS_FOR_ONE_TASK = 10_000
 # Up to this many shards, most queries would have to visit most of them anyway.
 _FEW_SHARDS = 4
 # Values that a task holds for one list entry or one excluded pair.
@@ -48,7 +49,9 @@ class Tiling:
         return max(1, settings.SHARD_VALUES.of(self.spark) // max(self.width, 16))
 
     def shards_for(self, workload: Workload) -> int:
-        return max(1, ceil(workload.items / self.shard_rows))
+        """The fewest shards to use. When the queries are too few to divide, a sizeable catalogue is divided instead."""
+        lopsided = workload.queries <= _WORTH_A_TILE and workload.items > _ITEMS_FOR_ONE_TASK
+        return max(2 if lopsided else 1, ceil(workload.items / self.shard_rows))
 
     def routing_pays(self, workload: Workload) -> bool:
         """Routing sorts all items and passes over the queries twice, which takes many shards and queries to repay."""

@@ -1,7 +1,7 @@
 """What the catalogue profiles and genre filling return, in DuckDB SQL."""
 
 from ratingsflow.queries.content_sql import OVERVIEW_TFIDF
-from ratingsflow.queries.fragments_sql import IS_BLOCKED, MEASURED_MOVIES, MOVIE_GENRES
+from ratingsflow.queries.fragments_sql import IS_BLOCKED, MEASURED_MOVIES, MOVIE_GENRES, stripped
 from ratingsflow.sources.tables import CATALOG, column_names
 
 _CHARTED = ("release_year", "vote_average", "vote_count", "popularity")
@@ -98,5 +98,7 @@ SELECT movie_id, coalesce(genre, 'Unknown') AS predicted_genre, coalesce(cosine,
 FROM movies LEFT JOIN closest USING (movie_id) WHERE genres IS NULL"""
 
 GENRE_FILLED_CATALOG = f"""
-SELECT movies.* REPLACE (coalesce(genres, predicted_genre) AS genres)
-FROM movies LEFT JOIN ({NEAREST_GENRE_CENTROIDS}) USING (movie_id)"""
+WITH guesses AS (SELECT movie_id, {stripped('predicted_genre')} AS guess FROM ({NEAREST_GENRE_CENTROIDS}))
+SELECT movies.* REPLACE (coalesce(genres, genre, 'Unknown') AS genres)
+FROM movies LEFT JOIN guesses USING (movie_id)
+LEFT JOIN (SELECT DISTINCT genre FROM ({MOVIE_GENRES})) ON genre = guess"""

@@ -189,6 +189,14 @@ def test_routing_skips_the_shards_that_cannot_compete(spark):
     assert rows_of(shards.route(queries, RoutingTable.contenders).select(F.size("shards")).distinct()) == [(1,)]
 
 
+def test_copies_that_fill_many_shards_all_go_to_the_first(spark):
+    copies = spark.range(1_000).selectExpr("id AS item_id", "array(0.6D, 0.8D) AS vector")
+    queries = copies.selectExpr("item_id AS query_id", "vector", "1D AS floor", "10L AS floor_id")
+    shards = Shards.build(copies, 1_000, 100, Metric.dot_product(2))
+    for choose in (RoutingTable.home, RoutingTable.contenders):
+        assert rows_of(shards.route(queries, choose).select("shards").distinct()) == [([0],)]
+
+
 def test_links_connect_what_all_pairs_connect(spark, configured, limits):
     items, metric = Points.random(np.random.default_rng(5), 500, coarse=True), metric_of(1.0, 0.5, 1.0)
     expected = groups_of(items.ids[np.argwhere(items.scores(items, metric) >= 12)])
