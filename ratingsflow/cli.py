@@ -10,15 +10,17 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsflow.operators import classifier, imputation
-from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.content.requests import answer_title_requests
+from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.operators.sampling import SEED, TRAIN_SHARE
 from ratingsflow.plans import maintenance, preparation, reports, training
+from ratingsflow.queries.listing import named_queries
 from ratingsflow.runtime import small_frame
 from ratingsflow.sources import model_store, storage, tables
 from ratingsflow.sources.catalog_csv import read_catalog
@@ -43,6 +45,8 @@ OPTIONS: dict[str, dict] = {
     "requests": {"required": True, "help": "Parquet files of recommendation requests"},
     "model": {"required": True, "help": "location of the saved model"},
     "output": {"required": True, "help": "where the result is stored"},
+    "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME", "help": "see list-queries"},
+    "tables": {"required": True, "help": "folder that holds each input table as <name>.parquet"},
     "title": {"required": True, "help": "exact title of a movie"},
     "lists": {"help": "store the full lists here, besides showing a sample"},
     "stop-words": {"help": "Parquet table with a column 'word'; Spark's English list if left out"},
@@ -68,8 +72,12 @@ _GRID = "factor-counts regularisations iteration-counts"
 class Run:
     """The session and arguments of one invocation, and the inputs that they name."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark, self.args = spark, args
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.builder.appName("ratingsflow").getOrCreate()
 
     def raw(self) -> RawDelivery:
         args = self.args
@@ -206,9 +214,8 @@ def similar(run: Run) -> None:
 def recommend(run: Run) -> None:
     """Store every customer's unseen movies that are most like those they have rated."""
     model = model_store.load_content_model(run.spark, run.args.model)
-    storage.write_table(
-        attach_titles(recommend_by_content(model, run.ratings(), run.args.top), model.movies), run.args.output
-    )
+    lists = recommend_by_content(model, run.ratings(), run.args.top)
+    storage.write_table(titled_recommendations(lists, model.movies), run.args.output)
 
 
 @command("model updates")
@@ -235,6 +242,20 @@ def refresh_combined(run: Run) -> None:
     maintenance.refresh_combined_table(run.ratings(), run.catalog(), run.feed(), run.updates(), run.args.combined)
 
 
+@command("name tables output")
+def query(run: Run) -> None:
+    """Store the result of a named query over a folder of tables."""
+    result = named_queries()[run.args.name](run.spark, run.args.tables)
+    storage.write_table(result, run.args.output).show()
+
+
+@command("")
+def list_queries(_: Run) -> None:
+    """Say what each named query answers."""
+    for name, named in named_queries().items():
+        print(f"{name}: {named.__doc__}")
+
+
 @command("output")
 def superseded(run: Run) -> None:
     """List the old versions of a stored table or model, for a retention policy to remove."""
@@ -316,4 +337,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratingsflow").setLevel(logging.INFO)
-    args.action(Run(SparkSession.builder.appName("ratingsflow").getOrCreate(), args))
+    args.action(Run(args))

@@ -42,6 +42,11 @@ def workload_of_requests(wanted: DataFrame, movie_count: int, excluded: int = 0)
     return Workload(movie_count, queries, excluded + (entries or 0))
 
 
+def titled_recommendations(ranked: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ranked recommendations with the title of each movie; null for an unknown one."""
+    return attach_titles(ranked, movies).select("customer_id", "rank", "movie_id", "title", "score")
+
+
 def recommendation_lists(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per customer: ``movie_ids`` by rank, and ``recommended_movies``, the titles that are known."""
     return (

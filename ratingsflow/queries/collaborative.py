@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsflow.operators import baselines, evaluation, hybrid, sampling
-from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.collaborative.fold_in import recommend_to_newcomers
 from ratingsflow.operators.collaborative.model import all_factors, predict_ratings
 from ratingsflow.operators.collaborative.serving import recommend_by_als, similar_by_factors
 from ratingsflow.operators.collaborative.training import fit_als, tune_als
 from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.events import valid_events
+from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.plans import training
 from ratingsflow.queries.content import fitted_model
 from ratingsflow.runtime import concurrently, scratch_path
@@ -73,9 +73,7 @@ def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's five best-predicted movies, rated ones included, with titles."""
     lists = recommend_by_als(fit_als(load(spark, folder, "ratings")))
-    return attach_titles(lists, load(spark, folder, "movies")).select(
-        "customer_id", "rank", "movie_id", "title", "score"
-    )
+    return titled_recommendations(lists, load(spark, folder, "movies"))
 
 
 def als_unseen_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.content import calibration, features, personal, requests, similarity
 from ratingsflow.operators.content.model import ContentModel
 from ratingsflow.operators.content.space import FeatureSpace, label_tfidf, text_tfidf
+from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.segments import segment_customers
 from ratingsflow.operators.upserts import latest_updates
@@ -113,9 +113,7 @@ def new_movie_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def content_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every customer, the ten unseen movies most like those they have rated."""
     lists = personal.recommend_by_content(fitted_model(spark, folder), load(spark, folder, "ratings"))
-    return attach_titles(lists, load(spark, folder, "movies")).select(
-        "customer_id", "rank", "movie_id", "title", "score"
-    )
+    return titled_recommendations(lists, load(spark, folder, "movies"))
 
 
 def approx_content_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,11 @@ def finite(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
+def unless_nan(number: str) -> str:
+    """Spelled without ``isnan``, which DuckDB answers from Parquet statistics that leave NaN out."""
+    return f"CASE WHEN isfinite({number}) OR isinf({number}) THEN {number} END"
+
+
 def number(text: str) -> str:
     readable = f"regexp_full_match({stripped(text)}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
     return f"CASE WHEN {readable} THEN {finite(f'try_cast({stripped(text)} AS DOUBLE)')} END"

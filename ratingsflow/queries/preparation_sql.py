@@ -12,6 +12,7 @@ from ratingsflow.queries.fragments_sql import (
     number,
     pieces,
     stripped,
+    unless_nan,
 )
 
 _LATIN_1_LINE = """array_to_string(list_transform(
@@ -187,9 +188,8 @@ WITH merged AS (
     FROM ({LATEST_UPDATES})
     UNION ALL
     SELECT *, 'kept' FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM movie_updates))
-SELECT * REPLACE (if(isnan(budget), NULL, budget) AS budget,
-                  if(isnan(vote_average), NULL, vote_average) AS vote_average,
-                  if(isnan(vote_count), NULL, vote_count) AS vote_count)
+SELECT * REPLACE ({unless_nan('budget')} AS budget, {unless_nan('vote_average')} AS vote_average,
+                  {unless_nan('vote_count')} AS vote_count)
 FROM merged"""
 
 REFRESHED_COMBINED_TABLE = f"""

@@ -1 +1,4 @@
-"""Structured Streaming jobs. Each keeps a stored table current and resumes exactly once after a stop."""
+"""Structured Streaming jobs. Each keeps a stored table current and resumes exactly once after a stop.
+
+Beside each job stands a ``read_...(spark, folder)`` function, with which any application can read its table.
+"""

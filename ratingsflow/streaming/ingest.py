@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsflow.operators import upserts
@@ -11,13 +11,22 @@ from ratingsflow.operators.ordering import dedupe_first
 from ratingsflow.runtime import small_frame, union_all
 from ratingsflow.sources import filesystem, rating_log, tables
 from ratingsflow.streaming.running import RunningJob, Sink
-from ratingsflow.streaming.tables import StreamTable
+from ratingsflow.streaming.tables import declare_table
+
+QUARANTINE = "quarantine"
+
+_EVENTS = "event_id bigint, movie_id bigint, customer_id bigint, rating int, rating_date date, status string"
 
 
 def _last_line_per_file(lines: DataFrame) -> DataFrame:
     return dedupe_first(lines, ["file_name"], [F.desc("line_no")])
 
 
+_parsed_ratings = declare_table("ratings", rating_log.PARSED_SCHEMA)
+_open_headers = declare_table("open_headers", tables.RATING_LOG, _last_line_per_file)
+_latest_ratings = declare_table("latest", upserts.CURRENT_RATINGS_SCHEMA, upserts.current_ratings)
+
+
 def parse_log_lines(lines: DataFrame, sink: Sink) -> RunningJob:
     """Append the ratings of log lines as they arrive, each file's lines in order.
 
@@ -25,36 +34,34 @@ def parse_log_lines(lines: DataFrame, sink: Sink) -> RunningJob:
     batch parser do the work, where per-key streaming state would pass each file through one task.
     """
     spark = lines.sparkSession
-    ratings = StreamTable(spark, f"{sink.folder}/ratings", rating_log.PARSED_SCHEMA)
-    headers = StreamTable(spark, f"{sink.folder}/open_headers", tables.RATING_LOG, _last_line_per_file)
+    ratings, headers = _parsed_ratings(spark, sink.folder), _open_headers(spark, sink.folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ratings.commit(batch_id, lambda: rating_log.parse_rating_blocks(batch.unionByName(headers.read(batch_id))))
         headers.commit(batch_id, lambda: _last_line_per_file(batch.where(rating_log.is_header())))
 
-    return RunningJob([sink.for_each_batch(lines, handle)], ratings.read)
+    return sink.for_each_batch(lines, handle, read_parsed_ratings)
+
+
+def read_parsed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _parsed_ratings(spark, folder).read()
 
 
 def ingest_feed(feed: DataFrame, sink: Sink) -> RunningJob:
     """Append each event once, with its ``status``, to the Parquet table ``accepted`` or ``quarantine``."""
-    spark = feed.sparkSession
-    judged = feed.select(
-        "event_id",
-        "movie_id",
-        "customer_id",
-        "rating",
-        F.to_date("rated_at").alias("rating_date"),
-        event_status().alias("status"),
-    )
-    routes = {"accepted": F.col("status") == ACCEPTED, "quarantine": F.col("status") != ACCEPTED}
-    queries = [sink.append(once_each(judged.where(belongs)), name) for name, belongs in routes.items()]
-
-    def read() -> DataFrame:
-        started = [name for name in routes if filesystem.glob(spark, sink.folder, f"{name}/_spark_metadata/[0-9]*")]
-        stored = (spark.read.schema(judged.schema).parquet(f"{sink.folder}/{name}") for name in started)
-        return union_all([small_frame(spark, [], judged.schema.toDDL()), *stored])
-
-    return RunningJob(queries, read)
+    checked = feed.withColumns({"rating_date": F.to_date("rated_at"), "status": event_status()})
+    events, accepted = checked.select(*tables.column_names(_EVENTS)), F.col("status") == ACCEPTED
+    routes = {ACCEPTED: once_each(events.where(accepted)), QUARANTINE: once_each(events.where(~accepted))}
+    return sink.append(routes, read_ingested_events)
+
+
+def read_ingested_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and quarantined events together."""
+    started = [
+        name for name in (ACCEPTED, QUARANTINE) if filesystem.glob(spark, folder, f"{name}/_spark_metadata/[0-9]*")
+    ]
+    stored = (spark.read.schema(_EVENTS).parquet(f"{folder}/{name}") for name in started)
+    return union_all([small_frame(spark, [], _EVENTS), *stored])
 
 
 def track_latest_ratings(feed: DataFrame, sink: Sink) -> RunningJob:
@@ -62,14 +69,10 @@ def track_latest_ratings(feed: DataFrame, sink: Sink) -> RunningJob:
 
     A resent event ties with itself, so this stream needs no memory of event ids.
     """
-    latest = StreamTable(
-        feed.sparkSession, f"{sink.folder}/latest", upserts.CURRENT_RATINGS_SCHEMA, upserts.current_ratings
-    )
+    latest = _latest_ratings(feed.sparkSession, sink.folder)
+    candidates = upserts.event_candidates(feed.where(event_status() == ACCEPTED))
+    return sink.update(candidates, latest, upserts.current_ratings, read_latest_ratings)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        latest.commit(batch_id, lambda: upserts.current_ratings(batch))
 
-    query = sink.for_each_batch(upserts.event_candidates(feed.where(event_status() == ACCEPTED)), handle)
-    return RunningJob(
-        [query], lambda: latest.read().select("customer_id", "movie_id", "event_id", "rating", "rating_date")
-    )
+def read_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _latest_ratings(spark, folder).read().select("customer_id", "movie_id", "event_id", "rating", "rating_date")

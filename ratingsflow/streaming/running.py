@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingsflow.sources import filesystem
+from ratingsflow.streaming.tables import StreamTable
+
+Reader = Callable[[SparkSession, str], DataFrame]
 
 # Event ids are remembered for good, so state belongs on disk rather than the heap, and is checkpointed by its changes.
 _STATE_DEFAULTS = {
@@ -20,6 +23,27 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class RunningJob:
+    """The started queries of a job, and ``read`` for the current state of its table."""
+
+    queries: Sequence[StreamingQuery]
+    read: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the job to end and return its table. If one query fails, the others are stopped."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+        return self.read()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Sink:
     """The folder for a job's tables and checkpoints.
@@ -31,14 +55,26 @@ class Sink:
     folder: str
     interval: str | None = None
 
-    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
-        """Start a stream into the plain Parquet table ``name``, through Spark's exactly-once file sink."""
-        writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        return self._start(stream.sparkSession, writer, name)
+    def append(self, streams: Mapping[str, DataFrame], reader: Reader) -> RunningJob:
+        """Start each stream into a plain Parquet table of its name, through Spark's exactly-once file sink."""
+        spark = next(iter(streams.values())).sparkSession
+        queries = [
+            self._start(spark, stream.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
+            for name, stream in streams.items()
+        ]
+        return RunningJob(queries, lambda: reader(spark, self.folder))
+
+    def update(
+        self, stream: DataFrame, table: StreamTable, changes: Callable[[DataFrame], DataFrame], reader: Reader
+    ) -> RunningJob:
+        """Start a stream that commits the ``changes`` of each micro-batch to ``table``."""
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            table.commit(batch_id, lambda: changes(batch))
+
+        return self.for_each_batch(stream, handle, reader)
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], reader: Reader) -> RunningJob:
         """Start a stream that passes each micro-batch and its id to ``handle``.
 
         The batch is written out first. Stateful operators thus run exactly once, also when ``handle`` skips a
@@ -51,7 +87,8 @@ class Sink:
                 batch.write.parquet(f"{folder}/rows")
                 handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
-        return self._start(spark, stream.writeStream.outputMode(mode).foreachBatch(run), "main")
+        query = self._start(spark, stream.writeStream.outputMode("update").foreachBatch(run), "main")
+        return RunningJob([query], lambda: reader(spark, self.folder))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """A query copies the session's settings as it starts, so defaults need to be in place only until then."""
@@ -67,27 +104,6 @@ class Sink:
                 spark.conf.unset(key)
 
 
-@dataclass(frozen=True)
-class RunningJob:
-    """The started queries of a job, and ``read`` for the current state of its table."""
-
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
-
-    def result(self) -> DataFrame:
-        """Wait for the job to end and return its table. If one query fails, the others are stopped."""
-        try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
-        finally:
-            self.stop()
-        return self.read()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files as they arrive at ``path``, which may be a folder or a single file."""
     reader = spark.readStream.schema(schema)

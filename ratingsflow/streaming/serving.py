@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsflow.operators.catalog import keep_catalog_ratings
@@ -14,7 +14,7 @@ from ratingsflow.operators.history import of_customers, rated_pairs
 from ratingsflow.operators.ordering import dedupe_first
 from ratingsflow.runtime import materialize
 from ratingsflow.streaming.running import RunningJob, Sink
-from ratingsflow.streaming.tables import StreamTable
+from ratingsflow.streaming.tables import declare_table
 
 _LISTS = "customer_id bigint, batch_id bigint, entries array<struct<rank: int, movie_id: bigint, score: double>>"
 _REPLIES = "request_id bigint, basis string, movie_ids array<bigint>"
@@ -24,6 +24,11 @@ def _newest_lists(lists: DataFrame) -> DataFrame:
     return dedupe_first(lists, ["customer_id"], [F.desc("batch_id")])
 
 
+_live_ratings = declare_table("rated", "customer_id bigint, movie_id bigint")
+_lists = declare_table("lists", _LISTS, _newest_lists)
+_replies = declare_table("replies", _REPLIES)
+
+
 def refresh_recommendations(
     feed: DataFrame, model: ContentModel, history: DataFrame, sink: Sink, top_n: int = 10
 ) -> RunningJob:
@@ -33,34 +38,37 @@ def refresh_recommendations(
     supersedes their earlier one.
     """
     spark = feed.sparkSession
-    live = StreamTable(spark, f"{sink.folder}/rated", "customer_id bigint, movie_id bigint")
-    lists = StreamTable(spark, f"{sink.folder}/lists", _LISTS, _newest_lists)
+    live, lists = _live_ratings(spark, sink.folder), _lists(spark, sink.folder)
 
     def new_lists(rated: DataFrame, batch_id: int) -> DataFrame:
         touched = materialize(rated.select("customer_id").distinct())
-        histories = of_customers(
-            live.read(batch_id + 1).unionByName(history.select("customer_id", "movie_id")), touched
-        )
-        entries = F.collect_list(F.struct("rank", "movie_id", "score")).alias("entries")
-        found = recommend_by_content(model, histories, top_n).groupBy("customer_id").agg(entries)
-        return touched.join(found.hint("merge"), "customer_id", "left").withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
+        everything = live.read(batch_id + 1).unionByName(history.select("customer_id", "movie_id"))
+        found = (
+            recommend_by_content(model, of_customers(everything, touched), top_n)
+            .groupBy("customer_id")
+            .agg(F.collect_list(F.struct("rank", "movie_id", "score")).alias("entries"))
         )
+        stamped = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return stamped.join(found.hint("merge"), "customer_id", "left")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rated = rated_pairs(keep_catalog_ratings(batch, model.movies))
         live.commit(batch_id, lambda: rated)
         lists.commit(batch_id, lambda: new_lists(rated, batch_id))
 
-    query = sink.for_each_batch(feed.where(event_status() == ACCEPTED).select("customer_id", "movie_id"), handle)
-    return RunningJob([query], lambda: lists.read().select("customer_id", F.inline("entries")))
+    events = feed.where(event_status() == ACCEPTED).select("customer_id", "movie_id")
+    return sink.for_each_batch(events, handle, read_recommendations)
+
+
+def read_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return _lists(spark, folder).read().select("customer_id", F.inline("entries"))
 
 
 def serve_requests(requests: DataFrame, model: ContentModel, history: DataFrame, sink: Sink) -> RunningJob:
     """Append exactly one reply for every request: by its title, else by its customer, else an empty one."""
-    replies = StreamTable(requests.sparkSession, f"{sink.folder}/replies", _REPLIES)
+    replies = _replies(requests.sparkSession, sink.folder)
+    return sink.update(requests, replies, lambda batch: reply_to_requests(model, history, batch), read_replies)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replies.commit(batch_id, lambda: reply_to_requests(model, history, batch))
 
-    return RunningJob([sink.for_each_batch(requests, handle)], replies.read)
+def read_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return _replies(spark, folder).read()

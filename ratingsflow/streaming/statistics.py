@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ratingsflow.functions.dates import iso_weekday
 from ratingsflow.operators.collaborative.model import FactorModel, predict_ratings
@@ -15,52 +14,63 @@ from ratingsflow.operators.genres import genre_statistics, genre_totals
 from ratingsflow.operators.rating_stats import mean_stars, star_totals
 from ratingsflow.sources import storage
 from ratingsflow.streaming.running import RunningJob, Sink
-from ratingsflow.streaming.tables import StreamTable
-
-_STAR_TOTALS = "rating_count bigint, star_sum double, square_sum double"
-_DAILY_ERRORS = (
-    "received_date date, event_count bigint, scored_count bigint, baseline_squares double, model_squares double"
-)
+from ratingsflow.streaming.tables import declare_table
 
 
 def _fold_by(aggregate: Callable[[str], Column], *keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*keys).agg(
-        *(aggregate(name).alias(name) for name in rows.columns if name not in keys)
-    )
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name in rows.columns if name not in keys))
 
+    return fold
+
+
+_HISTORY_TOTALS = "history_totals"
+_STAR_TOTALS = "rating_count bigint, star_sum double, square_sum double"
 
-def _accumulate(
-    events: DataFrame, sink: Sink, table: StreamTable, totals: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    return sink.for_each_batch(events, lambda batch, batch_id: table.commit(batch_id, lambda: totals(batch)))
+_movie_totals = declare_table("feed_totals", f"movie_id bigint, {_STAR_TOTALS}", _fold_by(F.sum, "movie_id"))
+_genre_totals = declare_table("totals", f"genre string, {_STAR_TOTALS}", _fold_by(F.sum, "genre"))
+_daily_counts = declare_table(
+    "days",
+    "rating_date date, rating int, rating_count bigint, late_count bigint",
+    _fold_by(F.max, "rating_date", "rating"),
+)
+_daily_errors = declare_table(
+    "errors",
+    "received_date date, event_count bigint, scored_count bigint, baseline_squares double, model_squares double",
+    _fold_by(F.sum, "received_date"),
+)
 
 
 def track_movie_statistics(feed: DataFrame, history: DataFrame, sink: Sink) -> RunningJob:
     """Keep each movie's rating count and mean, starting from the totals of ``history`` as of the first run."""
-    spark, add_up = feed.sparkSession, _fold_by(F.sum, "movie_id")
-    opening = storage.load_or_build(spark, f"{sink.folder}/history_totals", lambda: star_totals(history, ["movie_id"]))
-    live = StreamTable(spark, f"{sink.folder}/feed_totals", f"movie_id bigint, {_STAR_TOTALS}", add_up)
-
-    def read() -> DataFrame:
-        both = (
-            live.read()
-            .withColumn("feed_count", F.col("rating_count"))
-            .unionByName(opening.withColumn("feed_count", F.lit(0)))
-        )
-        return add_up(both).select("movie_id", "rating_count", "feed_count", mean_stars().alias("avg_rating"))
+    spark, events = feed.sparkSession, valid_events(feed).select("movie_id", "rating")
 
-    events = valid_events(feed).select("movie_id", "rating")
-    return RunningJob([_accumulate(events, sink, live, lambda batch: star_totals(batch, ["movie_id"]))], read)
+    def totals(ratings: DataFrame) -> DataFrame:
+        return star_totals(ratings, ["movie_id"])
+
+    storage.load_or_build(spark, f"{sink.folder}/{_HISTORY_TOTALS}", lambda: totals(history))
+    return sink.update(events, _movie_totals(spark, sink.folder), totals, read_movie_statistics)
+
+
+def read_movie_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    live = _movie_totals(spark, folder)
+    opening = storage.read_table(spark, f"{folder}/{_HISTORY_TOTALS}", live.schema).withColumn("feed_count", F.lit(0))
+    totals = live.merge(live.read().withColumn("feed_count", F.col("rating_count")).unionByName(opening))
+    return totals.select("movie_id", "rating_count", "feed_count", mean_stars().alias("avg_rating"))
 
 
 def track_genre_statistics(feed: DataFrame, movies: DataFrame, sink: Sink) -> RunningJob:
     """Keep the number, mean and spread of live ratings per genre; each batch is reduced per movie before the join."""
-    totals = StreamTable(
-        feed.sparkSession, f"{sink.folder}/totals", f"genre string, {_STAR_TOTALS}", _fold_by(F.sum, "genre")
-    )
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return genre_totals(star_totals(batch, ["movie_id"]), movies)
+
     events = valid_events(feed).select("movie_id", "rating")
-    query = _accumulate(events, sink, totals, lambda batch: genre_totals(star_totals(batch, ["movie_id"]), movies))
-    return RunningJob([query], lambda: genre_statistics(totals.read()))
+    return sink.update(events, _genre_totals(feed.sparkSession, sink.folder), totals, read_genre_statistics)
+
+
+def read_genre_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_statistics(_genre_totals(spark, folder).read())
 
 
 def track_daily_counts(feed: DataFrame, sink: Sink, late_after_hours: int = 24) -> RunningJob:
@@ -74,19 +84,17 @@ def track_daily_counts(feed: DataFrame, sink: Sink, late_after_hours: int = 24)
         .groupBy(F.to_date("rated_at").alias("rating_date"), "rating")
         .agg(F.count("*").alias("rating_count"), F.count_if(is_late).alias("late_count"))
     )
-    days = StreamTable(
-        feed.sparkSession, f"{sink.folder}/days", counts.schema.toDDL(), _fold_by(F.max, "rating_date", "rating")
-    )
-    query = sink.for_each_batch(counts, lambda changed, batch_id: days.commit(batch_id, lambda: changed), mode="update")
+    days = _daily_counts(feed.sparkSession, sink.folder)
+    return sink.update(counts, days, lambda changed: changed, read_daily_counts)
+
+
+def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     weekday = iso_weekday(F.col("rating_date")).alias("rating_weekday")
-    return RunningJob(
-        [query], lambda: days.read().select("rating_date", "rating", weekday, "rating_count", "late_count")
-    )
+    return _daily_counts(spark, folder).read().select("rating_date", "rating", weekday, "rating_count", "late_count")
 
 
 def track_model_error(feed: DataFrame, model: FactorModel, sink: Sink) -> RunningJob:
     """Keep, per day received, how many events the model could score, and its error beside that of the mean rating."""
-    days = StreamTable(feed.sparkSession, f"{sink.folder}/days", _DAILY_ERRORS, _fold_by(F.sum, "received_date"))
 
     def squared_errors(guess: Column) -> Column:
         return F.sum(F.when(F.isnotnull("prediction"), F.pow(F.col("rating") - guess, 2)))
@@ -94,7 +102,7 @@ def track_model_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Runnin
     def totals(batch: DataFrame) -> DataFrame:
         return (
             predict_ratings(model, batch, cold_start="null")
-            .groupBy("received_date")
+            .groupBy(F.to_date("received_at").alias("received_date"))
             .agg(
                 F.count("*").alias("event_count"),
                 F.count("prediction").alias("scored_count"),
@@ -103,13 +111,14 @@ def track_model_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Runnin
             )
         )
 
-    def read() -> DataFrame:
-        baseline, own = (F.sqrt(F.try_divide(name, "scored_count")) for name in ("baseline_squares", "model_squares"))
-        return days.read().select(
-            "received_date", "event_count", "scored_count", baseline.alias("baseline_rmse"), own.alias("rmse")
-        )
+    events = valid_events(feed).select("customer_id", "movie_id", "rating", "received_at")
+    return sink.update(events, _daily_errors(feed.sparkSession, sink.folder), totals, read_model_error)
 
-    events = valid_events(feed).select(
-        "customer_id", "movie_id", "rating", F.to_date("received_at").alias("received_date")
-    )
-    return RunningJob([_accumulate(events, sink, days, totals)], read)
+
+def read_model_error(spark: SparkSession, folder: str) -> DataFrame:
+    def rmse(squares: str) -> Column:
+        return F.sqrt(F.try_divide(squares, "scored_count"))
+
+    errors = {"baseline_rmse": rmse("baseline_squares"), "rmse": rmse("model_squares")}
+    days = _daily_errors(spark, folder).read().withColumns(errors)
+    return days.select("received_date", "event_count", "scored_count", *errors)

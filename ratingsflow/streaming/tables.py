@@ -44,23 +44,23 @@ class StreamTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch; the latter is what a replayed batch must see."""
-        return self._fold(self._cover(0, before_batch))
+        return self._fold(self._cover(0, float("inf") if before_batch is None else before_batch))
 
     def _write(self, rows: DataFrame, start: int, stop: int) -> None:
         folder = f"{self.path}/batches-{start}-{stop}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)
         filesystem.mark_complete(self.spark, folder)
 
-    def _cover(self, start: int, stop: int | None) -> list[str]:
+    def _cover(self, start: int, stop: float) -> list[str]:
         """The fewest committed folders that hold the batches from ``start`` up to ``stop``."""
         folders = []
-        while stop is None or start < stop:
+        while start < stop:
             names = filesystem.complete_folders(self.spark, self.path, f"batches-{start}-*")
-            ends = [(end, name) for name in names if (end := int(name.split("-")[2])) <= (stop or end)]
-            if not ends:
+            by_end = {end: name for name in names if (end := int(name.split("-")[2])) <= stop}
+            if not by_end:
                 break
-            start, name = max(ends)
-            folders.append(f"{self.path}/{name}")
+            start = max(by_end)
+            folders.append(f"{self.path}/{by_end[start]}")
         return folders
 
     def _fold(self, folders: list[str]) -> DataFrame:
@@ -68,3 +68,10 @@ class StreamTable:
             return small_frame(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return rows if len(folders) == 1 else self.merge(rows)
+
+
+def declare_table(
+    name: str, schema: str, merge: Callable[[DataFrame], DataFrame] = _append_only
+) -> Callable[[SparkSession, str], StreamTable]:
+    """A function that opens the table ``name`` in a job's folder, for the job and its readers alike."""
+    return lambda spark, folder: StreamTable(spark, f"{folder}/{name}", schema, merge)
