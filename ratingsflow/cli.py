@@ -36,7 +36,7 @@ OPTIONS: dict[str, dict] = {
     "titles-file": {"default": RawFiles.titles_name, "help": "name of the title list in the raw folder"},
     "details-file": {"default": RawFiles.details_name, "help": "name of the details export in the raw folder"},
     "rating-files": {"default": RawFiles.ratings_name, "help": "pattern of the rating logs in the raw folder"},
-    "catalog": {"required": True, "help": "staged catalogue; CSV if the name ends in .csv, else Parquet"},
+    "catalog": {"required": True, "help": "the staged catalogue, as CSV or Parquet"},
     "ratings": {"required": True, "help": "Parquet table of the rating history"},
     "combined": {"required": True, "help": "the combined table"},
     "feed": {"required": True, "help": "Parquet files of rating events"},

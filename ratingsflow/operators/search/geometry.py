@@ -138,7 +138,9 @@ class Envelopes:
         if np.median(rim) > _NARROW_CONE:
             # The best direction in a cone is the query's own, or the nearest one on the cone's rim.
             cosine = np.minimum(self.axis[:, part] @ _directions(queries).T, rim)
-            cone *= cosine * rim + np.sqrt((1 + _SLACK - np.square(cosine)) * (1 + _SLACK - np.square(rim)))
+            closest = cosine * rim + np.sqrt((1 + _SLACK - np.square(cosine)) * (1 + _SLACK - np.square(rim)))
+            # If even that direction points away, the shortest member scores best, and it may have no length.
+            cone *= np.maximum(closest, 0)
         return np.minimum(box, cone, out=box)
 
 

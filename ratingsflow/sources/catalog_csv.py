@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingsflow.functions.numbers import parse_integer, parse_number
 from ratingsflow.functions.text import empty_to_null
 from ratingsflow.operators.cleaning import coerce_numeric
-from ratingsflow.sources import storage, tables
+from ratingsflow.sources import filesystem, storage, tables
 
 _COLUMNS = tables.column_names(tables.CATALOG)
 
@@ -50,7 +50,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The staged catalogue: CSV if the location ends in ``.csv``, and Parquet otherwise."""
-    if path.rstrip("/").endswith(".csv"):
+    """The staged catalogue: CSV if the location or its files are named so, and Parquet otherwise."""
+    if path.rstrip("/").endswith(".csv") or filesystem.glob(spark, storage.resolve(spark, path), "*.csv"):
         return read_catalog_csv(spark, path)
     return storage.read_table(spark, path, tables.CATALOG)

@@ -5,7 +5,7 @@ import pytest
 from ratingsflow import cli
 from ratingsflow.queries import catalog_sql, content, content_sql, preparation_sql, streams_sql
 from ratingsflow.sources import model_store
-from ratingsflow.sources.catalog_csv import read_catalog_csv
+from ratingsflow.sources.catalog_csv import read_catalog
 from ratingsflow.sources.storage import read_table
 from ratingsflow.sources.tables import table_path
 from ratingsflow.streaming import ingest, serving, statistics
@@ -22,7 +22,7 @@ TABLE_OPTIONS = {
 }
 
 CASES = {
-    "clean-catalog --landed": (read_catalog_csv, preparation_sql.CLEANED_CATALOG),
+    "clean-catalog --landed": (read_catalog, preparation_sql.CLEANED_CATALOG),
     "audit-log --landed": (lambda *where: read_table(*where, part="status_counts"), preparation_sql.LOG_STATUS_COUNTS),
     "combine": (read_table, preparation_sql.COMBINED_TABLE),
     "fill-genres --method centroid": (read_table, catalog_sql.GENRE_FILLED_CATALOG),

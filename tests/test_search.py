@@ -1,6 +1,7 @@
 """The tiled search against brute force: in one task, in one shard, and across many."""
 
 from dataclasses import dataclass
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,17 @@ from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.operators.components import connected_components
-from ratingsflow.operators.search import Metric, Part, Workload, kernels, links_above, match_histories, top_matches
+from ratingsflow.operators.search import (
+    Metric,
+    Part,
+    Workload,
+    cells,
+    kernels,
+    links_above,
+    match_histories,
+    top_matches,
+)
+from ratingsflow.operators.search.ranking import Ranking
 from ratingsflow.operators.search.sharding import RoutingTable, Shards
 from tests.comparison import assert_rows, rows_of
 
@@ -107,24 +118,44 @@ def groups_of(pairs):
     return [(int(node), int(min(group))) for node, group in groups.items()]
 
 
-@hypothesis_settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@hypothesis_settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 10**6),
     item_count=st.sampled_from([1, 2, 30, 1_500]),
     weights=st.tuples(*[st.sampled_from([0.0, 0.3, 1.0, -0.5])] * 3),
     coarse=st.booleans(),
+    offset=st.sampled_from([0.0, 3.0]),
+    cell_size=st.sampled_from([4, 40, 4_000]),
 )
-def test_one_tile_equals_brute_force(seed, item_count, weights, coarse):
+def test_one_tile_equals_brute_force(seed, item_count, weights, coarse, offset, cell_size):
+    """Small cells make the bounds decide nearly everything, and the offset makes cones narrow enough to be used."""
     rng, metric = np.random.default_rng(seed), metric_of(*weights)
     items, member = Points.random(rng, item_count, coarse), random_pairs(rng, 25, item_count)
+    items.dense += offset
     lengths = rng.choice([1, 5, 70], 25).astype(np.int32)
-    found = kernels.match_histories(
-        pair_table(np.arange(25), items, member, k=lengths), items.table("item_id"), [metric], None
-    )
+    pairs = pair_table(np.arange(25), items, member, k=lengths)
+    with mock.patch.object(cells, "_cell_size", return_value=cell_size):
+        found = kernels.match_histories(pairs, items.table("item_id"), [metric], None)
     actual = [tuple(row.values())[:4] for row in found.to_pylist()]
     assert_rows(actual, brute_force(items.means(member), items, metric, lengths, member))
 
 
+def test_bounds_spare_most_scores_of_clustered_items(monkeypatch):
+    rng, screened, screen = np.random.default_rng(8), [], Ranking._screen
+    vectors = np.repeat(np.eye(20), 200, axis=0) + rng.random((4_000, 20)) / 100
+    items = pa.table({"item_id": np.arange(4_000), "vector": list(vectors)})
+    pairs = pa.table({"query_id": np.arange(4_000), "item_id": np.arange(4_000), "k": np.full(4_000, 10, np.int32)})
+
+    def counting(ranking, cell, rows):
+        screened.append(len(rows))
+        return screen(ranking, cell, rows)
+
+    monkeypatch.setattr(Ranking, "_screen", counting)
+    found = kernels.match_histories(pairs, items, [Metric.dot_product(20)], None)
+    assert (found["item_id"].to_numpy() // 200 == found["query_id"].to_numpy() // 200).all()
+    assert sum(screened) == 0
+
+
 def test_huge_weights_do_not_overflow_the_ranking():
     rng, metric = np.random.default_rng(1), metric_of(1e12, 0.0, -1e11)
     items, member = Points.random(rng, 900, coarse=True), np.eye(20, 900, dtype=bool)
