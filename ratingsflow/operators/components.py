@@ -2,59 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsflow import settings
-from ratingsflow.operators.joins import join_lookup
-from ratingsflow.runtime import materialize
+from ratingsflow.functions.batches import whole_keys
+from ratingsflow.operators.joins import join_skewed
+from ratingsflow.runtime import stage
+
+_LINKS_AT_ONCE = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node, where ``component`` is the smallest node of its group.
 
-    A large graph is contracted step by step: every node moves to the neighbour with the smallest hash, which
-    shrinks chains and dense clusters alike. What remains within ``LOCAL_LINKS`` is resolved in one task.
+    Every link points from a node to a smaller parent. Two steps alternate until each group is a star (Kiveris and
+    others, 2014): the parents of one node are united, and each node moves on to its parent's parent. The number of
+    rounds grows with the logarithm of the largest group, and no group ever has to fit one task.
     """
-    moves = []
-    links = materialize(links.where(F.col("left") != F.col("right")))
-    while links.count() > settings.LOCAL_LINKS.of(links.sparkSession):
-        moves.append(_moves(links, step=len(moves)))
-        links = _contract(links, moves[-1])
-    components = materialize(links.groupBy().applyInArrow(_resolve, "node bigint, component bigint"))
-    if not moves:
-        return components
-    for move in reversed(moves):
-        reached = join_lookup(move, components.withColumnRenamed("node", "target"), "target", "left", rescan=True)
-        components = materialize(reached.select("node", F.coalesce("component", "target").alias("component")))
-    smallest = materialize(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    named = join_lookup(components, smallest, "component", rescan=True)
-    return named.select("node", F.col("smallest").alias("component"))
-
-
-def _moves(links: DataFrame, step: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(node, F.lit(step))
-
-    better_end = F.when(priority("left") < priority("right"), F.col("left")).otherwise(F.col("right"))
-    offers = links.select(F.explode(F.array("left", "right")).alias("node"), better_end.alias("target"))
-    return materialize(offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target")))
-
-
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
-    half_moved = join_lookup(links, moves.withColumnRenamed("node", "left"), "left", rescan=True)
-    half_moved = materialize(half_moved.select(F.col("target").alias("left"), "right"))
-    moved = join_lookup(half_moved, moves.withColumnRenamed("node", "right"), "right", rescan=True)
-    ends = moved.select(F.least("left", "target").alias("left"), F.greatest("left", "target").alias("right"))
-    return materialize(ends.where(F.col("left") != F.col("right")).distinct())
-
-
-def _resolve(links: pa.Table) -> pa.Table:
-    ids, ends = np.unique(np.r_[links["left"].to_numpy(), links["right"].to_numpy()], return_inverse=True)
-    labels = merge_labels(np.arange(len(ids)), ends[: len(links)], ends[len(links) :])
-    return pa.table({"node": ids, "component": ids[labels]})
+    pointing = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
+    forest = _unite_parents(pointing.where(F.col("node") != F.col("parent")))
+    while True:
+        forest = stage(_unite_parents(forest.repartition("node")))
+        unsettled = stage(_unsettled(forest))
+        if unsettled.isEmpty():
+            roots = forest.select(F.col("parent").alias("node"), "parent").distinct()
+            return forest.unionByName(roots).withColumnRenamed("parent", "component")
+        moved = join_skewed(forest, unsettled, "parent", "left")
+        forest = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+
+
+def _unite_parents(forest: DataFrame) -> DataFrame:
+    """Turn the links of each partition into stars, so that a hub keeps one link per star instead of all of them."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in whole_keys(batches, "node", _LINKS_AT_ONCE):
+            nodes, parents = spanning_links(links["node"].to_numpy(), links["parent"].to_numpy())
+            yield pa.record_batch({"node": nodes, "parent": parents})
+
+    return forest.sortWithinPartitions("node").mapInArrow(stars, "node bigint, parent bigint")
+
+
+def _unsettled(forest: DataFrame) -> DataFrame:
+    """Nodes that have a parent and are in a second link as well, each with its smallest parent."""
+    as_child = forest.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+    mentions = as_child.unionByName(forest.select("parent"), allowMissingColumns=True).groupBy("parent")
+    summary = mentions.agg(F.min("grandparent").alias("grandparent"), F.count("*").alias("links"))
+    return summary.where(F.col("grandparent").isNotNull() & (F.col("links") > 1)).drop("links")
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what the given ones connect: from each node to the smallest of its group."""
+    ends, ids = pd.factorize(np.concatenate([left, right], dtype=np.int64), sort=True)
+    labels = merge_labels(np.arange(len(ids)), ends[: len(left)], ends[len(left) :])
+    moved = labels != np.arange(len(ids))
+    return ids[moved], ids[labels[moved]]
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from ratingsflow.runtime import materialize, stage
 
 # A key is hot if it has one row in this many, so there are at most this many hot keys.
 _HOT_KEYS = 1_000
+_FEWEST_HOT_ROWS = 100
 _WORD_BYTES = 8
 
 
@@ -51,16 +52,30 @@ def join_lookup(
 ) -> DataFrame:
     """Join many facts to a lookup table with few rows per key; ``how`` is inner or a left join type.
 
-    A lookup that fits the broadcast limit is broadcast whole, and the facts never move. Of a larger one only the
-    rows of hot keys are broadcast, and the evenly spread rest is shuffled. That reads the facts several times, so
-    they are staged first, unless ``rescan`` says that they are as cheap to read as a table.
+    A lookup that fits the broadcast limit is broadcast whole, and the facts never move. A larger one goes through
+    ``join_skewed``. That reads the facts several times, so they are staged first, unless ``rescan`` says that they
+    are as cheap to read as a table.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    facts = facts if rescan else stage(facts)
-    is_hot = _hot_key_test(facts, key)
-    hot = facts.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
-    return hot.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), key, how))
+    return join_skewed(facts if rescan else stage(facts), lookup, key, how)
+
+
+def join_skewed(facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a lookup that grows with the facts. Both sides should be cheap to read again.
+
+    The facts of a hot key are salted over all shuffle partitions, and only that key's lookup rows are repeated.
+    """
+    keys = [key] if isinstance(key, str) else key
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_hot_key_test(facts, keys), partitions).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*_hashable_columns(facts)), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hashable_columns(frame: DataFrame) -> list[str]:
+    return [f"`{name}`" for name, kind in frame.dtypes if "map<" not in kind]
 
 
 @contextmanager
@@ -91,7 +106,7 @@ def _hot_key_test(facts: DataFrame, key: str | list[str]) -> Column:
     fingerprint = F.xxhash64(*([key] if isinstance(key, str) else key))
     sketched = facts.select(fingerprint.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS})")
     rows, frequent = sketched.first()
-    hot = [entry["item"] for entry in frequent if entry["count"] * _HOT_KEYS >= rows]
+    hot = [entry["item"] for entry in frequent if entry["count"] >= max(rows / _HOT_KEYS, _FEWEST_HOT_ROWS)]
     return fingerprint.isin(hot) if hot else F.lit(False)
 
 

@@ -36,9 +36,6 @@ TILE_VALUES = Limit("spark.ratingsflow.search.tileValues", 16_000_000)
 # Shards that one routing table describes. Larger catalogues are searched in several volumes.
 VOLUME_SHARDS = Limit("spark.ratingsflow.search.volumeShards", 4_096)
 
-# Links that one task resolves into groups. Larger graphs are contracted first.
-LOCAL_LINKS = Limit("spark.ratingsflow.components.localLinks", 2_000_000)
-
 # Ratings of one customer or movie that one factor solve takes. Busier ones train in several shares.
 FACTOR_SHARE_ROWS = Limit("spark.ratingsflow.als.shareRows", 250_000)
 

@@ -242,7 +242,7 @@ def test_a_dense_cluster_gives_one_link_per_member(spark):
     assert links_above(copies, Metric.dot_product(2), 0.95).count() < 4 * 3_000
 
 
-@pytest.mark.parametrize("limits", [{}, {settings.LOCAL_LINKS: 150}], ids=["one task", "contracted"])
+@pytest.mark.parametrize("limits", [{}, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}])
 def test_components_of_chains_stars_and_pairs(spark, configured, limits):
     chain, star = [(node, node + 1) for node in range(-150, 150)], [(2**40, 1_000 + leaf) for leaf in range(300)]
     pairs = [*chain, *star, (5_000, 5_001), (5_001, 5_000), (6_000, 6_000)]
