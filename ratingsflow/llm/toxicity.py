@@ -27,6 +27,7 @@ from ratingsflow.llm.training_sample import draw_sample, text_sizes
 from ratingsflow.llm.words import ALPHANUMERIC, Words, mix
 
 _WINDOW_WORDS = 16
+_PASSAGE_WINDOWS = 64
 _STEM_BYTES = 6
 _SYMBOL_BYTES = 8
 _DICTIONARY_SYMBOLS = 4_096
@@ -196,9 +197,16 @@ def _compressors(*dictionaries: bytes) -> list[zstandard.ZstdCompressor]:
 
 
 def _evidence(flagged: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and how many and what share of its windows are flagged, both damped."""
-    count = sums(flagged, bounds)
-    return np.column_stack([np.ones(len(count)), np.log1p(count), 4 * np.sqrt(count / (np.diff(bounds) + 1))])
+    """Per text: a constant, and the number and share of flagged windows in its worst passage, both damped.
+
+    So ordinary text neither dilutes a toxic passage nor piles up chance flags, however much of it there is.
+    """
+    which, worst = np.flatnonzero(flagged), np.zeros(len(bounds) - 1)
+    text = bounds.searchsorted(which, side="right") - 1
+    passage_ends = np.minimum(which + _PASSAGE_WINDOWS, bounds[text + 1])
+    np.maximum.at(worst, text, which.searchsorted(passage_ends) - np.arange(len(which)))
+    share = worst / (np.minimum(np.diff(bounds), _PASSAGE_WINDOWS) + 1)
+    return np.column_stack([np.ones(len(worst)), np.log1p(worst), 4 * np.sqrt(share)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
