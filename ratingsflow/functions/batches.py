@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
@@ -26,6 +28,10 @@ def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterat
         yield pending
 
 
+def empty_table(schema: str) -> pa.Table:
+    return to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingsflow import settings
-from ratingsflow.runtime import materialize, stage
+from ratingsflow.runtime import materialize, shuffle_partitions, stage
 
 # A key is hot if it has one row in this many, so there are at most this many hot keys.
 _HOT_KEYS = 1_000
 _FEWEST_HOT_ROWS = 100
+
+# Salted portions are hashed to partitions, and only many small ones fill these evenly.
+_PORTIONS_PER_PARTITION = 32
+
 _WORD_BYTES = 8
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of the rows, by one aggregate over them."""
-    payloads = [f"coalesce({size}, 0)" for field in frame.schema if (size := _payload_bytes(field))]
-    fixed = _WORD_BYTES * (len(frame.columns) + 2)
-    return frame.selectExpr(f"sum({' + '.join([f'{fixed}L', *payloads])})").first()[0] or 0
+    """The uncompressed size of the rows, by one aggregate over them, which runs only once for each frame."""
+    if frame not in _measured:
+        payloads = [f"coalesce({size}, 0)" for field in frame.schema if (size := _payload_bytes(field))]
+        fixed = _WORD_BYTES * (len(frame.columns) + 2)
+        _measured[frame] = frame.selectExpr(f"sum({' + '.join([f'{fixed}L', *payloads])})").first()[0] or 0
+    return _measured[frame]
 
 
 def _payload_bytes(field: T.StructField) -> str | None:
@@ -64,11 +74,13 @@ def join_lookup(
 def join_skewed(facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` for a lookup that grows with the facts. Both sides should be cheap to read again.
 
-    The facts of a hot key are salted over all shuffle partitions, and only that key's lookup rows are repeated.
+    The facts of a hot key are salted in proportion to its share, and only that key's lookup rows are repeated.
     """
     keys = [key] if isinstance(key, str) else key
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_hot_key_test(facts, keys), partitions).otherwise(1)
+    portions, by_salts = _PORTIONS_PER_PARTITION * shuffle_partitions(facts.sparkSession), defaultdict(list)
+    for fingerprint, share in _hot_keys(facts, keys).items():
+        by_salts[1 << int(share * portions).bit_length()].append(fingerprint)
+    salts = F.coalesce(*(F.when(_is_among(keys, hot), count) for count, hot in by_salts.items()), F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.hash(*_hashable_columns(facts)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -87,7 +99,7 @@ def repeated_lookup(facts: DataFrame, like: DataFrame, key: str) -> Iterator[Cal
     if fits_broadcast(like):
         yield lambda lookup: facts.join(F.broadcast(lookup), key)
         return
-    is_hot = _hot_key_test(facts, key)
+    is_hot = _is_among([key], list(_hot_keys(facts, [key])))
     hot = facts.where(is_hot).persist()
     rest = facts.where(~is_hot).repartition(key).sortWithinPartitions(key).persist()
 
@@ -101,13 +113,15 @@ def repeated_lookup(facts: DataFrame, like: DataFrame, key: str) -> Iterator[Cal
         rest.unpersist()
 
 
-def _hot_key_test(facts: DataFrame, key: str | list[str]) -> Column:
-    """True for the hot keys, null included, as a frequent-items sketch finds them; plain false if there are none."""
-    fingerprint = F.xxhash64(*([key] if isinstance(key, str) else key))
-    sketched = facts.select(fingerprint.alias("key")).selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS})")
+def _hot_keys(facts: DataFrame, keys: list[str]) -> dict[int, float]:
+    """The hash and the share of the rows of each hot key, null included, as a frequent-items sketch finds them."""
+    sketched = facts.select(F.xxhash64(*keys).alias("key")).selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS})")
     rows, frequent = sketched.first()
-    hot = [entry["item"] for entry in frequent if entry["count"] >= max(rows / _HOT_KEYS, _FEWEST_HOT_ROWS)]
-    return fingerprint.isin(hot) if hot else F.lit(False)
+    return {item: count / rows for item, count in frequent if count >= max(rows / _HOT_KEYS, _FEWEST_HOT_ROWS)}
+
+
+def _is_among(keys: list[str], hashes: list[int]) -> Column:
+    return F.xxhash64(*keys).isin(hashes) if hashes else F.lit(False)
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:

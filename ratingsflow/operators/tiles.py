@@ -7,9 +7,8 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from ratingsflow.functions.batches import empty_table
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.runtime import stage
 
@@ -30,7 +29,7 @@ def compare_tiles(
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_tiles"),
     )
     grids = stage(grids.where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0)))
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    nothing = empty_table(schema)
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return (

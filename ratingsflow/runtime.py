@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -16,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingsflow.sources import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The scratch folders that were made within the innermost ``temporary_scratch`` block.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -41,17 +48,43 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, what ``materialize`` and ``stage`` wrote within it, and nothing else.
+
+    Frames that were made in the block must be used up in it.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            system, location = filesystem.locate(spark, folder)
+            system.delete(location, True)
+
+
+def lasting(build: Callable[[], Result]) -> Result:
+    """Build something that outlives any ``temporary_scratch`` block around it."""
+    return Context().run(build)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which outlives lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _made.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, which is much quicker to read again for many narrow rows."""
     path = scratch_path(frame.sparkSession, "stage")
+    _made.get([]).append(path)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(schema or frame.schema).parquet(path)
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -59,6 +92,10 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every task slot a share of an input that is small on disk but costly per row. Large inputs stay put."""
     slots = task_slots(frame.sparkSession)
@@ -70,7 +107,7 @@ def in_parallel(
 ) -> list[Result]:
     """Run a Spark action for each item at the same time, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -29,14 +29,13 @@ JOIN_FRAGMENT_ROWS = Limit("spark.ratingsflow.join.fragmentRows", 2_000)
 # columns stay within whole-stage code generation.
 DENSE_FEATURES = Limit("spark.ratingsflow.content.denseFeatures", 92)
 
-# Vector components of the catalogue, and of the queries, that one search task holds.
-SHARD_VALUES = Limit("spark.ratingsflow.search.shardValues", 16_000_000)
-TILE_VALUES = Limit("spark.ratingsflow.search.tileValues", 16_000_000)
+# Vector components of the catalogue, and again of the queries, that one search task holds.
+TILE_VALUES = Limit("spark.ratingsflow.search.tileValues", 8_000_000)
 
-# Shards that one routing table describes. Larger catalogues are searched in several volumes.
-VOLUME_SHARDS = Limit("spark.ratingsflow.search.volumeShards", 4_096)
+# Rows that one bucket of a table starts with; a merge rewrites whole buckets.
+BUCKET_ROWS = Limit("spark.ratingsflow.storage.bucketRows", 4_000_000)
 
-# Ratings of one customer or movie that one factor solve takes. Busier ones train in several shares.
+# Ratings of one customer or movie that one factor solve takes. Busier ones are shared until the last iteration.
 FACTOR_SHARE_ROWS = Limit("spark.ratingsflow.als.shareRows", 250_000)
 
 # Ratings in one block of the factorisation.

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ratingsflow.runtime import scratch_path
-
 _COMPLETE = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -24,18 +21,18 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``; none if the folder is missing."""
-    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Commit a folder. Readers ignore it until this marker exists, and it is always written last."""
-    system, location = _locate(spark, f"{folder}/{_COMPLETE}")
+    system, location = locate(spark, f"{folder}/{_COMPLETE}")
     system.create(location, False).close()
 
 
@@ -44,13 +41,20 @@ def complete_folders(spark: SparkSession, folder: str, pattern: str) -> list[str
     return sorted(marker.split("/")[-2] for marker in glob(spark, folder, f"{pattern}/{_COMPLETE}"))
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
-    """A newly made folder in the shared scratch space, which is removed again afterwards."""
-    path = scratch_path(spark, name)
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    stream.write(bytearray("".join(f"{line}\n" for line in lines).encode()))
+    stream.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small file; none if it is missing."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return []
+    stream = system.open(location)
     try:
-        yield path
+        return bytes(stream.readAllBytes()).decode().splitlines()
     finally:
-        system.delete(location, True)
+        stream.close()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratingsflow.runtime import stage, temporary_scratch
 from ratingsflow.sources import filesystem
 from ratingsflow.streaming.tables import StreamTable
 
@@ -79,13 +80,13 @@ class Sink:
 
         The batch is written out first. Stateful operators thus run exactly once, also when ``handle`` skips a
         replayed batch, and ``handle`` gets an ordinary table that it may read repeatedly, with adaptive execution.
+        Whatever a batch puts into the scratch space is removed when it ends.
         """
         spark = stream.sparkSession
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            with filesystem.temporary_folder(spark, "batch") as folder:
-                batch.write.parquet(f"{folder}/rows")
-                handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
+            with temporary_scratch(spark):
+                handle(spark.read.schema(batch.schema).parquet(*stage(batch).inputFiles()), batch_id)
 
         query = self._start(spark, stream.writeStream.outputMode("update").foreachBatch(run), "main")
         return RunningJob([query], lambda: reader(spark, self.folder))
