@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingsflow.functions.vectors import array_of, empty_map
 from ratingsflow.operators.joins import fits_broadcast, join_lookup
+from ratingsflow.runtime import shuffle_partitions
 
 
 def mean_vectors(members: DataFrame, vectors: DataFrame, by: Sequence[str], key: str, width: int) -> DataFrame:
@@ -19,7 +20,8 @@ def mean_vectors(members: DataFrame, vectors: DataFrame, by: Sequence[str], key:
     broadcast table. Otherwise partial sums spread a large group over many tasks.
     """
     if fits_broadcast(vectors):
-        joined = members.repartition(*by).join(F.broadcast(vectors), key)
+        known = members.join(F.broadcast(vectors), key, "left_semi")
+        joined = known.repartition(shuffle_partitions(members.sparkSession), *by).join(F.broadcast(vectors), key)
     else:
         joined = join_lookup(members, vectors, key)
     mean = array_of(f"sum(vector[{index}]) / count(*)" for index in range(width))

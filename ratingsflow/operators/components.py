@@ -58,16 +58,11 @@ def _unsettled(forest: DataFrame) -> DataFrame:
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links that connect what the given ones connect: from each node to the smallest of its group."""
     ends, ids = pd.factorize(np.concatenate([left, right], dtype=np.int64), sort=True)
-    labels = merge_labels(np.arange(len(ids)), ends[: len(left)], ends[len(left) :])
-    moved = labels != np.arange(len(ids))
-    return ids[moved], ids[labels[moved]]
-
-
-def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Unite the groups that the links join. ``labels`` gives each node the smallest node of its group."""
+    left, right, labels = ends[: len(left)], ends[len(left) :], np.arange(len(ids))
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while ((shorter := labels[labels]) != labels).any():
             labels = shorter
-    return labels
+    moved = labels != np.arange(len(ids))
+    return ids[moved], ids[labels[moved]]

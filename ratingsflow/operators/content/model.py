@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from ratingsflow.operators.content.features import FEATURE_GROUPS
 from ratingsflow.operators.content.space import FeatureSpace
-from ratingsflow.operators.search import Workload, match_histories
+from ratingsflow.operators.search import ItemIndex, Metric
+from ratingsflow.runtime import lasting
 
 # The share of each feature group in the similarity, until calibrated or changed.
 DEFAULT_WEIGHTS = {"genre": 0.3, "overview": 0.3, "vote_avg": 0.2, "vote_count": 0.1, "year": 0.1}
@@ -51,14 +53,11 @@ class ContentModel:
     def vectors(self, key: str = "movie_id") -> DataFrame:
         return self.space.unit_vectors(self.movies).withColumnRenamed("movie_id", key)
 
-    def search(
-        self,
-        histories: DataFrame,
-        top_n: int | Column,
-        workload: Workload,
-        variants: Sequence[Weights] = ({},),
-        recall: float | None = None,
-    ) -> DataFrame:
-        """The other movies most like each history of ``(query_id, item_id)`` pairs, under each change of weights."""
-        metrics = [self.space.metric(self.with_weights(changes).weights) for changes in variants]
-        return match_histories(histories, self.vectors("item_id"), metrics, top_n, workload, recall)
+    @cached_property
+    def index(self) -> ItemIndex:
+        """The movies laid out for searching; built on first use and then kept."""
+        return lasting(lambda: ItemIndex.build(self.vectors("item_id"), self.space.metric(self.weights)))
+
+    def metrics(self, variants: Sequence[Weights]) -> list[Metric]:
+        """The similarity under each partial change of weights."""
+        return [self.space.metric(self.with_weights(changes).weights) for changes in variants]

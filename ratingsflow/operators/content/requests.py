@@ -15,7 +15,7 @@ from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.content.features import FEATURE_GROUPS
 from ratingsflow.operators.content.model import ContentModel
 from ratingsflow.operators.content.personal import profiles, recommend_to
-from ratingsflow.operators.content.similarity import group_cosines, similar_to
+from ratingsflow.operators.content.similarity import similar_to, weighted_similarity
 from ratingsflow.operators.history import rated_pairs
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.runtime import materialize
@@ -45,7 +45,8 @@ def answer_title_requests(model: ContentModel, requests: DataFrame) -> DataFrame
     """The movies most like each requested title, with the cosine of every feature group."""
 
     def explained(wanted: DataFrame) -> DataFrame:
-        return attach_titles(group_cosines(model, similar_to(model, wanted)), model.movies, "similar_movie_id")
+        scored = weighted_similarity(model, similar_to(model, wanted).drop("score"))
+        return attach_titles(scored, model.movies, "similar_movie_id")
 
     return _answer(_with_named_movie(model, _with_length(requests)), "movie_id", explained).select(
         "request_id",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratingsflow.functions.vectors import ordered_list
 from ratingsflow.operators.catalog import attach_titles
 from ratingsflow.operators.joins import join_lookup
-from ratingsflow.operators.search import Workload
 
 
 def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -30,18 +29,6 @@ def as_lists(matches: DataFrame) -> DataFrame:
     return matches.selectExpr("query_id AS customer_id", "rank", "item_id AS movie_id", "score")
 
 
-def workload_of(ratings: DataFrame, movie_count: int, entries_each: int) -> Workload:
-    """The size of a search for unseen movies for every customer, estimated in one pass without a shuffle."""
-    customers, rows = ratings.agg(F.approx_count_distinct("customer_id", 0.2), F.count("*")).first()
-    return Workload(movie_count, customers, rows + customers * entries_each)
-
-
-def workload_of_requests(wanted: DataFrame, movie_count: int, excluded: int = 0) -> Workload:
-    """The size of a search with one list of ``length`` entries for each row of ``wanted``."""
-    queries, entries = wanted.agg(F.count("*"), F.sum(F.least("length", F.lit(movie_count)))).first()
-    return Workload(movie_count, queries, excluded + (entries or 0))
-
-
 def titled_recommendations(ranked: DataFrame, movies: DataFrame) -> DataFrame:
     """Ranked recommendations with the title of each movie; null for an unknown one."""
     return attach_titles(ranked, movies).select("customer_id", "rank", "movie_id", "title", "score")

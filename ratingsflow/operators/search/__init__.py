@@ -1,7 +1,7 @@
 """Distributed search for the vectors with the highest dot products, shared by all recommenders."""
 
+from ratingsflow.operators.search.index import ItemIndex
 from ratingsflow.operators.search.matching import links_above, match_histories, top_matches
 from ratingsflow.operators.search.metric import Metric, Part
-from ratingsflow.operators.search.tiling import Workload
 
-__all__ = ["Metric", "Part", "Workload", "links_above", "match_histories", "top_matches"]
+__all__ = ["ItemIndex", "Metric", "Part", "links_above", "match_histories", "top_matches"]

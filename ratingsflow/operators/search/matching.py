@@ -1,159 +1,188 @@
 """Match queries to items without forming their cross product.
 
 Items have ``item_id`` and ``vector``, queries ``query_id`` and ``vector``. Both may also carry ``rare``, a map of
-sparse components. Ties go to the smaller ``item_id``, and zero and negative scores qualify. Results are exact,
-unless a ``recall`` names the share of true matches to aim for; the scores are true either way.
+sparse components. Ties go to the smaller ``item_id``, and zero and negative scores qualify.
 
-Items are divided into shards that fit a task. With few shards or few queries, every query visits every shard.
-Otherwise a query first visits its most promising one. The list it gets there sets a floor, and it then visits only
-the shards whose ceiling beats that floor.
+At every size, a query is first joined with its most promising block of items. The list it gets there sets a floor,
+and it is then joined only with the blocks in which some cell can beat that floor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from ratingsflow.functions.batches import empty_table
 from ratingsflow.functions.numbers import RANKING_DECIMALS, for_ranking
+from ratingsflow.functions.vectors import empty_map
 from ratingsflow.operators.averaging import mean_vectors
-from ratingsflow.operators.joins import join_lookup
-from ratingsflow.operators.ordering import top_per_key
-from ratingsflow.operators.search import kernels
-from ratingsflow.operators.search.metric import Metric
-from ratingsflow.operators.search.sharding import RoutingTable, Shards, shard_volumes
-from ratingsflow.operators.search.tiling import Tiling, Workload
-from ratingsflow.runtime import materialize, stage, union_all
+from ratingsflow.operators.joins import join_lookup, join_skewed
+from ratingsflow.operators.ordering import dedupe_first
+from ratingsflow.operators.search import kernel
+from ratingsflow.operators.search.index import ItemIndex, tile_rows, vector_columns
+from ratingsflow.operators.search.metric import Metric, weighted
+from ratingsflow.runtime import concurrently, shuffle_partitions, spread, stage, task_slots
 
 _LARGEST_ID = 2**63 - 1
+_QUERY = ["query_id", "metric"]
+_MATCHES = "query_id bigint, metric int, k int, rank int, item_id bigint, score double"
+_CALIBRATION_QUERIES = 500
+
+# Each lane receives its own copy of the items, which takes at least this many queries to repay.
+_WORTH_A_LANE = 2_000
+
+# Excluded pairs that take as much room in a task as one query.
+_PAIRS_PER_QUERY = 8
 
 
 def top_matches(
     queries: DataFrame,
-    items: DataFrame,
-    metric: Metric,
+    index: ItemIndex,
     k: int | Column,
-    workload: Workload,
     excluded: DataFrame | None = None,
+    metrics: Sequence[Metric] = (),
     recall: float | None = None,
 ) -> DataFrame:
-    """The ``k`` best items of each query, as ``query_id, rank, item_id, score``; ``k`` may differ by query.
+    """The ``k`` best items of each query, as ``query_id, rank, item_id, score, metric``; ``k`` may differ by query.
 
-    The distinct ``(query_id, item_id)`` pairs in ``excluded`` are passed over before the cut.
+    ``metric`` numbers the ``metrics``, by default just that of the index. The ``(query_id, item_id)`` pairs in
+    ``excluded`` are passed over before the cut. Results are exact, unless a ``recall`` names the share of true matches
+    to aim for. Unlikely blocks are then skipped as well; the scores are true either way.
     """
-    return _match_vectors(queries, items, [metric], k, workload, excluded, recall).drop("metric")
-
-
-def _match_vectors(
-    queries: DataFrame,
-    items: DataFrame,
-    metrics: Sequence[Metric],
-    k: int | Column,
-    workload: Workload,
-    excluded: DataFrame | None,
-    recall: float | None,
-) -> DataFrame:
-    queries = _with_k(queries, _vector_columns(queries, "query_id"), k).withColumn("floor", F.lit(float("-inf")))
-    items = items.select(*_vector_columns(items, "item_id"))
-
-    def tiling_for(*chosen: Metric) -> Tiling:
-        kernel = partial(kernels.match_vectors, metrics=chosen, recall=recall)
-        return Tiling(items.sparkSession, chosen[0].width, kernel, kernels.MATCH_SCHEMA)
-
-    tiling = tiling_for(*metrics)
-    if tiling.routing_pays(workload):
-        found = union_all(
-            _search_shards(tiling_for(metric), queries, shards, excluded).withColumn("metric", F.lit(number))
-            for number, metric in enumerate(metrics)
-            for shards in shard_volumes(items, workload.items, tiling.shard_rows, metric)
-        )
-    else:
-        found = tiling.in_every_shard(queries, items, excluded, workload)
-    return found if tiling.shards_for(workload) == 1 else _merge_lists(found, queries, k)
-
-
-def _merge_lists(found: DataFrame, queries: DataFrame, k: int | Column) -> DataFrame:
-    """One list for each query and metric, from those of several shards."""
-    longest = k if isinstance(k, int) else queries.agg(F.max("k")).first()[0] or 0
-    order = [for_ranking(F.col("score")).desc(), "item_id"]
-    merged = top_per_key(found.drop("rank"), ["query_id", "metric"], order, longest)
-    if not isinstance(k, int):
-        merged = join_lookup(merged, queries.select("query_id", "k"), "query_id").where(F.col("rank") <= F.col("k"))
-    return merged.select(*found.columns)
-
-
-def _search_shards(tiling: Tiling, queries: DataFrame, shards: Shards, excluded: DataFrame | None) -> DataFrame:
-    """Each query's list from its home shard, and whatever other shards hold above the end of that list."""
-    if excluded is not None:
-        excluded = stage(join_lookup(excluded, shards.items.select("item_id", "shard"), "item_id"))
-    at_home = materialize(shards.route(queries, RoutingTable.home))
-    first = stage(tiling.in_routed_shards(at_home, shards.items, excluded))
-    entries = first.select("query_id", F.col("rank").alias("k"), "score", "item_id")
-    with_floors = (
-        at_home.join(entries.hint("merge"), ["query_id", "k"], "left")
-        .withColumns({"floor": F.coalesce("score", "floor"), "floor_id": F.coalesce("item_id", F.lit(_LARGEST_ID))})
-        .withColumnRenamed("shards", "visited")
-    )
-    elsewhere = shards.route(with_floors, RoutingTable.contenders).select(
-        *queries.columns, F.array_except("shards", "visited").alias("shards")
+    asked = weighted(_with_k(queries, ["query_id", *vector_columns(queries)], k), metrics or [index.metric])
+    asked, excluded = concurrently(
+        queries.sparkSession,
+        lambda: stage(index.with_home(asked)),
+        lambda: None if excluded is None else stage(_with_blocks(excluded.select("query_id", "item_id"), index)),
     )
-    second = tiling.in_routed_shards(materialize(elsewhere.where(F.size("shards") > 0)), shards.items, excluded)
-    return first.unionByName(second)
+    tiles = _Tiles.of(index, asked, excluded)
+    at_home = asked.withColumns({"floor": F.lit(-math.inf), "region": F.col("home")})
+    first = stage(tiles.apply(at_home, kernel.best_matches, _MATCHES))
+
+    last_entries = first.where(F.col("rank") == F.col("k")).select(*_QUERY, "score", "item_id")
+    if index.region_blocks > 1:
+        last_entries = dedupe_first(last_entries, _QUERY, [F.desc("score"), "item_id"])
+    floors = {"floor": F.coalesce("score", F.lit(-math.inf)), "floor_id": F.coalesce("item_id", F.lit(_LARGEST_ID))}
+    floored = join_lookup(spread(asked), last_entries, _QUERY, "left", rescan=True).withColumns(floors)
+    visits = _visits(floored, index).where(F.col("region") != F.col("home"))
+    if recall is not None:
+        visits = visits.where(F.col("surprise") <= _tolerable_surprise(floored, first, tiles, recall))
+    return _merge_lists(first.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
 
 
 def match_histories(
-    histories: DataFrame,
-    items: DataFrame,
-    metrics: Sequence[Metric],
-    k: int | Column,
-    workload: Workload,
-    recall: float | None = None,
+    histories: DataFrame, index: ItemIndex, k: int | Column, metrics: Sequence[Metric] = (), recall: float | None = None
 ) -> DataFrame:
-    """``top_matches`` for queries given as distinct ``(query_id, item_id)`` pairs, once under each of ``metrics``.
+    """``top_matches`` for queries given as distinct ``(query_id, item_id)`` pairs.
 
-    A query is the mean of its items, which are also excluded; ``metric`` numbers the metrics from 0. If the items
-    fit one shard, each tile has all that it needs to form the means, and only the pairs are shuffled.
+    A query is the mean of its indexed items, which are also excluded. Equal histories are searched once.
     """
-    histories = _with_k(histories, ["query_id", "item_id"], k)
-    items = items.select(*_vector_columns(items, "item_id"))
-    kernel = partial(kernels.match_histories, metrics=metrics, recall=recall)
-    tiling = Tiling(items.sparkSession, metrics[0].width, kernel, kernels.MATCH_SCHEMA)
-    if tiling.shards_for(workload) == 1:
-        known = histories.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
-        return tiling.in_every_shard(known, items, None, workload)
+    pairs = stage(_with_blocks(_with_k(histories, ["query_id", "item_id"], k), index).drop("block"))
+    digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "k")) for seed in range(2)}
+    digests = stage(pairs.groupBy("query_id").agg(*(value.alias(name) for name, value in digest.items())))
+    representatives = stage(digests.groupBy(*digest).agg(F.min("query_id").alias("query_id")))
+    searched = join_lookup(pairs, representatives, "query_id", "left_semi", rescan=True)
 
-    histories = stage(histories)
-    means = materialize(mean_vectors(histories, items, ["query_id", "k"], "item_id", tiling.width))
-    k = k if isinstance(k, int) else F.col("k")
-    return _match_vectors(means, items, metrics, k, workload, histories.drop("k"), recall)
+    def search() -> DataFrame:
+        means = mean_vectors(searched, index.items, ["query_id", "k"], "item_id", len(index.metric.by_component))
+        return top_matches(means, index, F.col("k"), searched, metrics, recall)
 
+    def membership() -> DataFrame:
+        members = digests.withColumnRenamed("query_id", "member")
+        return stage(join_lookup(members, representatives, list(digest), rescan=True).drop(*digest))
 
-def links_above(items: DataFrame, metric: Metric, threshold: float) -> DataFrame:
-    """Links ``(left, right)`` with the same connected groups as all item pairs that score at least ``threshold``.
+    members, lists = concurrently(histories.sparkSession, membership, search)
+    return join_skewed(members, lists, "query_id").withColumn("query_id", F.col("member")).select(*lists.columns)
 
-    Each tile reports a spanning forest rather than its pairs, so a dense cluster gives about as many links as it
-    has members. ``items`` is read more than once.
-    """
-    items, count = items.select(*_vector_columns(items, "item_id")), items.count()
-    floor = threshold - 0.5 * 10.0**-RANKING_DECIMALS
-    queries = items.withColumnRenamed("item_id", "query_id").withColumns(
-        {"k": F.lit(1), "floor": F.lit(floor), "floor_id": F.lit(_LARGEST_ID)}
-    )
-    tiling = Tiling(items.sparkSession, metric.width, partial(kernels.link, metric=metric), kernels.LINK_SCHEMA)
-    workload = Workload(count, count, count)
-    if not tiling.routing_pays(workload):
-        return tiling.in_every_shard(queries, items, None, workload).distinct()
-    return union_all(
-        tiling.in_routed_shards(materialize(shards.route(queries, RoutingTable.contenders)), shards.items, None)
-        for shards in shard_volumes(items, count, tiling.shard_rows, metric)
-    ).distinct()
 
+def links_above(index: ItemIndex, threshold: float) -> DataFrame:
+    """Links ``(left, right)`` with the same connected groups as all item pairs that score at least ``threshold``.
 
-def _vector_columns(frame: DataFrame, key: str) -> list[str]:
-    return [key, "vector", *(["rare"] if "rare" in frame.columns else [])]
+    Each tile reports a spanning forest rather than its pairs, so a dense cluster gives few links per member.
+    """
+    floors = {"floor": F.lit(threshold - 0.5 * 10.0**-RANKING_DECIMALS), "floor_id": F.lit(_LARGEST_ID)}
+    items = spread(index.items).withColumnsRenamed({"item_id": "query_id", "block": "own"}).withColumns(floors)
+    visits = _visits(weighted(items, [index.metric]), index)
+    onwards = visits.where((F.col("region") + 1) * index.region_blocks > F.col("own"))
+    return _Tiles.of(index, index.items, None).apply(onwards, kernel.links, "left bigint, right bigint").distinct()
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """A tile is one block with one of the ``lanes`` of the queries, so it is bounded even if all queries visit."""
+
+    index: ItemIndex
+    excluded: DataFrame | None
+    lanes: int
+
+    @classmethod
+    def of(cls, index: ItemIndex, queries: DataFrame, excluded: DataFrame | None) -> _Tiles:
+        spark = queries.sparkSession
+        count, pairs = concurrently(spark, queries.count, lambda: 0 if excluded is None else excluded.count())
+        for_memory = (count + pairs / _PAIRS_PER_QUERY) / tile_rows(queries, index.metric)
+        for_idle_slots = min(task_slots(spark) / max(index.blocks, 1), count / _WORTH_A_LANE)
+        return cls(index, excluded, math.ceil(max(for_memory, for_idle_slots, 1)))
+
+    def apply(self, visits: DataFrame, work: Callable[..., Iterator[pa.Table]], schema: str) -> DataFrame:
+        """Run ``work`` on each tile's visitors, and on its items and excluded pairs.
+
+        Pairs travel as rows, so no history is ever gathered into one value. Tiles are placed in partitions by
+        number, because hashing a few heavy tiles would stack some of them in one task.
+        """
+        spark, nothing = visits.sparkSession, empty_table(schema)
+        partitions = min(max(self.index.blocks, 1) * self.lanes, max(shuffle_partitions(spark), 4 * task_slots(spark)))
+        first_tile = F.col("block") * self.lanes
+        own_tile = first_tile + F.pmod(F.xxhash64("query_id"), self.lanes).cast("int")
+        visitors = visits.withColumn("block", self.index.blocks_of(F.col("region"))).withColumn("tile", own_tile)
+        others = self.index.items.withColumn("query_id", F.lit(None).cast("bigint"))
+        others = others.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + self.lanes - 1)))
+        if self.excluded is not None:
+            # Empty rather than null, because Spark takes quadratic time to write runs of null lists to Arrow.
+            padded = self.excluded.withColumns({"tile": own_tile, "vector": F.array(), "rare": empty_map()})
+            others = others.unionByName(padded.select(*others.columns))
+
+        def by_tile(side: DataFrame) -> GroupedData:
+            # Sides from one source share their columns, and Spark would then prune them from the second side.
+            return side.repartitionById(partitions, "tile").toDF(*side.columns).groupBy("tile")
+
+        def run(asking: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.concat_tables(work(asking, block)) if len(asking) and block["query_id"].null_count else nothing
+
+        return by_tile(visitors).cogroup(by_tile(others)).applyInArrow(run, schema)
 
 
 def _with_k(frame: DataFrame, columns: Sequence[str], k: int | Column) -> DataFrame:
     return frame.select(*columns, F.lit(k).cast("int").alias("k")).where(F.col("k") > 0)
+
+
+def _with_blocks(pairs: DataFrame, index: ItemIndex) -> DataFrame:
+    return join_lookup(pairs, index.items.select("item_id", "block"), "item_id")
+
+
+def _visits(floored: DataFrame, index: ItemIndex) -> DataFrame:
+    carried = floored.drop("floor_id", "score", "item_id").columns
+    return index.with_contenders(floored).select(*carried, F.inline("contenders"))
+
+
+def _merge_lists(found: DataFrame) -> DataFrame:
+    """One list for each query and metric, from those of several blocks."""
+    order = Window.partitionBy(*_QUERY).orderBy(for_ranking(F.col("score")).desc(), "item_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
+    return ranked.select("query_id", "rank", "item_id", "score", "metric")
+
+
+def _tolerable_surprise(floored: DataFrame, first: DataFrame, tiles: _Tiles, recall: float) -> float:
+    """Search a seeded sample of the queries exactly, and see how far afield the share ``recall`` of matches lies."""
+    sample = stage(floored.orderBy(F.xxhash64(*_QUERY), *_QUERY).limit(_CALIBRATION_QUERIES))
+    visits = stage(_visits(sample, tiles.index).where(F.col("region") != F.col("home")))
+    at_home = first.join(F.broadcast(sample.select(*_QUERY)), _QUERY, "left_semi")
+    lists = _merge_lists(at_home.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
+    located = _with_blocks(lists, tiles.index).withColumn("region", F.expr(f"block div {tiles.index.region_blocks}"))
+    needs = located.join(visits.select(*_QUERY, "region", "surprise"), [*_QUERY, "region"], "left")
+    surprise = "coalesce(surprise, double('-inf'))"
+    return needs.selectExpr(f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY {surprise})").first()[0] or 0.0

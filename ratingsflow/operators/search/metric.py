@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ratingsflow.operators.search.arrays import Entries, as_matrix
-from ratingsflow.operators.search.geometry import Geometry
+from ratingsflow.functions.vectors import literal_array
 
 
 class Part(NamedTuple):
@@ -25,14 +26,6 @@ class Part(NamedTuple):
     first_key: int = 0
 
 
-class Vectors(NamedTuple):
-    dense: np.ndarray
-    rare: Entries
-
-    def lengths(self) -> np.ndarray:
-        return np.hypot(np.linalg.norm(self.dense, axis=1), self.rare.row_lengths(len(self.dense)))
-
-
 @dataclass(frozen=True)
 class Metric:
     parts: tuple[Part, ...]
@@ -42,29 +35,28 @@ class Metric:
         return cls((Part(width),))
 
     @property
-    def width(self) -> int:
-        return sum(part.width for part in self.parts)
+    def by_component(self) -> list[Part]:
+        return [part for part in self.parts for _ in range(part.width)]
 
     @property
-    def geometry(self) -> Geometry:
-        widths, weights, emphasis, _ = self._used_parts()
-        return Geometry(tuple(widths), tuple(np.abs(weights) * emphasis))
-
-    def read(self, batch: pa.Table | pa.RecordBatch) -> Vectors:
-        """The vectors of a batch, without the parts that have no weight."""
-        dense, used = as_matrix(batch["vector"]), np.repeat(self._is_used(), [part.width for part in self.parts])
-        return Vectors(dense if used.all() else dense.compress(used, axis=1), Entries.of_rare(batch))
-
-    def weigh(self, vectors: Vectors) -> Vectors:
-        """Turn vectors into queries, whose plain dot product with an item is the score."""
-        (widths, weights, _, _), rare = self._used_parts(), vectors.rare
-        owner = np.searchsorted([part.first_key for part in self.parts], rare.column, "right") - 1
-        weighted = Entries(rare.row, rare.column, rare.value * np.array([part.weight for part in self.parts])[owner])
-        return Vectors(vectors.dense * np.repeat(weights, widths), weighted[weighted.value != 0])
-
-    def _is_used(self) -> list[bool]:
-        weighted = [part.weight != 0 for part in self.parts]
-        return weighted if any(weighted) else [True] * len(weighted)
-
-    def _used_parts(self) -> list[np.ndarray]:
-        return [np.array(field) for field in zip(*(part for part, used in zip(self.parts, self._is_used()) if used))]
+    def slices(self) -> list[slice]:
+        edges = list(accumulate((part.width for part in self.parts), initial=0))
+        return list(map(slice, edges, edges[1:]))
+
+
+def weighted(queries: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Each query once per ``metric``, numbered from 0 and scaled so that its plain dot product is the score."""
+    table = [
+        {"dense": [part.weight for part in metric.by_component], "parts": [part.weight for part in metric.parts]}
+        for metric in metrics
+    ]
+    weights = literal_array(table, "struct<dense: array<double>, parts: array<double>>")
+
+    def weigh_rare(key: Column, value: Column) -> Column:
+        part = sum((key >= part.first_key).cast("int") for part in metrics[0].parts) - 1
+        return value * F.col("weights.parts")[part]
+
+    scaled = {"vector": F.zip_with("vector", "weights.dense", lambda value, weight: value * weight)}
+    if "rare" in queries.columns:
+        scaled["rare"] = F.transform_values("rare", weigh_rare)
+    return queries.select("*", F.posexplode(weights).alias("metric", "weights")).withColumns(scaled).drop("weights")

@@ -1,7 +1,6 @@
-"""The tiled search against brute force: in one task, in one shard, and across many."""
+"""The search against brute force, and the work that its bounds save."""
 
 from dataclasses import dataclass
-from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,36 +12,33 @@ from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.operators.components import connected_components
-from ratingsflow.operators.search import (
-    Metric,
-    Part,
-    Workload,
-    cells,
-    kernels,
-    links_above,
-    match_histories,
-    top_matches,
-)
-from ratingsflow.operators.search.ranking import Ranking
-from ratingsflow.operators.search.sharding import RoutingTable, Shards
+from ratingsflow.operators.search import ItemIndex, Metric, Part, kernel, links_above, match_histories, top_matches
 from tests.comparison import assert_rows, rows_of
 
 WIDTHS = (4, 1, 3)
 RARE_KEYS = 6
-STRATEGIES = {
-    "one shard": {},
-    "every shard": {settings.SHARD_VALUES: 16 * 200, settings.TILE_VALUES: 9_000},
-    "routed": {settings.SHARD_VALUES: 16 * 50, settings.TILE_VALUES: 1_500, settings.VOLUME_SHARDS: 8},
-}
+TILE_SIZES = {"whole regions": {}, "split cells": {settings.TILE_VALUES: 16 * 11}}
+
+
+@pytest.fixture(params=TILE_SIZES)
+def limits(request):
+    return TILE_SIZES[request.param]
+
 
+@pytest.fixture
+def pairs_scored(spark, monkeypatch):
+    counter, best_matches = spark.sparkContext.accumulator(0), kernel.best_matches
 
-@pytest.fixture(params=STRATEGIES)
-def limits(request, monkeypatch):
-    """The limits that force each strategy on small data, and a check that routing happens only where it is meant to."""
-    routed, route = [], Shards.route
-    monkeypatch.setattr(Shards, "route", lambda *arguments: routed.append(True) or route(*arguments))
-    yield STRATEGIES[request.param]
-    assert bool(routed) == (request.param == "routed")
+    def counting(queries, block):
+        counter.add(len(queries) * block["query_id"].null_count)
+        return best_matches(queries, block)
+
+    monkeypatch.setattr(kernel, "best_matches", counting)
+    return counter
+
+
+def index_of(spark, items, metric):
+    return ItemIndex.build(spark.createDataFrame(items.table("item_id")), metric)
 
 
 def metric_of(*weights):
@@ -118,128 +114,105 @@ def groups_of(pairs):
     return [(int(node), int(min(group))) for node, group in groups.items()]
 
 
-@hypothesis_settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@hypothesis_settings(max_examples=30, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 10**6),
     item_count=st.sampled_from([1, 2, 30, 1_500]),
-    weights=st.tuples(*[st.sampled_from([0.0, 0.3, 1.0, -0.5])] * 3),
     coarse=st.booleans(),
-    offset=st.sampled_from([0.0, 3.0]),
-    cell_size=st.sampled_from([4, 40, 4_000]),
 )
-def test_one_tile_equals_brute_force(seed, item_count, weights, coarse, offset, cell_size):
-    """Small cells make the bounds decide nearly everything, and the offset makes cones narrow enough to be used."""
-    rng, metric = np.random.default_rng(seed), metric_of(*weights)
-    items, member = Points.random(rng, item_count, coarse), random_pairs(rng, 25, item_count)
-    items.dense += offset
-    lengths = rng.choice([1, 5, 70], 25).astype(np.int32)
-    pairs = pair_table(np.arange(25), items, member, k=lengths)
-    with mock.patch.object(cells, "_cell_size", return_value=cell_size):
-        found = kernels.match_histories(pairs, items.table("item_id"), [metric], None)
-    actual = [tuple(row.values())[:4] for row in found.to_pylist()]
-    assert_rows(actual, brute_force(items.means(member), items, metric, lengths, member))
-
-
-def test_bounds_spare_most_scores_of_clustered_items(monkeypatch):
-    rng, screened, screen = np.random.default_rng(8), [], Ranking._screen
-    vectors = np.repeat(np.eye(20), 200, axis=0) + rng.random((4_000, 20)) / 100
-    items = pa.table({"item_id": np.arange(4_000), "vector": list(vectors)})
-    pairs = pa.table({"query_id": np.arange(4_000), "item_id": np.arange(4_000), "k": np.full(4_000, 10, np.int32)})
-
-    def counting(ranking, cell, rows):
-        screened.append(len(rows))
-        return screen(ranking, cell, rows)
-
-    monkeypatch.setattr(Ranking, "_screen", counting)
-    found = kernels.match_histories(pairs, items, [Metric.dot_product(20)], None)
-    assert (found["item_id"].to_numpy() // 200 == found["query_id"].to_numpy() // 200).all()
-    assert sum(screened) == 0
-
-
-def test_huge_weights_do_not_overflow_the_ranking():
-    rng, metric = np.random.default_rng(1), metric_of(1e12, 0.0, -1e11)
-    items, member = Points.random(rng, 900, coarse=True), np.eye(20, 900, dtype=bool)
-    lengths = np.full(20, 5, np.int32)
-    found = kernels.match_histories(
-        pair_table(np.arange(20), items, member, k=lengths), items.table("item_id"), [metric], None
-    )
-    assert_rows(
-        [tuple(row.values())[:4] for row in found.to_pylist()],
-        brute_force(items.means(member), items, metric, lengths, member),
-    )
+def test_one_tile_equals_brute_force(seed, item_count, coarse):
+    rng = np.random.default_rng(seed)
+    items, queries = Points.random(rng, item_count, coarse), Points.random(rng, 200, coarse)
+    barred, lengths = random_pairs(rng, 200, item_count), rng.choice([1, 5, 70], 200).astype(np.int32)
+    parts = [items.table("item_id"), pair_table(queries.ids, items, barred)]
+    block = pa.concat_tables(parts, promote_options="default")
+    asking = queries.table("query_id", k=lengths, metric=lengths * 0, floor=np.full(200, -np.inf))
+    found = pa.concat_tables(kernel.best_matches(asking, block)).drop_columns(["metric", "k"])
+    expected = brute_force(queries, items, metric_of(1, 1, 1), lengths, barred)
+    assert_rows([tuple(row.values()) for row in found.to_pylist()], expected)
 
 
 def test_top_matches_equal_brute_force(spark, configured, limits):
     rng, metric = np.random.default_rng(2), metric_of(1.0, -0.5, 0.3)
-    items, queries = Points.random(rng, 600, coarse=True), Points.random(rng, 80, coarse=True)
-    barred, lengths = random_pairs(rng, 80, 600), rng.choice([0, 3, 10, 150], 80)
+    items, queries = Points.random(rng, 600, coarse=True), Points.random(rng, 20, coarse=True)
+    barred, lengths = random_pairs(rng, 20, 600), rng.choice([0, 3, 10, 150], 20)
     with configured(limits):
         found = top_matches(
             spark.createDataFrame(queries.table("query_id", length=lengths)),
-            spark.createDataFrame(items.table("item_id")),
-            metric,
+            index_of(spark, items, metric),
             F.col("length"),
-            Workload(600, 80, int(barred.sum())),
             spark.createDataFrame(pair_table(queries.ids, items, barred)),
         )
-        assert_rows(found, brute_force(queries, items, metric, lengths, barred))
+        assert_rows(found.drop("metric"), brute_force(queries, items, metric, lengths, barred))
 
 
-def test_histories_equal_brute_force_under_each_metric(spark, configured, limits):
-    rng, metrics = np.random.default_rng(3), [metric_of(0.3, 0.2, 0.5), metric_of(0.0, 1.0, 0.0)]
-    items, member = Points.random(rng, 400), random_pairs(rng, 60, 400)
+@pytest.mark.parametrize("coarse", [False, True])
+def test_histories_equal_brute_force_under_each_metric(spark, coarse):
+    rng, weights = np.random.default_rng(3), [(0.3, 0.2, 0.5), (0.0, 1.0, 0.0), (0.0, 0.0, 0.0), (-0.5, 1.0, -1.0)]
+    items, member = Points.random(rng, 1_500, coarse), np.tile(random_pairs(rng, 60, 1_500), (2, 1))
     unknown_items = spark.createDataFrame([(1, 7), (999, 7)], "query_id bigint, item_id bigint")
-    histories = spark.createDataFrame(pair_table(np.arange(60), items, member)).union(unknown_items)
+    histories = spark.createDataFrame(pair_table(np.arange(120), items, member)).union(unknown_items)
+    metrics = [metric_of(*own) for own in weights]
     expected = [
         (*row, number)
         for number, metric in enumerate(metrics)
-        for row in brute_force(items.means(member), items, metric, [7] * 60, member)
+        for row in brute_force(items.means(member), items, metric, [7] * 120, member)
     ]
-    with configured(limits):
-        found = match_histories(
-            histories, spark.createDataFrame(items.table("item_id")), metrics, 7, Workload(400, 60, 0)
-        )
-        assert_rows(found, expected)
+    assert_rows(match_histories(histories, index_of(spark, items, metrics[0]), 7, metrics), expected)
+
+
+def test_huge_weights_do_not_overflow_the_ranking_nor_do_rare_components_get_pruned(spark):
+    points, metric = Points.random(np.random.default_rng(7), 300, coarse=True), metric_of(1e12, 0.0, -1e11)
+    index = index_of(spark, points, metric)
+    found = top_matches(index.items.withColumnRenamed("item_id", "query_id"), index, 3)
+    expected = brute_force(points, points, metric, [3] * 300, np.zeros((300, 300), bool))
+    assert_rows(found.select("item_id", "score"), [row[2:] for row in expected])
+
+
+@pytest.mark.parametrize("count", [3, 200_000])
+def test_order_under_a_large_weight_does_not_depend_on_the_catalogue_size(spark, count):
+    items = spark.range(count).selectExpr("id AS item_id", "array(if(id < 2, 1D + id * 2e-13D, 1D / id)) AS vector")
+    query = spark.range(1).selectExpr("id AS query_id", "array(1D) AS vector")
+    found = top_matches(query, ItemIndex.build(items, Metric((Part(1, 1e5),))), 3)
+    assert_rows(found.select("rank", "item_id"), [(1, 1), (2, 0), (3, 2)])
 
 
-def test_a_table_searched_against_itself_keeps_its_rare_components_when_few_columns_are_read(spark):
-    points, metric = Points.random(np.random.default_rng(7), 200), metric_of(1.0, 1.0, 1.0)
-    items = spark.createDataFrame(points.table("item_id"))
-    found = top_matches(items.withColumnRenamed("item_id", "query_id"), items, metric, 3, Workload(200, 200, 0))
-    expected = brute_force(points, points, metric, [3] * 200, np.zeros((200, 200), bool))
-    assert_rows(found.select("score"), [row[3:] for row in expected])
+def test_bounds_and_equal_histories_spare_most_scores(spark, pairs_scored):
+    vectors = np.repeat(np.eye(20), 500, axis=0) + np.random.default_rng(8).random((10_000, 20)) / 100
+    items = spark.createDataFrame(pa.table({"item_id": np.arange(10_000), "vector": list(vectors)}))
+    histories = spark.range(5_000).selectExpr("id AS query_id", "id % 1000 * 10 AS item_id")
+    found = match_histories(histories, ItemIndex.build(items, Metric.dot_product(20)), 10).toPandas()
+    assert len(found) == 50_000 and (found.item_id // 500 == found.query_id % 1_000 // 50).all()
+    assert pairs_scored.value < 0.15 * 1_000 * 10_000
 
 
-def test_routing_skips_the_shards_that_cannot_compete(spark):
-    rng = np.random.default_rng(4)
-    vectors = np.repeat(np.eye(8), 100, axis=0) + rng.random((800, 8)) / 100
-    items = spark.createDataFrame(pa.table({"item_id": rng.permutation(800), "vector": list(vectors)}))
-    queries = items.selectExpr("item_id AS query_id", "vector", "0.9D AS floor", "0L AS floor_id")
-    shards = Shards.build(items, 800, 100, Metric.dot_product(8))
-    assert {count for _, count in rows_of(shards.items.groupBy("shard").count())} == {100}
-    assert rows_of(shards.route(queries, RoutingTable.contenders).select(F.size("shards")).distinct()) == [(1,)]
+def test_copies_that_fill_many_blocks_are_searched_in_the_first_only(spark, pairs_scored):
+    copies = spark.range(6_400).selectExpr("id AS item_id", "array(0.6D, 0.8D) AS vector")
+    index = ItemIndex.build(copies, Metric.dot_product(2))
+    found = top_matches(copies.withColumnRenamed("item_id", "query_id"), index, 2)
+    assert_rows(found.groupBy("rank", "item_id").count(), [(1, 0, 6_400), (2, 1, 6_400)])
+    assert index.blocks == 10 and pairs_scored.value == 6_400 * 640
 
 
-def test_copies_that_fill_many_shards_all_go_to_the_first(spark):
-    copies = spark.range(1_000).selectExpr("id AS item_id", "array(0.6D, 0.8D) AS vector")
-    queries = copies.selectExpr("item_id AS query_id", "vector", "1D AS floor", "10L AS floor_id")
-    shards = Shards.build(copies, 1_000, 100, Metric.dot_product(2))
-    for choose in (RoutingTable.home, RoutingTable.contenders):
-        assert rows_of(shards.route(queries, choose).select("shards").distinct()) == [([0],)]
+def test_nothing_to_search_in_or_for(spark):
+    items = spark.range(5).selectExpr("id AS item_id", "array(double(id)) AS vector")
+    for queries, indexed in ((items, items.limit(0)), (items.limit(0), items)):
+        index = ItemIndex.build(indexed, Metric.dot_product(1))
+        assert rows_of(top_matches(queries.toDF("query_id", "vector"), index, 2, recall=0.9)) == []
 
 
 def test_links_connect_what_all_pairs_connect(spark, configured, limits):
     items, metric = Points.random(np.random.default_rng(5), 500, coarse=True), metric_of(1.0, 0.5, 1.0)
     expected = groups_of(items.ids[np.argwhere(items.scores(items, metric) >= 12)])
     with configured(limits):
-        links = rows_of(links_above(spark.createDataFrame(items.table("item_id")), metric, 12))
+        links = rows_of(links_above(index_of(spark, items, metric), 12))
     assert expected
     assert_rows(groups_of(links), expected)
 
 
-def test_a_dense_cluster_gives_one_link_per_member(spark):
+def test_a_dense_cluster_gives_few_links_per_member(spark):
     copies = spark.range(3_000).selectExpr("id AS item_id", "array(1D, id / 1e6) AS vector")
-    assert links_above(copies, Metric.dot_product(2), 0.95).count() < 4 * 3_000
+    assert links_above(ItemIndex.build(copies, Metric.dot_product(2)), 0.95).count() < 4 * 3_000
 
 
 @pytest.mark.parametrize("limits", [{}, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}])
@@ -250,14 +223,21 @@ def test_components_of_chains_stars_and_pairs(spark, configured, limits):
         assert_rows(connected_components(spark.createDataFrame(pairs, "left bigint, right bigint")), groups_of(pairs))
 
 
-def test_approximate_matches_reach_their_recall_with_true_scores(spark):
+def test_approximate_matches_save_work_reach_their_recall_and_ignore_partitioning(spark, configured, pairs_scored):
     rng, metric = np.random.default_rng(6), metric_of(1.0, 0.2, 0.5)
-    items, queries = Points.random(rng, 12_000), Points.random(rng, 1_000)
-    frames = spark.createDataFrame(queries.table("query_id")), spark.createDataFrame(items.table("item_id"))
-    found = top_matches(*frames, metric, 10, Workload(12_000, 1_000, 0), recall=0.9).toPandas()
-    scores = queries.scores(items, metric)
-    rows = found.query_id.map(dict(zip(queries.ids, range(1_000))))
+    items, queries = Points.random(rng, 12_000), Points.random(rng, 4_000)
+
+    def search(partitions, recall):
+        before, frames = pairs_scored.value, (queries.table("query_id"), items.table("item_id"))
+        asking, indexed = (spark.createDataFrame(table).repartition(partitions) for table in frames)
+        with configured({"spark.sql.shuffle.partitions": partitions}):
+            lists = top_matches(asking, ItemIndex.build(indexed, metric), 10, recall=recall).toPandas()
+        return lists.sort_values(["query_id", "rank"]), pairs_scored.value - before
+
+    (found, work), (again, _), (exact, exact_work) = search(2, 0.95), search(8, 0.95), search(8, None)
+    assert found.item_id.tolist() == again.item_id.tolist() != exact.item_id.tolist()
+    assert len(found.drop_duplicates(["query_id", "item_id"])) == 40_000 and work < 0.7 * exact_work
+    rows = found.query_id.map(dict(zip(queries.ids, range(4_000))))
     columns = found.item_id.map(dict(zip(items.ids, range(12_000))))
-    assert len(found.drop_duplicates(["query_id", "item_id"])) == 10_000
-    np.testing.assert_allclose(found.score, scores[rows, columns], atol=1e-9)
-    assert (found.score >= np.sort(scores, axis=1)[rows, -10] - 1e-9).mean() >= 0.9
+    np.testing.assert_allclose(found.score, queries.scores(items, metric)[rows, columns], atol=1e-9)
+    assert (found.score.to_numpy() >= exact.groupby("query_id").score.transform("min").to_numpy() - 1e-9).mean() >= 0.9
