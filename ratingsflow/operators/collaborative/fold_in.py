@@ -2,65 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratingsflow.functions.vectors import array_of
+from ratingsflow.operators.collaborative.least_squares import solve_factors
 from ratingsflow.operators.collaborative.model import FactorModel
 from ratingsflow.operators.collaborative.serving import recommend_by_als
 from ratingsflow.operators.joins import join_lookup
-from ratingsflow.operators.search.arrays import as_matrix
 from ratingsflow.runtime import materialize
 
-_MAX_SWEEPS = 10_000
-_TOLERANCE = 1e-9
-
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
-    """The model with the customers of ``ratings`` in place of its own, each fitted to their known movies.
-
-    Spark averages each customer's normal equations, whose size does not depend on how much they have rated.
-    """
-    width, penalty = model.settings.factor_count, model.settings.regularisation
-    upper = np.triu_indices(width)
-    equations = (
-        join_lookup(ratings, model.movies, "movie_id")
-        .groupBy("customer_id")
-        .agg(
-            array_of(f"sum(double(factors[{i}]) * factors[{j}]) / count(*)" for i, j in zip(*upper)).alias("gram"),
-            array_of(f"sum(double(factors[{i}]) * rating) / count(*)" for i in range(width)).alias("target"),
-        )
-    )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            gram = np.empty((len(batch), width, width))
-            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = as_matrix(batch["gram"])
-            factors = _non_negative_minimum(gram + penalty * np.eye(width), as_matrix(batch["target"]))
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, factors.astype(np.float32).ravel())
-            yield pa.record_batch({"customer_id": batch["customer_id"], "factors": lists})
-
-    return replace(
-        model, customers=materialize(equations.mapInArrow(solve, "customer_id bigint, factors array<float>"))
-    )
-
-
-def _non_negative_minimum(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Minimise ``x'Gx - 2 t'x`` over ``x >= 0`` for a stack of problems, by coordinate descent."""
-    solution = np.zeros_like(target)
-    curvature = np.maximum(np.einsum("nii->ni", gram), np.finfo(float).tiny)
-    for _ in range(_MAX_SWEEPS):
-        before = solution.copy()
-        for index in range(target.shape[1]):
-            slope = np.einsum("nk,nk->n", gram[:, index], solution) - target[:, index]
-            solution[:, index] = np.maximum(solution[:, index] - slope / curvature[:, index], 0)
-        if np.abs(solution - before).max() < _TOLERANCE:
-            break
-    return solution
+    """The model with the customers of ``ratings`` in place of its own, each fitted to their known movies."""
+    rated = join_lookup(ratings, model.movies, "movie_id")
+    return replace(model, customers=solve_factors(rated, "customer_id", model.settings))
 
 
 def recommend_to_newcomers(model: FactorModel, events: DataFrame, top_n: int = 5) -> DataFrame:

@@ -50,16 +50,25 @@ def test_factors_are_non_negative_and_fit_the_ratings(model, ratings):
     assert np.sqrt(np.square(rows.rating - rows.prediction).mean()) < 0.6 * rows.rating.std()
 
 
-def test_training_busy_ids_in_shares_costs_no_accuracy(configured, model, ratings):
-    def error(fitted):
-        return (
-            predict_ratings(fitted, ratings).agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
-        )
+def assert_optimal(customers, movies, rated):
+    for customer_id, own in rated.groupby("customer_id"):
+        solution, basis = customers.loc[customer_id].to_numpy(), movies.loc[own.movie_id].to_numpy()
+        slope = basis.T @ (basis @ solution - own.rating.to_numpy()) / len(own) + 0.05 * solution
+        assert solution.min() >= 0
+        assert slope.min() > -1e-5
+        assert np.abs(slope * solution).max() < 1e-5
+
+
+def test_busy_ids_get_exact_factors_whatever_the_partitioning(configured, model, ratings):
+    def predictions(fitted):
+        return predict_ratings(fitted, ratings).toPandas().sort_values(["customer_id", "movie_id", "rating"])
 
     with configured({settings.FACTOR_SHARE_ROWS: 1_000}):
-        shared = fit_als(ratings)
-    assert shared.movies.count() == model.movies.count()
-    assert error(shared) < 1.05 * error(model)
+        shared, again = fit_als(ratings), fit_als(ratings.repartition(7))
+    plain, rows = predictions(model), predictions(shared)
+    np.testing.assert_allclose(rows.prediction, predictions(again).prediction, atol=1e-3)
+    assert_optimal(matrix(shared.customers), matrix(shared.movies), rows)
+    assert np.linalg.norm(rows.rating - rows.prediction) < 1.05 * np.linalg.norm(plain.rating - plain.prediction)
 
 
 def test_cold_pairs_are_dropped_or_null(spark, model, ratings):
@@ -87,12 +96,7 @@ def test_newcomers_get_optimal_factors_and_unseen_lists(spark, model, ratings, m
     first_ratings = events.join(ratings, "customer_id", "left_anti").join(ratings, "movie_id", "left_semi")
     newcomers, movies = matrix(fold_in(model, first_ratings).customers), matrix(model.movies)
     rated = first_ratings.select("customer_id", "movie_id", "rating").toPandas()
-    for customer_id, own in rated.groupby("customer_id"):
-        solution, basis = newcomers.loc[customer_id].to_numpy(), movies.loc[own.movie_id].to_numpy()
-        slope = basis.T @ (basis @ solution - own.rating.to_numpy()) / len(own) + 0.05 * solution
-        assert solution.min() >= 0
-        assert slope.min() > -1e-5
-        assert np.abs(slope * solution).max() < 1e-5
+    assert_optimal(newcomers, movies, rated)
     lists = recommend_to_newcomers(model, events)
     assert_top_lists(lists, masked(newcomers @ movies.T, rated), 5)
     assert star_lift(lists, ratings) >= 0.15
