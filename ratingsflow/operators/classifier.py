@@ -24,19 +24,22 @@ from ratingsflow.runtime import materialize, spread, stage
 _ANY_WORD = ""
 # Imagined overviews that follow the prior, so that a word seen once or twice proves little.
 _SMOOTHING = 5.0
-# A word speaks for a genre only if at least this share of the overviews with it have that genre.
-_MIN_SHARE = 0.15
 # A second or third genre needs a word that goes with it this many standard deviations more often than by chance.
 _SIGNIFICANCE = 3.0
 
 
 def classify_genres(
-    movies: DataFrame, stop_words: DataFrame | None = None, folds: int = 10, max_labels: int = 3
+    movies: DataFrame,
+    stop_words: DataFrame | None = None,
+    folds: int = 10,
+    max_labels: int = 3,
+    min_share: float = 0.15,
 ) -> DataFrame:
     """``movie_id, is_labelled, predicted_genres``: the likeliest genre, then any others more likely than not.
 
-    Folds go by overview, so editions with the same text cannot teach each other. Without a telling word the
-    prediction is ``Unknown``.
+    Folds go by overview, so editions with the same text cannot teach each other. A word speaks for a genre only if
+    at least ``min_share`` of the overviews with it have that genre; at 0 every word seen with the genre counts.
+    Without a telling word the prediction is ``Unknown``.
     """
     stop_words = english_stop_words(movies.sparkSession) if stop_words is None else stop_words
     documents = spread(movies).select(
@@ -49,7 +52,7 @@ def classify_genres(
     terms = documents.select("movie_id", "fold", "own", F.explode(with_prior).alias("term"))
     terms = stage(join_lookup(terms, stop_words.where(F.col("word") != _ANY_WORD).toDF("term"), "term", "left_anti"))
     odds = (
-        join_lookup(terms.drop("own"), _evidence(terms.where(F.size("own") > 0), folds), "term")
+        join_lookup(terms.drop("own"), _evidence(terms.where(F.size("own") > 0), folds, min_share), "term")
         .select("movie_id", "genre", F.col("by_fold")[F.col("fold")].alias("said"))
         .where(F.isnotnull("said"))
         .groupBy("movie_id", "genre")
@@ -76,7 +79,7 @@ def _counts_outside(rows: DataFrame, keys: Sequence[str], folds: int, name: str)
     return rows.groupBy(*keys).agg(F.array(*(F.count_if(F.col("fold") != fold) for fold in range(folds))).alias(name))
 
 
-def _evidence(labelled: DataFrame, folds: int) -> DataFrame:
+def _evidence(labelled: DataFrame, folds: int, min_share: float) -> DataFrame:
     """``term, genre, by_fold``: each fold's prior log odds of the genre, and what seeing the term adds to them."""
     with_term = materialize(_counts_outside(labelled, ["term"], folds, "with_term"))
     with_both = materialize(
@@ -92,7 +95,7 @@ def _evidence(labelled: DataFrame, folds: int) -> DataFrame:
     def said(both: Column, fold: Column) -> Column:
         prior = (F.col("with_genre")[fold] + 0.5) / (F.col("overviews")[fold] + 1)
         share = (both + _SMOOTHING * prior) / (F.col("with_term")[fold] + _SMOOTHING)
-        telling = (both > 0) & (share >= _MIN_SHARE)
+        telling = (both > 0) & (share >= min_share)
         expected = F.col("with_term")[fold] * prior
         finding = F.struct(
             log_odds(prior).alias("prior"),

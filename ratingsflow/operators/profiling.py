@@ -58,7 +58,9 @@ def correlations(frame: DataFrame, measures: Sequence[str], count_name: str = "r
     def coefficient(a: str, b: str) -> Column:
         paired = f"FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
         both_vary = " AND ".join(f"min({name}) {paired} < max({name}) {paired}" for name in (a, b))
-        return F.expr(f"if({both_vary}, corr({a}, {b}), NULL)")
+        # Unlike corr(), this cannot divide by zero, which an enclosing condition would not prevent.
+        ratio = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
+        return F.expr(f"if({both_vary}, {ratio}, NULL)")
 
     rows = [
         {"measure_a": F.lit(a), "measure_b": F.lit(b), count_name: F.regr_count(a, b), "correlation": coefficient(a, b)}

@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ratingsflow.operators.content.features import GENRE
 from ratingsflow.operators.content.personal import profiles
 from ratingsflow.operators.content.space import FeatureSpace
 from ratingsflow.operators.history import rated_pairs
 from ratingsflow.operators.sampling import SEED
-from ratingsflow.runtime import materialize
+from ratingsflow.runtime import stage
 
 
 def segment_customers(ratings: DataFrame, movies: DataFrame, segments: int = 8, seed: int = SEED) -> DataFrame:
-    """``customer_id, history_size, segment``: k-means over the mean genre vector of each customer's movies.
-
-    Labels too rare for a place in the dense vector cannot define a segment, and are not clustered on.
-    """
+    """``customer_id, history_size, segment``: k-means over the mean genre vector of each customer's movies."""
     space = FeatureSpace.fit(movies, groups=[GENRE])
-    vectors = materialize(space.unit_vectors(space.encode(movies)).drop("rare"))
-    tastes = materialize(profiles(rated_pairs(ratings), vectors, space))
-    points = tastes.withColumn("features", array_to_vector("vector"))
-    if tastes.isEmpty():
-        segmented = tastes.withColumn("segment", F.lit(0))
+    points = _sparse_points(profiles(rated_pairs(ratings), space.unit_vectors(space.encode(movies)), space), space)
+    if points.isEmpty():
+        segmented = points.withColumn("segment", F.lit(0))
     else:
         segmented = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points).transform(points)
     return segmented.select("customer_id", "history_size", "segment")
+
+
+def _sparse_points(tastes: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Spark ML ``features`` over all labels, the rare ones after the common ones.
+
+    No built-in function makes a sparse vector, so its stored form is written and then read back under that type.
+    """
+    entries = F.transform("vector", lambda value, place: F.struct(place.alias("key"), value.alias("value")))
+    for name in space.sparse_columns:
+        entries = F.concat(entries, F.sort_array(F.map_entries(F.transform_keys(name, lambda at, _: at + space.width))))
+    stored = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(space.width + space.sizes[GENRE]).alias("size"),
+        F.col("entries.key").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    customers, non_zero = tastes.select("customer_id", "history_size"), F.filter(entries, lambda one: one.value != 0)
+    rows = tastes.withColumn("entries", non_zero).select(*customers.columns, stored.alias("features"))
+    return stage(rows, StructType([*customers.schema, StructField("features", VectorUDT())]))

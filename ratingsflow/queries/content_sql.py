@@ -90,12 +90,12 @@ def _history(ratings: str) -> str:
     return f"SELECT DISTINCT customer_id, movie_id FROM {ratings} WHERE movie_id IN (SELECT movie_id FROM encoded)"
 
 
-def ranked_unseen(ratings: str) -> str:
+def ranked_unseen(ratings: str, similarity: str = "similarity") -> str:
     """Every customer's unseen movies by mean similarity to their history; it needs the expressions of ``MODEL``."""
     return f"""
     WITH history AS ({_history(ratings)}),
     scores AS (SELECT customer_id, b AS movie_id, avg(score) AS score
-               FROM history JOIN similarity ON a = movie_id GROUP BY 1, 2)
+               FROM history JOIN {similarity} ON a = movie_id GROUP BY 1, 2)
     SELECT customer_id,
            row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
            movie_id, score
@@ -226,13 +226,19 @@ FEATURE_AGREEMENT = f"WITH {MODEL} SELECT * FROM ({_agreement('ratings', sampled
 
 CALIBRATED_WEIGHTS = f"WITH {MODEL} {_calibrated('ratings', 'SELECT customer_id FROM ratings')}"
 
-CONTENT_HOLDOUT_QUALITY = f"""
+_TRAINING_ROWS = "(SELECT * FROM sides WHERE split = 'train')"
+
+
+def _holdout_quality(weights: str) -> str:
+    return f"""
 WITH {MODEL},
 sides AS ({SPLIT_RATINGS}),
+rescored AS (
+    SELECT a, b, sum(weight * cosine) AS score FROM cosines JOIN ({weights}) USING (feature_group) GROUP BY ALL),
 targets AS ({_history("(SELECT * FROM sides WHERE split = 'test')")}),
 lists AS (
     SELECT *, (customer_id, movie_id) IN (SELECT (customer_id, movie_id) FROM targets) AS hit
-    FROM ({ranked_unseen("(SELECT * FROM sides WHERE split = 'train')")})
+    FROM ({ranked_unseen(_TRAINING_ROWS, "rescored")})
     JOIN (SELECT customer_id, count(*) AS wanted FROM targets GROUP BY ALL) USING (customer_id)
     WHERE rank <= 10),
 cutoffs(cutoff) AS (VALUES (1), (5), (10)),
@@ -244,6 +250,15 @@ SELECT cutoff, count(customer_id) AS customer_count, coalesce(sum(hits), 0)::BIG
        (SELECT count(DISTINCT movie_id) FROM lists WHERE rank <= cutoff) AS movies_covered
 FROM cutoffs LEFT JOIN customers USING (cutoff) GROUP BY cutoff"""
 
+
+CONTENT_HOLDOUT_QUALITY = _holdout_quality("SELECT * FROM defaults")
+
+CALIBRATED_HOLDOUT_QUALITY = _holdout_quality(_calibrated(_TRAINING_ROWS, "SELECT customer_id FROM ratings"))
+
+WEIGHTING_COMPARISON = f"""
+SELECT 'default' AS weighting, * FROM ({CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10
+UNION ALL SELECT 'calibrated', * FROM ({CALIBRATED_HOLDOUT_QUALITY}) WHERE cutoff = 10"""
+
 TRAINED_NEIGHBOURS = f"""
 WITH {features_of(EXTRACTED_ITEMS)}, {_COSINES},
 weights AS ({_calibrated('rated_movies', sampled_customers('rated_movies', 50))}),

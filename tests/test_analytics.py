@@ -10,6 +10,7 @@ from ratingsflow.operators.catalog import YearBins, calendar_features
 from ratingsflow.operators.cleaning import has_blocked_genre
 from ratingsflow.operators.sampling import is_training, sample_keys
 from ratingsflow.queries import ratings, ratings_sql
+from ratingsflow.sources.tables import load
 from tests.comparison import assert_rows, duck, rows_of
 
 
@@ -98,6 +99,14 @@ def test_constant_and_empty_columns(spark):
     )
 
 
+def test_a_measure_that_is_constant_over_many_movies_has_null_correlations(spark, small_tables, tmp_path):
+    load(spark, small_tables, "movies").withColumn("vote_count", F.lit(7.0)).write.parquet(f"{tmp_path}/movies.parquet")
+    load(spark, small_tables, "ratings").write.parquet(f"{tmp_path}/ratings.parquet")
+    rows = ratings.popularity_rating_correlation(spark, str(tmp_path)).collect()
+    assert len(rows) == 10
+    assert all((row.correlation is None) == ("vote_count" in row[:2]) for row in rows)
+
+
 def test_samples_nest_and_splits_follow_their_share(spark):
     rows = spark.range(20_000).selectExpr("id % 500 AS customer_id", "id AS movie_id")
     small, large = (

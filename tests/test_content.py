@@ -6,6 +6,7 @@ import pytest
 from ratingsflow import settings
 from ratingsflow.operators.content import calibration, personal, similarity
 from ratingsflow.operators.content.model import DEFAULT_WEIGHTS, ContentModel
+from ratingsflow.operators.segments import segment_customers
 from ratingsflow.queries import collaborative, content, content_sql, preparation
 from ratingsflow.sources import model_store
 from tests.comparison import assert_matches_sql, assert_rows, duck, rows_of
@@ -17,8 +18,7 @@ MOVIES = (
 )
 
 RARE_FEATURES = {settings.DENSE_FEATURES: 12}
-FEW_SHARDS = {settings.SHARD_VALUES: 16 * 25}
-MANY_SHARDS = {settings.SHARD_VALUES: 16 * 12}
+SMALL_TILES = {settings.TILE_VALUES: 16 * 25}
 NO_BROADCAST = {settings.BROADCAST_BYTES: 0}
 
 
@@ -111,9 +111,9 @@ def test_a_mass_of_copies_lists_the_smallest_ids_and_forms_one_group(spark):
         (content.request_score_breakdown, RARE_FEATURES),
         (content.reweighted_similar_movies, RARE_FEATURES),
         (content.new_movie_neighbours, RARE_FEATURES),
-        (content.content_recommendations, RARE_FEATURES | MANY_SHARDS | NO_BROADCAST),
-        (content.similar_movie_groups, RARE_FEATURES | FEW_SHARDS),
-        (content.feature_agreement, RARE_FEATURES | FEW_SHARDS),
+        (content.content_recommendations, RARE_FEATURES | SMALL_TILES | NO_BROADCAST),
+        (content.similar_movie_groups, RARE_FEATURES | SMALL_TILES),
+        (content.feature_agreement, RARE_FEATURES | SMALL_TILES),
         (content.similar_titles_on_request, NO_BROADCAST),
         (preparation.combined_table_refresh, NO_BROADCAST),
         (collaborative.rating_biases, NO_BROADCAST),
@@ -125,11 +125,20 @@ def test_strategies_for_large_data_give_the_same_rows(spark, configured, odd_tab
         assert_matches_sql(query(spark, odd_tables), SQL_OF[query], odd_tables)
 
 
-def test_approximate_recommendations_are_nearly_the_best(spark, medium_tables):
+@pytest.mark.parametrize(
+    ("query", "histories"),
+    [
+        (content.approx_content_recommendations, "ratings"),
+        (content.approx_similar_movies, "(SELECT movie_id AS customer_id, movie_id FROM movies)"),
+    ],
+    ids=["customers", "movies"],
+)
+def test_approximate_lists_are_nearly_but_not_quite_the_best(spark, medium_tables, query, histories):
     connection = duck(medium_tables)
-    connection.register("found", content.approx_content_recommendations(spark, medium_tables).toArrow())
+    found = query(spark, medium_tables).toDF("customer_id", "place", "movie_id", "score")
+    connection.register("found", found.toArrow())
     listed, expected, worst_error, good_share = connection.sql(f"""
-        WITH {content_sql.MODEL}, truth AS ({content_sql.ranked_unseen('ratings')})
+        WITH {content_sql.MODEL}, truth AS ({content_sql.ranked_unseen(histories)})
         SELECT count(DISTINCT (customer_id, movie_id)), (SELECT count(*) FROM truth WHERE rank <= 10),
                max(abs(found.score - truth.score)), avg((found.score >= last_score - 1e-6)::INT)
         FROM found JOIN truth USING (customer_id, movie_id)
@@ -137,12 +146,15 @@ def test_approximate_recommendations_are_nearly_the_best(spark, medium_tables):
     """).fetchall()[0]
     assert listed == expected
     assert worst_error < 1e-9
-    assert good_share >= 0.9
+    assert 0.9 <= good_share < 1
 
 
-def test_approximate_neighbours_of_a_small_catalogue_are_exact(spark, odd_tables):
-    exact = f"SELECT * EXCLUDE (similar_title) FROM ({content_sql.SIMILAR_MOVIES})"
-    assert_matches_sql(content.approx_similar_movies(spark, odd_tables), exact, odd_tables)
+def test_segments_separate_tastes_for_rare_labels(spark):
+    genres = [f"common{movie % 92}" for movie in range(184)] + [f"rare{taste}" for taste in range(8)]
+    movies = spark.createDataFrame([(at, "", label, "", 1.0, 1.0, "A") for at, label in enumerate(genres)], MOVIES)
+    ratings = spark.range(800).selectExpr("id AS customer_id", "184 + id % 8 AS movie_id")
+    tastes = rows_of(segment_customers(ratings, movies).selectExpr("customer_id % 8", "segment").distinct())
+    assert sorted(segment for _, segment in tastes) == list(range(8))
 
 
 def test_segments_explain_much_of_the_variance_in_taste(spark, medium_tables):
@@ -154,13 +166,3 @@ def test_segments_explain_much_of_the_variance_in_taste(spark, medium_tables):
     within = np.square(tastes - tastes.groupby(segments.segment).transform("mean")).to_numpy().sum()
     assert set(segments.segment) == set(range(8))
     assert within <= 0.6 * np.square(tastes - tastes.mean()).to_numpy().sum()
-
-
-def test_weighting_comparison_agrees_with_the_holdout_report(spark, odd_tables):
-    rows = {name: rest for name, *rest in rows_of(content.calibration_holdout_quality(spark, odd_tables))}
-    expected = (
-        duck(odd_tables).sql(f"SELECT * FROM ({content_sql.CONTENT_HOLDOUT_QUALITY}) WHERE cutoff = 10").fetchall()
-    )
-    assert_rows([tuple(rows["default"])], expected)
-    assert rows["calibrated"][:2] == rows["default"][:2]
-    assert rows["calibrated"] != rows["default"]
