@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingsflow.runtime import materialize
+from ratingsflow.runtime import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
-_CHUNK_BITS = 14
+_CHUNKS_PER_PARTITION = 4
 
 
 def top_per_key(frame: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -71,24 +72,35 @@ def _range_offset(staged: DataFrame, weight: Column) -> Column:
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
 
 
-def carry_forward(frame: DataFrame, group: str, position: str, marker: str, value: str, name: str) -> DataFrame:
-    """Give each row the ``value`` of the nearest marked row at or before it in its group.
+def with_chunks(frame: DataFrame, position: str) -> DataFrame:
+    """Add ``chunk``, which rises with ``position``. Chunks are about equally full, whatever gaps the positions have."""
+    count = _CHUNKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    cuts = frame.select(position).approxQuantile(position, [number / count for number in range(1, count)], 0.2 / count)
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    return Bucketizer(splits=splits, inputCol=position, outputCol="chunk").transform(frame)
 
-    ``position`` is a unique integer. A marked row with a null value clears what is carried. Groups are cut
-    into chunks of neighbouring positions that are filled in parallel; only one summary row per chunk
+
+def carry_forward(
+    frame: DataFrame, group: str, position: str, marker: str, value: str, name: str, inclusive: bool = True
+) -> DataFrame:
+    """Give each row the ``value`` of the nearest marked row before it in its group, or if ``inclusive`` at it.
+
+    ``position`` is a unique integer. A marked row with a null value clears what is carried. Groups are cut into
+    chunks, unless they come ``with_chunks``, and these are filled in parallel; only one summary row per chunk
     takes part in the pass along the whole group.
     """
-    chunk_keys = [group, "_chunk"]
-    chunked = frame.withColumn("_chunk", F.shiftright(position, _CHUNK_BITS))
+    chunk_keys = [group, "chunk"]
+    chunked = frame if "chunk" in frame.columns else with_chunks(frame, position)
     marked_at = F.when(F.col(marker), F.col(position))
     closing = F.when(F.max(marked_at).isNotNull(), F.struct(F.max_by(value, marked_at).alias(value)))
-    earlier_chunks = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         chunked.groupBy(*chunk_keys)
         .agg(closing.alias("_closing"))
         .select(*chunk_keys, F.last("_closing", ignorenulls=True).over(earlier_chunks).alias("_inherited"))
     )
-    earlier_rows = Window.partitionBy(*chunk_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = Window.partitionBy(*chunk_keys).orderBy(position)
+    earlier_rows = in_chunk.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     own = F.last(F.when(F.col(marker), F.struct(value)), ignorenulls=True).over(earlier_rows)
     filled = chunked.withColumn("_own", own).join(inherited, chunk_keys)
     return filled.select(*frame.columns, F.coalesce("_own", "_inherited")[value].alias(name))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingsflow.functions.numbers import parse_integer, parse_number
 from ratingsflow.functions.text import empty_to_null
@@ -26,10 +29,19 @@ def write_catalog_csv(catalog: DataFrame, path: str) -> None:
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
-    """The export with every field as text. Empty fields are null; unquoted spaces after a comma are skipped."""
+    """The export with every field as text. Empty fields are null; unquoted spaces after a comma are skipped.
+
+    The header, which must be the same in every file, gives the order of the columns and the kind of line end.
+    """
+    location = storage.resolve(spark, path)
+    header = next((row.value for row in spark.read.text(location, lineSep="\n").take(1)), ",".join(_COLUMNS))
+    names = next(csv.reader([header.removeprefix("\ufeff")], skipinitialspace=True))
+    if missing := [name for name in _COLUMNS if name not in names]:
+        raise ValueError(f"The catalogue at {path} lacks the columns {', '.join(missing)}")
     text = spark.read.options(**_DIALECT).csv(
-        storage.resolve(spark, path),
-        schema=", ".join(f"{name} string" for name in _COLUMNS),
+        location,
+        schema=StructType([StructField(name, StringType()) for name in names]),
+        lineSep="\r\n" if header.endswith("\r") else "\n",
         multiLine=True,
         ignoreLeadingWhiteSpace=True,
         enforceSchema=False,

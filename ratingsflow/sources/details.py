@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from ratingsflow.functions.text import empty_to_null
 from ratingsflow.functions.vectors import ordered_list
-from ratingsflow.operators.ordering import carry_forward, with_total_before
+from ratingsflow.operators.ordering import carry_forward, with_chunks, with_total_before
+from ratingsflow.runtime import stage
 from ratingsflow.sources.text_lines import read_numbered_lines
 
+logger = logging.getLogger(__name__)
+
 # The fields of the export, in file order.
 EXPORT_FIELDS = (
     "detail_id",
@@ -46,7 +50,8 @@ CATALOG_FIELDS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPEN_QUOTE = f'"{_QUOTED_TEXT}'
 _FIELD = rf'({_OPEN_QUOTE}"(?=;)|[^;]*+);'
 _ENDS_IN_QUOTES = rf'^(?:(?:{_OPEN_QUOTE}"|(?!"))[^;]*+;)*+{_OPEN_QUOTE}\z'
 _HEADER = r'^("?)detail_id\1(;|\z)'
@@ -75,7 +80,10 @@ def _unquote(field: Column) -> Column:
 
 
 def read_details(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
-    """Read export files, choosing ``columns`` by the names in their header; the header is record 1."""
+    """Read export files, choosing ``columns`` by the names in their header; the header is record 1.
+
+    A record with a quote that is never closed ends at its own line and keeps its row, and a warning is logged.
+    """
     lines = read_numbered_lines(spark, paths)
     headers = lines.where("starts_file").select(_without_return(F.col("line_text"))).distinct().take(2)
     if len(headers) != 1:
@@ -84,7 +92,12 @@ def read_details(spark: SparkSession, paths: str | Sequence[str], columns: Seque
     layout = next(csv.reader([header], delimiter=";"))
     if missing := [name for name in columns if name not in layout]:
         raise ValueError(f"The details export at {paths} lacks the columns {', '.join(missing)}")
-    return parse_details(assemble_records(lines).where(F.col("record_text") != header), columns, layout)
+    records = stage(assemble_records(lines).where(F.col("record_text") != header))
+    unclosed = records.where(F.col("record_text").rlike(_ENDS_IN_QUOTES))
+    broken, first = unclosed.agg(F.count("*"), F.min("record_no")).first()
+    if broken:
+        logger.warning("%d records of %s have an unclosed quote; the first is record %d", broken, paths, first)
+    return parse_details(records, columns, layout)
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -94,9 +107,12 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     it ends inside quotes if it starts outside them, and if it starts inside. Equal answers fix the state; unequal
     ones keep or flip it. The state after any line is thus the last fixed one, toggled by the flips since.
     """
-    opens = F.col("line_text").rlike(_ENDS_IN_QUOTES)
-    stays = F.when(F.col("starts_file"), opens).otherwise(F.concat(F.lit('"'), "line_text").rlike(_ENDS_IN_QUOTES))
-    judged = lines.withColumns({"opens": opens, "fixes": opens == stays, "flips": (opens & ~stays).cast("int")})
+    line, may_go_on = F.col("line_text"), F.coalesce("closes_later", F.lit(False))
+    opens = line.rlike(_ENDS_IN_QUOTES) & may_go_on
+    stays = F.when(F.col("starts_file"), opens).otherwise(F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES) & may_go_on)
+    judged = _with_lookahead(with_chunks(lines, "line_no")).withColumns(
+        {"opens": opens, "fixes": opens == stays, "flips": (opens & ~stays).cast("int")}
+    )
     counted = with_total_before(judged, ["line_no"], "flips", "flips_before")
     flipped = (F.col("flips_before") + F.col("flips")) % 2 == 1
     anchored = counted.withColumn("anchor", F.col("opens") != flipped)
@@ -112,5 +128,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_lookahead(lines: DataFrame) -> DataFrame:
+    """Add ``closes_later``: whether the next lone quote below a line could close a field, being followed by its end."""
+    line, reverse = F.col("line_text"), {"line_no": -F.col("line_no"), "chunk": -F.col("chunk")}
+    quotes = {"has_quote": line.rlike(f'^{_QUOTED_TEXT}"'), "closes": line.rlike(rf'^{_QUOTED_TEXT}"(?:;|\r?\z)')}
+    upwards = lines.withColumns(reverse | quotes)
+    carried = carry_forward(upwards, "file_name", "line_no", "has_quote", "closes", "closes_later", inclusive=False)
+    return carried.withColumns(reverse).drop(*quotes)
+
+
 def _without_return(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")

@@ -24,27 +24,24 @@ def is_header() -> Column:
 
 
 def _interpret(lines: DataFrame) -> DataFrame:
-    """Every line with the movie in force and its own fields. An unreadable header voids its whole block."""
+    """Every line with the movie in force and its own fields. An unreadable header voids its whole block.
+
+    Lines are parsed first, so that their text is shuffled only for a caller that asks for it.
+    """
     text = strip("line_text")
     header_id = parse_integer(text.substr(F.lit(1), F.length(text) - 1))
-    marked = lines.select(
+    parsed = lines.withColumn("fields", F.split(text, ",")).select(
         "line_no",
         "file_name",
         "line_text",
         is_header().alias("is_header"),
         F.when(is_header(), header_id).alias("header_id"),
+        F.size("fields").alias("field_count"),
+        parse_integer(F.get("fields", 0)).alias("customer_id"),
+        parse_integer(F.get("fields", 1), "int").alias("rating"),
+        F.get("fields", 2).alias("rating_date"),
     )
-    return (
-        carry_forward(marked, "file_name", "line_no", "is_header", "header_id", "movie_id")
-        .withColumn("fields", F.explode(F.array(F.split(text, ","))))
-        .withColumns(
-            {
-                "customer_id": parse_integer(F.get("fields", 0)),
-                "rating": parse_integer(F.get("fields", 1), "int"),
-                "rating_date": F.get("fields", 2),
-            }
-        )
-    )
+    return carry_forward(parsed, "file_name", "line_no", "is_header", "header_id", "movie_id")
 
 
 def parse_rating_blocks(lines: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def parse_rating_blocks(lines: DataFrame) -> DataFrame:
     A header holds until the next one in its file. Stars are not range-checked, the date stays text, and
     repeats stay. Neither a huge file nor a huge block ends up in one task.
     """
-    well_formed = ~F.col("is_header") & (F.size("fields") == 3)
+    well_formed = ~F.col("is_header") & (F.col("field_count") == 3)
     return (
         _interpret(lines)
         .where(well_formed)
@@ -74,7 +71,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnotnull("header_id"), "header")
         .when(F.col("is_header"), "bad_header")
         .when(F.isnull("movie_id"), "no_movie")
-        .when(F.size("fields") != 3, "field_count")
+        .when(F.col("field_count") != 3, "field_count")
         .when(F.isnull("customer_id") | F.isnull("rating"), "bad_number")
         .when(~is_star_value(F.col("rating")), "out_of_range")
         .when(parse_date(F.col("rating_date")).isNull(), "bad_date")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.operators.joins import join_lookup, join_many, measured_bytes, repeated_lookup
-from ratingsflow.operators.ordering import carry_forward, with_position, with_total_before
+from ratingsflow.operators.ordering import carry_forward, with_chunks, with_position, with_total_before
+from ratingsflow.sources.rating_log import parse_rating_blocks
 from tests.comparison import assert_rows, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -94,6 +95,16 @@ def test_positions_and_running_totals_cross_partitions(spark, configured):
     assert_rows(totalled.drop("weight"), list(zip(descending, accumulate((row % 7 for row in descending), initial=0))))
 
 
+def test_a_log_with_widely_spaced_line_numbers_is_parsed_in_even_chunks(spark, configured):
+    text = "if(id % 1000 = 0, concat(id, ':'), concat(id, ',3,2005-01-01'))"
+    lines = spark.range(4_000).selectExpr("id * id * 1000000 AS line_no", "'one' AS file_name", f"{text} AS line_text")
+    assert all(50 < rows < 200 for _, rows in rows_of(with_chunks(lines, "line_no").groupBy("chunk").count()))
+    with configured(MANY_PARTITIONS):
+        ratings = parse_rating_blocks(lines).select("movie_id", "customer_id")
+        assert largest_partition_share(ratings) < 0.35
+    assert_rows(ratings, [(line // 1_000 * 1_000, line) for line in range(4_000) if line % 1_000])
+
+
 def test_values_carry_across_chunks_but_not_across_groups(spark):
     rows = [
         ("a", 1, False, None, None),

@@ -60,6 +60,17 @@ def test_multi_line_details_in_any_column_order_agree_with_a_csv_reader(spark, c
         assert_rows(read_details(spark, str(tmp_path / "details.csv"), ["title", "overview"]), expected)
 
 
+@pytest.mark.parametrize("later", ["plain", '"two\nlines; ""quoted"""'])
+def test_an_unclosed_quote_ends_at_its_own_line_and_is_reported(spark, configured, tmp_path, caplog, later):
+    sound = [f"movie {number};{later if number % 100 == 99 else 'plain'}" for number in range(500)]
+    (tmp_path / "details.csv").write_text("\n".join(["title;overview", 'broken;"never closed', *sound, 'last;"open']))
+    with configured(TINY_SPLITS):
+        details = read_details(spark, str(tmp_path / "details.csv"), ["title", "overview"])
+    expected = [(number, *fields) for number, fields in enumerate(csv.reader(sound, delimiter=";"), start=3)]
+    assert_rows(details, [(2, "broken", '"never closed'), *expected, (503, "last", '"open')])
+    assert "2 records" in caplog.text and "the first is record 2" in caplog.text
+
+
 def test_details_without_a_needed_column_are_refused(spark, tmp_path):
     (tmp_path / "details.csv").write_text("title;genres\nA;Drama\n")
     with pytest.raises(ValueError, match="lacks the columns .*overview"):
@@ -89,6 +100,19 @@ def test_a_catalogue_from_another_tool_is_read_leniently(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_catalogue_columns_are_found_by_name_under_either_line_end(spark, tmp_path, line_end):
+    names = ["note", *column_names(CATALOG)[:2:-1], "release_year", "movie_id", "title"]
+    rows = [(1, "plain", "a\rb\r\nc\nd"), (2, "ends in a return\r", None), (3, None, 'say "x"\r')]
+    with open(tmp_path / "catalog.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, names, lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows(dict(zip(["movie_id", "title", "overview"], row)) for row in rows)
+    catalog = read_catalog(spark, str(tmp_path / "catalog.csv"))
+    assert catalog.columns == column_names(CATALOG)
+    assert_rows(catalog.select("movie_id", "title", "overview"), rows)
+
+
 def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
     path = str(tmp_path / "a table")
     storage.write_table(spark.range(3), path)
