@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsflow.functions.dates import parse_date
-from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import dedupe_first
-from ratingsflow.runtime import materialize
 
 CURRENT_RATINGS_SCHEMA = (
     "customer_id bigint, movie_id bigint, rating_date date, rated_at timestamp_ntz, event_id bigint, rating int"
 )
 
-_PAIR = ["customer_id", "movie_id"]
+RATING_KEY = ["customer_id", "movie_id"]
 # The greatest wins and null is least: an undated rating loses to any day, and a stored one to that day's event.
 _PRECEDENCE = ["rating_date", "rated_at", "event_id", "rating"]
 
@@ -26,7 +24,7 @@ _PRECEDENCE = ["rating_date", "rated_at", "event_id", "rating"]
 def history_candidates(ratings: DataFrame) -> DataFrame:
     """The rating history in the form that ``current_ratings`` takes."""
     return ratings.select(
-        *_PAIR,
+        *RATING_KEY,
         parse_date(F.col("rating_date")).alias("rating_date"),
         F.lit(None).cast("timestamp_ntz").alias("rated_at"),
         F.lit(None).cast("bigint").alias("event_id"),
@@ -36,21 +34,13 @@ def history_candidates(ratings: DataFrame) -> DataFrame:
 
 def event_candidates(events: DataFrame) -> DataFrame:
     """Valid events in the form that ``current_ratings`` takes."""
-    return events.withColumn("rating_date", F.to_date("rated_at")).select(*_PAIR, *_PRECEDENCE)
+    return events.withColumn("rating_date", F.to_date("rated_at")).select(*RATING_KEY, *_PRECEDENCE)
 
 
 def current_ratings(candidates: DataFrame) -> DataFrame:
     """The latest rating of each customer and movie."""
-    return candidates.groupBy(*_PAIR).agg(F.max(F.struct(*_PRECEDENCE)).alias("latest")).select(*_PAIR, "latest.*")
-
-
-def merge_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply valid events to ``current_ratings``. Only the rows that an event touches are regrouped."""
-    candidates = materialize(current_ratings(event_candidates(events)))
-    touched, untouched = (
-        join_lookup(current, candidates.select(*_PAIR), _PAIR, how, rescan=True) for how in ("left_semi", "left_anti")
-    )
-    return untouched.unionByName(current_ratings(touched.unionByName(candidates)))
+    latest = candidates.groupBy(*RATING_KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"))
+    return latest.select(*RATING_KEY, "latest.*")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -10,24 +10,34 @@ from ratingsflow.operators import upserts
 from ratingsflow.operators.catalog import RATING_COLUMNS, YearBins, calendar_features, combine_ratings, prepare_catalog
 from ratingsflow.operators.events import valid_events
 from ratingsflow.operators.joins import join_lookup
-from ratingsflow.runtime import in_parallel, materialize
+from ratingsflow.runtime import in_parallel, materialize, stage
 from ratingsflow.sources import filesystem, storage, tables
+from ratingsflow.sources.buckets import Buckets
 
 # Stored beside a refreshed combined table: its catalogue, the events applied, and ratings still without a movie.
 _CATALOG, _APPLIED, _WAITING = _REFRESH_STATE = "catalog", "applied_events", "waiting_ratings"
 
 
 def upsert_ratings(history: DataFrame, feed: DataFrame, table_path: str) -> DataFrame:
-    """Merge the feed into the table of current ratings, which starts from ``history`` on the first run."""
-    spark, events = feed.sparkSession, valid_events(feed)
-    if storage.current_version(spark, table_path):
-        merged = upserts.merge_ratings(storage.read_table(spark, table_path, upserts.CURRENT_RATINGS_SCHEMA), events)
-    else:
-        merged = upserts.current_ratings(
-            upserts.history_candidates(history).unionByName(upserts.event_candidates(events))
-        )
+    """Merge the feed into the stored table of current ratings, which is first made from ``history`` if there is none.
+
+    Only the buckets that an event falls into are read and rewritten.
+    """
+    spark, schema = feed.sparkSession, upserts.CURRENT_RATINGS_SCHEMA
+
+    def store(candidates: DataFrame, buckets: Buckets, carried: list[str]) -> None:
+        with storage.new_version(spark, table_path, carried) as version:
+            buckets.write(upserts.current_ratings(candidates), f"{version}/{storage.ROWS}")
+
+    if not storage.current_version(spark, table_path):
+        store(upserts.history_candidates(history), Buckets.for_rows(history, upserts.RATING_KEY), [])
+    folders = storage.pieces(spark, storage.require_version(spark, table_path))
+    buckets = Buckets.of_folders(folders, upserts.RATING_KEY)
+    events = stage(upserts.event_candidates(valid_events(feed)))
+    touched = buckets.holding(events, folders)
+    store(storage.read_pieces(spark, touched, schema).unionByName(events), buckets, sorted({*folders} - {*touched}))
     origin = F.when(F.isnull("event_id"), "history").otherwise("feed").alias("origin")
-    return storage.write_table(merged, table_path).select("customer_id", "movie_id", "rating", "rating_date", origin)
+    return storage.read_table(spark, table_path, schema).select(*upserts.RATING_KEY, "rating", "rating_date", origin)
 
 
 def upsert_catalog(catalog: DataFrame, updates: DataFrame, table_path: str) -> DataFrame:
@@ -42,12 +52,11 @@ def refresh_combined_table(
 ) -> DataFrame:
     """Apply new events and catalogue changes to the combined table that was built from ``ratings`` and ``catalog``.
 
-    Rows of unchanged movies are carried over without a join to the catalogue. A rating whose movie is unknown waits
-    until an update brings it. Release periods keep their original edges, so fitted models stay valid.
+    New ratings go into new files, and only the files that hold a changed movie are rewritten. A rating whose movie is
+    unknown waits until an update brings it. Release periods keep their original edges, so fitted models stay valid.
     """
     spark = feed.sparkSession
     version = storage.require_version(spark, combined_path)
-    rows = storage.read_table(spark, f"{version}/{storage.ROWS}", tables.COMBINED)
     if filesystem.glob(spark, version, _APPLIED):
         current, applied, waiting = (spark.read.parquet(f"{version}/{part}") for part in _REFRESH_STATE)
     else:
@@ -59,6 +68,9 @@ def refresh_combined_table(
     merged, fresh = in_parallel(spark, materialize, [upserts.merge_catalog(current, updates), fresh])
     prepared = prepare_catalog(merged, YearBins.fit(catalog))
     changed = materialize(prepared.join(updates.select("movie_id").distinct(), "movie_id", "left_semi"))
+    files = storage.pieces(spark, version)
+    stale = _files_holding(changed, files)
+    rows = storage.read_pieces(spark, stale, tables.COMBINED)
     arrivals = fresh.withColumns(calendar_columns(F.to_date("rated_at"))).select(*RATING_COLUMNS).unionByName(waiting)
     refreshed = (
         join_lookup(rows, changed.select("movie_id"), "movie_id", "left_anti", rescan=True)
@@ -71,4 +83,13 @@ def refresh_combined_table(
         _APPLIED: applied.unionByName(fresh.select("event_id")),
         _WAITING: join_lookup(arrivals, merged.select("movie_id"), "movie_id", "left_anti"),
     }
-    return storage.write_tables(outputs, combined_path)[storage.ROWS]
+    storage.write_tables(outputs, combined_path, carried=sorted({*files} - {*stale}))
+    return storage.read_table(spark, combined_path, tables.COMBINED)
+
+
+def _files_holding(movies: DataFrame, files: list[str]) -> list[str]:
+    """The files with a row of one of the movies, from a scan of the id column alone."""
+    ids = storage.read_pieces(movies.sparkSession, files, "movie_id bigint").select("movie_id", "_metadata.file_name")
+    found = join_lookup(ids, movies.select("movie_id"), "movie_id", "left_semi", rescan=True)
+    names = {name for (name,) in found.select("file_name").distinct().collect()}
+    return [file for file in files if file.rpartition("/")[2] in names]

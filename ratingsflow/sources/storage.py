@@ -3,21 +3,23 @@
 Overwriting a folder deletes the old data before the new data exists, so a stop in between leaves nothing
 usable. Here each write goes to a new version folder, ``<path>/v000001-<id>/<part>``, that counts only once
 it is marked complete. Readers take the newest complete version. A job can therefore read a table while it
-replaces it, and several related tables change together.
+replaces it, and several related tables change together. A version may carry over pieces of earlier ones by naming
+them, so a small change rewrites little.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsflow.runtime import in_parallel
+from ratingsflow.runtime import in_parallel, small_frame
 from ratingsflow.sources import filesystem
 
 ROWS = "rows"
+_CARRIED = "_CARRIED"
 
 # With the default of 1 MB, texts that repeat on every rating of a movie soon fall back to plain encoding.
 _PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 << 20}
@@ -42,17 +44,31 @@ def require_version(spark: SparkSession, path: str) -> str:
 
 
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
-    """Version folders older than the current one. Removing them is left to the owner's retention policy."""
-    current = current_version(spark, path) or ""
-    return [folder for name in _version_names(spark, path) if (folder := f"{path}/{name}") < current]
+    """Older version folders that the current one does not need. Removing them is left to a retention policy."""
+    current = current_version(spark, path)
+    needed = {piece.rsplit("/", 2)[0] for piece in pieces(spark, current)} if current else set()
+    folders = (f"{path}/{name}" for name in _version_names(spark, path))
+    return [folder for folder in folders if folder < (current or "") and folder not in needed]
+
+
+def pieces(spark: SparkSession, version: str) -> list[str]:
+    """The files or bucket folders that hold a version's rows, carried ones included."""
+    own = [f"{version}/{ROWS}/{found.split('/')[-1]}" for found in filesystem.glob(spark, version, f"{ROWS}/[!_.]*")]
+    carried = filesystem.read_lines(spark, f"{version}/{_CARRIED}")
+    return own + [f"{version.rpartition('/')[0]}/{piece}" for piece in carried]
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write into, which replaces the current version if the block ends without an error."""
+def new_version(spark: SparkSession, path: str, carried: Sequence[str] = ()) -> Iterator[str]:
+    """A folder to write into, which replaces the current version if the block ends without an error.
+
+    The ``carried`` pieces of the current version stay part of the rows, where they are.
+    """
     number = max((int(name[1:7]) for name in _version_names(spark, path)), default=0) + 1
     folder = f"{path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
     yield folder
+    if carried:
+        filesystem.write_lines(spark, f"{folder}/{_CARRIED}", ["/".join(piece.split("/")[-3:]) for piece in carried])
     filesystem.mark_complete(spark, folder)
 
 
@@ -62,10 +78,10 @@ def write_part(frame: DataFrame, version: str, part: str = ROWS) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{version}/{part}")
 
 
-def write_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Replace what is stored at ``path`` by these named tables, and return them as stored."""
+def write_tables(tables: Mapping[str, DataFrame], path: str, carried: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Replace what is stored at ``path``, but for the ``carried`` pieces, and return these named tables as stored."""
     spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, path) as version:
+    with new_version(spark, path, carried) as version:
         stored = in_parallel(spark, lambda name: write_part(tables[name], version, name), tables)
     return dict(zip(tables, stored))
 
@@ -82,8 +98,16 @@ def resolve(spark: SparkSession, path: str, part: str = ROWS) -> str:
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, part: str = ROWS) -> DataFrame:
     """A table written by this module, or any plain Parquet file or folder."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(resolve(spark, path, part))
+    location = resolve(spark, path, part)
+    if part == ROWS and location != path:
+        return read_pieces(spark, pieces(spark, location.rpartition("/")[0]), schema)
+    return read_pieces(spark, [location], schema)
+
+
+def read_pieces(spark: SparkSession, locations: Sequence[str], schema: str | None) -> DataFrame:
+    if schema is None:
+        return spark.read.parquet(*locations)
+    return spark.read.schema(schema).parquet(*locations) if locations else small_frame(spark, [], schema)
 
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

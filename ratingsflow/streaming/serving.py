@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from ratingsflow.operators.content.requests import reply_to_requests
 from ratingsflow.operators.events import ACCEPTED, event_status
 from ratingsflow.operators.history import of_customers, rated_pairs
 from ratingsflow.operators.ordering import dedupe_first
-from ratingsflow.runtime import materialize
+from ratingsflow.runtime import materialize, scratch_path
+from ratingsflow.sources import storage
+from ratingsflow.sources.buckets import Buckets
 from ratingsflow.streaming.running import RunningJob, Sink
 from ratingsflow.streaming.tables import declare_table
 
+_PAIRS = "customer_id bigint, movie_id bigint"
 _LISTS = "customer_id bigint, batch_id bigint, entries array<struct<rank: int, movie_id: bigint, score: double>>"
 _REPLIES = "request_id bigint, basis string, movie_ids array<bigint>"
 
@@ -24,11 +29,20 @@ def _newest_lists(lists: DataFrame) -> DataFrame:
     return dedupe_first(lists, ["customer_id"], [F.desc("batch_id")])
 
 
-_live_ratings = declare_table("rated", "customer_id bigint, movie_id bigint")
+_live_ratings = declare_table("rated", _PAIRS)
 _lists = declare_table("lists", _LISTS, _newest_lists)
 _replies = declare_table("replies", _REPLIES)
 
 
+def _bucketed(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store the history by customer once; the function then reads only the buckets of the customers in a batch."""
+    spark, folder = history.sparkSession, scratch_path(history.sparkSession, "histories")
+    buckets = Buckets.for_rows(history, ["customer_id"])
+    buckets.write(rated_pairs(history), f"{folder}/{storage.ROWS}")
+    folders = storage.pieces(spark, folder)
+    return lambda customers: storage.read_pieces(spark, buckets.holding(customers, folders), _PAIRS)
+
+
 def refresh_recommendations(
     feed: DataFrame, model: ContentModel, history: DataFrame, sink: Sink, top_n: int = 10
 ) -> RunningJob:
@@ -39,10 +53,11 @@ def refresh_recommendations(
     """
     spark = feed.sparkSession
     live, lists = _live_ratings(spark, sink.folder), _lists(spark, sink.folder)
+    history_of = _bucketed(keep_catalog_ratings(history, model.movies))
 
     def new_lists(rated: DataFrame, batch_id: int) -> DataFrame:
         touched = materialize(rated.select("customer_id").distinct())
-        everything = live.read(batch_id + 1).unionByName(history.select("customer_id", "movie_id"))
+        everything = live.read(batch_id + 1).unionByName(history_of(touched))
         found = (
             recommend_by_content(model, of_customers(everything, touched), top_n)
             .groupBy("customer_id")
@@ -67,7 +82,8 @@ def read_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def serve_requests(requests: DataFrame, model: ContentModel, history: DataFrame, sink: Sink) -> RunningJob:
     """Append exactly one reply for every request: by its title, else by its customer, else an empty one."""
     replies = _replies(requests.sparkSession, sink.folder)
-    return sink.update(requests, replies, lambda batch: reply_to_requests(model, history, batch), read_replies)
+    history_of = _bucketed(keep_catalog_ratings(history, model.movies))
+    return sink.update(requests, replies, lambda rows: reply_to_requests(model, history_of(rows), rows), read_replies)
 
 
 def read_replies(spark: SparkSession, folder: str) -> DataFrame:

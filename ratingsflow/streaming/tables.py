@@ -46,6 +46,12 @@ class StreamTable:
         """The table as it is now, or as it was before a batch; the latter is what a replayed batch must see."""
         return self._fold(self._cover(0, float("inf") if before_batch is None else before_batch))
 
+    def superseded(self, before_batch: int) -> list[str]:
+        """Folders that were folded before a batch; they may be removed once no reader or replay is older than it."""
+        names = filesystem.complete_folders(self.spark, self.path, "batches-*")
+        earlier = {f"{self.path}/{name}" for name in names if int(name.split("-")[2]) <= before_batch}
+        return sorted(earlier - set(self._cover(0, before_batch)))
+
     def _write(self, rows: DataFrame, start: int, stop: int) -> None:
         folder = f"{self.path}/batches-{start}-{stop}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder)

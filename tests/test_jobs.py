@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratingsflow import cli
 from ratingsflow.operators.content.similarity import with_neighbours
+from ratingsflow.operators.events import valid_events
 from ratingsflow.plans import maintenance, preparation, training
-from ratingsflow.queries import catalog_sql, content, preparation_sql, ratings_sql
+from ratingsflow.queries import catalog_sql, content, content_sql, preparation_sql, ratings_sql
 from ratingsflow.sources import filesystem, model_store, storage
 from ratingsflow.sources.delivery import RawFiles, RawTables
 from ratingsflow.sources.details import CATALOG_FIELDS
@@ -102,6 +103,16 @@ def test_rating_merges_in_any_order_and_repeated_give_one_result(spark, odd_tabl
     assert_matches_sql(merged, preparation_sql.CURRENT_RATINGS, odd_tables)
 
 
+def test_one_event_rewrites_one_bucket(spark, small_tables, tmp_path):
+    history, feed, path = load(spark, small_tables, "ratings"), load(spark, small_tables, "rating_feed"), str(tmp_path)
+    stored = maintenance.upsert_ratings(history, feed.limit(0), path)
+    event = valid_events(feed).limit(1).withColumn("customer_id", F.lit(2**60))
+    merged = maintenance.upsert_ratings(history, event, path)
+    assert merged.count() == stored.count() + 1
+    assert len(stored.inputFiles()) == 8 and len({*stored.inputFiles()} - {*merged.inputFiles()}) == 1
+    assert [Path(folder).name[:7] for folder in storage.superseded_versions(spark, path)] == ["v000002"]
+
+
 def test_catalog_merges_survive_a_stop_and_a_repeat(spark, odd_tables, tmp_path, monkeypatch):
     movies, updates, path = load(spark, odd_tables, "movies"), load(
         spark, odd_tables, "movie_updates"
@@ -120,8 +131,9 @@ def test_ratings_wait_for_their_movie_across_refreshes(spark, odd_tables, tmp_pa
     ratings, movies, feed, updates = (
         load(spark, odd_tables, name) for name in ("ratings", "movies", "rating_feed", "movie_updates")
     )
-    preparation.build_combined_table(ratings, movies, str(tmp_path))
-    maintenance.refresh_combined_table(ratings, movies, feed, updates.limit(0), str(tmp_path))
+    built = preparation.build_combined_table(ratings, movies, str(tmp_path))
+    appended = maintenance.refresh_combined_table(ratings, movies, feed, updates.limit(0), str(tmp_path))
+    assert {*built.inputFiles()} < {*appended.inputFiles()}
     for events in (feed.limit(0), feed):
         refreshed = maintenance.refresh_combined_table(ratings, movies, events, updates, str(tmp_path))
         assert_matches_sql(refreshed, preparation_sql.REFRESHED_COMBINED_TABLE, odd_tables)
@@ -151,10 +163,13 @@ def test_from_raw_files_to_recommendations_with_a_stop_in_between(
     assert_matches_sql(combined, preparation_sql.COMBINED_FROM_RAW, small_tables)
     factors = model_store.load_factor_model(spark, f"{work}/factor_model")
     lists = storage.read_table(spark, f"{work}/recommendations")
-    expected_rows = [
-        ("als", 5 * factors.customers.count()), ("content", 5 * combined.select("movie_id").distinct().count())
-    ]
-    assert_rows(lists.groupBy("model").count(), expected_rows)
+    by_customer = lists.where("model = 'als'").join(combined.groupBy("movie_id").avg("rating"), "movie_id").toPandas()
+    assert len(by_customer) == 5 * factors.customers.count()
+    assert by_customer["avg(rating)"].mean() >= combined.agg(F.avg("rating")).first()[0] + 0.15
+    connection = duck(small_tables)
+    connection.register("rated_movies", combined.toArrow())
+    neighbours = connection.sql(f"SELECT * EXCLUDE (similar_title) FROM ({content_sql.TRAINED_NEIGHBOURS})").fetchall()
+    assert_rows(lists.where("model = 'content'").drop("model"), neighbours)
 
     monkeypatch.setattr(training, "tune_als", lambda *_, **__: pytest.fail("trained again"))
     saved = ["--load-saved", "--model", f"{work}/factor_model", "--lists", f"{work}/lists"]

@@ -1,6 +1,7 @@
 """Streams over several batches, out of order, with a restart that replays a batch."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from ratingsflow.operators.collaborative.model import AlsSettings, FactorModel
 from ratingsflow.operators.content.model import ContentModel
 from ratingsflow.queries import content, preparation_sql, streams_sql
 from ratingsflow.queries.fragments_sql import VALID_EVENTS
+from ratingsflow.runtime import shared_folder
 from ratingsflow.sources.tables import RATING_FEED, SCHEMAS, load, table_path
 from ratingsflow.streaming import ingest, serving, statistics
 from ratingsflow.streaming.running import Sink, read_stream
@@ -134,6 +136,21 @@ def test_a_list_disappears_once_the_customer_has_seen_everything(spark, odd_tabl
         assert_rows(job.result().drop("score"), expected)
 
 
+def test_scratch_space_does_not_grow_with_the_batches(spark, small_tables, tmp_path, monkeypatch):
+    model, history = content.fitted_model(spark, small_tables), load(spark, small_tables, "ratings")
+    load(spark, small_tables, "rec_requests").repartition(3).write.parquet(str(tmp_path / "inbox"))
+    folders, commit = [], StreamTable.commit
+
+    def count_and_commit(*arguments):
+        folders.append(sum(found.is_dir() for found in Path(urlparse(shared_folder(spark)).path).rglob("*")))
+        commit(*arguments)
+
+    monkeypatch.setattr(StreamTable, "commit", count_and_commit)
+    requests = read_stream(spark, str(tmp_path / "inbox"), SCHEMAS["rec_requests"], files_per_batch=1)
+    serving.serve_requests(requests, model, history, Sink(str(tmp_path / "sink"))).result()
+    assert len(folders) == 3 and folders[1] == folders[2]
+
+
 def test_a_missing_input_fails_instead_of_looking_empty(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_stream(spark, str(tmp_path / "typo"), RATING_FEED)
@@ -148,3 +165,4 @@ def test_folding_old_batches_keeps_every_state_readable(spark, tmp_path):
         table.commit(batch_id, lambda: spark.range(1).select(F.lit(10**batch_id).cast("bigint").alias("total")))
     assert [table.read(before).first().total for before in (1, 3, None)] == [1, 111, 11_111]
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    assert len(table.superseded(5)) == 6
