@@ -19,10 +19,9 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
-def activity_levels(ratings: DataFrame) -> DataFrame:
-    """``level, customers``: how many customers have given exactly ``level`` ratings."""
-    per_customer = ratings.groupBy("customer_id").agg(F.count("*").alias("level"))
-    return per_customer.groupBy("level").agg(F.count("*").alias("customers"))
+def activity_levels(customer_totals: DataFrame) -> DataFrame:
+    """``level, customers``: how many customers have exactly ``level`` as their ``rating_count``."""
+    return customer_totals.groupBy(F.col("rating_count").alias("level")).agg(F.count("*").alias("customers"))
 
 
 def _overall(aggregate: Column) -> Column:

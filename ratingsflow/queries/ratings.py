@@ -15,7 +15,7 @@ def _movie_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _activity_levels(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.activity_levels(load(spark, folder, "ratings"))
+    return activity.activity_levels(rating_stats.star_totals(load(spark, folder, "ratings"), ["customer_id"]))
 
 
 def rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,8 @@ def rating_summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_pivot_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Star counts side by side for each year, month, weekday and day type."""
-    return rating_stats.rating_pivot(rating_stats.rating_counts_by_period(load(spark, folder, "ratings")))
+    daily = rating_stats.daily_counts(load(spark, folder, "ratings"))
+    return rating_stats.rating_pivot(rating_stats.rating_counts_by_period(daily))
 
 
 def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
