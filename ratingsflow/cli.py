@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import math
 import pkgutil
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -15,8 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsflow.operators import classifier, imputation
+from ratingsflow.operators.content.features import FEATURE_GROUPS
 from ratingsflow.operators.content.personal import recommend_by_content
-from ratingsflow.operators.content.requests import answer_title_requests
+from ratingsflow.operators.content.requests import answer_customer_requests, answer_title_requests
 from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.operators.sampling import SEED, TRAIN_SHARE
 from ratingsflow.plans import maintenance, preparation, reports, training
@@ -30,6 +32,14 @@ from ratingsflow.streaming.running import RunningJob, Sink, read_stream
 
 _PREDICTORS = {"classifier": classifier.classifier_predictor, "centroid": imputation.centroid_predictor}
 
+
+def _weight(text: str) -> tuple[str, float]:
+    group, _, value = text.partition("=")
+    if group not in FEATURE_GROUPS or not math.isfinite(float(value)):
+        raise argparse.ArgumentTypeError(f"expected a finite weight for one of {', '.join(FEATURE_GROUPS)}")
+    return group, float(value)
+
+
 OPTIONS: dict[str, dict] = {
     "raw": {"required": True, "help": "folder of the raw delivery"},
     "landed": {"action": "store_true", "help": "the delivery is Parquet tables of lines, not the original files"},
@@ -48,6 +58,8 @@ OPTIONS: dict[str, dict] = {
     "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME", "help": "see list-queries"},
     "tables": {"required": True, "help": "folder that holds each input table as <name>.parquet"},
     "title": {"required": True, "help": "exact title of a movie"},
+    "customer": {"required": True, "type": int, "help": "id of a customer"},
+    "weights": {"required": True, "nargs": "+", "type": _weight, "metavar": "GROUP=WEIGHT", "help": "new weights"},
     "lists": {"help": "store the full lists here, besides showing a sample"},
     "stop-words": {"help": "Parquet table with a column 'word'; Spark's English list if left out"},
     "method": {"choices": list(_PREDICTORS), "default": "classifier", "help": "how genres are predicted"},
@@ -218,6 +230,22 @@ def recommend(run: Run) -> None:
     storage.write_table(titled_recommendations(lists, model.movies), run.args.output)
 
 
+@command("model ratings customer top")
+def recommend_to(run: Run) -> None:
+    """Show one customer's unseen movies that are most like those they have rated."""
+    schema = "request_id bigint, customer_id bigint, top_n int"
+    request = small_frame(run.spark, [(1, run.args.customer, run.args.top)], schema)
+    model = model_store.load_content_model(run.spark, run.args.model)
+    answers = answer_customer_requests(model, run.ratings(), request)
+    answers.drop("request_id").orderBy("rank").show(run.args.top, truncate=False)
+
+
+@command("model weights")
+def reweight(run: Run) -> None:
+    """Change weights of the saved content model and bring its neighbour lists up to date."""
+    training.reweight_saved_model(run.spark, run.args.model, dict(run.args.weights))
+
+
 @command("model updates")
 def add_movies(run: Run) -> None:
     """Add new movies to the saved content model without fitting again."""

@@ -3,6 +3,8 @@
 import pytest
 
 from ratingsflow import cli
+from ratingsflow.operators.content.model import DEFAULT_WEIGHTS
+from ratingsflow.operators.content.similarity import with_neighbours
 from ratingsflow.queries import catalog_sql, content, content_sql, preparation_sql, streams_sql
 from ratingsflow.sources import model_store
 from ratingsflow.sources.catalog_csv import read_catalog
@@ -51,6 +53,19 @@ def test_command_stores_the_right_table(spark, small_tables, locations, tmp_path
     assert_matches_sql(read(spark, str(tmp_path)), sql, small_tables)
 
 
+def test_one_customer_is_served_from_a_reweighted_model(spark, small_tables, locations, tmp_path, capsys):
+    model_store.save_content_model(with_neighbours(content.fitted_model(spark, small_tables), 1), str(tmp_path))
+    cli.main(["reweight", f"--model={tmp_path}", "--weights", "genre=50", "year=0"])
+    saved = model_store.load_content_model(spark, str(tmp_path))
+    assert saved.weights == {**DEFAULT_WEIGHTS, "genre": 50, "year": 0}
+    assert max(row.score for row in saved.neighbours.collect()) > 50
+
+    customer = read_table(spark, locations["ratings"]).join(saved.movies, "movie_id").first().customer_id
+    inputs = [f"--model={tmp_path}", f"--ratings={locations['ratings']}"]
+    cli.main(["recommend-to", *inputs, f"--customer={customer}", "--top=3"])
+    assert capsys.readouterr().out.count(f"|{customer}") == 3
+
+
 def test_every_query_says_what_it_answers(capsys):
     cli.main(["list-queries"])
     lines = capsys.readouterr().out.splitlines()
