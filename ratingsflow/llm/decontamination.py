@@ -137,7 +137,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
                 items, width = np.flatnonzero(lengths == length), min(length, _SHINGLE_WORDS)
                 counts = sizes[items] - length + 1
                 places = ranges(words.bounds[items], counts)[:, None] + np.arange(length)
-                shingles, numbers = _shingles(hashes, width)[places[:, : length - width + 1]], np.arange(len(places) + 1)
+                shingles = _shingles(hashes, width)[places[:, : length - width + 1]]
+                numbers = np.arange(len(places) + 1)
                 yield pa.record_batch(
                     {
                         "item_id": rows["item_id"].take(np.repeat(items, counts)),

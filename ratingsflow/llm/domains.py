@@ -49,7 +49,7 @@ class DomainClassifier:
         counts = stage(counts.orderBy(F.desc("total"), "term").limit(vocabulary))
         smoothed = [F.col("counts")[place] + _SMOOTHING for place in range(len(sizes))]
         totals = counts.agg(*map(F.sum, smoothed)).first()
-        logs = [F.ln(count / (total or 1)).alias(f"log_{at}") for at, (count, total) in enumerate(zip(smoothed, totals))]
+        logs = [F.ln(smoothed[at] / (total or 1)).alias(f"log_{at}") for at, total in enumerate(totals)]
         return cls(list(sizes), [math.log(size) for size in sizes.values()], counts.select("term", *logs))
 
     def memberships(self, docs: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def near_duplicate_vectors(
     vector, block = F.col("embedding"), F.lit(0) if label is None else F.col(label)
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = block.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), block.alias("block"), F.when(usable, vector).alias("vector"))
+    columns = F.col("vec_id").cast("bigint"), block.alias("block"), F.when(usable, vector).alias("vector")
+    rows = embeddings.select(*columns)
     rows = rows.withColumns({name: F.xxhash64(F.lit(name), "block", "vector") for name in _DIGEST})
 
     copies = rows.where(F.col("vector").isNotNull()).groupBy(*_DIGEST, "block", "vector")
@@ -66,7 +67,8 @@ def near_duplicate_vectors(
 
     links = found.where(F.col("parent").isNotNull()).select(F.col("node").alias("left"), F.col("parent").alias("right"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_group_leaders(classes.select(*_DIGEST, "node", "copies", "leader"), links).join(degrees, "node", "left")
+    led = with_group_leaders(classes.select(*_DIGEST, "node", "copies", "leader"), links)
+    groups = led.join(degrees, "node", "left")
     component = F.coalesce("leader", "vec_id")
     return join_skewed(stage(rows.select("vec_id", *_DIGEST)), groups, _DIGEST, "left").select(
         "vec_id",
@@ -128,7 +130,8 @@ def _compare(members: pa.Table, probes: pa.Table, quantizer: ProductQuantizer, m
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     linked = candidates[np.ix_(rows, columns)] & (_unit(members["vector"])[rows] @ queries[columns].T >= min_cosine)
     ours, theirs = members["node"].to_numpy()[rows], probes["node"].to_numpy()[columns]
-    counts = np.concatenate([linked @ probes["copies"].to_numpy()[columns], members["copies"].to_numpy()[rows] @ linked])
+    our_copies, their_copies = members["copies"].to_numpy()[rows], probes["copies"].to_numpy()[columns]
+    counts = np.concatenate([linked @ their_copies, our_copies @ linked])
     degrees = pa.table({"node": np.concatenate([ours, theirs]), "links": counts}).filter(counts > 0)
     row, column = np.nonzero(linked)
     forest = pa.table(spanning_links(ours[row], theirs[column]), ["node", "parent"])

@@ -35,6 +35,8 @@ _PENALTY = 0.02
 # The bytes of text that are labelled at once, times the number of languages.
 _CHUNK_BUDGET = 12 << 20
 
+_TAGGED = "doc_id bigint, lang string, score double, segments array<struct<lang string, start bigint, end bigint>>"
+
 
 @dataclass(frozen=True)
 class LanguageTagger:
@@ -84,8 +86,7 @@ class LanguageTagger:
                 )
 
         valid = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-        segments = "segments array<struct<lang string, start bigint, end bigint>>"
-        return text_bytes(valid).drop("text_hash").mapInArrow(tag, f"doc_id bigint, lang string, score double, {segments}")
+        return text_bytes(valid).drop("text_hash").mapInArrow(tag, _TAGGED)
 
     def posteriors(self, texts: list[bytes]) -> tuple[Words, np.ndarray]:
         """The words that have a letter, and each one's probability of each language given its whole text."""
@@ -190,4 +191,5 @@ def _segments(words: Words, labels: np.ndarray, names: pa.Array) -> pa.Array:
     firsts, lasts = edges[:-1], edges[1:] - 1
     origins = words.origins[owners[firsts]]
     start, end = words.starts[firsts] - origins, words.ends[lasts] - origins
-    return as_lists(as_structs(lang=names.take(labels[firsts]), start=start, end=end), firsts.searchsorted(words.bounds))
+    segments = as_structs(lang=names.take(labels[firsts]), start=start, end=end)
+    return as_lists(segments, firsts.searchsorted(words.bounds))

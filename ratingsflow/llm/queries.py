@@ -89,7 +89,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main language, by a tagger that learns from two thirds of the corpus."""
     docs, held_out = load(spark, sf_dir, "documents"), in_fold(3, 1)
     tagged = LanguageTagger.fit(docs.where(~held_out)).tag(docs).withColumnRenamed("lang", "lang_pred")
-    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", _count("segments").alias("n_segments"))
+    segments = _count("segments").alias("n_segments")
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments)
 
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,12 +33,14 @@ def toxicity_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Trained on three quarters of the labels; the rest stay free to measure it."""
-    return ToxicityModel.fit(load(spark, folder, "documents"), load(spark, folder, "labels").where(~toxicity_held_out()))
+    training_labels = load(spark, folder, "labels").where(~toxicity_held_out())
+    return ToxicityModel.fit(load(spark, folder, "documents"), training_labels)
 
 
 def domain_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """A labelled document's domain is its language if its quality is good, and ``low_quality`` if it is poor."""
-    judged = docs.select("doc_id", "lang").join(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+    qualities = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    judged = docs.select("doc_id", "lang").join(qualities, "doc_id")
     domain = F.when(F.col("quality") > 0, F.col("lang")).when(F.col("quality") == 0, LOW_QUALITY)
     return DomainClassifier.fit(docs, judged.select("doc_id", domain.alias("domain")))
 

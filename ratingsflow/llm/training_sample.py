@@ -17,7 +17,7 @@ MOST_LABELS = 256
 
 @dataclass(frozen=True)
 class Sample:
-    """``classes[i]`` is the place in ``labels`` of text ``i``; ``totals`` counts each label's distinct texts overall."""
+    """``classes[i]`` is the place in ``labels`` of text ``i``; ``totals`` counts all distinct texts of each label."""
 
     texts: list[bytes]
     classes: np.ndarray

@@ -36,16 +36,18 @@ def brute_force(rows):
         links += np.array(members)[np.argwhere(np.triu(vectors @ vectors.T >= 0.98, 1))].tolist()
     ids, degrees = [row[0] for row in rows], np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     leaders = smallest_reachable(range(len(rows)), ids, links)
-    return [(own, degree, leader, own is not None and own == leader) for own, degree, leader in zip(ids, degrees, leaders)]
+    return [(*row, row[0] is not None and row[0] == row[2]) for row in zip(ids, degrees, leaders)]
 
 
 @pytest.mark.parametrize("tile_rows", [1_024, 40])
 def test_groups_equal_brute_force(spark, tile_rows):
     vectors = np.vstack([clustered(0, 60, 5), 3 * clustered(1, 1, 200)]).tolist()
     rows = [(7 * number, vector, number % 2) for number, vector in enumerate(vectors)]
-    odd = [None, [], [0.0] * 48, [None] + vectors[0][1:], [math.nan] * 48, [math.inf] + vectors[0][1:], [1.0, 2.0], [1.0] * 99]
+    odd = [None, [], [0.0] * 48, [1.0, 2.0], [1.0] * 99]
+    odd += [[component, *vectors[0][1:]] for component in (None, math.nan, math.inf)]
     rows += [(10_000 + number, vector, 0) for number, vector in enumerate(odd * 2)]
-    rows += [rows[2], (-5, vectors[20], 0), (None, vectors[30], 0), (0, vectors[41], 1), (-1, vectors[0], None), (-2, vectors[0], None)]
+    rows += [rows[2], (-5, vectors[20], 0), (None, vectors[30], 0), (0, vectors[41], 1)]
+    rows += [(-1, vectors[0], None), (-2, vectors[0], None)]
     assert_rows(near_duplicate_vectors(table(spark, rows), label="topic", tile_rows=tile_rows), brute_force(rows))
 
 

@@ -26,6 +26,10 @@ def model():
     return start.with_weights(rng.normal(0, 0.6, len(start.weights)))
 
 
+def by_id(scored):
+    return scored.toPandas().set_index("doc_id").sort_index()
+
+
 def softmax(logits):
     return np.exp(logits) / np.exp(logits).sum()
 
@@ -62,7 +66,8 @@ def test_the_gradient_equals_finite_differences(model):
 def test_subwords_spell_the_words_again():
     encoder, texts = SubwordEncoder(read_ranks()), [(text or "").encode() for _, text in odd_rows(0)]
     words = Words.of(texts, NON_SPACE)
-    decoded = [encoder.encoding.decode_bytes(ids.tolist()) for ids in unpack(encoder.encode(words, words.vocabulary()).tolist())]
+    encoded = unpack(encoder.encode(words, words.vocabulary()).tolist())
+    decoded = [encoder.encoding.decode_bytes(ids.tolist()) for ids in encoded]
     assert decoded == [b"".join(b" " + word for word in text.lower().split()) for text in texts]
 
 
@@ -88,7 +93,7 @@ def test_the_model_learns_word_order_from_training_rows_alone(spark):
     rows = [(number, " ".join(rng.choices(sentences, k=40))) for number in range(200)]
     shuffled = (-1, " ".join(rng.sample(rows[0][1].split(), len(rows[0][1].split()))))
     scores, with_more = (
-        score_documents(corpus(spark, given, partitions), F.col("doc_id") <= 0).toPandas().set_index("doc_id").sort_index()
+        by_id(score_documents(corpus(spark, given, partitions), F.col("doc_id") <= 0))
         for given, partitions in (([*rows, shuffled], 2), ([*rows, shuffled, (-2, prose(1, 3_000))], 7))
     )
     assert scores.score[0] > 0.3 * scores.base_score[0]

@@ -14,7 +14,8 @@ from tests.llm.corpora import corpus, odd_rows
 LINES = [
     *(f"shared line {number}" for number in range(60)),
     *("123456789", "1234567890", "ééééééééé", "😀" * 10, "", "  "),
-    *("Mixed Case Line", " mixed case LINE\t\r", "Écrit à la MAIN", "écrit à la main", "Écrit à la main", " shared line 1"),
+    *("Mixed Case Line", " mixed case LINE\t\r", "\u00a0shared line 1"),
+    *("Écrit à la MAIN", "écrit à la main", "Écrit à la main"),
 ]
 
 
@@ -65,7 +66,8 @@ def test_a_run_is_merged_without_being_shuffled(spark, configured):
 
 
 def test_the_filter_keeps_rows_columns_and_null_texts(spark):
-    docs = corpus(spark, [(1, "a long first line"), (2, "short\na long first line"), (3, None), (4, "a long first line")])
+    line = "a long first line"
+    docs = corpus(spark, [(1, line), (2, f"short\n{line}"), (3, None), (4, line)])
     cleaned = drop_repeated_lines(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [(1, "a long first line"), (2, "short"), (3, None), (4, "")]

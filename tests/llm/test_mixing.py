@@ -59,10 +59,12 @@ def test_groups_without_a_weight_keep_their_share(docs, classifier):
 def test_the_mix_follows_the_plan_for_odd_rows_on_any_partitioning(spark, rows, classifier):
     rows, targets = rows[:300] + odd_rows(5_000), Targets({"code": 1, "web": 1}, {"big": 1, "small": 1})
     plan = mixing_plan(corpus(spark, rows, 2), classifier, targets).collect()
-    assert_rows([(row.doc_id, row.n_tokens) for row in plan], [(row[0], len((row[1] or "").encode().split())) for row in rows])
+    tokens = [(row[0], len((row[1] or "").encode().split())) for row in rows]
+    assert_rows([(row.doc_id, row.n_tokens) for row in plan], tokens)
     assert all(row.n_copies == 0 for row in plan if not row.n_tokens)
     mixed = mix_documents(corpus(spark, rows, 7), classifier, targets)
-    assert_rows(mixed.select("doc_id", "n_copies"), [(row.doc_id, "n_copies") for row in plan for _ in range(row.n_copies)])
+    drawn = [(row.doc_id, "n_copies") for row in plan for _ in range(row.n_copies)]
+    assert_rows(mixed.select("doc_id", "n_copies"), drawn)
 
 
 def test_no_labels_and_no_documents(spark, classifier):

@@ -22,7 +22,8 @@ def insulting(seed, words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 20 + n, 500) if n % 8 else insulting(n, 20 + n)) for n in range(400)]
-    labels = [(number, int(number % 8 == 0)) for number in range(400)] + [(0, 0), (1, None), (None, 1), (1_000, 0), (5_000, 1)]
+    odd_labels = [(0, 0), (1, None), (None, 1), (1_000, 0), (5_000, 1)]
+    labels = [(number, int(number % 8 == 0)) for number in range(400)] + odd_labels
     return ToxicityModel.fit(corpus(spark, rows + odd_rows(1_000)), spark.createDataFrame(labels, LABELS))
 
 

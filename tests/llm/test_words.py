@@ -15,7 +15,8 @@ TEXTS = st.lists(st.text("aAbé\x00 \n", max_size=60).map(str.encode), min_size=
 def test_words_are_split_like_a_regular_expression_and_hashed_apart(texts):
     words = Words.of(texts, NON_SPACE)
     spelled = words.strings(np.arange(len(words))).to_pylist()
-    assert [spelled[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == [re.findall(rb"\S+", t.lower()) for t in texts]
+    by_text = [spelled[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
+    assert by_text == [re.findall(rb"\S+", text.lower()) for text in texts]
     assert len(set(zip(spelled, words.hashes()))) == len(set(spelled)) == len(set(words.hashes()))
 
 
