@@ -1,10 +1,3 @@
 """Movie rating analytics and recommendation on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# Code that runs inside tasks travels with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

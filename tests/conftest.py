@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,9 @@ from ratingsflow import settings
 from tests.odd_rows import write_with_odd_rows
 from tests.raw_files import write_raw_files
 
+# Test jobs are too short to repay the optimising compiler.
+SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +19,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
+        .config("spark.executorEnv.PYTHONPATH", str(Path(settings.__file__).parents[1]))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -30,14 +35,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,12 +70,16 @@ def configured(spark):
     @contextmanager
     def change(values):
         keys = [key.key if isinstance(key, settings.Limit) else key for key in values]
+        before = [spark.conf.get(key, None) for key in keys]
         for key, value in zip(keys, values.values()):
             spark.conf.set(key, str(value))
         try:
             yield
         finally:
-            for key in keys:
-                spark.conf.unset(key)
+            for key, value in zip(keys, before):
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return change
