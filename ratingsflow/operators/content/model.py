@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ratingsflow.operators.content.features import FEATURE_GROUPS
 from ratingsflow.operators.content.space import FeatureSpace
-from ratingsflow.operators.search import ItemIndex, Metric
-from ratingsflow.runtime import lasting
+from ratingsflow.operators.search import Histories, ItemIndex, Metric, match_histories
+from ratingsflow.runtime import concurrently, lasting
 
 # The share of each feature group in the similarity, until calibrated or changed.
 DEFAULT_WEIGHTS = {"genre": 0.3, "overview": 0.3, "vote_avg": 0.2, "vote_count": 0.1, "year": 0.1}
@@ -61,3 +61,10 @@ class ContentModel:
     def metrics(self, variants: Sequence[Weights]) -> list[Metric]:
         """The similarity under each partial change of weights."""
         return [self.space.metric(self.with_weights(changes).weights) for changes in variants]
+
+    def search(
+        self, pairs: DataFrame, top_n: int | Column, variants: Sequence[Weights] = (), recall: float | None = None
+    ) -> DataFrame:
+        """The other movies most like each history of ``(query_id, item_id)`` pairs, under each change of weights."""
+        histories, index = concurrently(pairs.sparkSession, lambda: Histories.of(pairs, top_n), lambda: self.index)
+        return match_histories(histories, index, self.metrics(variants), recall)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratingsflow import settings
 from ratingsflow.functions.batches import as_matrix
 from ratingsflow.functions.numbers import RANKING_DECIMALS
+from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import with_position
 
 # The table of cells travels to every task, so beyond this many the cells grow instead.
@@ -93,6 +94,14 @@ class ItemIndex:
         """A row for each block of a region."""
         return F.explode(F.sequence(region * self.region_blocks, (region + 1) * self.region_blocks - 1))
 
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``item_id`` is indexed, with its ``block``."""
+        return join_lookup(rows, self.items, "item_id").select(*rows.columns, "block")
+
+    def own_pairs(self) -> DataFrame:
+        """The exclusions that keep every item out of its own list."""
+        return self.items.selectExpr("item_id AS query_id", "item_id", "block")
+
     def with_home(self, queries: DataFrame) -> DataFrame:
         """Add ``home``, the region that most likely holds a query's best matches."""
         cells, region_cells = self.cells, self.region_cells

@@ -51,16 +51,25 @@ def top_matches(
     """The ``k`` best items of each query, as ``query_id, rank, item_id, score, metric``; ``k`` may differ by query.
 
     ``metric`` numbers the ``metrics``, by default just that of the index. The ``(query_id, item_id)`` pairs in
-    ``excluded`` are passed over before the cut. Results are exact, unless a ``recall`` names the share of true matches
-    to aim for. Unlikely blocks are then skipped as well; the scores are true either way.
+    ``excluded``, which may already name the item's ``block``, are passed over before the cut.
+
+    Results are exact, unless a ``recall`` names the share of true matches to aim for. Unlikely blocks are then skipped
+    as well; the scores are true either way.
     """
     asked = weighted(_with_k(queries, ["query_id", *vector_columns(queries)], k), metrics or [index.metric])
-    asked, excluded = concurrently(
-        queries.sparkSession,
-        lambda: stage(index.with_home(asked)),
-        lambda: None if excluded is None else stage(_with_blocks(excluded.select("query_id", "item_id"), index)),
-    )
-    tiles = _Tiles.of(index, asked, excluded)
+
+    def prepare_queries() -> tuple[DataFrame, int]:
+        homed = stage(index.with_home(asked))
+        return homed, homed.count()
+
+    def prepare_exclusions() -> tuple[DataFrame | None, int]:
+        if excluded is None:
+            return None, 0
+        located = excluded if "block" in excluded.columns else stage(index.with_blocks(excluded))
+        return located, located.count()
+
+    (asked, count), (barred, pairs) = concurrently(queries.sparkSession, prepare_queries, prepare_exclusions)
+    tiles = _Tiles.of(index, count, barred, pairs)
     at_home = asked.withColumns({"floor": F.lit(-math.inf), "region": F.col("home")})
     first = stage(tiles.apply(at_home, kernel.best_matches, _MATCHES))
 
@@ -68,35 +77,42 @@ def top_matches(
     if index.region_blocks > 1:
         last_entries = dedupe_first(last_entries, _QUERY, [F.desc("score"), "item_id"])
     floors = {"floor": F.coalesce("score", F.lit(-math.inf)), "floor_id": F.coalesce("item_id", F.lit(_LARGEST_ID))}
-    floored = join_lookup(spread(asked), last_entries, _QUERY, "left", rescan=True).withColumns(floors)
+    floored = asked.join(last_entries.hint("merge"), _QUERY, "left").withColumns(floors)
     visits = _visits(floored, index).where(F.col("region") != F.col("home"))
     if recall is not None:
         visits = visits.where(F.col("surprise") <= _tolerable_surprise(floored, first, tiles, recall))
     return _merge_lists(first.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
 
 
+@dataclass(frozen=True)
+class Histories:
+    """Each of the ``members`` names the first ``query_id`` with an equal history, and only those have ``pairs``."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, histories: DataFrame, k: int | Column) -> Histories:
+        """From distinct ``(query_id, item_id)`` pairs, for lists of length ``k``."""
+        pairs = _with_k(histories, ["query_id", "item_id"], k)
+        digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "k")) for seed in range(2)}
+        digests = stage(pairs.groupBy("query_id").agg(*(value.alias(name) for name, value in digest.items())))
+        firsts = stage(digests.groupBy(*digest).agg(F.min("query_id").alias("query_id")))
+        members = join_lookup(digests.withColumnRenamed("query_id", "member"), firsts, list(digest), rescan=True)
+        return cls(join_lookup(pairs, firsts, "query_id", "left_semi"), members.drop(*digest))
+
+
 def match_histories(
-    histories: DataFrame, index: ItemIndex, k: int | Column, metrics: Sequence[Metric] = (), recall: float | None = None
+    histories: Histories, index: ItemIndex, metrics: Sequence[Metric] = (), recall: float | None = None
 ) -> DataFrame:
-    """``top_matches`` for queries given as distinct ``(query_id, item_id)`` pairs.
-
-    A query is the mean of its indexed items, which are also excluded. Equal histories are searched once.
-    """
-    pairs = stage(_with_blocks(_with_k(histories, ["query_id", "item_id"], k), index).drop("block"))
-    digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "k")) for seed in range(2)}
-    digests = stage(pairs.groupBy("query_id").agg(*(value.alias(name) for name, value in digest.items())))
-    representatives = stage(digests.groupBy(*digest).agg(F.min("query_id").alias("query_id")))
-    searched = join_lookup(pairs, representatives, "query_id", "left_semi", rescan=True)
+    """``top_matches`` for the mean of each history's indexed items, which are also excluded."""
 
     def search() -> DataFrame:
-        means = mean_vectors(searched, index.items, ["query_id", "k"], "item_id", len(index.metric.by_component))
-        return top_matches(means, index, F.col("k"), searched, metrics, recall)
+        known = stage(index.with_blocks(histories.pairs))
+        means = mean_vectors(known, index.items, ["query_id", "k"], "item_id", len(index.metric.by_component))
+        return top_matches(means, index, F.col("k"), known, metrics, recall)
 
-    def membership() -> DataFrame:
-        members = digests.withColumnRenamed("query_id", "member")
-        return stage(join_lookup(members, representatives, list(digest), rescan=True).drop(*digest))
-
-    members, lists = concurrently(histories.sparkSession, membership, search)
+    members, lists = concurrently(index.items.sparkSession, lambda: stage(histories.members), search)
     return join_skewed(members, lists, "query_id").withColumn("query_id", F.col("member")).select(*lists.columns)
 
 
@@ -109,7 +125,7 @@ def links_above(index: ItemIndex, threshold: float) -> DataFrame:
     items = spread(index.items).withColumnsRenamed({"item_id": "query_id", "block": "own"}).withColumns(floors)
     visits = _visits(weighted(items, [index.metric]), index)
     onwards = visits.where((F.col("region") + 1) * index.region_blocks > F.col("own"))
-    return _Tiles.of(index, index.items, None).apply(onwards, kernel.links, "left bigint, right bigint").distinct()
+    return _Tiles.of(index, index.items.count()).apply(onwards, kernel.links, "left bigint, right bigint").distinct()
 
 
 @dataclass(frozen=True)
@@ -121,11 +137,9 @@ class _Tiles:
     lanes: int
 
     @classmethod
-    def of(cls, index: ItemIndex, queries: DataFrame, excluded: DataFrame | None) -> _Tiles:
-        spark = queries.sparkSession
-        count, pairs = concurrently(spark, queries.count, lambda: 0 if excluded is None else excluded.count())
-        for_memory = (count + pairs / _PAIRS_PER_QUERY) / tile_rows(queries, index.metric)
-        for_idle_slots = min(task_slots(spark) / max(index.blocks, 1), count / _WORTH_A_LANE)
+    def of(cls, index: ItemIndex, queries: int, excluded: DataFrame | None = None, pairs: int = 0) -> _Tiles:
+        for_memory = (queries + pairs / _PAIRS_PER_QUERY) / tile_rows(index.items, index.metric)
+        for_idle_slots = min(task_slots(index.items.sparkSession) / max(index.blocks, 1), queries / _WORTH_A_LANE)
         return cls(index, excluded, math.ceil(max(for_memory, for_idle_slots, 1)))
 
     def apply(self, visits: DataFrame, work: Callable[..., Iterator[pa.Table]], schema: str) -> DataFrame:
@@ -160,10 +174,6 @@ def _with_k(frame: DataFrame, columns: Sequence[str], k: int | Column) -> DataFr
     return frame.select(*columns, F.lit(k).cast("int").alias("k")).where(F.col("k") > 0)
 
 
-def _with_blocks(pairs: DataFrame, index: ItemIndex) -> DataFrame:
-    return join_lookup(pairs, index.items.select("item_id", "block"), "item_id")
-
-
 def _visits(floored: DataFrame, index: ItemIndex) -> DataFrame:
     carried = floored.drop("floor_id", "score", "item_id").columns
     return index.with_contenders(floored).select(*carried, F.inline("contenders"))
@@ -182,7 +192,7 @@ def _tolerable_surprise(floored: DataFrame, first: DataFrame, tiles: _Tiles, rec
     visits = stage(_visits(sample, tiles.index).where(F.col("region") != F.col("home")))
     at_home = first.join(F.broadcast(sample.select(*_QUERY)), _QUERY, "left_semi")
     lists = _merge_lists(at_home.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
-    located = _with_blocks(lists, tiles.index).withColumn("region", F.expr(f"block div {tiles.index.region_blocks}"))
+    located = tiles.index.with_blocks(lists).withColumn("region", F.expr(f"block div {tiles.index.region_blocks}"))
     needs = located.join(visits.select(*_QUERY, "region", "surprise"), [*_QUERY, "region"], "left")
     surprise = "coalesce(surprise, double('-inf'))"
     return needs.selectExpr(f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY {surprise})").first()[0] or 0.0

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from ratingsflow import settings
 from ratingsflow.operators.components import connected_components
-from ratingsflow.operators.search import ItemIndex, Metric, Part, kernel, links_above, match_histories, top_matches
+from ratingsflow.operators.search import (
+    Histories,
+    ItemIndex,
+    Metric,
+    Part,
+    kernel,
+    links_above,
+    match_histories,
+    top_matches,
+)
 from tests.comparison import assert_rows, rows_of
 
 WIDTHS = (4, 1, 3)
@@ -158,7 +167,7 @@ def test_histories_equal_brute_force_under_each_metric(spark, coarse):
         for number, metric in enumerate(metrics)
         for row in brute_force(items.means(member), items, metric, [7] * 120, member)
     ]
-    assert_rows(match_histories(histories, index_of(spark, items, metrics[0]), 7, metrics), expected)
+    assert_rows(match_histories(Histories.of(histories, 7), index_of(spark, items, metrics[0]), metrics), expected)
 
 
 def test_huge_weights_do_not_overflow_the_ranking_nor_do_rare_components_get_pruned(spark):
@@ -181,7 +190,7 @@ def test_bounds_and_equal_histories_spare_most_scores(spark, pairs_scored):
     vectors = np.repeat(np.eye(20), 500, axis=0) + np.random.default_rng(8).random((10_000, 20)) / 100
     items = spark.createDataFrame(pa.table({"item_id": np.arange(10_000), "vector": list(vectors)}))
     histories = spark.range(5_000).selectExpr("id AS query_id", "id % 1000 * 10 AS item_id")
-    found = match_histories(histories, ItemIndex.build(items, Metric.dot_product(20)), 10).toPandas()
+    found = match_histories(Histories.of(histories, 10), ItemIndex.build(items, Metric.dot_product(20))).toPandas()
     assert len(found) == 50_000 and (found.item_id // 500 == found.query_id % 1_000 // 50).all()
     assert pairs_scored.value < 0.15 * 1_000 * 10_000
 
