@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsflow.llm.corpus import join_rows, row_key, whole_text
-from ratingsflow.operators.ordering import top_per_key
-from ratingsflow.runtime import stage
+from ratingsflow.runtime import small_frame, stage
 
 MOST_LABELS = 256
 
+_SPARE_ROWS = 50
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -25,7 +27,7 @@ class Sample:
     totals: np.ndarray
 
 
-def text_sizes(docs: DataFrame, *more) -> DataFrame:
+def text_sizes(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*row_key(), F.octet_length(whole_text()).alias("size"), *more)
 
 
@@ -36,15 +38,31 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes:
     """
     usable = labelled.where(F.col("label").isNotNull() & (F.col("size") > 0))
     distinct = stage(usable.groupBy("label", "text_hash", "size").agg(F.min("doc_id").alias("doc_id")))
-    totals = dict(sorted(distinct.groupBy("label").count().limit(MOST_LABELS + 1).collect()))
-    if len(totals) > MOST_LABELS:
+    counts = distinct.groupBy("label").count().take(MOST_LABELS + 1)
+    if len(counts) > MOST_LABELS:
         raise ValueError(f"A classifier takes at most {MOST_LABELS} labels.")
-    rows, size = (bound // max(len(totals), 1) for bound in (max_rows, max_bytes))
-    first = top_per_key(distinct.where(F.col("size") <= size), ["label"], ["text_hash"], rows)
-    filled = F.sum("size").over(Window.partitionBy("label").orderBy("text_hash"))
-    chosen = first.withColumn("filled", filled).where(F.col("filled") <= size).select("doc_id", "text_hash", "label")
+    totals = dict(sorted(counts))
+    chosen = _leading(distinct, *(bound // max(len(totals), 1) for bound in (max_rows, max_bytes)))
     texts = docs.select(*row_key(), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-    table = join_rows(texts, F.broadcast(chosen), "inner").drop("doc_id").distinct().toArrow()
+    table = join_rows(texts, F.broadcast(chosen), "inner").select("label", "text_hash", "text").distinct().toArrow()
     table, labels = table.sort_by([("label", "ascending"), ("text_hash", "ascending")]), list(totals)
     classes = np.array([labels.index(label) for label in table["label"].to_pylist()], np.int64)
     return Sample(table["text"].to_pylist(), classes, labels, np.array(list(totals.values())))
+
+
+def _leading(distinct: DataFrame, rows: int, size: int) -> DataFrame:
+    """Each label's first texts by hash, up to ``rows`` and ``size`` bytes; texts that would crowd out others go last.
+
+    Hashes are uniform, so a label's totals tell how far into them its sample reaches, and no label is ever sorted.
+    """
+    fitting = distinct.where(F.col("size") <= size)
+    needed = F.least(F.lit(rows), size / F.avg("size"))
+    reach = fitting.groupBy("label").agg(((2 * needed + _SPARE_ROWS) / F.count("*")).alias("reach"))
+    near = fitting.join(F.broadcast(reach), "label").where(F.col("text_hash") / 2.0**64 + 0.5 <= F.col("reach"))
+    chosen, rows_taken, bytes_taken = [], Counter(), Counter()
+    for row in sorted(near.select(*distinct.columns).collect(), key=lambda row: (row.size > size / 8, row.text_hash)):
+        if rows_taken[row.label] < rows and bytes_taken[row.label] + row.size <= size:
+            chosen.append(row)
+            rows_taken[row.label] += 1
+            bytes_taken[row.label] += row.size
+    return small_frame(distinct.sparkSession, chosen, distinct.schema.toDDL())
