@@ -131,7 +131,8 @@ def test_ratings_wait_for_their_movie_across_refreshes(spark, odd_tables, tmp_pa
     ratings, movies, feed, updates = (
         load(spark, odd_tables, name) for name in ("ratings", "movies", "rating_feed", "movie_updates")
     )
-    built = preparation.build_combined_table(ratings, movies, str(tmp_path))
+    preparation.build_combined_table(ratings, movies, str(tmp_path))
+    built = storage.read_table(spark, str(tmp_path))
     appended = maintenance.refresh_combined_table(ratings, movies, feed, updates.limit(0), str(tmp_path))
     assert {*built.inputFiles()} < {*appended.inputFiles()}
     for events in (feed.limit(0), feed):
@@ -152,7 +153,7 @@ def test_from_raw_files_to_recommendations_with_a_stop_in_between(
     spark, small_tables, raw_folder, tmp_path, monkeypatch, capsys
 ):
     work = str(tmp_path / "work")
-    run_all = ["run-all", "--raw", raw_folder, "--output", work]
+    run_all = ["run-all", "--raw", raw_folder, "--output", work, "--stop-words", table_path(small_tables, "stop_words")]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_committing(patch, "content_model")
         cli.main(run_all)

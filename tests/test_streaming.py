@@ -1,7 +1,6 @@
 """Streams over several batches, out of order, with a restart that replays a batch."""
 
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,11 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from ratingsflow import runtime
 from ratingsflow.operators.collaborative.model import AlsSettings, FactorModel
 from ratingsflow.operators.content.model import ContentModel
 from ratingsflow.queries import content, preparation_sql, streams_sql
 from ratingsflow.queries.fragments_sql import VALID_EVENTS
-from ratingsflow.runtime import shared_folder
+from ratingsflow.sources import filesystem
 from ratingsflow.sources.tables import RATING_FEED, SCHEMAS, load, table_path
 from ratingsflow.streaming import ingest, serving, statistics
 from ratingsflow.streaming.running import Sink, read_stream
@@ -139,10 +139,12 @@ def test_a_list_disappears_once_the_customer_has_seen_everything(spark, odd_tabl
 def test_scratch_space_does_not_grow_with_the_batches(spark, small_tables, tmp_path, monkeypatch):
     model, history = content.fitted_model(spark, small_tables), load(spark, small_tables, "ratings")
     load(spark, small_tables, "rec_requests").repartition(3).write.parquet(str(tmp_path / "inbox"))
-    folders, commit = [], StreamTable.commit
+    folders, commit, scratch = [], StreamTable.commit, str(tmp_path / "scratch")
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: scratch)
 
     def count_and_commit(*arguments):
-        folders.append(sum(found.is_dir() for found in Path(urlparse(shared_folder(spark)).path).rglob("*")))
+        places = scratch, spark.sparkContext.getCheckpointDir()
+        folders.append(sum(len(filesystem.glob(spark, place, "*")) for place in places))
         commit(*arguments)
 
     monkeypatch.setattr(StreamTable, "commit", count_and_commit)
