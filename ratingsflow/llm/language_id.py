@@ -148,14 +148,17 @@ def forward_backward(odds: np.ndarray, bounds: np.ndarray, moves: np.ndarray) ->
     places = edges[positions] + np.argsort(np.argsort(-lengths, kind="stable"))[owners_of(bounds)]
     order = np.empty_like(places)
     order[places] = np.arange(len(places))
-    emitted, edges = odds.take(order, axis=0), edges.tolist()
-    steps = [(slice(was, was + end - start), slice(start, end)) for was, start, end in zip(edges, edges[1:], edges[2:])]
+    emitted, later = odds.take(order, axis=0), range(1, len(edges) - 1)
+
+    def step_to(position: int) -> tuple[slice, slice]:
+        before, start, end = edges[position - 1 : position + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     forward, backward = emitted / (emitted @ ones), np.ones_like(emitted)
-    for previous, current in steps:
+    for previous, current in map(step_to, later):
         reached = forward[previous].dot(moves) * emitted[current]
         forward[current] = reached / reached.dot(ones)
-    for previous, current in reversed(steps):
+    for previous, current in map(step_to, reversed(later)):
         ahead = (backward[current] * emitted[current]).dot(moves.T)
         backward[previous] = ahead / ahead.dot(ones)
     backward *= forward

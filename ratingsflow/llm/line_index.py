@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsflow.runtime import scratch_path, union_all
+from ratingsflow.runtime import scratch_path, shuffle_partitions, union_all
 from ratingsflow.sources import filesystem
 
 LINE_HASH = ["hash_high", "hash_low"]
@@ -48,7 +48,7 @@ class LineIndex:
         if any(run.last > batch for run in stored):
             raise ValueError(f"Batch {batch} comes after a later one.")
         self._compact()
-        buckets = stored[0].buckets if stored else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = stored[0].buckets if stored else shuffle_partitions(self.spark)
         for run in self.runs():
             owners = owners.join(self._read(run).select(*LINE_HASH).hint("merge"), LINE_HASH, "anti")
         return self._read(self._write(owners, batch, batch, 0, buckets))

@@ -15,6 +15,7 @@ import numpy as np
 from ratingsflow.llm.ragged import bounds_of, owners_of, ranges, sliding_integers
 
 _HASHED_BYTES = 8
+# The golden ratio in 64 bits, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_BYTES = 1 << 17
 

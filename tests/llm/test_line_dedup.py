@@ -59,7 +59,7 @@ def test_deliveries_go_on_from_a_stored_index_and_can_be_replayed(spark, rows, t
     assert stored.groupby("file").hash_high.is_monotonic_increasing.all() and not stored.duplicated(LINE_HASH).any()
 
 
-def test_a_run_is_merged_without_being_shuffled(spark, configured):
+def test_a_run_is_merged_without_being_shuffled(spark):
     owners = spark.range(100).selectExpr("id * 3 AS hash_high", "id * 5 AS hash_low", "id AS owner")
     joined = owners.join(LineIndex(spark).add(0, owners).hint("merge"), LINE_HASH, "anti")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
