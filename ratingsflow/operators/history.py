@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratingsflow.functions.vectors import ordered_list
 from ratingsflow.operators.catalog import attach_titles

@@ -49,14 +49,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return measured_bytes(frame) <= settings.BROADCAST_BYTES.of(frame.sparkSession)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows, and for a shuffle otherwise.
-
-    The explicit shuffle matters: Spark's own estimate is the compressed file size, far too low for text.
-    """
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner", rescan: bool = False
 ) -> DataFrame:

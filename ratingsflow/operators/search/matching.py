@@ -54,9 +54,10 @@ def top_matches(
     ``excluded``, which may already name the item's ``block``, are passed over before the cut.
 
     Results are exact, unless a ``recall`` names the share of true matches to aim for. Unlikely blocks are then skipped
-    as well; the scores are true either way.
+    as well, though fewer for a query that stands for many ``copies``. The scores are true either way.
     """
-    asked = weighted(_with_k(queries, ["query_id", *vector_columns(queries)], k), metrics or [index.metric])
+    queries = queries if "copies" in queries.columns else queries.withColumn("copies", F.lit(1))
+    asked = weighted(_with_k(queries, ["query_id", "copies", *vector_columns(queries)], k), metrics or [index.metric])
 
     def prepare_queries() -> tuple[DataFrame, int]:
         homed = stage(index.with_home(asked))
@@ -80,7 +81,7 @@ def top_matches(
     floored = asked.join(last_entries.hint("merge"), _QUERY, "left").withColumns(floors)
     visits = _visits(floored, index).where(F.col("region") != F.col("home"))
     if recall is not None:
-        visits = visits.where(F.col("surprise") <= _tolerable_surprise(floored, first, tiles, recall))
+        visits = visits.where(F.col("surprise") <= _tolerable_surprise(floored, first, tiles, recall) + F.ln("copies"))
     return _merge_lists(first.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
 
 
@@ -97,9 +98,9 @@ class Histories:
         pairs = _with_k(histories, ["query_id", "item_id"], k)
         digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "k")) for seed in range(2)}
         digests = stage(pairs.groupBy("query_id").agg(*(value.alias(name) for name, value in digest.items())))
-        firsts = stage(digests.groupBy(*digest).agg(F.min("query_id").alias("query_id")))
+        firsts = stage(digests.groupBy(*digest).agg(F.min("query_id").alias("query_id"), F.count("*").alias("copies")))
         members = join_lookup(digests.withColumnRenamed("query_id", "member"), firsts, list(digest), rescan=True)
-        return cls(join_lookup(pairs, firsts, "query_id", "left_semi"), members.drop(*digest))
+        return cls(join_lookup(pairs, firsts, "query_id").drop(*digest), members.select("member", "query_id"))
 
 
 def match_histories(
@@ -109,7 +110,8 @@ def match_histories(
 
     def search() -> DataFrame:
         known = stage(index.with_blocks(histories.pairs))
-        means = mean_vectors(known, index.items, ["query_id", "k"], "item_id", len(index.metric.by_component))
+        width = len(index.metric.by_component)
+        means = mean_vectors(known, index.items, ["query_id", "k", "copies"], "item_id", width)
         return top_matches(means, index, F.col("k"), known, metrics, recall)
 
     members, lists = concurrently(index.items.sparkSession, lambda: stage(histories.members), search)
@@ -194,5 +196,5 @@ def _tolerable_surprise(floored: DataFrame, first: DataFrame, tiles: _Tiles, rec
     lists = _merge_lists(at_home.unionByName(tiles.apply(visits, kernel.best_matches, _MATCHES)))
     located = tiles.index.with_blocks(lists).withColumn("region", F.expr(f"block div {tiles.index.region_blocks}"))
     needs = located.join(visits.select(*_QUERY, "region", "surprise"), [*_QUERY, "region"], "left")
-    surprise = "coalesce(surprise, double('-inf'))"
-    return needs.selectExpr(f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY {surprise})").first()[0] or 0.0
+    quantile = f"percentile_disc({float(recall)}) WITHIN GROUP (ORDER BY coalesce(surprise, 0))"
+    return needs.selectExpr(quantile).first()[0] or 0.0

@@ -232,6 +232,17 @@ def test_components_of_chains_stars_and_pairs(spark, configured, limits):
         assert_rows(connected_components(spark.createDataFrame(pairs, "left bigint, right bigint")), groups_of(pairs))
 
 
+def test_a_history_that_very_many_share_gets_its_best_list_in_an_approximate_search(spark):
+    rng, metric = np.random.default_rng(9), metric_of(1.0, 1.0, 1.0)
+    items, queries = Points.random(rng, 3_000), Points.random(rng, 200)
+    copies = np.where(np.arange(200) < 100, 1_000_000, 1)
+    asking = spark.createDataFrame(queries.table("query_id", copies=copies))
+    found = {row[:3] for row in rows_of(top_matches(asking, index_of(spark, items, metric), 5, recall=0.6))}
+    exact = brute_force(queries, items, metric, [5] * 200, np.zeros((200, 3_000), bool))
+    shared, single = np.reshape([row[:3] in found for row in exact], (2, -1)).mean(axis=1)
+    assert shared > 0.99 and single < 0.9
+
+
 def test_approximate_matches_save_work_reach_their_recall_and_ignore_partitioning(spark, configured, pairs_scored):
     rng, metric = np.random.default_rng(6), metric_of(1.0, 0.2, 0.5)
     items, queries = Points.random(rng, 12_000), Points.random(rng, 4_000)
