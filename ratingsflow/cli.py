@@ -21,7 +21,7 @@ from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.content.requests import answer_customer_requests, answer_title_requests
 from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.operators.sampling import SEED, TRAIN_SHARE
-from ratingsflow.plans import maintenance, preparation, reports, training
+from ratingsflow.plans import maintenance, preparation, reports, retraining, training
 from ratingsflow.queries.listing import named_queries
 from ratingsflow.runtime import small_frame
 from ratingsflow.sources import model_store, storage, tables
@@ -214,6 +214,12 @@ def content(run: Run) -> None:
         storage.write_table(training.titled_neighbours(model, model.neighbours), args.lists)
 
 
+@command("ratings feed model")
+def retrain(run: Run) -> None:
+    """Retrain the factor model with the feed merged in, and serve it only if it beats the saved one."""
+    retraining.retrain_collaborative(run.ratings(), run.feed(), run.args.model).show()
+
+
 @command("model title top")
 def similar(run: Run) -> None:
     """Show the movies most like a title, with the agreement of each feature group."""
@@ -243,7 +249,7 @@ def recommend_to(run: Run) -> None:
 @command("model weights")
 def reweight(run: Run) -> None:
     """Change weights of the saved content model and bring its neighbour lists up to date."""
-    training.reweight_saved_model(run.spark, run.args.model, dict(run.args.weights))
+    retraining.reweight_saved_model(run.spark, run.args.model, dict(run.args.weights), run.args.model)
 
 
 @command("model updates")

@@ -12,7 +12,7 @@ from ratingsflow.operators.collaborative.training import fit_als, tune_als
 from ratingsflow.operators.content.personal import recommend_by_content
 from ratingsflow.operators.events import valid_events
 from ratingsflow.operators.history import titled_recommendations
-from ratingsflow.plans import training
+from ratingsflow.plans import retraining, training
 from ratingsflow.queries.content import fitted_model
 from ratingsflow.runtime import concurrently, scratch_path
 from ratingsflow.sources.delivery import RawTables
@@ -118,6 +118,12 @@ def als_saved_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return served
 
 
+def als_retraining_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a factor model retrained with the feed merged in beats the saved one, and so is served."""
+    ratings, feed = load(spark, folder, "ratings"), load(spark, folder, "rating_feed")
+    return retraining.retrain_collaborative(ratings, feed, scratch_path(spark, "factor_model"))
+
+
 def raw_to_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lists of both recommenders, prepared, trained and saved all the way from the raw delivery."""
     stop_words = load(spark, folder, "stop_words")

@@ -12,7 +12,7 @@ from ratingsflow.operators.history import titled_recommendations
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.segments import segment_customers
 from ratingsflow.operators.upserts import latest_updates
-from ratingsflow.plans import holdout, training
+from ratingsflow.plans import holdout, retraining, training
 from ratingsflow.runtime import concurrently, scratch_path
 from ratingsflow.sources import model_store
 from ratingsflow.sources.tables import load, table_path
@@ -174,6 +174,15 @@ def content_training_job(spark: SparkSession, folder: str) -> DataFrame:
     return training.titled_neighbours(model, model.neighbours)
 
 
+def content_reweighting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's ten best unseen movies from a saved content model, reweighted by each named profile."""
+    path = scratch_path(spark, "content_model")
+    training.train_content(spark, table_path(folder, "rated_movies"), path, load(spark, folder, "stop_words"))
+    profiles = similarity.weight_profiles(load(spark, folder, "weight_updates"))
+    ratings = load(spark, folder, "rated_movies")
+    return retraining.serve_profiles(ratings, path, profiles, scratch_path(spark, "profiles"))
+
+
 def content_saved_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five titles most like one sampled title, served after a restart from the saved model."""
     combined, path = table_path(folder, "rated_movies"), scratch_path(spark, "content_model")

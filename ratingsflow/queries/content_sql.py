@@ -266,6 +266,24 @@ rescored AS (SELECT a, b, sum(weight * cosine) AS score FROM cosines JOIN weight
 SELECT a AS movie_id, rank, b AS similar_movie_id, title AS similar_title, score
 FROM ({_neighbours('rescored')}) JOIN encoded ON encoded.movie_id = b WHERE rank <= 5"""
 
+RECOMMENDATIONS_BY_PROFILE = f"""
+WITH {features_of(EXTRACTED_ITEMS)}, {_COSINES},
+saved AS ({_calibrated('rated_movies', sampled_customers('rated_movies', 50))}),
+changes AS (
+    SELECT profile_name, feature_group, arg_max(weight, update_no) AS changed
+    FROM weight_updates WHERE isfinite(weight) GROUP BY ALL),
+rescored AS (
+    SELECT profile_name, a, b, sum(coalesce(changed, weight) * cosine) AS score
+    FROM (SELECT DISTINCT profile_name, saved.* FROM weight_updates, saved)
+    LEFT JOIN changes USING (profile_name, feature_group) JOIN cosines USING (feature_group) GROUP BY ALL),
+history AS ({_history('rated_movies')}),
+scores AS (SELECT profile_name, customer_id, b AS movie_id, avg(score) AS score
+           FROM history JOIN rescored ON a = movie_id GROUP BY 1, 2, 3)
+SELECT profile_name, customer_id,
+       row_number() OVER (PARTITION BY profile_name, customer_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
+       movie_id, title, score
+FROM scores ANTI JOIN history USING (customer_id, movie_id) JOIN encoded USING (movie_id) QUALIFY rank <= 10"""
+
 SAMPLED_TITLE_NEIGHBOURS = f"""
 WITH pick AS (
     SELECT movie_id, title FROM ({EXTRACTED_ITEMS}) WHERE title IS NOT NULL

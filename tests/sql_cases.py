@@ -78,6 +78,7 @@ SQL_OF = {
     content.calibrated_weights: content_sql.CALIBRATED_WEIGHTS,
     content.content_holdout_quality: content_sql.CONTENT_HOLDOUT_QUALITY,
     content.calibration_holdout_quality: content_sql.WEIGHTING_COMPARISON,
+    content.content_reweighting_job: content_sql.RECOMMENDATIONS_BY_PROFILE,
     content.content_training_job: content_sql.TRAINED_NEIGHBOURS,
     content.content_saved_model_job: content_sql.SAMPLED_TITLE_NEIGHBOURS,
     collaborative.customer_sample: collaborative_sql.CUSTOMER_SAMPLE,

@@ -1,10 +1,14 @@
 """The queries that depend on a trained model, from end to end, on a market whose pattern is known."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ratingsflow.operators.collaborative.training import fit_als
+from ratingsflow.plans.retraining import retrain_collaborative
 from ratingsflow.queries import (
     catalog,
     collaborative,
@@ -15,6 +19,7 @@ from ratingsflow.queries import (
     streams,
 )
 from ratingsflow.queries.fragments_sql import VALID_EVENTS
+from ratingsflow.sources import model_store
 from ratingsflow.sources.tables import load
 from tests.comparison import assert_rows, assert_top_lists, duck, masked, matrix
 from tests.planted_tables import write_planted_tables
@@ -121,6 +126,28 @@ def test_a_loaded_model_scores_as_it_did_before_saving(spark, market):
     assert (np.diff(rows.score.to_numpy().reshape(5, 5)) <= 0).all()
 
 
+def test_a_retrained_model_is_served_only_if_it_predicts_better(spark, market, tmp_path):
+    ratings, feed, path = load(spark, market, "ratings"), load(spark, market, "rating_feed"), str(tmp_path)
+    saved, retrained = retrain_collaborative(ratings, feed, path).collect()
+    first = duck(market).sql(collaborative_sql.SPLIT_RATINGS).df().query("split == 'train'")
+    connection = duck(market)
+    connection.register("ratings", connection.sql(preparation_sql.CURRENT_RATINGS).to_arrow_table())
+    (_, test), (_, second) = connection.sql(collaborative_sql.SPLIT_RATINGS).df().groupby("split")
+    old, new = (test.customer_id.isin(own.customer_id) & test.movie_id.isin(own.movie_id) for own in (first, second))
+    for row, trained, scorable in ((saved, first, old), (retrained, second, new)):
+        baseline = np.sqrt(np.square(test.rating[old & new] - trained.rating.mean()).mean())
+        assert row[1:5] == pytest.approx((len(trained), scorable.sum(), (old & new).sum(), baseline))
+        assert row.rmse < 0.9 * baseline
+    assert retrained.is_served == (retrained.rmse < saved.rmse) != saved.is_served
+    served = model_store.load_factor_model(spark, path)
+    assert served.training_rows == (retrained if retrained.is_served else saved).training_rows
+
+    spoiled = served.movies.withColumn("factors", F.reverse("factors"))
+    model_store.save_factor_model(replace(served, movies=spoiled), path)
+    assert [row.is_served for row in retrain_collaborative(ratings, feed, path).collect()] == [False, True]
+    assert model_store.load_factor_model(spark, path).holdout_rmse < 0.9 * baseline
+
+
 def test_live_error_is_that_of_the_fitted_factors(spark, market, predictions):
     events = duck(market).sql(f"SELECT customer_id, movie_id, rating FROM ({VALID_EVENTS})").df()
     scored = events[events.customer_id.isin(predictions.index) & events.movie_id.isin(predictions.columns)]
