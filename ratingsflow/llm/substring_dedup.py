@@ -8,12 +8,13 @@ stretches are spelled out and ordered, so the more repetitive the corpus is, the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingsflow.functions.batches import whole_keys
@@ -21,7 +22,7 @@ from ratingsflow.llm import prefix_free
 from ratingsflow.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, chunks, join_rows, text_bytes
 from ratingsflow.llm.ragged import bounds_of, owners_of
 from ratingsflow.operators.joins import join_skewed
-from ratingsflow.runtime import stage
+from ratingsflow.runtime import shuffle_partitions, stage
 
 _STRETCHES_AT_ONCE = 1_024
 _WINDOW_RUN = [*ROW_KEY, "first", "count"]
@@ -34,7 +35,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, bucket_row
 
     All occurrences go, also overlapping ones within one text, and a match never crosses texts. A repeated row is a
     second occurrence. Null, empty and short texts stay as they are. A bucket with more than ``bucket_rows`` distinct
-    stretches is not sorted in one task; its windows are spread over the cluster instead, with the same result.
+    stretches is not sorted in one task, but split into narrower buckets, with the same result.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (end exclusive) and the ``kept``
     bytes, in which a cut may fall inside a character.
@@ -46,9 +47,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, bucket_row
     recurring = parse.groupBy("bucket").agg(F.count("*").alias("suffixes")).where(F.col("suffixes") > 1)
     suspects = stage(join_skewed(parse, recurring.select("bucket"), "bucket", "semi"))
     spelled = _spell(texts, _undecided(suspects, bucket_rows), min_bytes)
-    cleared = _unique_by_suffix_order(spelled.where(~F.col("crowded")), min_bytes).unionByName(
-        _unique_by_window(spelled.where("crowded"), min_bytes)
-    )
+    refined = _refine(spelled.where("crowded"), min_bytes, bucket_rows)
+    sortable = spelled.unionByName(refined).where(~F.col("crowded"))
+    cleared = _unique_by_suffix_order(sortable, min_bytes).union(_unique_by_window(refined.where("crowded"), min_bytes))
     marks = suspects.select(*_WINDOW_RUN, F.lit(1).alias("sign")).unionByName(cleared.withColumn("sign", F.lit(-1)))
     # Summing first keeps the marks of a much-repeated row from piling up in one list.
     marks = marks.groupBy(*_WINDOW_RUN).agg(F.sum("sign").alias("sign"))
@@ -87,10 +88,10 @@ def _parse(texts: DataFrame, window: int) -> DataFrame:
 
 def _undecided(suspects: DataFrame, bucket_rows: int) -> DataFrame:
     """One occurrence of each distinct stretch, in the buckets where some stretch occurs only once."""
-    place = [F.first(name).alias(name) for name in (*_WINDOW_RUN, "lead")]
-    distinct = stage(suspects.groupBy("bucket", "content").agg(F.count("*").alias("copies"), *place).drop("content"))
-    buckets = distinct.groupBy("bucket").agg((F.count("*") > bucket_rows).alias("crowded"), F.min("copies").alias("min"))
-    return stage(join_skewed(distinct, buckets.where(F.col("min") == 1).drop("min"), "bucket"))
+    grouped = suspects.groupBy("bucket", "content").agg(F.count("*").alias("copies"), *_any_occurrence())
+    distinct, is_crowded = stage(grouped.drop("content")), F.count("*") > bucket_rows
+    buckets = distinct.groupBy("bucket").agg(is_crowded.alias("crowded"), F.min("copies").alias("fewest"))
+    return stage(join_skewed(distinct, buckets.where(F.col("fewest") == 1).drop("fewest"), "bucket"))
 
 
 def _spell(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
@@ -102,6 +103,39 @@ def _spell(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     return join_rows(texts, wanted, "inner").select(*ROW_KEY, F.inline(with_bytes))
 
 
+def _refine(stretches: DataFrame, window: int, bucket_rows: int) -> DataFrame:
+    """Cut stretches by their windows' distance from the trigger, and bucket each piece by all that its windows share.
+
+    A crowded bucket lies at the edge of a common passage. Pieces inside the passage are now equal and collapse, and
+    those beyond it scatter; only the piece on the edge itself can still be crowded.
+    """
+    step, lead = math.isqrt(window // 2), F.col("lead")
+    nearest = F.explode(F.sequence(F.floor((lead - F.col("count") + 1) / step) * step, lead, F.lit(step)))
+    latest = lead - F.col("nearest").cast("int")
+    skipped = F.greatest(latest - step + 1, F.lit(0))
+    count = F.least(latest + 1, "count") - skipped
+    pieces = stretches.withColumn("nearest", nearest).withColumns(
+        {
+            "bucket": F.xxhash64("nearest", F.substring("bytes", latest + 1, window - step + 1)),
+            "bytes": F.substring("bytes", skipped + 1, count + window - 1),
+            "first": F.col("first") + skipped,
+            "count": count,
+            "lead": lead - skipped,
+        }
+    )
+    distinct = pieces.groupBy("bucket", "bytes").agg(F.sum("copies").alias("copies"), *_any_occurrence())
+    # A crowded bucket has more rows than there are salts, so repeating it for every salt costs less than its rows.
+    salts = min(shuffle_partitions(stretches.sparkSession), bucket_rows)
+    crowded = distinct.groupBy("bucket").agg((F.count("*") > bucket_rows).alias("crowded")).where("crowded")
+    crowded = crowded.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = distinct.withColumn("salt", F.pmod(F.hash("bytes"), salts))
+    return salted.join(crowded, ["bucket", "salt"], "left").fillna(False, "crowded").drop("salt")
+
+
+def _any_occurrence() -> list[Column]:
+    return [F.first(name).alias(name) for name in (*_WINDOW_RUN, "lead")]
+
+
 def _unique_by_suffix_order(stretches: DataFrame, window: int) -> DataFrame:
     """The runs of windows that equal neither neighbour in the suffix order."""
 
@@ -114,13 +148,14 @@ def _unique_by_suffix_order(stretches: DataFrame, window: int) -> DataFrame:
             row = owners[unique[heads]]
             first = rows["first"].to_numpy()[row] + unique[heads] - bounds[row]
             runs = rows.select(ROW_KEY).take(row).append_column("first", pa.array(first, pa.int32()))
-            yield from runs.append_column("count", pa.array(np.diff(heads, append=len(unique)), pa.int32())).to_batches()
+            count = np.diff(heads, append=len(unique))
+            yield from runs.append_column("count", pa.array(count, pa.int32())).to_batches()
 
     return stretches.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(order, _WINDOW_RUN_SCHEMA)
 
 
 def _unique_by_window(stretches: DataFrame, window: int) -> DataFrame:
-    """The same for crowded buckets: every window is its own key, so no task gathers a bucket."""
+    """The same for buckets that stay crowded: every window is its own key, so no task gathers a bucket."""
     windows = stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     content = F.substring("bytes", F.col("offset") + 1, window)
     grouped = windows.groupBy("bucket", F.xxhash64(content)).agg(

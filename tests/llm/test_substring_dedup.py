@@ -37,12 +37,12 @@ def test_passages_of_every_length_around_the_limit(spark):
     passages = [prose(size, 200)[:size] for size in (205, 398, 399, 400, 401, 402, 597, 900)]
     rows = [(n, f"{prose(n, n)}{'<>'[n // 8]}{passage}{'<>'[n // 8]}") for n, passage in enumerate(passages * 2)]
     halves = prose("halves", 200)[:500]
-    rows += [(20, halves), (21, halves[:250]), (22, halves[250:]), (23, "é" * 200), (24, "ab" * 201), (25, "è" + "ü" * 200)]
+    rows += enumerate([halves, halves[:250], halves[250:], "é" * 200, "ab" * 201, "è" + "ü" * 200], start=20)
     rows += [(26, prose("long", 250_000)[-450:]), (27, prose("long", 250_000)[130_800:131_400]), *odd_rows(100)]
     assert_equals_brute_force(spark, rows, 400)
 
 
-@pytest.mark.parametrize("size, bucket_rows", [(9, 512), (16, 512), (33, 512), (33, 3)])
+@pytest.mark.parametrize("size, bucket_rows", [(9, 512), (16, 512), (33, 512), (33, 3), (51, 1)])
 def test_highly_repetitive_text(spark, size, bucket_rows):
     rng = random.Random(size)
     pieces = ["".join(rng.choices("ab\x00é", k=rng.randrange(1, 25))) for _ in range(12)] + ["a" * 20]
@@ -50,6 +50,12 @@ def test_highly_repetitive_text(spark, size, bucket_rows):
     assert_equals_brute_force(spark, rows, size, bucket_rows=bucket_rows)
 
 
+def test_a_passage_in_many_texts_crowds_the_buckets_at_its_edges(spark):
+    passages = [prose("common", 200)[:size] for size in (300, 402, 700)]
+    rows = [(n, f"{prose(n, n % 60, 3)}{passages[n % 3]}{prose(-n, n % 50, 3)}") for n in range(240)]
+    assert_equals_brute_force(spark, rows, 400, bucket_rows=5)
+
+
 @given(st.text("abc", min_size=40, max_size=200).map(str.encode), st.integers(9, 40))
 def test_every_window_holds_a_whole_trigger(data, window):
     triggers, starts = np.concatenate(list(prefix_free.triggers(data, window))), np.arange(len(data) - window + 1)
