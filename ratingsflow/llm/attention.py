@@ -7,18 +7,41 @@ ones share leaves in proportion to their corpus counts, so all subwords together
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 from ratingsflow.llm.ragged import bounds_of, slices, sums
 
-# Logits are clipped to this size, so that their exponentials stay finite without a pass to find the largest.
-_LOGIT_LIMIT = np.float32(30)
+# Exponentials stop at this power of two, so that they stay finite without a pass to find the largest.
+_LARGEST_POWER = 50
+_MASKED = np.float32(-1e4)
+_TINY = np.float32(1e-20)
 _SCORING_WINDOWS = 192
 
 
+def piecewise_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential, made linear between powers of two by writing into the bits of a float (Schraudolph, 1999).
+
+    A softmax over it still sums to one, and takes a fraction of the time.
+    """
+    logits *= math.log2(math.e)
+    # From 512 on, a float's mantissa is a fixed-point number; shifted to the top, its whole part is an exponent.
+    logits += 512 + 127
+    bits = logits.clip(np.float32(512), np.float32(512 + 127 + _LARGEST_POWER), out=logits).view(np.uint32)
+    bits <<= 9
+    return logits
+
+
+def _piecewise_log(values: np.ndarray) -> np.ndarray:
+    fractions, powers = np.frexp(values)
+    return (powers + 2 * fractions - 2) * math.log(2)
+
+
 @dataclass(frozen=True)
 class Architecture:
     """A window scores ``stride`` tokens and starts with ``overlap`` tokens of context from the window before it."""
@@ -48,8 +71,8 @@ class Architecture:
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The named parameters within one flat vector."""
-        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in self.shapes().values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes().items(), parts)}
+        edges = list(accumulate(map(math.prod, self.shapes().values()), initial=0))
+        return {name: flat[a:b].reshape(shape) for (name, shape), a, b in zip(self.shapes().items(), edges, edges[1:])}
 
 
 class _Pass(NamedTuple):
@@ -72,8 +95,14 @@ class _Pass(NamedTuple):
 class AttentionModel:
     """``counts`` has the corpus count of every subword id; the last id ends a text and pads before its start."""
 
-    def __init__(self, architecture: Architecture, counts: np.ndarray, weights: np.ndarray | None = None):
-        self.architecture, self.counts, self.end = architecture, counts, len(counts) - 1
+    def __init__(
+        self,
+        architecture: Architecture,
+        counts: np.ndarray,
+        weights: np.ndarray | None = None,
+        exp: Callable[[np.ndarray], np.ndarray] = piecewise_exp,
+    ):
+        self.architecture, self.counts, self.end, self.exp = architecture, counts, len(counts) - 1, exp
         smoothed = counts + 0.5
         self.leaf_of = _assign_leaves(smoothed, architecture)
         leaf_mass = np.bincount(self.leaf_of, smoothed, architecture.leaves)
@@ -83,7 +112,7 @@ class AttentionModel:
         self.distance, self.visible = np.maximum(distance, 0), distance >= 0
 
     def with_weights(self, weights: np.ndarray) -> AttentionModel:
-        return AttentionModel(self.architecture, self.counts, weights)
+        return AttentionModel(self.architecture, self.counts, weights, self.exp)
 
     def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Overlapping windows of leaves, which of their targets count, and the bounds of each text's windows.
@@ -105,58 +134,68 @@ class AttentionModel:
     def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each sequence of ids, its end included."""
         windows, counted, bounds = self.windows(texts)
-        parameters, by_window = self.architecture.views(self.weights), np.empty(len(windows))
+        parameters, by_window = self._parameters(), np.empty(len(windows))
         for batch in slices(len(windows), _SCORING_WINDOWS):
             state = self._forward(parameters, windows[batch])
-            levels = state.odds.take(state.chosen) / state.totals
+            levels = np.log((state.odds.take(state.chosen) + _TINY) / state.totals)
             scores = np.empty(len(state.order))
-            scores[state.order] = np.log(levels).sum(axis=0)
+            scores[state.order] = levels[:, 0] + levels[:, 1]
             by_window[batch] = np.einsum("ws,ws->w", scores.reshape(-1, self.architecture.stride), counted[batch])
         within_leaves = np.array([self.log_share.take(ids).sum() for ids in texts]) + self.log_share[self.end]
         return sums(by_window, bounds) / np.log(10) + within_leaves
 
+    def _parameters(self) -> dict[str, np.ndarray]:
+        """The parameters, and the tables that follow from them alone. ``outputs`` has both levels for each branch."""
+        own = self.architecture.views(self.weights)
+        return own | {
+            "queries": own["embedding"] @ own["query_key"],
+            "mask": np.where(self.visible, own["distance_bias"][self.distance], _MASKED),
+            "outputs": np.concatenate([own["branch"][None].repeat(len(own["leaf"]), axis=0), own["leaf"]], axis=1),
+        }
+
     def _forward(self, parameters: dict[str, np.ndarray], windows: np.ndarray) -> _Pass:
         width, overlap, branches = self.architecture.width, self.architecture.overlap, self.architecture.branches
         inputs, targets = windows[:, :-1].astype(np.intp), windows[:, overlap + 1 :].ravel()
-        context = parameters["embedding"].take(inputs, axis=0)
-        current = context[:, overlap:].reshape(-1, width)
-        queries = (current @ parameters["query_key"]).reshape(len(windows), -1, width)
-        attention = _exponentiate(queries @ context.transpose(0, 2, 1))
-        attention *= np.exp(parameters["distance_bias"])[self.distance] * self.visible
-        attention /= _row_sums(attention)
+        embedding, latest = parameters["embedding"], inputs[:, overlap:].copy()
+        context, current = embedding.take(inputs, axis=0), embedding.take(latest.ravel(), axis=0)
+        queries = parameters["queries"].take(latest, axis=0)
+        attention = queries @ context.transpose(0, 2, 1)
+        attention += parameters["mask"]
+        attention = self.exp(attention)
+        attention *= 1 / (_row_sums(attention) + _TINY)
         mixed = (attention @ context).reshape(-1, width)
 
         order = np.argsort(targets, kind="stable")
-        branch, leaf = np.divmod(targets[order], branches)
-        hidden = np.ones((width + 1, len(order)), np.float32)
-        hidden[:width] = (current + mixed @ parameters["value"]).take(order, axis=0).T
+        branch = targets[order] // branches
+        hidden = np.ones((len(order), width + 1), np.float32)
+        hidden[:, :width] = (current + mixed @ parameters["value"]).take(order, axis=0)
         edges = branch.searchsorted(np.arange(branches + 1, dtype=branch.dtype)).tolist()
         cuts = list(map(slice, edges, edges[1:]))
-        logits = np.empty((2, branches, len(order)), np.float32)
-        np.matmul(parameters["branch"], hidden, out=logits[0])
-        for weights, cut in zip(parameters["leaf"], cuts):
-            np.matmul(weights, hidden[:, cut], out=logits[1, :, cut])
-        odds = _exponentiate(logits)
-        chosen = np.array([branch, branches + leaf], np.intp) * len(order) + np.arange(len(order))
-        totals = odds.sum(axis=1)
-        return _Pass(inputs, context, current, queries, attention, mixed, order, hidden, cuts, chosen, odds, totals)
+        logits = np.empty((len(order), 2 * branches), np.float32)
+        for weights, cut in zip(parameters["outputs"], cuts):
+            hidden[cut].dot(weights.T, logits[cut])
+        odds = self.exp(logits).reshape(-1, 2, branches)
+        chosen = np.arange(0, odds.size, branches).reshape(-1, 2)
+        chosen[:, 0] += branch
+        chosen[:, 1] += targets[order] - branch * branches
+        sorted_part = order, hidden, cuts, chosen, odds, _row_sums(odds)[:, :, 0] + _TINY
+        return _Pass(inputs, context, current, queries, attention, mixed, *sorted_part)
 
     def gradient(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the counted targets' negative log likelihood, laid out like ``weights``."""
-        width, overlap = self.architecture.width, self.architecture.overlap
+        width, overlap, branches = self.architecture.width, self.architecture.overlap, self.architecture.branches
         flat = np.empty_like(self.weights)
-        parameters, slopes = self.architecture.views(self.weights), self.architecture.views(flat)
+        parameters, slopes = self._parameters(), self.architecture.views(flat)
         state = self._forward(parameters, windows)
 
-        weight = counted.ravel()[state.order].astype(np.float32)
-        d_logits = np.multiply(state.odds, (weight / state.totals)[:, None], out=state.odds)
+        weight = counted.ravel()[state.order, None].astype(np.float32)
+        d_logits = np.multiply(state.odds, (weight / state.totals)[:, :, None], out=state.odds).reshape(len(weight), -1)
         d_logits.ravel()[state.chosen] -= weight
-        slopes["branch"][:] = d_logits[0] @ state.hidden.T
-        d_sorted = np.empty((len(weight), width), np.float32)
-        for weights, slope, cut in zip(parameters["leaf"], slopes["leaf"], state.cuts):
-            np.matmul(d_logits[1, :, cut], state.hidden[:, cut].T, out=slope)
-            np.matmul(d_logits[1, :, cut].T, weights[:, :width], out=d_sorted[cut])
-        d_sorted += d_logits[0].T @ parameters["branch"][:, :width]
+        d_outputs, d_sorted = np.empty_like(parameters["outputs"]), np.empty((len(weight), width), np.float32)
+        for weights, slope, cut in zip(parameters["outputs"][:, :, :width].copy(), d_outputs, state.cuts):
+            d_logits[cut].T.dot(state.hidden[cut], slope)
+            d_logits[cut].dot(weights, d_sorted[cut])
+        slopes["branch"][:], slopes["leaf"][:] = d_outputs[:, :branches].sum(axis=0), d_outputs[:, branches:]
         places = np.empty_like(state.order)
         places[state.order] = np.arange(len(places))
         d_hidden = d_sorted.take(places, axis=0)
@@ -173,15 +212,12 @@ class AttentionModel:
         d_context = state.attention.transpose(0, 2, 1) @ d_mixed
         d_context += d_scores.transpose(0, 2, 1) @ state.queries
         d_context[:, overlap:] += (d_hidden + d_queries @ parameters["query_key"].T).reshape(d_mixed.shape)
-        for dimension, values in enumerate(d_context.reshape(-1, width).T):
-            slopes["embedding"][:, dimension] = np.bincount(state.inputs.ravel(), values, self.architecture.leaves)
+        cells = np.arange(slopes["embedding"].size).reshape(-1, width)
+        summed = np.bincount(cells.take(state.inputs, axis=0).ravel(), d_context.ravel(), cells.size)
+        slopes["embedding"][:] = summed.reshape(cells.shape)
         return flat
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-
-
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, for which a matrix product is several times quicker than ``sum``."""
     length = values.shape[-1]
@@ -198,11 +234,11 @@ def _assign_leaves(counts: np.ndarray, architecture: Architecture) -> np.ndarray
 
 def _initial_weights(architecture: Architecture, leaf_mass: np.ndarray) -> np.ndarray:
     """Random features under an output layer that starts as the unigram model; its last column is the bias."""
-    size = sum(int(np.prod(shape)) for shape in architecture.shapes().values())
+    size = sum(map(math.prod, architecture.shapes().values()))
     flat = np.random.default_rng(0).normal(0, 0.2, size).astype(np.float32)
     parameters, mass = architecture.views(flat), leaf_mass.reshape(architecture.branches, -1) + 1e-9
     parameters["distance_bias"][:] = -np.log1p(np.arange(architecture.window))
     parameters["branch"][:], parameters["leaf"][:] = 0, 0
-    parameters["branch"][:, -1] = np.log(mass.sum(axis=1) / mass.sum())
-    parameters["leaf"][:, :, -1] = np.log(mass / mass.sum(axis=1, keepdims=True))
+    parameters["branch"][:, -1] = _piecewise_log(mass.sum(axis=1) / mass.sum())
+    parameters["leaf"][:, :, -1] = _piecewise_log(mass / mass.sum(axis=1, keepdims=True))
     return flat

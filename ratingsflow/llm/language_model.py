@@ -183,7 +183,7 @@ def _descent(start: AttentionModel, training: Training, rounds_done: int, shard_
         for _, chunk in chunks(batches, _CHUNK_BYTES, "ids"):
             windows, counted, _ = model.windows(unpack(chunk))
             order = random.permutation(len(windows))
-            windows, counted = windows[order], counted[order]
+            windows, counted = windows.take(order, axis=0), counted.take(order, axis=0)
             for batch in slices(len(windows), batch_windows):
                 progress = (rounds_done + min(seen / shard_tokens, 0.9)) / training.rounds
                 optimizer.step(model.gradient(windows[batch], counted[batch]), training.learning_rate * (1 - progress))

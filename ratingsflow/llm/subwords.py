@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -17,6 +18,7 @@ from ratingsflow.llm.words import Vocabulary, Words
 ID_TYPE = np.dtype("<u2")
 
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
+_REMEMBERED_WORDS = 500_000
 
 # Merging takes quadratic time in the length of a piece, so a very long word is merged in several pieces.
 _PIECES = r" ?[^ ]{1,64}"
@@ -37,21 +39,29 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class SubwordEncoder:
-    """Encodes every word with one space before it, and each distinct word of a chunk only once."""
+    """Encodes every word with one space before it, and remembers a bounded number of words between chunks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
         self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self.opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        self.known_hashes, self.known_ids = np.empty(0, np.int64), pa.array([], pa.binary())
 
     def encode(self, words: Words, vocabulary: Vocabulary) -> pa.Array:
         """The ids of each text, packed into a binary value."""
-        distinct = b" ".join([b"", *words.strings(vocabulary.examples).to_numpy(zero_copy_only=False)])
-        ids = self.encoding.encode_to_numpy(distinct.decode(errors="replace"), disallowed_special=()).astype(ID_TYPE)
+        places, hashes = pd.factorize(np.concatenate([self.known_hashes, vocabulary.hashes]))
+        places = places[len(self.known_hashes) :]
+        new = words.strings(vocabulary.examples[places >= len(self.known_hashes)])
+        ids = pa.concat_arrays([self.known_ids, self._encode_each(new)])
+        self.known_hashes, self.known_ids = hashes[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return pc.binary_join(as_lists(ids.take(places).take(vocabulary.codes), words.bounds), b"")
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        joined = b" ".join([b"", *words.to_numpy(zero_copy_only=False)]).decode(errors="replace")
+        ids = self.encoding.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
         offsets = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * ID_TYPE.itemsize
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
-        by_word = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-        return pc.binary_join(as_lists(by_word.take(vocabulary.codes), words.bounds), b"")
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def unpack(values: list[bytes]) -> list[np.ndarray]:

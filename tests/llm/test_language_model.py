@@ -22,7 +22,7 @@ IDS = 30
 @pytest.fixture
 def model():
     rng = np.random.default_rng(1)
-    start = AttentionModel(TINY, rng.integers(1, 50, IDS).astype(float))
+    start = AttentionModel(TINY, rng.integers(1, 50, IDS).astype(float), exp=np.exp)
     return start.with_weights(rng.normal(0, 0.6, len(start.weights)))
 
 
@@ -53,6 +53,12 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model):
         assert score == pytest.approx(sum(math.log10(step[token]) for step, token in zip(steps, tokens)), rel=1e-5)
 
 
+def test_the_piecewise_exponential_hardly_changes_a_score(model):
+    texts = list(np.random.default_rng(0).integers(IDS - 1, size=(5, 300)))
+    quick = AttentionModel(TINY, model.counts, model.weights)
+    np.testing.assert_allclose(quick.log10_probabilities(texts), model.log10_probabilities(texts), rtol=2e-3)
+
+
 def test_the_gradient_equals_finite_differences(model):
     texts = [np.random.default_rng(length).integers(IDS - 1, size=length) for length in (4, 12)]
 
