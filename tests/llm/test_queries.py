@@ -1,18 +1,26 @@
-"""The named queries on the sample tables: against their SQL, or by held-out accuracy."""
+"""The named queries on the sample tables: against SQL or brute force, or by held-out accuracy."""
 
 import zlib
+from hashlib import sha256
 
 import pandas as pd
 import pytest
 
 from ratingsflow.llm import queries, queries_sql, recipe
 from tests.comparison import assert_rows, duck
+from tests.llm import test_secret_scan, test_simhash, test_substring_dedup
+from tests.llm.brute_force import smallest_reachable
 
 
 def table(folder, name):
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+@pytest.fixture(scope="module")
+def documents(small_tables):
+    return list(table(small_tables, "documents")[["doc_id", "text"]].itertuples(index=False))
+
+
 def held_out(result, folds, fold):
     rows = result.toPandas()
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in rows.doc_id]
@@ -36,6 +44,27 @@ def test_query_matches_its_sql(spark, small_tables, query, sql):
     assert_rows(result, expected.fetchall())
 
 
+def test_fingerprints_are_reported_in_hexadecimal(spark, small_tables, documents):
+    ids, prints = [row.doc_id for row in documents], [test_simhash.fingerprint(row.text) for row in documents]
+    leaders = smallest_reachable(prints, ids, test_simhash.close_pairs(prints, 3))
+    digits = [f"{value % 2**64:016x}" for value in prints]
+    assert_rows(queries.simhash_groups(spark, small_tables), list(zip(ids, digits, leaders)))
+
+
+def test_secrets_are_reported_as_counts_and_spans(spark, small_tables, documents):
+    def report(doc_id, text):
+        spans = ",".join(f"{kind}:{start}:{end}" for start, end, kind in test_secret_scan.known_forms(text))
+        return doc_id, *map(spans.count, ("assign", "access", "hex")), sha256(spans.encode()).hexdigest(), spans, 0
+
+    assert_rows(queries.secret_spans(spark, small_tables), [report(*row) for row in documents])
+
+
+def test_kept_bytes_are_reported_as_digests(spark, small_tables, documents):
+    cleaned = test_substring_dedup.brute_force(documents, 400)
+    expected = [(*sizes, len(spans), sha256(kept).hexdigest()) for *sizes, spans, kept in cleaned]
+    assert_rows(queries.repeated_substrings(spark, small_tables), expected)
+
+
 def test_the_language_model_finds_poor_text_less_likely(spark, medium_tables):
     rows = held_out(queries.language_model_scores(spark, medium_tables), 5, 1).merge(table(medium_tables, "labels"))
     poor, good = (rows.score / rows.n_tokens).groupby(rows.quality).median()
