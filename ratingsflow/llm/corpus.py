@@ -30,7 +30,10 @@ def row_key(*also: str) -> list[Column]:
 
 def text_bytes(docs: DataFrame, *more: Column) -> DataFrame:
     """The row key and the UTF-8 ``text`` of every row, spread over the cluster."""
-    return spread(docs.select(*row_key(), whole_text().cast("binary").alias("text"), *more))
+    doc_id, text_hash = row_key()
+    # A needless cast leaves an alias in only some branches of a plan, and these then cannot share one shuffle.
+    doc_id = F.col("doc_id") if ("doc_id", "bigint") in docs.dtypes else doc_id
+    return spread(docs.select(doc_id, text_hash, whole_text().cast("binary").alias("text"), *more))
 
 
 def packed(docs: DataFrame, *also: str) -> DataFrame:
