@@ -51,6 +51,10 @@ class Architecture:
     overlap: int = 6
     branches: int = 32
 
+    def __post_init__(self):
+        if self.width % 2 or not 3 <= self.branches <= 255:
+            raise ValueError("The width must be even, and there must be from 3 to 255 branches.")
+
     @property
     def window(self) -> int:
         return self.overlap + self.stride
@@ -212,9 +216,11 @@ class AttentionModel:
         d_context = state.attention.transpose(0, 2, 1) @ d_mixed
         d_context += d_scores.transpose(0, 2, 1) @ state.queries
         d_context[:, overlap:] += (d_hidden + d_queries @ parameters["query_key"].T).reshape(d_mixed.shape)
-        cells = np.arange(slopes["embedding"].size).reshape(-1, width)
-        summed = np.bincount(cells.take(state.inputs, axis=0).ravel(), d_context.ravel(), cells.size)
-        slopes["embedding"][:] = summed.reshape(cells.shape)
+        slopes["embedding"][:] = 0
+        # Adding neighbouring components as one complex number halves the scattered writes.
+        pairs = slopes["embedding"].view(np.complex64)
+        cells = np.arange(pairs.size).reshape(pairs.shape).take(state.inputs, axis=0)
+        np.add.at(pairs.ravel(), cells.ravel(), d_context.view(np.complex64).ravel())
         return flat
 
 

@@ -27,6 +27,7 @@ from ratingsflow.runtime import stage
 # Larger chunks repeat more of their words, which are counted and split into subwords once per chunk.
 _CHUNK_BYTES = 6 << 20
 _COUNT_STEPS_PER_DOUBLING = 8
+_SUMMED_PER_ROW = 16
 
 _ENCODED = (
     f"{ROW_KEY_SCHEMA}, held_out boolean, n_tokens bigint, n_frequent bigint, frequent_gain double, "
@@ -195,13 +196,18 @@ def _descent(start: AttentionModel, training: Training, rounds_done: int, shard_
 
 def _sum_over_partitions(frame: DataFrame, vector_of: Callable, size: int) -> np.ndarray:
     """Add up one vector per partition in Spark, so that only ``size`` numbers are ever collected."""
+    names, rows = [f"value_{place}" for place in range(_SUMMED_PER_ROW)], math.ceil(size / _SUMMED_PER_ROW)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(batches)
-        yield pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
-
-    summed = frame.mapInArrow(entries, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size).astype(np.float64)
+        folded = np.pad(vector_of(batches), (0, rows * len(names) - size)).reshape(rows, -1)
+        filled = np.flatnonzero(folded.any(axis=1))
+        yield pa.record_batch([filled, *folded[filled].T], ["row", *names])
+
+    schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
+    filled, *values = frame.mapInArrow(entries, schema).groupBy("row").sum(*names).toArrow().columns
+    total = np.zeros((rows, len(names)))
+    total[filled.to_numpy()] = np.column_stack(values)
+    return total.ravel()[:size]
 
 
 def _score(encoded: DataFrame, model: AttentionModel) -> DataFrame:

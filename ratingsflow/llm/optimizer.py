@@ -13,13 +13,19 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, damping: float = 0.01):
         self.weights, self.damping, self.steps = weights, damping, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+        self.decayed_sum, self.decayed_squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
         # The offset keeps the averages of unused weights from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self.mean += (1 - _MEAN_DECAY) * (gradient - self.mean)
-        self.square += (1 - _SQUARE_DECAY) * (gradient * gradient - self.square)
-        scale = np.sqrt(self.square / (1 - _SQUARE_DECAY**self.steps)) + self.damping
-        self.weights -= rate / (1 - _MEAN_DECAY**self.steps) * self.mean / scale
+        change = gradient + 1e-12
+        self.decayed_sum *= _MEAN_DECAY
+        self.decayed_sum += change
+        self.decayed_squares *= _SQUARE_DECAY
+        self.decayed_squares += np.square(change, out=change)
+        to_mean, to_square = ((1 - decay) / (1 - decay**self.steps) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        scale = np.sqrt(self.decayed_squares, out=change)
+        scale += self.damping / to_square**0.5
+        np.divide(self.decayed_sum, scale, out=change)
+        change *= float(rate) * to_mean / to_square**0.5
+        self.weights -= change
