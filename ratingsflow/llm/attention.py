@@ -2,7 +2,8 @@
 
 The model is small because every token of a corpus passes through it on CPUs, once to learn and once to be scored.
 Its softmax has two levels: a branch, then a leaf of that branch. Frequent subwords have a leaf of their own; rare
-ones share leaves in proportion to their corpus counts, so all subwords together have probability one.
+ones share leaves in proportion to their corpus counts, so all subwords together have probability one. Neighbouring
+ids share branches and leaves, so the model learns best when they are spelled alike.
 """
 
 from __future__ import annotations
@@ -231,11 +232,17 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _assign_leaves(counts: np.ndarray, architecture: Architecture) -> np.ndarray:
-    """The commonest subwords get seven eighths of the leaves, and the others take turns in the rest."""
+    """The commonest subwords get seven eighths of the leaves, and the others fill the rest in runs of equal mass.
+
+    Leaves are numbered in the order of their first ids.
+    """
     shared = architecture.leaves // 8
     own = architecture.leaves - shared
     rank = np.argsort(np.argsort(-counts, kind="stable"))
-    return np.where(rank < own, rank, own + (rank - own) % shared).astype(np.uint16)
+    rare = np.where(rank < own, 0, counts)
+    run = (rare.cumsum() - rare) * shared // max(rare.sum(), 1)
+    _, firsts, group = np.unique(np.where(rank < own, rank, own + run), return_index=True, return_inverse=True)
+    return np.argsort(np.argsort(firsts))[group].astype(np.uint16)
 
 
 def _initial_weights(architecture: Architecture, leaf_mass: np.ndarray) -> np.ndarray:

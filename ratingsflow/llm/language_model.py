@@ -1,6 +1,6 @@
 """Scoring texts with a self-attention language model that is trained on the corpus itself.
 
-The model sees every subword of every training text once. Shards of the corpus take gradient steps in parallel, and
+The model learns from every subword of every training text. Shards of the corpus take gradient steps in parallel, and
 Spark averages their weights after each round. A word unigram model over the same texts gives a baseline.
 """
 
@@ -37,13 +37,21 @@ _ENCODED = (
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``rounds`` takes an equal part of the training texts, in shards of about ``shard_tokens``."""
+    """Each of the ``rounds`` takes an equal part of the training texts, in shards of about ``shard_tokens``.
+
+    All texts are read equally often: until ``fewest_tokens`` subwords are seen, but at most ``most_passes`` times.
+    """
 
     rounds: int = 4
     shard_tokens: int = 2_000_000
     batch_tokens: int = 3_500
     fewest_steps: int = 80
-    learning_rate: float = 0.025
+    learning_rate: float = 0.05
+    fewest_tokens: int = 6_000_000
+    most_passes: int = 8
+
+    def passes(self, tokens: float) -> int:
+        return max(1, min(math.ceil(self.fewest_tokens / max(tokens, 1)), self.most_passes))
 
 
 @dataclass(frozen=True)
@@ -79,7 +87,7 @@ def score_documents(
     texts = text_bytes(docs, is_held_out.alias("held_out"))
     counts = _count_words(texts.where(~F.col("held_out")), frequent_words)
     encoded = stage(_encode(texts, ranks, counts.frequent).withColumn("row", F.monotonically_increasing_id()))
-    model = train(encoded.where(~F.col("held_out")), max(ranks.values()) + 2, architecture, training)
+    model = train(encoded.where(~F.col("held_out")), len(ranks) + 1, architecture, training)
 
     ends = int(model.counts[model.end])
     tokens, distinct = counts.words + ends, counts.distinct + min(ends, 1)
@@ -161,9 +169,11 @@ def train(encoded: DataFrame, id_count: int, architecture: Architecture, trainin
         return counts
 
     model = AttentionModel(architecture, _sum_over_partitions(encoded.select("ids"), count, id_count))
-    round_tokens = model.counts.sum() / training.rounds
+    passes = training.passes(model.counts.sum())
+    round_tokens = passes * model.counts.sum() / training.rounds
     shards = max(2, math.ceil(round_tokens / training.shard_tokens))
-    dealt = encoded.select(F.xxhash64(*ROW_KEY).alias("draw"), "ids")
+    draws = F.array(*(F.xxhash64(*ROW_KEY, F.lit(number)) for number in range(passes)))
+    dealt = encoded.select(F.explode(draws).alias("draw"), "ids")
     for number in range(training.rounds):
         shard = (F.pmod("draw", training.rounds * shards) - number * shards).cast("int")
         part = dealt.where(shard.between(0, shards - 1)).repartitionById(shards, shard).sortWithinPartitions("draw")

@@ -27,7 +27,7 @@ _PIECES = r" ?[^ ]{1,64}"
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The ranks in a ``.tiktoken`` file; by default the multilingual one in the folder that TOKENIZER_DIR names.
 
-    Only the submitting machine needs the file.
+    Only the submitting machine needs the file. The ranks come sorted by spelling, which spares each task the work.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Pass the path of a .tiktoken file, or set TOKENIZER_DIR.")
@@ -35,16 +35,20 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     if max(ranks.values()) >= np.iinfo(ID_TYPE).max:
         raise ValueError("Subword ids must fit 16 bits.")
-    return ranks
+    return dict(sorted(ranks.items()))
 
 
 class SubwordEncoder:
-    """Encodes every word with one space before it, and remembers a bounded number of words between chunks."""
+    """Encodes every word with one space before it, and remembers a bounded number of words between chunks.
+
+    A subword's id is its place among the sorted ``spellings``.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
-        self.opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        self.spellings, self.id_of_rank = sorted(ranks), np.zeros(max(ranks.values()) + 1, ID_TYPE)
+        self.id_of_rank[list(map(ranks.get, self.spellings))] = np.arange(len(ranks))
+        self.opens_word = np.array([spelling.startswith(b" ") for spelling in self.spellings])
         self.known_hashes, self.known_ids = np.empty(0, np.int64), pa.array([], pa.binary())
 
     def encode(self, words: Words, vocabulary: Vocabulary) -> pa.Array:
@@ -58,7 +62,7 @@ class SubwordEncoder:
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         joined = b" ".join([b"", *words.to_numpy(zero_copy_only=False)]).decode(errors="replace")
-        ids = self.encoding.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
+        ids = self.id_of_rank.take(self.encoding.encode_to_numpy(joined, disallowed_special=()))
         offsets = np.append(np.flatnonzero(self.opens_word[ids]), len(ids)) * ID_TYPE.itemsize
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)

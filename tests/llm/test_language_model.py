@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingsflow.llm.attention import Architecture, AttentionModel
-from ratingsflow.llm.language_model import score_documents
+from ratingsflow.llm.language_model import Training, score_documents
 from ratingsflow.llm.subwords import SubwordEncoder, read_ranks, unpack
 from ratingsflow.llm.words import NON_SPACE, Words
 from tests.comparison import assert_rows, rows_of
@@ -69,11 +69,24 @@ def test_the_gradient_equals_finite_differences(model):
     np.testing.assert_allclose(model.gradient(*model.windows(texts)[:2]), numeric, atol=2e-3)
 
 
+def test_common_subwords_have_their_own_leaves_and_rare_neighbours_share_one():
+    counts = np.where(np.arange(28) % 2, 1.0, 100.0)
+    leaf_of = AttentionModel(TINY, counts).leaf_of
+    assert leaf_of[::2].tolist() == [0, *range(2, 9), *range(10, 16)]
+    assert leaf_of[1::2].tolist() == [1] * 7 + [9] * 7
+
+
+def test_a_small_corpus_is_read_several_times_and_any_corpus_at_least_once():
+    training = Training(fewest_tokens=1_000, most_passes=5)
+    assert [training.passes(tokens) for tokens in (0, 10, 400, 1_000, 10**12)] == [5, 5, 3, 1, 1]
+    assert Training(fewest_tokens=0).passes(10) == 1
+
+
 def test_subwords_spell_the_words_again():
     encoder, texts = SubwordEncoder(read_ranks()), [(text or "").encode() for _, text in odd_rows(0)]
     words = Words.of(texts, NON_SPACE)
     encoded = unpack(encoder.encode(words, words.vocabulary()).tolist())
-    decoded = [encoder.encoding.decode_bytes(ids.tolist()) for ids in encoded]
+    decoded = [b"".join(encoder.spellings[one] for one in ids) for ids in encoded]
     assert decoded == [b"".join(b" " + word for word in text.lower().split()) for text in texts]
 
 
