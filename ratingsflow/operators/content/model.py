@@ -28,6 +28,7 @@ class ContentModel:
     """``movies`` holds the encoded catalogue with each ``title``, and ``is_new`` for movies added after fitting.
 
     ``neighbours``, once computed, has ``movie_id, rank, similar_movie_id, score`` up to ``neighbour_count``.
+    ``built_index`` is a search index over exactly these movies, such as a saved one. It serves any weights.
     """
 
     space: FeatureSpace
@@ -36,6 +37,7 @@ class ContentModel:
     weights: Weights
     neighbours: DataFrame | None = None
     neighbour_count: int = 0
+    built_index: ItemIndex | None = None
 
     @classmethod
     def fit(cls, movies: DataFrame, stop_words: DataFrame | None = None) -> ContentModel:
@@ -50,13 +52,20 @@ class ContentModel:
             raise ValueError(f"Unknown feature groups: {', '.join(sorted(unknown))}")
         return replace(self, weights={**self.weights, **changes}, neighbours=None, neighbour_count=0)
 
+    def with_movies(self, movies: DataFrame, count: int) -> ContentModel:
+        """The same fitted state and weights over ``count`` other encoded movies, without an index or neighbours."""
+        return ContentModel(self.space, movies, count, self.weights)
+
     def vectors(self, key: str = "movie_id") -> DataFrame:
         return self.space.unit_vectors(self.movies).withColumnRenamed("movie_id", key)
 
     @cached_property
     def index(self) -> ItemIndex:
-        """The movies laid out for searching; built on first use and then kept."""
-        return lasting(lambda: ItemIndex.build(self.vectors("item_id"), self.space.metric(self.weights)))
+        """The movies laid out for searching under the model's weights; built on first use and then kept."""
+        metric = self.space.metric(self.weights)
+        if self.built_index:
+            return replace(self.built_index, metric=metric)
+        return lasting(lambda: ItemIndex.build(self.vectors("item_id"), metric))
 
     def metrics(self, variants: Sequence[Weights]) -> list[Metric]:
         """The similarity under each partial change of weights."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsflow import settings
@@ -20,12 +20,15 @@ from ratingsflow.functions.batches import as_matrix
 from ratingsflow.functions.numbers import RANKING_DECIMALS
 from ratingsflow.operators.joins import join_lookup
 from ratingsflow.operators.ordering import with_position
+from ratingsflow.operators.search.metric import Metric
+from ratingsflow.runtime import small_frame
 
 # The table of cells travels to every task, so beyond this many the cells grow instead.
 _MOST_CELLS = 8_192
 _CELLS_PER_REGION = 16
 _CURVE_BITS = 40
 _BOUNDS_AT_ONCE = 1 << 17
+_CELL_STATISTICS = ("low", "high", "mean", "variance", "longest")
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,23 @@ class Cells:
     longest: np.ndarray
     first_id: np.ndarray
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per cell, for storing."""
+        statistics = (getattr(self, name).tolist() for name in _CELL_STATISTICS)
+        rows = zip(range(len(self.first_id)), self.first_id.tolist(), *statistics)
+        schema = ", ".join(["cell bigint", "first_id bigint", *(f"{name} array<double>" for name in _CELL_STATISTICS)])
+        return small_frame(spark, rows, schema).coalesce(1)
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame, metric: Metric) -> Cells:
+        table = frame.toArrow().sort_by("cell")
+
+        def matrix(name: str) -> np.ndarray:
+            width = len(metric.parts) + 1 if name == "longest" else len(metric.by_component)
+            return np.array(table[name].to_pylist(), np.float64).reshape(len(table), width)
+
+        return cls(metric.slices, *map(matrix, _CELL_STATISTICS), table["first_id"].to_numpy())
+
     def expectations(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mean and the rough deviation of each query's scores in each cell."""
         mean, deviation = queries @ self.mean.T, np.sqrt(queries**2 @ self.variance.T)

@@ -6,6 +6,7 @@ import pytest
 from ratingsflow import settings
 from ratingsflow.operators.content import calibration, personal, similarity
 from ratingsflow.operators.content.model import DEFAULT_WEIGHTS, ContentModel
+from ratingsflow.operators.search import ItemIndex
 from ratingsflow.operators.segments import segment_customers
 from ratingsflow.queries import collaborative, content, content_sql, preparation
 from ratingsflow.sources import model_store
@@ -86,6 +87,18 @@ def test_a_saved_model_serves_the_same_results(spark, model, history, tmp_path):
     )
 
 
+@pytest.mark.parametrize("movie_count", [0, 4])
+def test_a_saved_index_serves_new_weights_without_being_built_again(spark, model, tmp_path, monkeypatch, movie_count):
+    fitted = model.with_movies(model.movies.where(f"movie_id <= {movie_count}"), movie_count)
+    changes = {"genre": -1, "year": 5}
+    expected = rows_of(similarity.similar_items(fitted.with_weights(changes), 2))
+    model_store.save_content_model(fitted, str(tmp_path))
+    monkeypatch.setattr(ItemIndex, "build", lambda *_: pytest.fail("indexed again"))
+    loaded = model_store.load_content_model(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded.index.cells), vars(fitted.index.cells))
+    assert_rows(similarity.similar_items(loaded.with_weights(changes), 2), expected)
+
+
 def test_a_mass_of_copies_lists_the_smallest_ids_and_forms_one_group(spark):
     movies = spark.range(3_000).selectExpr(
         "id AS movie_id",
