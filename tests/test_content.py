@@ -99,6 +99,15 @@ def test_a_saved_index_serves_new_weights_without_being_built_again(spark, model
     assert_rows(similarity.similar_items(loaded.with_weights(changes), 2), expected)
 
 
+def test_a_saved_index_of_many_blocks_with_rare_features_stays_exact(spark, configured, small_tables, tmp_path):
+    with configured(RARE_FEATURES | SMALL_TILES):
+        model_store.save_content_model(content.fitted_model(spark, small_tables), str(tmp_path))
+    loaded = model_store.load_content_model(spark, str(tmp_path))
+    assert loaded.index.blocks > 1 and "rare" in loaded.index.items.columns
+    neighbours = f"SELECT movie_id, rank, similar_movie_id, score FROM ({content_sql.SIMILAR_MOVIES})"
+    assert_matches_sql(similarity.similar_items(loaded), neighbours, small_tables)
+
+
 def test_a_mass_of_copies_lists_the_smallest_ids_and_forms_one_group(spark):
     movies = spark.range(3_000).selectExpr(
         "id AS movie_id",
