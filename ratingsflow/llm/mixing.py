@@ -2,12 +2,13 @@
 
 A document belongs to every domain in proportion to its posterior, and to its one source. Its rate is how often it is
 expected to appear. The rates minimise the squared gaps between expected and target tokens, each divided by what the
-group has, by projected gradient descent from a uniform rate. A step is one aggregate over a narrow table, from which
-only a row per weighted source is collected.
+group has, by projected gradient descent from a uniform rate. A step joins the sources' gaps to a narrow table and
+aggregates it. The sources stay in a table, however many there are; only the totals of the domains are collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ratingsflow.llm.corpus import ROW_KEY, join_rows, packed
 from ratingsflow.llm.domains import DomainClassifier
-from ratingsflow.runtime import stage
+from ratingsflow.operators.joins import join_lookup
+from ratingsflow.runtime import small_frame, stage
 
 # A document's shares add up to one over the domains and one over the sources, so any step below 1 converges.
 _STEP = 0.75
 _STEPS_PER_TABLE = 8
+_SOURCES_PER_TASK = 100_000
 _DRAW_BITS = 53
 
 
@@ -30,25 +33,27 @@ class Targets:
 
     Weights are relative, and a group without tokens is ignored. Beside named domains or sources, the unnamed ones,
     such as a null source, keep their natural share. Targets that ``max_rate`` or each other rule out are met as nearly
-    as possible. Fitting ends when a step moves no total by more than the share ``tolerance`` of all tokens.
+    as possible. Fitting ends when a step moves no group's total by more than the share ``tolerance`` of its target.
+
+    ``sources`` may also be a table of ``source, weight``, in which the weights of a repeated source add up.
     """
 
     domains: Mapping[str, float] = field(default_factory=dict)
-    sources: Mapping[str, float] = field(default_factory=dict)
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     tokens: float | None = None
     max_rate: float = 4.0
     tolerance: float = 2e-4
 
     def __post_init__(self):
-        amounts = [*self.domains.values(), *self.sources.values(), self.tokens or 0, self.max_rate]
+        listed = {} if isinstance(self.sources, DataFrame) else self.sources
+        amounts = [*self.domains.values(), *listed.values(), self.tokens or 0, self.max_rate]
         if not all(0 <= amount < float("inf") for amount in amounts) or self.tolerance <= 0:
             raise ValueError("Weights, tokens and rates must be finite and not negative, and the tolerance positive.")
 
 
-def equal_source_weights(docs: DataFrame, most: int = 1_000) -> dict[str, float]:
-    """The same weight for each of the ``most`` sources with the most documents."""
-    sizes = docs.select(F.col("source").cast("string")).dropna().groupBy("source").count()
-    return {row.source: 1.0 for row in sizes.orderBy(F.desc("count"), "source").limit(most).collect()}
+def equal_source_weights(docs: DataFrame) -> DataFrame:
+    """Every ``source``, each with the same ``weight``."""
+    return docs.select(F.col("source").cast("string")).dropna().distinct().withColumn("weight", F.lit(1.0))
 
 
 def mixing_plan(docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0) -> DataFrame:
@@ -78,43 +83,89 @@ def _draw(docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed:
 
 def fit_rates(members: DataFrame, domains: list[str], targets: Targets) -> DataFrame:
     """Add the ``rate`` to rows with ``source, n_rows, n_tokens`` and ``posteriors`` over ``domains``."""
-    sources = [None, *targets.sources]
-    slot = F.zeroifnull(F.array_position(_literals(sources[1:]).cast("array<string>"), F.col("source"))).cast("int")
-    rated = members.withColumns({"slot": slot, "rate": F.lit(1.0)})
-    supply = _totals(rated, len(domains), len(sources))
-    available = sum(supply[: len(domains)])
+    stored = members.withColumns({"slot": _slot(), "rate": F.lit(1.0)})
+    natural = stage(_totals(stored, ["slot"], len(domains)))
+    by_domain = F.array(*(F.zeroifnull(F.sum(f"domain_{at}")) for at in range(len(domains))))
+    supply, source_count = natural.agg(by_domain, F.count("*")).first()
+    available = sum(supply)
     if not available:
         return members.withColumn("rate", F.lit(0.0))
 
     budget = available if targets.tokens is None else targets.tokens
-    shares = _shares(domains, supply[: len(domains)], targets.domains)
-    shares += _shares(sources, supply[len(domains) :], targets.sources)
-    start = min(budget / available, targets.max_rate)
-    rated, totals = rated.withColumn("rate", F.lit(float(start))), [start * amount for amount in supply]
-    steps, moved = 0, budget
-    while moved > targets.tolerance * budget:
-        gaps = [_gap(*group, budget) for group in zip(totals, shares, supply)]
-        by_domain = sum(F.col("posteriors")[at] * gaps[at] for at in range(len(domains)))
-        stepped = F.col("rate") - _STEP * (by_domain + _literals(gaps[len(domains) :])[F.col("slot")])
-        rated = rated.withColumn("rate", F.least(F.greatest(stepped, F.lit(0.0)), F.lit(targets.max_rate)))
-        steps += 1
-        rated = rated if steps % _STEPS_PER_TABLE else stage(rated)
-        totals, before = _totals(rated, len(domains), len(sources)), totals
-        moved = max(abs(new - old) for new, old in zip(totals, before))
-    return rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)).drop("slot")
-
-
-def _totals(rated: DataFrame, domains: int, sources: int) -> list[float]:
-    """The expected tokens of each domain, followed by those of each source."""
+    wanted = [None if share is None else share * budget for share in _shares(domains, supply, targets.domains)]
+    start, tasks = float(min(budget / available, targets.max_rate)), math.ceil(source_count / _SOURCES_PER_TASK)
+    sources = _source_targets(natural, targets.sources, budget).withColumn("tokens", start * F.col("supply"))
+    sources = stage(sources.repartition(tasks))
+    stored, totals = stored.withColumn("rate", F.lit(start)), [start * amount for amount in supply]
+    steps, moved = [], math.inf
+    while moved > targets.tolerance:
+        # A source carries its gaps of all steps since the rates were stored, so one join serves them all.
+        gap = F.zeroifnull(F.try_divide(F.col("tokens") - F.col("target"), "supply")).alias(f"gap_{len(steps)}")
+        earlier = [f"gap_{number}" for number in range(len(steps))]
+        lookup = sources.select("slot", "supply", "target", F.col("tokens").alias("before"), *earlier, gap)
+        steps.append([_gap(*group) for group in zip(totals, wanted, supply)])
+        rated = join_lookup(stored, lookup, "slot", rescan=True).withColumn("rate", _stepped(steps, targets.max_rate))
+        if len(steps) == _STEPS_PER_TABLE:
+            rated = stage(rated)
+            stored, steps = rated.select(stored.columns), []
+        sources, before = stage(_totals(rated, lookup.columns, len(domains)).coalesce(tasks)), totals
+        totals, moved = sources.agg(by_domain, _source_distance("before")).first()
+        moved = max(moved, _domain_distance(totals, before, wanted, supply))
+    return rated.select(*members.columns, F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0).alias("rate"))
+
+
+def _slot() -> Column:
+    """A join key for the source, under which the null source matches too."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _totals(rated: DataFrame, keys: list[str], domains: int) -> DataFrame:
+    """The expected ``tokens`` of each source, and its part in each domain."""
     tokens = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
-    table = rated.groupBy("slot").agg(*(F.sum(tokens * F.col("posteriors")[at]) for at in range(domains))).collect()
-    by_slot = {slot: amounts for slot, *amounts in sorted(table)}
-    by_domain = [sum(amounts[at] for amounts in by_slot.values()) for at in range(domains)]
-    return by_domain + [sum(by_slot.get(slot, [])) for slot in range(sources)]
-
-
-def _gap(total: float, share: float | None, supply: float, budget: float) -> float:
-    return (total - share * budget) / supply if supply and share is not None else 0.0
+    parts = [F.sum(tokens * F.col("posteriors")[at]).alias(f"domain_{at}") for at in range(domains)]
+    return rated.groupBy(*keys).agg(F.sum(tokens).alias("tokens"), *parts)
+
+
+def _source_targets(natural: DataFrame, weights: Mapping[str, float] | DataFrame, budget: float) -> DataFrame:
+    """The ``slot``, ``supply`` and ``target`` of every source, by the rule of ``_shares``."""
+    if not isinstance(weights, DataFrame):
+        listed = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_frame(natural.sparkSession, listed, "source string, weight double")
+    weight, supply = F.col("weight").cast("double"), F.col("tokens")
+    if not weights.where(weight.isNull() | (weight < 0) | (weight >= math.inf)).isEmpty():
+        raise ValueError("Weights must be finite and not negative.")
+    table = natural.join(weights.groupBy(_slot().alias("slot")).agg(F.sum(weight).alias("weight")), "slot", "left")
+    named = weight.isNotNull() & (supply > 0)
+    amounts = F.when(named, supply), F.when(~named, supply), F.when(named, weight)
+    room, rest, total = table.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
+    share = F.when(named, room * weight / (total or 1)).otherwise(supply) / ((room + rest if total else rest) or 1)
+    target = share * budget if room else F.lit(None).cast("double")
+    return table.select("slot", supply.alias("supply"), target.alias("target"))
+
+
+def _stepped(steps: list[list[float]], max_rate: float) -> Column:
+    """The rate after some steps, given the gaps of the domains at each."""
+    rate = F.col("rate")
+    for number, gaps in enumerate(steps):
+        slope = sum(F.col("posteriors")[at] * gap for at, gap in enumerate(gaps)) + F.col(f"gap_{number}")
+        rate = F.least(F.greatest(rate - _STEP * slope, F.lit(0.0)), F.lit(max_rate))
+    return rate
+
+
+def _gap(total: float, target: float | None, supply: float) -> float:
+    return (total - target) / supply if supply and target is not None else 0.0
+
+
+def _source_distance(other: str) -> Column:
+    """How far any source's tokens are from ``other``, as a share of its target or, without one, of its supply."""
+    scale = F.when(F.col("target") > 0, F.col("target")).otherwise(F.col("supply"))
+    return F.zeroifnull(F.max(F.try_divide(F.abs(F.col("tokens") - F.col(other)), scale)))
+
+
+def _domain_distance(totals: list[float], others: list, wanted: list, supply: list[float]) -> float:
+    """``_source_distance`` for the domains."""
+    groups = zip(totals, others, (target or amount for target, amount in zip(wanted, supply)))
+    return max((abs(total - other) / scale for total, other, scale in groups if scale and other is not None), default=0)
 
 
 def _shares(names: list, supply: list[float], weights: Mapping[str, float]) -> list[float | None]:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from ratingsflow import settings
 from ratingsflow.llm.domains import DomainClassifier
 from ratingsflow.llm.mixing import Targets, equal_source_weights, mix_documents, mixing_plan
 from tests.comparison import assert_rows, rows_of
@@ -45,6 +46,19 @@ def test_expected_and_drawn_tokens_meet_domain_and_source_targets(docs, classifi
     assert 0.3 < np.vstack(plan.posteriors[plan.doc_id < 0])[:, :2].min(axis=1).mean()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [settings.BROADCAST_BYTES.default, 0], ids=["broadcast", "salted"])
+def test_each_of_thousands_of_sources_gets_the_same_share(spark, classifier, configured, broadcast_bytes):
+    rows = [(n, about(n, web=10 + n % 30), None, f"host{n}") for n in range(2_500)]
+    rows += [(-n, about(n, web=20), None, "hot" if n % 10 else None) for n in range(1, 501)]
+    docs = corpus(spark, rows)
+    with configured({settings.BROADCAST_BYTES: broadcast_bytes}):
+        plan = mixing_plan(docs, classifier, Targets(sources=equal_source_weights(docs))).toPandas()
+    totals = (plan.rate * plan.n_tokens).groupby(plan.source).sum()
+    assert (len(plan), len(totals)) == (3_000, 2_501)
+    np.testing.assert_allclose(totals, plan.n_tokens[plan.source.notna()].sum() / 2_501, rtol=0.001)
+    np.testing.assert_allclose(plan.rate[plan.source.isna()], 1)
+
+
 def test_a_target_beyond_the_rate_limit_is_met_as_nearly_as_possible(docs, classifier):
     plan = mixing_plan(docs, classifier, Targets({"code": 1, "math": 0, "web": 0}, max_rate=2)).toPandas()
     assert plan[plan.doc_id >= 0].groupby("domain").rate.mean().round(2).to_dict() == {"code": 2, "math": 0, "web": 0}
@@ -78,3 +92,10 @@ def test_no_labels_and_no_documents(spark, classifier):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError):
         Targets({"web": -1})
+
+
+@pytest.mark.parametrize("weight", [-1.0, float("nan")])
+def test_bad_weights_in_a_table_are_refused(spark, docs, classifier, weight):
+    weights = spark.createDataFrame([("big", weight)], "source string, weight double")
+    with pytest.raises(ValueError):
+        mixing_plan(docs, classifier, Targets(sources=weights))
