@@ -8,23 +8,30 @@ aggregates it. The sources stay in a table, however many there are; only the tot
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratingsflow.llm.corpus import ROW_KEY, join_rows, packed
 from ratingsflow.llm.domains import DomainClassifier
-from ratingsflow.operators.joins import join_lookup
+from ratingsflow.operators.joins import fits_broadcast, join_skewed
 from ratingsflow.runtime import small_frame, stage
 
+logger = logging.getLogger(__name__)
+
 # A document's shares add up to one over the domains and one over the sources, so any step below 1 converges.
 _STEP = 0.75
 _STEPS_PER_TABLE = 8
 _SOURCES_PER_TASK = 100_000
 _DRAW_BITS = 53
+_COPIES_PER_BLOCK = 10_000
+
+# A fit is still closing in while a step moves the totals by more than this share of the largest miss.
+_LEAST_PROGRESS = 0.05
 
 
 @dataclass(frozen=True)
@@ -32,8 +39,10 @@ class Targets:
     """The wanted mix, with ``tokens`` in all: by default as many as the input has.
 
     Weights are relative, and a group without tokens is ignored. Beside named domains or sources, the unnamed ones,
-    such as a null source, keep their natural share. Targets that ``max_rate`` or each other rule out are met as nearly
-    as possible. Fitting ends when a step moves no group's total by more than the share ``tolerance`` of its target.
+    such as a null source, keep their natural share. Rates have no ceiling unless ``max_rate`` sets one, so a small
+    source is repeated as often as its target takes. Fitting ends when every group is within the share ``tolerance`` of
+    its target. If the totals come to rest short of that, as when ``max_rate`` or other targets rule one out, the fit
+    ends with a warning, and ``mixing_report`` shows each group's miss.
 
     ``sources`` may also be a table of ``source, weight``, in which the weights of a repeated source add up.
     """
@@ -41,12 +50,12 @@ class Targets:
     domains: Mapping[str, float] = field(default_factory=dict)
     sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     tokens: float | None = None
-    max_rate: float = 4.0
+    max_rate: float | None = None
     tolerance: float = 2e-4
 
     def __post_init__(self):
         listed = {} if isinstance(self.sources, DataFrame) else self.sources
-        amounts = [*self.domains.values(), *listed.values(), self.tokens or 0, self.max_rate]
+        amounts = [*self.domains.values(), *listed.values(), self.tokens or 0, self.max_rate or 0]
         if not all(0 <= amount < float("inf") for amount in amounts) or self.tolerance <= 0:
             raise ValueError("Weights, tokens and rates must be finite and not negative, and the tolerance positive.")
 
@@ -72,7 +81,18 @@ def mix_documents(docs: DataFrame, classifier: DomainClassifier, targets: Target
     """Every row, with all its columns, as many times as ``mixing_plan`` says."""
     drawn = _draw(docs, classifier, targets, seed).where(F.col("n_copies") > 0).select(*ROW_KEY, "n_copies")
     chosen = join_rows(packed(docs, "source"), drawn, "inner")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+    # Copies are made in blocks, so that no array grows with the rate.
+    remaining = F.explode(F.sequence("n_copies", F.lit(1), F.lit(-_COPIES_PER_BLOCK))).alias("remaining")
+    copies = F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(_COPIES_PER_BLOCK))))
+    return chosen.select("row", remaining).select("row", copies).select("row.*")
+
+
+def mixing_report(docs: DataFrame, classifier: DomainClassifier, targets: Targets) -> DataFrame:
+    """The ``kind`` and ``name`` of each domain and source, and its ``supply``, ``target`` and ``achieved`` tokens.
+
+    Achieved tokens are those that the rates lead to expect. The target is null for a kind that has no weights.
+    """
+    return _fit(stage(classifier.memberships(docs)), classifier.domains, targets)[1]
 
 
 def _draw(docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int) -> DataFrame:
@@ -83,35 +103,65 @@ def _draw(docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed:
 
 def fit_rates(members: DataFrame, domains: list[str], targets: Targets) -> DataFrame:
     """Add the ``rate`` to rows with ``source, n_rows, n_tokens`` and ``posteriors`` over ``domains``."""
+    return _fit(members, domains, targets)[0]
+
+
+def _fit(members: DataFrame, domains: list[str], targets: Targets) -> tuple[DataFrame, DataFrame]:
+    """The rows with their rates, and the report on the groups."""
     stored = members.withColumns({"slot": _slot(), "rate": F.lit(1.0)})
     natural = stage(_totals(stored, ["slot"], len(domains)))
-    by_domain = F.array(*(F.zeroifnull(F.sum(f"domain_{at}")) for at in range(len(domains))))
-    supply, source_count = natural.agg(by_domain, F.count("*")).first()
+    by_domain = [F.zeroifnull(F.sum(f"domain_{at}")) for at in range(len(domains))]
+    *supply, source_count = natural.agg(*by_domain, F.count("*")).first()
     available = sum(supply)
     if not available:
-        return members.withColumn("rate", F.lit(0.0))
+        sources = natural.withColumns({"supply": F.col("tokens"), "target": F.lit(None).cast("double")})
+        return members.withColumn("rate", F.lit(0.0)), _report([(name, 0.0, None, 0.0) for name in domains], sources)
 
     budget = available if targets.tokens is None else targets.tokens
     wanted = [None if share is None else share * budget for share in _shares(domains, supply, targets.domains)]
-    start, tasks = float(min(budget / available, targets.max_rate)), math.ceil(source_count / _SOURCES_PER_TASK)
+    ceiling = math.inf if targets.max_rate is None else targets.max_rate
+    start, tasks = float(min(budget / available, ceiling)), math.ceil(source_count / _SOURCES_PER_TASK)
     sources = _source_targets(natural, targets.sources, budget).withColumn("tokens", start * F.col("supply"))
     sources = stage(sources.repartition(tasks))
+    few = fits_broadcast(sources.withColumns({f"gap_{number}": F.lit(0.0) for number in range(_STEPS_PER_TABLE)}))
     stored, totals = stored.withColumn("rate", F.lit(start)), [start * amount for amount in supply]
-    steps, moved = [], math.inf
-    while moved > targets.tolerance:
+    steps, moved, missed = [], math.inf, math.inf
+    while missed > targets.tolerance and moved > min(targets.tolerance, _LEAST_PROGRESS * missed):
         # A source carries its gaps of all steps since the rates were stored, so one join serves them all.
         gap = F.zeroifnull(F.try_divide(F.col("tokens") - F.col("target"), "supply")).alias(f"gap_{len(steps)}")
         earlier = [f"gap_{number}" for number in range(len(steps))]
         lookup = sources.select("slot", "supply", "target", F.col("tokens").alias("before"), *earlier, gap)
         steps.append([_gap(*group) for group in zip(totals, wanted, supply)])
-        rated = join_lookup(stored, lookup, "slot", rescan=True).withColumn("rate", _stepped(steps, targets.max_rate))
+        joined = stored.join(F.broadcast(lookup), "slot") if few else join_skewed(stored, lookup, "slot")
+        rated = joined.withColumn("rate", _stepped(steps, ceiling))
         if len(steps) == _STEPS_PER_TABLE:
             rated = stage(rated)
             stored, steps = rated.select(stored.columns), []
-        sources, before = stage(_totals(rated, lookup.columns, len(domains)).coalesce(tasks)), totals
-        totals, moved = sources.agg(by_domain, _source_distance("before")).first()
+        summed, before = _totals(rated, lookup.columns, len(domains)).coalesce(tasks), totals
+        distances = _source_distance("before"), _source_distance("target")
+        sources, (*totals, moved, missed) = _stage_and_measure(summed, *by_domain, *distances)
         moved = max(moved, _domain_distance(totals, before, wanted, supply))
-    return rated.select(*members.columns, F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0).alias("rate"))
+        missed = max(missed, _domain_distance(totals, wanted, wanted, supply))
+    if missed > targets.tolerance:
+        logger.warning("The mix misses a target by %.2f%%; mixing_report lists every group.", 100 * missed)
+    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+    return rated.select(*members.columns, rate.alias("rate")), _report(zip(domains, supply, wanted, totals), sources)
+
+
+def _stage_and_measure(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Stage a frame, and take aggregates of it in the same pass."""
+    seen, names = Observation(), [f"value_{at}" for at in range(len(aggregates))]
+    staged = stage(frame.observe(seen, *(value.alias(name) for value, name in zip(aggregates, names))))
+    values = seen.get
+    return staged, [values[name] for name in names]
+
+
+def _report(domains: Iterable[tuple], sources: DataFrame) -> DataFrame:
+    """``domains`` has the name, supply, target and total of each."""
+    schema = "kind string, name string, supply double, target double, achieved double"
+    name = F.when(F.col("slot") != "", F.substr("slot", F.lit(2)))
+    by_source = sources.select(F.lit("source"), name, "supply", "target", "tokens")
+    return small_frame(sources.sparkSession, [("domain", *group) for group in domains], schema).union(by_source)
 
 
 def _slot() -> Column:
@@ -128,10 +178,12 @@ def _totals(rated: DataFrame, keys: list[str], domains: int) -> DataFrame:
 
 def _source_targets(natural: DataFrame, weights: Mapping[str, float] | DataFrame, budget: float) -> DataFrame:
     """The ``slot``, ``supply`` and ``target`` of every source, by the rule of ``_shares``."""
+    weight, supply, no_target = F.col("weight").cast("double"), F.col("tokens"), F.lit(None).cast("double")
     if not isinstance(weights, DataFrame):
+        if not weights:
+            return natural.select("slot", supply.alias("supply"), no_target.alias("target"))
         listed = [(name, float(weight)) for name, weight in weights.items()]
         weights = small_frame(natural.sparkSession, listed, "source string, weight double")
-    weight, supply = F.col("weight").cast("double"), F.col("tokens")
     if not weights.where(weight.isNull() | (weight < 0) | (weight >= math.inf)).isEmpty():
         raise ValueError("Weights must be finite and not negative.")
     table = natural.join(weights.groupBy(_slot().alias("slot")).agg(F.sum(weight).alias("weight")), "slot", "left")
@@ -139,7 +191,7 @@ def _source_targets(natural: DataFrame, weights: Mapping[str, float] | DataFrame
     amounts = F.when(named, supply), F.when(~named, supply), F.when(named, weight)
     room, rest, total = table.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
     share = F.when(named, room * weight / (total or 1)).otherwise(supply) / ((room + rest if total else rest) or 1)
-    target = share * budget if room else F.lit(None).cast("double")
+    target = share * budget if room else no_target
     return table.select("slot", supply.alias("supply"), target.alias("target"))
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from ratingsflow import settings
 from ratingsflow.llm.domains import DomainClassifier
-from ratingsflow.llm.mixing import Targets, equal_source_weights, mix_documents, mixing_plan
+from ratingsflow.llm.mixing import Targets, equal_source_weights, mix_documents, mixing_plan, mixing_report
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import corpus, odd_rows
 
@@ -64,6 +64,22 @@ def test_a_target_beyond_the_rate_limit_is_met_as_nearly_as_possible(docs, class
     assert plan[plan.doc_id >= 0].groupby("domain").rate.mean().round(2).to_dict() == {"code": 2, "math": 0, "web": 0}
 
 
+def test_a_tiny_source_is_repeated_until_it_has_its_share(spark, classifier, caplog):
+    docs = corpus(spark, [(1, about(1, web=49_999), None, "big"), (2, about(2, web=1), None, "tiny")])
+    mixed = mix_documents(docs, classifier, Targets(sources=equal_source_weights(docs)))
+    assert mixed.where("source = 'tiny'").count() == pytest.approx(25_000, rel=0.001)
+    assert "misses a target" not in caplog.text
+
+
+def test_missed_targets_are_logged_and_reported(spark, classifier, caplog):
+    rows = [(1, about(1, web=95), None, "big"), (2, about(2, web=5), None, ""), (3, about(3, web=7), None, None)]
+    report = rows_of(mixing_report(corpus(spark, rows), classifier, Targets(sources={"big": 1, "": 1}, max_rate=4)))
+    expected = [("big", 95.0, 50.0, 50.0), ("", 5.0, 50.0, 20.0), (None, 7.0, 7.0, 7.0)]
+    assert_rows([row[1:] for row in report if row[0] == "source"], expected, tolerance=0.01)
+    assert sum(row[-1] for row in report if row[0] == "domain") == pytest.approx(77, rel=0.001)
+    assert "misses a target by 60.00%" in caplog.text
+
+
 def test_groups_without_a_weight_keep_their_share(docs, classifier):
     plan = mixing_plan(docs, classifier, Targets({"code": 1, "web": 1})).toPandas().assign(one=1)
     (code, math, web), supply = domain_totals(plan), domain_totals(plan, "one")
