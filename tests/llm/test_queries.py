@@ -59,6 +59,15 @@ def test_secrets_are_reported_as_counts_and_spans(spark, small_tables, documents
     assert_rows(queries.secret_spans(spark, small_tables), [report(*row) for row in documents])
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'é Token = "{"ab12" * 6}" passwd=short', f"{'0' * 23}api_key:AKIA{'Z' * 16}"]
+    pd.DataFrame({"doc_id": [1, 2], "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    reports = [(1, 1, 0, 1, "assign:2:35,hex:11:35"), (2, 1, 1, 1, "hex:0:24,assign:23:51,access:31:51")]
+    expected = [(*counts, sha256(spans.encode()).hexdigest(), spans, 0) for *counts, spans in reports]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_kept_bytes_are_reported_as_digests(spark, small_tables, documents):
     cleaned = test_substring_dedup.brute_force(documents, 400)
     expected = [(*sizes, len(spans), sha256(kept).hexdigest()) for *sizes, spans, kept in cleaned]
