@@ -23,10 +23,15 @@ from ratingsflow.operators.search import (
     top_matches,
 )
 from tests.comparison import assert_rows, rows_of
+from tests.traffic import shuffled
 
 WIDTHS = (4, 1, 3)
 RARE_KEYS = 6
-TILE_SIZES = {"whole regions": {}, "split cells": {settings.TILE_VALUES: 16 * 11}}
+TILE_SIZES = {
+    "whole regions": {},
+    "split cells": {settings.TILE_VALUES: 16 * 11},
+    "too large to broadcast": {settings.PACKED_BYTES: 0},
+}
 
 
 @pytest.fixture(params=TILE_SIZES)
@@ -261,3 +266,24 @@ def test_approximate_matches_save_work_reach_their_recall_and_ignore_partitionin
     columns = found.item_id.map(dict(zip(items.ids, range(12_000))))
     np.testing.assert_allclose(found.score, queries.scores(items, metric)[rows, columns], atol=1e-9)
     assert (found.score.to_numpy() >= exact.groupby("query_id").score.transform("min").to_numpy() - 1e-9).mean() >= 0.9
+
+
+def test_a_query_is_shuffled_once_however_many_blocks_it_visits(spark):
+    rng, metric = np.random.default_rng(10), metric_of(1.0, 1.0, 1.0)
+    items, queries = Points.random(rng, 6_000), Points.random(rng, 20_000)
+    index, asking = index_of(spark, items, metric), spark.createDataFrame(queries.table("query_id"))
+    with shuffled(spark) as traffic:
+        assert top_matches(asking, index, 5).count() == 100_000
+    assert 20_000 <= traffic.rows < 1.1 * (20_000 + 6_000)
+
+
+@pytest.mark.parametrize("by_length", [False, True])
+def test_scores_too_close_for_single_precision_are_told_apart(spark, by_length):
+    rng = np.random.default_rng(11)
+    items, queries = 1_000 + rng.random((2_000, 4)) / 1e5, rng.normal(size=(50, 4))
+    indexed = spark.createDataFrame(pa.table({"item_id": np.arange(2_000), "vector": list(items)}))
+    asking = spark.createDataFrame(pa.table({"query_id": np.arange(50), "vector": list(queries)}))
+    found = top_matches(asking, ItemIndex.build(indexed, Metric.dot_product(4), by_length), 20)
+    best = np.argsort(-(queries @ items.T).round(9), axis=1, kind="stable")[:, :20].tolist()
+    expected = [(query, rank, item) for query, own in enumerate(best) for rank, item in enumerate(own, 1)]
+    assert_rows(found.select("query_id", "rank", "item_id"), expected)
