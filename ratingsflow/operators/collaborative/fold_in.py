@@ -15,8 +15,7 @@ from ratingsflow.runtime import materialize
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> FactorModel:
     """The model with the customers of ``ratings`` in place of its own, each fitted to their known movies."""
-    rated = join_lookup(ratings, model.movies, "movie_id")
-    return replace(model, customers=solve_factors(rated, "customer_id", model.settings))
+    return replace(model, customers=solve_factors(ratings, model.movies, "customer_id", model.settings))
 
 
 def recommend_to_newcomers(model: FactorModel, events: DataFrame, top_n: int = 5) -> DataFrame:
