@@ -10,12 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsflow.functions.numbers import percent
+from ratingsflow.runtime import partitions_for
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
-    """Each customer's number of ratings and of different movies."""
-    return ratings.groupBy("customer_id").agg(
-        F.count("*").alias("rating_count"), F.count_distinct("movie_id").alias("movie_count")
+    """Each customer's number of ratings and of different movies.
+
+    Pairs seldom repeat, so they are dealt into bounded partitions before they are counted, not after.
+    """
+    pair = ["customer_id", "movie_id"]
+    dealt = ratings.select(*pair).repartition(partitions_for(ratings.sparkSession, ratings.count()), *pair)
+    repeats = dealt.groupBy(*pair).agg(F.count("*").alias("rows"))
+    return repeats.groupBy("customer_id").agg(
+        F.sum("rows").alias("rating_count"), F.count("movie_id").alias("movie_count")
     )
 
 
