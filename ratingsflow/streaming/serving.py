@@ -21,7 +21,8 @@ from ratingsflow.streaming.running import RunningJob, Sink
 from ratingsflow.streaming.tables import declare_table
 
 _PAIRS = "customer_id bigint, movie_id bigint"
-_LISTS = "customer_id bigint, batch_id bigint, entries array<struct<rank: int, movie_id: bigint, score: double>>"
+_ENTRIES = "array<struct<rank: int, movie_id: bigint, score: double>>"
+_LISTS = f"customer_id bigint, batch_id bigint, entries {_ENTRIES}"
 _REPLIES = "request_id bigint, basis string, movie_ids array<bigint>"
 
 
@@ -58,13 +59,10 @@ def refresh_recommendations(
     def new_lists(rated: DataFrame, batch_id: int) -> DataFrame:
         touched = materialize(rated.select("customer_id").distinct())
         everything = live.read(batch_id + 1).unionByName(history_of(touched))
-        found = (
-            recommend_by_content(model, of_customers(everything, touched), top_n)
-            .groupBy("customer_id")
-            .agg(F.collect_list(F.struct("rank", "movie_id", "score")).alias("entries"))
-        )
-        stamped = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return stamped.join(found.hint("merge"), "customer_id", "left")
+        found = recommend_by_content(model, of_customers(everything, touched), top_n, whole=True)
+        entries = F.arrays_zip(F.sequence(F.lit(1), F.size("scores")), "movie_ids", "scores").cast(_ENTRIES)
+        listed = touched.join(found.hint("merge"), "customer_id", "left")
+        return listed.select("customer_id", F.lit(batch_id).cast("bigint").alias("batch_id"), entries.alias("entries"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rated = rated_pairs(keep_catalog_ratings(batch, model.movies))

@@ -23,7 +23,7 @@ from ratingsflow.operators.search import (
     top_matches,
 )
 from tests.comparison import assert_rows, rows_of
-from tests.traffic import shuffled
+from tests.traffic import plan_of, shuffled
 
 WIDTHS = (4, 1, 3)
 RARE_KEYS = 6
@@ -287,3 +287,17 @@ def test_scores_too_close_for_single_precision_are_told_apart(spark, by_length):
     best = np.argsort(-(queries @ items.T).round(9), axis=1, kind="stable")[:, :20].tolist()
     expected = [(query, rank, item) for query, own in enumerate(best) for rank, item in enumerate(own, 1)]
     assert_rows(found.select("query_id", "rank", "item_id"), expected)
+
+
+@pytest.mark.parametrize("limits", [{}, {settings.PACKED_BYTES: 0}], ids=["lanes", "tiles"])
+def test_whole_lists_hold_the_same_matches_without_regrouping_them(spark, configured, limits):
+    rng, metric = np.random.default_rng(14), metric_of(1.0, 0.5, 0.3)
+    items, member = Points.random(rng, 300, coarse=True), random_pairs(rng, 20, 300)
+    with configured(limits):
+        histories = Histories.of(spark.createDataFrame(pair_table(np.arange(20), items, member)), 4)
+        lists = match_histories(histories, index_of(spark, items, metric), whole=True)
+        assert ("collect_list" in plan_of(lists)) == bool(limits)
+        rows = rows_of(lists)
+    entries = [(query, rank, *match) for query, _, *own in rows for rank, match in enumerate(zip(*own), 1)]
+    assert len(rows) == 19
+    assert_rows(entries, brute_force(items.means(member), items, metric, [4] * 20, member))
