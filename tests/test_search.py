@@ -301,3 +301,12 @@ def test_whole_lists_hold_the_same_matches_without_regrouping_them(spark, config
     entries = [(query, rank, *match) for query, _, *own in rows for rank, match in enumerate(zip(*own), 1)]
     assert len(rows) == 19
     assert_rows(entries, brute_force(items.means(member), items, metric, [4] * 20, member))
+
+
+def test_a_query_is_shuffled_once_however_many_metrics_score_it(spark):
+    rng, metrics = np.random.default_rng(15), [metric_of(1.0, weight, 1.0) for weight in (0.0, 0.5, 2.0)]
+    items, queries = Points.random(rng, 100), Points.random(rng, 5_000)
+    index, asking = index_of(spark, items, metrics[0]), spark.createDataFrame(queries.table("query_id"))
+    with shuffled(spark) as traffic:
+        assert top_matches(asking, index, 2, metrics=metrics).count() == 30_000
+    assert 5_000 <= traffic.rows < 1.1 * 5_000
