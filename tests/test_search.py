@@ -310,3 +310,21 @@ def test_a_query_is_shuffled_once_however_many_metrics_score_it(spark):
     with shuffled(spark) as traffic:
         assert top_matches(asking, index, 2, metrics=metrics).count() == 30_000
     assert 5_000 <= traffic.rows < 1.1 * 5_000
+
+
+def test_only_the_leading_pairs_are_scored_in_double_precision(monkeypatch):
+    rng, products, in_full = np.random.default_rng(12), kernel._products, []
+
+    def counting(queries, items, block):
+        in_full.append(len(queries))
+        return products(queries, items, block)
+
+    monkeypatch.setattr(kernel, "_products", counting)
+    items, queries = rng.normal(size=(2_000, 8)), np.vstack([np.zeros(8), rng.normal(size=(99, 8))])
+    block = pa.table({"item_id": np.arange(2_000), "vector": list(items), "query_id": pa.nulls(2_000, pa.int64())})
+    asking = {"query_id": np.arange(100), "vector": list(queries), "k": [5] * 100, "metric": [0] * 100}
+    found = pa.concat_tables(kernel.best_matches(pa.table(asking | {"floor": np.full(100, -np.inf)}), block))
+    scores = queries @ items.T
+    assert found["item_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    np.testing.assert_allclose(found["score"], -np.sort(-scores)[:, :5].ravel(), rtol=1e-13)
+    assert in_full == [1]
