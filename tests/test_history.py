@@ -1,7 +1,7 @@
 """Choosing customers without holding many of them on the driver."""
 
 from ratingsflow import settings
-from ratingsflow.operators.history import of_customers
+from ratingsflow.operators.history import of_customers, recommendation_lists
 from tests.comparison import assert_rows
 from tests.traffic import plan_of
 
@@ -13,3 +13,13 @@ def test_only_few_customers_are_broadcast(spark, configured):
     assert "BroadcastHashJoin" in plan_of(few) and "Broadcast" not in plan_of(many)
     assert_rows(few, [(0,)])
     assert_rows(many, [(customer,) for customer in range(0, 30_000, 1_000)])
+
+
+def test_lists_get_their_titles_without_being_regrouped(spark, configured):
+    lists = spark.createDataFrame([(1, [3, 9, 1]), (2, [2])], "customer_id bigint, movie_ids array<bigint>")
+    movies = spark.createDataFrame([(1, "One"), (2, None), (3, "Three")], "movie_id bigint, title string")
+    titled, expected = recommendation_lists(lists, movies, 3), [(1, [3, 9, 1], ["Three", "One"]), (2, [2], [])]
+    assert "hashpartitioning" not in plan_of(titled)
+    assert_rows(titled, expected)
+    with configured({settings.BROADCAST_BYTES: 0}):
+        assert_rows(recommendation_lists(lists, movies, 3), expected)
