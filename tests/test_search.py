@@ -328,3 +328,17 @@ def test_only_the_leading_pairs_are_scored_in_double_precision(monkeypatch):
     assert found["item_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
     np.testing.assert_allclose(found["score"], -np.sort(-scores)[:, :5].ravel(), rtol=1e-13)
     assert in_full == [1]
+
+
+def test_cells_of_mixed_labels_are_bounded_by_their_kinds(spark, pairs_scored):
+    rng, weights = np.random.default_rng(13), np.repeat([1.0, 0.01], [60, 4])
+    labels = rng.permuted(np.tile(np.arange(60) < 20, (800, 1)), axis=1) / np.sqrt(20)
+    vectors = np.hstack([np.repeat(labels, 8, axis=0), rng.normal(size=(6_400, 4))])
+    queries = vectors[rng.integers(6_400, size=(300, 3))].mean(axis=1)
+    items = spark.createDataFrame(pa.table({"item_id": np.arange(6_400), "vector": list(vectors)}))
+    asking = spark.createDataFrame(pa.table({"query_id": np.arange(300), "vector": list(queries)}))
+    found = top_matches(asking, ItemIndex.build(items, Metric((Part(60), Part(4, 0.01)))), 3)
+    best = np.argsort(-(queries * weights @ vectors.T).round(9), kind="stable")[:, :3].tolist()
+    expected = [(query, rank, item) for query, own in enumerate(best) for rank, item in enumerate(own, 1)]
+    assert_rows(found.select("query_id", "rank", "item_id"), expected)
+    assert pairs_scored.value < 0.25 * 300 * 6_400
