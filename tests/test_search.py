@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratingsflow import settings
 from ratingsflow.operators.components import connected_components
 from ratingsflow.operators.search import (
+    Cells,
     Histories,
     ItemIndex,
     Metric,
@@ -22,6 +23,7 @@ from ratingsflow.operators.search import (
     match_histories,
     top_matches,
 )
+from ratingsflow.operators.search.lane import Lane
 from tests.comparison import assert_rows, rows_of
 from tests.traffic import plan_of, shuffled
 
@@ -342,3 +344,23 @@ def test_cells_of_mixed_labels_are_bounded_by_their_kinds(spark, pairs_scored):
     expected = [(query, rank, item) for query, own in enumerate(best) for rank, item in enumerate(own, 1)]
     assert_rows(found.select("query_id", "rank", "item_id"), expected)
     assert pairs_scored.value < 0.25 * 300 * 6_400
+
+
+def test_likelihoods_are_worked_out_only_where_the_bounds_leave_hope(spark, monkeypatch):
+    surprises, judged = Cells.surprises, []
+
+    def counting(cells, queries, floors):
+        judged.append(len(queries) * len(cells.first_id))
+        return surprises(cells, queries, floors)
+
+    vectors = np.repeat(np.eye(20), 300, axis=0) + np.random.default_rng(16).random((6_000, 20)) / 100
+    items = spark.createDataFrame(pa.table({"item_id": np.arange(6_000), "vector": list(vectors)}))
+    index, alike = ItemIndex.build(items, Metric.dot_product(20)), {"metric": 0, "k": 3, "rare_length": 0.0}
+    asking = {name: [value] * 200 for name, value in alike.items()} | {"tolerance": np.full(200, 3.0)}
+    queries = pa.table(asking | {"query_id": np.arange(200), "vector": list(vectors[::30])})
+    barred = pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "item_id", "cell")})
+    lane = Lane(queries, barred, index.packed_cells.value, kernel.best_matches)
+    monkeypatch.setattr(Cells, "surprises", counting)
+    lists = lane.search(index.cells, index.region_cells)
+    assert (np.array(lists["item_ids"].to_pylist()) // 300 == np.arange(200)[:, None] // 10).all()
+    assert 0 < sum(judged) < 0.3 * 200 * len(index.cells.first_id)
