@@ -364,3 +364,19 @@ def test_likelihoods_are_worked_out_only_where_the_bounds_leave_hope(spark, monk
     lists = lane.search(index.cells, index.region_cells)
     assert (np.array(lists["item_ids"].to_pylist()) // 300 == np.arange(200)[:, None] // 10).all()
     assert 0 < sum(judged) < 0.3 * 200 * len(index.cells.first_id)
+
+
+def test_a_crowd_of_queries_visits_a_cell_in_bounded_portions(spark, monkeypatch):
+    best_matches = kernel.best_matches
+
+    def bounded(queries, block):
+        if len(queries) > 8_192:
+            raise MemoryError
+        return best_matches(queries, block)
+
+    monkeypatch.setattr(kernel, "best_matches", bounded)
+    monkeypatch.setattr("ratingsflow.operators.search.matching.task_slots", lambda _: 1)
+    items = spark.range(50).selectExpr("id AS item_id", "array(double(id)) AS vector")
+    queries = spark.range(20_000).selectExpr("id AS query_id", "array(1D) AS vector")
+    found = top_matches(queries, ItemIndex.build(items, Metric.dot_product(1)), 1)
+    assert_rows(found.groupBy("item_id").count(), [(49, 20_000)])
