@@ -380,3 +380,10 @@ def test_a_crowd_of_queries_visits_a_cell_in_bounded_portions(spark, monkeypatch
     queries = spark.range(20_000).selectExpr("id AS query_id", "array(1D) AS vector")
     found = top_matches(queries, ItemIndex.build(items, Metric.dot_product(1)), 1)
     assert_rows(found.groupBy("item_id").count(), [(49, 20_000)])
+
+
+def test_a_given_floor_spares_the_matches_below_it_but_no_tie(spark):
+    items = spark.range(2_000).selectExpr("id AS item_id", "array(double(id div 2)) AS vector")
+    queries = spark.range(2).selectExpr("id AS query_id", "array(1D) AS vector", "if(id = 0, 999D, NULL) AS floor")
+    found = top_matches(queries, ItemIndex.build(items, Metric.dot_product(1)), 3).select("query_id", "item_id")
+    assert_rows(found, [(0, 1_998), (0, 1_999), (1, 1_998), (1, 1_999), (1, 1_996)])
