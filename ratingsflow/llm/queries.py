@@ -79,10 +79,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many bytes each document loses to passages that occur twice."""
-    cleaned = remove_repeated_substrings(load(spark, sf_dir, "documents"), min_bytes=400)
+    """How many bytes each document loses to passages that occur twice, and how many words it shares with others."""
+    cleaned = remove_repeated_substrings(load(spark, sf_dir, "documents"), min_bytes=400, min_shared_words=51)
     digest = _sha256(F.col("kept")).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", _count("spans").alias("n_spans"), digest)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", _count("spans").alias("n_spans"), digest, "n_shared_words")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,8 +21,9 @@ from ratingsflow.functions.batches import whole_keys
 from ratingsflow.llm import prefix_free
 from ratingsflow.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, chunks, join_rows, text_bytes
 from ratingsflow.llm.ragged import bounds_of, owners_of
+from ratingsflow.llm.shared_passages import shared_passages
 from ratingsflow.operators.joins import join_skewed
-from ratingsflow.runtime import shuffle_partitions, stage
+from ratingsflow.runtime import lasting, shuffle_partitions, stage, temporary_scratch
 
 _STRETCHES_AT_ONCE = 1_024
 _WINDOW_RUN = [*ROW_KEY, "first", "count"]
@@ -30,7 +31,9 @@ _WINDOW_RUN_SCHEMA = f"{ROW_KEY_SCHEMA}, first int, count int"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 512) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 512, min_shared_words: int | None = None
+) -> DataFrame:
     """Remove each UTF-8 byte within a string of ``min_bytes`` that also starts anywhere else in the input.
 
     All occurrences go, also overlapping ones within one text, and a match never crosses texts. A repeated row is a
@@ -39,13 +42,18 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, bucket_row
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (end exclusive) and the ``kept``
     bytes, in which a cut may fall inside a character.
+
+    A copied passage of short words can stay under ``min_bytes``. With ``min_shared_words``, the passages of at least
+    that many words that also stand in another row are reported too, whether they are cut or not: ``n_shared_words``
+    and ``shared_spans``, as ``shared_passages`` finds them in the input.
     """
     if min_bytes < prefix_free.SHORTEST_WINDOW:
         raise ValueError(f"A repeat must have at least {prefix_free.SHORTEST_WINDOW} bytes.")
     texts = text_bytes(docs)
-    parse = stage(_parse(texts, min_bytes))
-    recurring = parse.groupBy("bucket").agg(F.count("*").alias("suffixes")).where(F.col("suffixes") > 1)
-    suspects = stage(join_skewed(parse, recurring.select("bucket"), "bucket", "semi"))
+    with temporary_scratch(texts.sparkSession):
+        parse = stage(_parse(texts, min_bytes))
+        recurring = parse.groupBy("bucket").agg(F.count("*").alias("suffixes")).where(F.col("suffixes") > 1)
+        suspects = lasting(lambda: stage(join_skewed(parse, recurring.select("bucket"), "bucket", "semi")))
     spelled = _spell(texts, _undecided(suspects, bucket_rows), min_bytes)
     refined = _refine(spelled.where("crowded"), min_bytes, bucket_rows)
     sortable = spelled.unionByName(refined).where(~F.col("crowded"))
@@ -54,7 +62,11 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, bucket_row
     # Summing first keeps the marks of a much-repeated row from piling up in one list.
     marks = marks.groupBy(*_WINDOW_RUN).agg(F.sum("sign").alias("sign"))
     by_row = marks.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list(F.array("first", "count", "sign"))).alias("marks"))
-    return _cut(join_rows(texts, by_row).drop("text_hash"), min_bytes)
+    marked = join_rows(texts, by_row)
+    if min_shared_words is not None:
+        marked = join_rows(marked, shared_passages(texts, min_shared_words)).fillna(0, "n_shared_words")
+        marked = marked.withColumn("shared_spans", F.coalesce("shared_spans", F.array()))
+    return _cut(marked.drop("text_hash"), min_bytes)
 
 
 def _parse(texts: DataFrame, window: int) -> DataFrame:
@@ -167,6 +179,8 @@ def _unique_by_window(stretches: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(marked: DataFrame, window: int) -> DataFrame:
+    carried = dict(marked.drop("doc_id", "text", "marks").dtypes)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in chunks(batches):
             spans = [_spans(marks.values.to_numpy(), window) if marks.is_valid else [] for marks in rows["marks"]]
@@ -179,11 +193,13 @@ def _cut(marked: DataFrame, window: int) -> DataFrame:
                     "n_removed": sizes - [len(text) for text in kept],
                     "spans": pa.array(spans, _SPANS),
                     "kept": pa.array(kept, pa.binary()),
+                    **{name: rows[name] for name in carried},
                 }
             )
 
     spans = "spans array<struct<start bigint, end bigint>>"
-    return marked.mapInArrow(cut, f"doc_id bigint, n_bytes bigint, n_removed bigint, {spans}, kept binary")
+    more = "".join(f", {name} {kind}" for name, kind in carried.items())
+    return marked.mapInArrow(cut, f"doc_id bigint, n_bytes bigint, n_removed bigint, {spans}, kept binary{more}")
 
 
 def _spans(marks: np.ndarray, window: int) -> list[tuple[int, int]]:

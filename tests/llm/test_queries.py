@@ -8,7 +8,7 @@ import pytest
 
 from ratingsflow.llm import queries, queries_sql, recipe
 from tests.comparison import assert_rows, duck
-from tests.llm import test_secret_scan, test_simhash, test_substring_dedup
+from tests.llm import test_secret_scan, test_shared_passages, test_simhash, test_substring_dedup
 from tests.llm.brute_force import smallest_reachable
 
 
@@ -71,9 +71,18 @@ def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
 def test_kept_bytes_are_reported_as_digests(spark, small_tables, documents):
     cleaned = test_substring_dedup.brute_force(documents, 400)
     expected = [(*sizes, len(spans), sha256(kept).hexdigest()) for *sizes, spans, kept in cleaned]
+    expected = [(*row, words) for row, (_, words, _) in zip(expected, test_shared_passages.brute_force(documents, 51))]
     assert_rows(queries.repeated_substrings(spark, small_tables), expected)
 
 
+def test_a_shared_passage_of_short_words_is_reported_but_not_cut(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    texts, words = [f"one {over} two", f"three {over}", f"{under} four", f"five {under}"], [51, 51, 0, 0]
+    pd.DataFrame({"doc_id": range(4), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    expected = [(n, len(text), 0, 0, sha256(text.encode()).hexdigest(), words[n]) for n, text in enumerate(texts)]
+    assert_rows(queries.repeated_substrings(spark, str(tmp_path)), expected)
+
+
 def test_the_language_model_finds_poor_text_less_likely(spark, medium_tables):
     rows = held_out(queries.language_model_scores(spark, medium_tables), 5, 1).merge(table(medium_tables, "labels"))
     poor, good = (rows.score / rows.n_tokens).groupby(rows.quality).median()
